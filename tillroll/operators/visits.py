@@ -1,0 +1,62 @@
+"""Visits: the scans of one shop and receipt, split wherever the till stays quiet for a while.
+
+A visit is a row of ``shop``, ``receipt_id``, ``first_sold_at``, ``last_sold_at``, ``line_count``
+and ``items``. Visits can be merged again with later ones, which lets a stream extend them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillroll.functions.receipts import start_of_period
+from tillroll.operators.baskets import sorted_set
+from tillroll.operators.catalogue import product_label_sets
+from tillroll.operators.joins import attach
+
+QUIET_MINUTES = 10
+
+_RECEIPT = ("shop", "receipt_id")
+
+
+def partial_visits(scans: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Combine a receipt's catalogued scans within each ten minutes of the clock.
+
+    Those cannot be more than ten minutes apart, so they belong to one visit. However many scans a
+    receipt has, it leaves this step with at most six rows per hour.
+    """
+    usable = scans.dropna(subset=[*_RECEIPT, "sold_at"])
+    labelled = attach(usable, product_label_sets(catalogue), "product_id").select(
+        *_RECEIPT, "sold_at", F.posexplode_outer("labels").alias("label_index", "label")
+    )
+    return (
+        labelled.groupBy(*_RECEIPT, start_of_period("sold_at", QUIET_MINUTES).alias("period"))
+        .agg(
+            F.min("sold_at").alias("first_sold_at"),
+            F.max("sold_at").alias("last_sold_at"),
+            F.count_if(F.nvl("label_index", F.lit(0)) == 0).alias("line_count"),
+            sorted_set("label").alias("items"),
+        )
+        .drop("period")
+    )
+
+
+def merge_visits(visits: DataFrame) -> DataFrame:
+    """Join the visits of a receipt that overlap or are at most ten minutes apart."""
+    in_order = Window.partitionBy(*_RECEIPT).orderBy("first_sold_at", "last_sold_at")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quiet_from = F.max("last_sold_at").over(earlier) + F.expr(f"INTERVAL {QUIET_MINUTES} MINUTES")
+    return (
+        visits.withColumn("opens", F.col("first_sold_at") > quiet_from)
+        .withColumn("visit", F.count_if("opens").over(so_far))
+        .select("*", F.posexplode_outer("items").alias("label_index", "label"))
+        .groupBy(*_RECEIPT, "visit")
+        .agg(
+            F.min("first_sold_at").alias("first_sold_at"),
+            F.max("last_sold_at").alias("last_sold_at"),
+            F.sum(F.when(F.nvl("label_index", F.lit(0)) == 0, F.col("line_count"))).alias("line_count"),
+            sorted_set("label").alias("items"),
+        )
+        .drop("visit")
+    )
