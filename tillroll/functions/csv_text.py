@@ -6,7 +6,9 @@ their column order, and a damaged line must be noticed, so they are split with t
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -22,18 +24,35 @@ def text_lines(text: Column) -> Column:
     return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
-def raw_fields(line: Column) -> Column:
+def _raw_fields(line: Column) -> Column:
     """A line's fields, still quoted, up to the first that has a stray or unclosed quote."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def cover_line(fields: Column, line: Column) -> Column:
-    """Whether ``raw_fields`` reached the end of the line, so that its quoting is sound."""
+def _cover_line(fields: Column, line: Column) -> Column:
+    """Whether the raw fields reach the end of the line, so that its quoting is sound."""
     return ~line.contains('"') | (F.array_join(fields, ",") == line)
 
 
-def field_value(field: Column) -> Column:
-    """A raw field without its quoting; null if it is empty."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+def _unquoted(fields: Column, line: Column) -> Column:
+    """A line's raw fields without their quoting."""
+
+    def value(field: Column) -> Column:
+        inner = F.substr(field, F.lit(2), F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.when(line.contains('"'), F.transform(fields, value)).otherwise(fields)
+
+
+def split_line(rows: DataFrame, line: str, values: str) -> DataFrame:
+    """Add the column ``values`` with the fields of the column ``line``; null if its quoting is bad."""
+    text, raw = F.col(line), F.col("_raw")
+    split = F.when(_cover_line(raw, text), _unquoted(raw, text))
+    return rows.withColumn("_raw", _raw_fields(text)).withColumn(values, split).drop("_raw")
+
+
+def header_places(header: str, headers: Mapping[str, str]) -> Column:
+    """A struct with each column's index from 0 in a list of header texts; -1 if it is not there."""
+    places = {name: F.array_position(header, text).cast("int") - 1 for name, text in headers.items()}
+    return F.struct(*[place.alias(name) for name, place in places.items()])

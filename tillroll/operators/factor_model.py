@@ -147,7 +147,7 @@ class FactorModel:
         """A model in which these vectors are added to a side, replacing those with their ids."""
         new = materialize(_as_factors(vectors, side, self.scale), "vectors")
         kept = self.factors.join(new, ["side", "id"], "left_anti")
-        return FactorModel(materialize(kept.unionByName(new), "factors"), self.rank, self.scale)
+        return FactorModel(kept.unionByName(new), self.rank, self.scale)
 
 
 def _as_factors(vectors: DataFrame, side: str, scale: float) -> DataFrame:

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.sampling import drawn
 from tillroll.operators.joins import attach, spread, union_all
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, materialize_measuring
 
 MIN_SUPPORT = 0.001
 
 # A longer basket is cut into pieces that each start sets at this many of its items.
-PIECE_LENGTH = 32
+PIECE_LENGTH = 256
 
 
 def item_columns(size: int) -> list[str]:
@@ -57,18 +57,34 @@ class Itemsets:
         )
 
 
-def distinct_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Store each different basket of a group once, with its ``weight`` and a ``basket`` number."""
-    merged = baskets.groupBy(*by, "items").agg(F.count("*").alias("weight"))
-    return materialize(merged.withColumn("basket", F.monotonically_increasing_id()), "baskets")
+@dataclass(frozen=True)
+class DistinctBaskets:
+    """Each different basket of a group once: its ``items``, its ``weight`` and a ``basket`` number."""
+
+    rows: DataFrame
+    count: int
+    longest: int
+
+
+def distinct_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DistinctBaskets:
+    """Merge equal baskets and store them, since every level reads them again."""
+    merged = (
+        baskets.groupBy(*by, "items")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("basket", F.monotonically_increasing_id())
+    )
+    rows, (count, longest) = materialize_measuring(
+        merged, "baskets", F.sum("weight"), F.max(F.size("items"))
+    )
+    return DistinctBaskets(rows, count or 0, longest or 0)
 
 
 def _is_long() -> Column:
     return F.size("items") > PIECE_LENGTH
 
 
-def _whole(baskets: DataFrame) -> DataFrame:
-    return baskets.withColumn("_start", F.lit(1))
+def _short_whole(baskets: DataFrame) -> DataFrame:
+    return baskets.where(~_is_long()).withColumn("_start", F.lit(1))
 
 
 def _cut(baskets: DataFrame) -> DataFrame:
@@ -78,22 +94,22 @@ def _cut(baskets: DataFrame) -> DataFrame:
 
 def in_pieces(baskets: DataFrame) -> DataFrame:
     """Prepare baskets for ``subsets``, so that the work on a long one is shared by many tasks."""
-    return _whole(baskets.where(~_is_long())).unionByName(_cut(baskets.where(_is_long())))
+    return _short_whole(baskets).unionByName(_cut(baskets.where(_is_long())))
 
 
-def _in_trimmed_pieces(distinct: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
+def _in_trimmed_pieces(distinct: DistinctBaskets, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like ``in_pieces``, but long baskets first lose the items that are not a wanted ``item_1``."""
-    long = distinct.where(_is_long())
-    if long.isEmpty():
-        return _whole(distinct)
-    rest = [name for name in distinct.columns if name != "items"]
-    contents = long.select(*rest, F.explode("items").alias("item_1"))
+    short = _short_whole(distinct.rows)
+    if distinct.longest <= PIECE_LENGTH:
+        return short
+    rest = [name for name in distinct.rows.columns if name != "items"]
+    contents = distinct.rows.where(_is_long()).select(*rest, F.explode("items").alias("item_1"))
     trimmed = (
         attach(contents, wanted.select(*by, "item_1"), [*by, "item_1"], "left_semi")
         .groupBy(*rest)
         .agg(F.sort_array(F.collect_list("item_1")).alias("items"))
     )
-    return _whole(distinct.where(~_is_long())).unionByName(materialize(_cut(trimmed), "pieces"))
+    return short.unionByName(materialize(_cut(trimmed), "pieces"))
 
 
 def _extend(sets: DataFrame, size: int) -> DataFrame:
@@ -117,7 +133,7 @@ def subsets(pieces: DataFrame, size: int) -> DataFrame:
 
 
 def mine(
-    distinct: DataFrame,
+    distinct: DistinctBaskets,
     min_support: float = MIN_SUPPORT,
     *,
     by: Sequence[str] = (),
@@ -126,26 +142,28 @@ def mine(
 ) -> Itemsets:
     """Find the sets that lie in at least ``min_support`` and ``min_freq`` of a group's baskets.
 
-    ``distinct`` comes from ``distinct_baskets``. Without ``by`` all baskets are one group.
+    Without ``by`` all baskets are one group.
     """
-    totals = distinct.groupBy(*by).agg(F.sum("weight").alias("baskets"))
-    overall = None if by else F.lit(totals.first().baskets).cast("bigint")
+    totals = distinct.rows.groupBy(*by).agg(F.sum("weight").alias("baskets"))
+    overall = F.lit(distinct.count).cast("bigint")
+    enough = reaches_support(F.col("freq"), F.col("baskets"), min_support)
+    levels = []
 
-    def frequent(sets: DataFrame, size: int) -> DataFrame:
+    def add_level(sets: DataFrame, size: int) -> int:
         counts = sets.groupBy(*by, *item_columns(size)).agg(F.sum("weight").alias("freq"))
         counts = counts.where(F.col("freq") >= min_freq)
         counts = attach(counts, totals, by) if by else counts.withColumn("baskets", overall)
-        enough = reaches_support(F.col("freq"), F.col("baskets"), min_support)
-        return materialize(counts.where(enough), f"itemsets-{size}")
+        level, (found,) = materialize_measuring(counts.where(enough), f"itemsets-{size}", F.count("*"))
+        levels.append(level)
+        return found
 
-    levels = [frequent(distinct.withColumn("item_1", F.explode("items")), 1)]
+    size, found = 1, add_level(distinct.rows.withColumn("item_1", F.explode("items")), 1)
     sets = subsets(_in_trimmed_pieces(distinct, levels[0], by), 1)
-    size = 1
     # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
-    while size != max_size and levels[-1].count() > size:
+    while size != max_size and found > size:
         size += 1
         sets = _extend(sets, size)
-        levels.append(frequent(sets, size))
+        found = add_level(sets, size)
         sets = _among(sets, levels[-1], by, size)
     return Itemsets(levels, tuple(by))
 
@@ -163,7 +181,7 @@ def frequent_itemsets(
     return mine(distinct, min_support, by=by, min_freq=min_freq, max_size=max_size)
 
 
-def occurrences(distinct: DataFrame, itemsets: Itemsets) -> DataFrame:
+def occurrences(distinct: DistinctBaskets, itemsets: Itemsets) -> DataFrame:
     """One row per distinct basket and mined ``itemset`` in it.
 
     Sets grow through equi-joins with the mined levels; no basket is tested against all sets.
@@ -173,12 +191,12 @@ def occurrences(distinct: DataFrame, itemsets: Itemsets) -> DataFrame:
         sets = _in_trimmed_pieces(distinct, itemsets.levels[0], itemsets.by)
         for size, level in enumerate(itemsets.levels, start=1):
             sets = _among(_extend(sets, size), level, itemsets.by, size)
-            yield sets.select(*distinct.columns, F.array(*item_columns(size)).alias("itemset"))
+            yield sets.select(*distinct.rows.columns, F.array(*item_columns(size)).alias("itemset"))
 
     return union_all(list(by_size()))
 
 
-def count_in(distinct: DataFrame, itemsets: Itemsets, by: Sequence[str] = ()) -> DataFrame:
+def count_in(distinct: DistinctBaskets, itemsets: Itemsets, by: Sequence[str] = ()) -> DataFrame:
     """The ``freq`` of mined sets in each group of some distinct baskets, where it is not zero."""
     found = occurrences(distinct, itemsets)
     return found.groupBy(*by, F.col("itemset").alias("items")).agg(F.sum("weight").alias("freq"))

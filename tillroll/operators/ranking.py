@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, materialize_measuring
 
 Order = Sequence[Column | str]
 
@@ -31,9 +31,14 @@ def collect_in_order(*fields: Column | str) -> Column:
 
 
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut the rows into consecutive ranges. The cuts come from a sample, so they are stored."""
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    return materialize(ranged, "ranges")
+    """Sort the rows into consecutive ranges, and give each its ``_range`` and ``_place`` in it.
+
+    The cuts come from a sample and may differ from run to run, so the result must be stored.
+    """
+    # The low 33 bits of an increasing id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumns({"_range": F.spark_partition_id(), "_place": place})
 
 
 def number_rows(rows: DataFrame, order: Order, accumulating: str | None = None) -> DataFrame:
@@ -43,43 +48,37 @@ def number_rows(rows: DataFrame, order: Order, accumulating: str | None = None)
     ``cumulative_share`` up to and including the row. Ranges are numbered in parallel and shifted by
     the sizes of the earlier ones; only those sizes, one row per shuffle partition, are collected.
     """
-    ranged = _in_ranges(rows, order)
     weight = F.col(accumulating) if accumulating else F.lit(1)
-    totals = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"))
-    by_range = {total["_range"]: total for total in totals.collect()}
-
-    def before(measure: str) -> list[int]:
-        ranges = range(max(by_range, default=0) + 1)
-        return [0, *accumulate(by_range[i][measure] if i in by_range else 0 for i in ranges)]
-
-    def offset(sums: list[int]) -> Column:
-        return F.from_json(F.lit(str(sums)), "array<bigint>")[F.col("_range")]
-
-    so_far = (
-        Window.partitionBy("_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged, (last_range, total) = materialize_measuring(
+        _in_ranges(rows, order), "ranges", F.max("_range"), F.sum(weight)
     )
-    added = {"position": offset(before("rows")) + F.row_number().over(so_far)}
+    rows_before = weight_before = F.lit(0)
+    if last_range:
+        found = ranged.groupBy("_range").agg(F.count("*"), F.sum(weight)).collect()
+        sizes = {index: (count, summed) for index, count, summed in found}
+        earlier = [sizes.get(index, (0, 0)) for index in range(last_range)]
+        rows_before, weight_before = (
+            F.from_json(F.lit(str([0, *accumulate(measure)])), "array<bigint>")[F.col("_range")]
+            for measure in zip(*earlier)
+        )
+
+    added = {"position": rows_before + F.col("_place")}
     if accumulating:
-        weights = before("weight")
-        running = offset(weights) + F.sum(weight).over(so_far)
-        added["share"] = F.try_divide(weight, F.lit(weights[-1]))
-        added["cumulative_share"] = F.try_divide(running, F.lit(weights[-1]))
-    return ranged.withColumns(added).drop("_range")
+        running = weight_before + F.sum(weight).over(Window.partitionBy("_range").orderBy("_place"))
+        added["share"] = F.try_divide(weight, F.lit(total or 0))
+        added["cumulative_share"] = F.try_divide(running, F.lit(total or 0))
+    return ranged.withColumns(added).drop("_range", "_place")
 
 
 def number_within(rows: DataFrame, by: str, order: Order) -> DataFrame:
     """Add each row's ``position`` in its group, from 1. A large group spans several tasks."""
-    ranged = _in_ranges(rows, [by, *order])
-    pieces = ranged.groupBy(by, "_range").count()
-    so_far = Window.partitionBy(by).orderBy("_range")
-    offsets = pieces.select(
-        by, "_range", (F.sum("count").over(so_far) - F.col("count")).alias("_offset")
-    )
-    in_piece = F.row_number().over(Window.partitionBy(by, "_range").orderBy(*order))
+    ranged = materialize(_in_ranges(rows, [by, *order]), "ranges")
+    pieces = ranged.groupBy(by, "_range").agg(F.count("*").alias("rows"), F.max("_place").alias("end"))
+    # This window holds one row for each range that the group reaches into.
+    last_position = F.sum("rows").over(Window.partitionBy(by).orderBy("_range"))
+    shifts = pieces.select(by, "_range", (last_position - F.col("end")).alias("_shift"))
     return (
-        attach(ranged, offsets, [by, "_range"])
-        .withColumn("position", F.col("_offset") + in_piece)
-        .drop("_range", "_offset")
+        attach(ranged, shifts, [by, "_range"])
+        .withColumn("position", F.col("_place") + F.col("_shift"))
+        .drop("_range", "_place", "_shift")
     )

@@ -13,6 +13,7 @@ from tillroll.operators.catalogue import product_label_sets, product_labels
 from tillroll.operators.components import connected_components
 from tillroll.operators.itemsets import (
     MIN_SUPPORT,
+    DistinctBaskets,
     Itemsets,
     count_in,
     distinct_baskets,
@@ -134,7 +135,7 @@ def confidence_per_month(
     )
 
 
-def check_on_holdout(mined: Itemsets, holdout: DataFrame) -> DataFrame:
+def check_on_holdout(mined: Itemsets, holdout: DistinctBaskets) -> DataFrame:
     """How often each mined rule applies to other distinct baskets, and how often it is right."""
     counts = materialize(count_in(holdout, mined), "holdout-itemsets")
     applies = counts.select(F.col("items").alias("antecedent"), F.col("freq").alias("test_baskets"))
@@ -191,7 +192,7 @@ def basket_suggestions(
         top_per_group(fired, "basket", [F.desc("confidence"), "label"], k)
         .groupBy("basket")
         .agg(collect_in_order("position", "label", "confidence").alias("suggestions"))
-        .join(distinct, "basket")
+        .join(distinct.rows, "basket")
         .select("items", "suggestions")
     )
     return attach(baskets, lists, "items").select("receipt_id", F.inline("suggestions"))

@@ -93,7 +93,7 @@ def _search_broadcast(queries: DataFrame, candidates: DataFrame, schema: StructT
 
 
 class _Blocks:
-    """Candidates grouped around sampled directions into cones, and cut by length into blocks.
+    """Candidates grouped into cones by their nearest sampled pivot, and cut by length into blocks.
 
     ``members`` holds the candidates with their ``block``. ``summary`` has one entry per block: its
     cone's ``axis``, the widest ``angle`` to that axis, and its ``longest`` and ``shortest`` length.
@@ -102,14 +102,16 @@ class _Blocks:
     def __init__(self, candidates: DataFrame, count: int, block_size: int):
         cones = math.ceil(count / block_size)
         sample = candidates.orderBy(F.xxhash64("id"), "id").limit(cones).toArrow()
-        axes, _ = dense.directions(dense.to_matrix(sample["features"]))
+        pivots = dense.to_matrix(sample["features"])
+        axes, pivot_lengths = dense.directions(pivots)
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for step in (step for batch in batches for step in dense.steps(batch, cones)):
-                units, lengths = dense.directions(dense.to_matrix(step["features"]))
-                cosines = units @ axes.T
-                angles = np.arccos(np.clip(cosines.max(axis=1), -1, 1))
-                placing = {"cone": cosines.argmax(axis=1), "angle": angles, "length": lengths}
+                vectors = dense.to_matrix(step["features"])
+                nearest = (vectors @ pivots.T - pivot_lengths**2 / 2).argmax(axis=1)
+                units, lengths = dense.directions(vectors)
+                angles = np.arccos(np.clip((units * axes[nearest]).sum(axis=1), -1, 1))
+                placing = {"cone": nearest, "angle": angles, "length": lengths}
                 yield pa.record_batch({"id": step["id"], "features": step["features"], **placing})
 
         schema = StructType(list(candidates.schema))
@@ -163,10 +165,11 @@ def _route(queries: DataFrame, blocks: _Blocks, slack: float | None) -> DataFram
 def _visit(visits: DataFrame, blocks: _Blocks, schema: StructType) -> DataFrame:
     """Score queries against their blocks. A popular block is copied, and its queries are shared."""
     copies = visits.groupBy("block").agg(F.ceil(F.count("*") / QUERIES_PER_VISIT).alias("copies"))
-    queries = attach(visits, copies, "block").withColumn("copy", F.pmod(F.xxhash64("id"), "copies"))
-    members = attach(blocks.members.select("block", "id", "features"), copies, "block").withColumn(
-        "copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    queries = attach(visits, copies, "block").select(
+        *visits.columns, F.pmod(F.xxhash64("id"), "copies").alias("copy")
     )
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    members = attach(blocks.members, copies, "block").select("block", "id", "features", every_copy)
 
     def search(asking: pa.Table, block: pa.Table) -> pa.Table:
         if asking.num_rows == 0:

@@ -11,12 +11,16 @@ CLOCK_HOUR = f"CASE WHEN {_HOUR_DIGITS} <= 23 THEN {_HOUR_DIGITS} END"
 VALID_MONTH = "regexp_full_match(year_month, '[0-9]{4}-(0[1-9]|1[0-2])')"
 LATEST_MONTH = f"(SELECT max(year_month) FROM receipt_lines WHERE {VALID_MONTH})"
 
-PRODUCTS = """
-products AS (
+
+def _products(catalogue: str) -> str:
+    return f"""(
     SELECT product_id, min(category_0) AS category, min(category_3) AS description
-    FROM catalogue WHERE product_id IS NOT NULL GROUP BY product_id
+    FROM {catalogue} WHERE product_id IS NOT NULL GROUP BY product_id
 )"""
 
+
+PRODUCTS = f"products AS {_products('catalogue')}"
+
 PATHS = """
 paths AS (
     SELECT * FROM catalogue WHERE product_id IS NOT NULL
@@ -34,12 +38,12 @@ LATEST_RECEIPT_FILES = """(
 )"""
 
 
-def sales_reports(lines: str) -> str:
+def sales_reports(lines: str, catalogue: str = "catalogue") -> str:
     """Defines ``best`` (the ten best sellers), ``hours`` and ``categories`` for a table of lines."""
-    return f"""{PRODUCTS},
+    return f"""
 best AS (
     SELECT product_id, count(*) AS amount, description, category
-    FROM {lines} JOIN products USING (product_id)
+    FROM {lines} JOIN {_products(catalogue)} USING (product_id)
     GROUP BY ALL ORDER BY amount DESC, product_id LIMIT 10
 ),
 hours AS (SELECT {HOUR_TEXT} AS hour, count(*) AS amount FROM {lines} GROUP BY ALL),
@@ -61,11 +65,13 @@ ratings AS (
 )"""
 
 
-def label_contents(lines: str, part: str = "0", label: str = "category_3") -> str:
+def label_contents(
+    lines: str, part: str = "0", label: str = "category_3", catalogue: str = "catalogue"
+) -> str:
     """The query for ``mining`` that takes a table of lines to the labels of their receipts."""
     return f"""
     SELECT {part} AS part, receipt_id AS basket, {label} AS item
-    FROM {lines} JOIN catalogue USING (product_id) WHERE receipt_id IS NOT NULL"""
+    FROM {lines} JOIN {catalogue} USING (product_id) WHERE receipt_id IS NOT NULL"""
 
 
 def mining(contents: str, min_freq: int = 1, max_size: int = 1000) -> str:

@@ -10,6 +10,22 @@ from tillroll.plans.common_sql import (
     mining,
     sales_reports,
 )
+from tillroll.plans.ingest_sql import CATALOGUE_CSV_UPSERT
+
+# The five tables of publish_all_results that come from CSV files; SQL cannot read the workbooks.
+REPORT_ROW_COUNTS = f"""
+WITH RECURSIVE {CSV_LINES}, updated AS ({CATALOGUE_CSV_UPSERT}),
+{sales_reports("ok_lines", "updated")}, {mining(label_contents("ok_lines", catalogue="updated"))},
+keys(table_name, key) AS (
+    SELECT 'top10products', product_id::VARCHAR FROM best
+    UNION ALL SELECT 'busiesthourofday', hour FROM hours
+    UNION ALL SELECT 'top3popularcategoryproduct', category FROM categories
+    UNION ALL SELECT 'mostpopulariteminabasket', 'id' FROM sets
+    UNION ALL SELECT 'ifthen', 'id' FROM rules
+)
+SELECT table_name, count(nullif(key, '')) AS table_rows, count(*) - table_rows AS rejected_rows,
+       count(*) AS csv_rows
+FROM keys GROUP BY table_name"""
 
 PUBLISH_RERUN_AFTER_STOP = f"""
 WITH RECURSIVE {sales_reports("receipt_lines")}, {mining(label_contents("receipt_lines"))}

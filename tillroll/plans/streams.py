@@ -89,4 +89,4 @@ def stream_recommender_refresh(
     tables = Tables(spark, data_dir)
     job = RecommenderRefresh(spark, output_folder(spark, output))
     job.train(tables.lines)
-    return replay_feed(tables.line_feed, job)
+    return replay_feed(tables.line_feed, job, parts=2)

@@ -36,4 +36,5 @@ def write_report(rows: DataFrame, folder: str, order: Sequence[Column]) -> None:
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
     """Read what ``write_csv`` wrote; without a schema, as text. Empty text comes back as null."""
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(folder, schema=schema)
+    # Left unset, this character is NUL, which then vanishes wherever it stands beside a quote.
+    return reader.csv(folder, schema=schema, charToEscapeQuoteEscaping='"')

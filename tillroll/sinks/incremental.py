@@ -111,7 +111,8 @@ class KeyedTable:
         scans = [self._scan(names) for names in (live[:1], live[1:]) if names]
         if matching is not None:
             lead = F.col(self.key[0])
-            low, high = matching.agg(F.min(lead), F.max(lead)).first()
+            # As text, because a Python datetime would be shifted by the session's time zone.
+            low, high = matching.agg(F.min(lead).cast("string"), F.max(lead).cast("string")).first()
             lead_type = matching.schema[self.key[0]].dataType
             in_range = lead.between(F.lit(low).cast(lead_type), F.lit(high).cast(lead_type))
             scans = [

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillroll import storage
 from tillroll.operators.joins import union_all
-from tillroll.operators.quality import key_check, lacks_key
+from tillroll.operators.quality import lacks_key
 from tillroll.sinks.csv_export import read_csv, write_report
 from tillroll.sinks.results import ResultTable
 from tillroll.sinks.stores import ParquetStore, Store
@@ -66,10 +66,16 @@ class PublishingRun:
 
     def check(self, tables: Sequence[ResultTable]) -> None:
         """Raise ``UnfitResult`` if a staged result repeats a key."""
-        checks = union_all([key_check(t.name, self.staged(t), t.key) for t in tables]).collect()
-        repeated = {check.table_name: check.repeated_keys for check in checks if check.repeated_keys}
-        if repeated:
-            raise UnfitResult(f"Repeated keys by table: {repeated}")
+        repeats = [
+            self.staged(table)
+            .where(~lacks_key(table.key))
+            .groupBy(F.lit(table.name).alias("table"), F.col(table.key).cast("string").alias("key"))
+            .count()
+            .where(F.col("count") > 1)
+            for table in tables
+        ]
+        for repeat in union_all(repeats).take(1):
+            raise UnfitResult(f"{repeat.table} has the key {repeat.key!r} {repeat['count']} times")
 
     def replace(self, tables: Sequence[ResultTable]) -> None:
         """Replace tables, rejected rows and reports from the staged results. Safe to repeat."""

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import cover_line, field_value, raw_fields, text_lines
+from tillroll.functions.csv_text import header_places, split_line, text_lines
 from tillroll.functions.receipts import product_number
 from tillroll.operators.joins import spread
 from tillroll.schemas import CATALOGUE_HEADERS, RECEIPT_HEADERS
@@ -31,19 +31,6 @@ def _runs_of_lines(files: DataFrame, file_columns: list[str]) -> DataFrame:
     return spread(lines.select(*file_columns, F.inline(runs)), *file_columns, "first_line_no")
 
 
-def _with_layout(runs: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Add the header's field count as ``width`` and each column's index in it as ``places``."""
-    line, fields = F.col("header_line"), F.col("header_fields")
-    places = [F.array_position("header", text).cast("int") - 1 for text in headers.values()]
-    return (
-        runs.withColumn("header_fields", raw_fields(line))
-        .withColumn("header", F.transform(fields, field_value))
-        .withColumns(
-            {"width": F.when(cover_line(fields, line), F.size(fields)), "places": F.array(*places)}
-        )
-    )
-
-
 def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One row per non-empty line below a file's header, with a text column per entry of ``headers``.
 
@@ -52,23 +39,19 @@ def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     values. A column that a file lacks is null, and so is an empty field.
     """
     file_columns = [name for name in files.columns if name != "csv_text"]
-    runs = _with_layout(_runs_of_lines(files, file_columns), headers)
-    line, fields = F.col("line"), F.col("fields")
-    sound = cover_line(fields, line) & F.size(fields).eqNullSafe(F.col("width"))
-
-    def value(index: int) -> Column:
-        return F.when(F.col("sound"), field_value(F.get(fields, F.col("places")[index])))
-
+    runs = split_line(_runs_of_lines(files, file_columns), "header_line", "header")
+    lines = runs.withColumn("places", header_places("header", headers)).select(
+        "*", F.posexplode("run").alias("offset", "line")
+    )
+    fits_header = F.array_size("fields") == F.array_size("header")
     return (
-        runs.select("*", F.posexplode("run").alias("offset", "line"))
-        .where(line != "")
-        .withColumn("fields", raw_fields(line))
-        .withColumn("sound", sound)
+        split_line(lines.where(F.col("line") != ""), "line", "fields")
+        .withColumn("fields", F.when(fits_header, F.col("fields")))
         .select(
             *file_columns,
             (F.col("first_line_no") + F.col("offset")).alias("line_no"),
-            F.when(F.col("sound"), "ok").otherwise("malformed").alias("status"),
-            *[value(index).alias(name) for index, name in enumerate(headers)],
+            F.when(F.isnull("fields"), "malformed").otherwise("ok").alias("status"),
+            *[F.nullif(F.get("fields", f"places.{name}"), F.lit("")).alias(name) for name in headers],
             "line",
         )
     )

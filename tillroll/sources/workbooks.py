@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillroll.functions.csv_text import header_places
 from tillroll.functions.receipts import product_number, time_of_day
 from tillroll.operators.joins import spread
 from tillroll.schemas import RECEIPT_HEADERS
@@ -28,18 +29,15 @@ def decode_sheets(workbooks: DataFrame) -> DataFrame:
 
 def receipt_rows(sheets: DataFrame) -> DataFrame:
     """One typed receipt line per sheet row, and one row with its ``problem`` per unreadable file."""
-    places = [F.array_position("header", text).cast("int") - 1 for text in RECEIPT_HEADERS.values()]
-    place = {name: F.col("places")[index] for index, name in enumerate(RECEIPT_HEADERS)}
-    values = {name: F.get("texts", place[name]) for name in RECEIPT_HEADERS}
-
+    values = {name: F.get("texts", f"places.{name}") for name in RECEIPT_HEADERS}
     time = values["receipt_time"]
-    is_fraction_of_day = F.get("numeric", place["receipt_time"])
+    is_fraction_of_day = F.get("numeric", "places.receipt_time")
     values["receipt_time"] = F.when(
         is_fraction_of_day, time_of_day(time.try_cast("double"))
     ).otherwise(time)
     values["product_id"] = product_number(values["product_id"])
     return (
-        sheets.withColumn("places", F.array(*places))
+        sheets.withColumn("places", header_places("header", RECEIPT_HEADERS))
         .select("file_id", "file_name", "problem", "places", F.inline_outer("rows"))
         .where(F.isnotnull("row_no") | F.isnotnull("problem"))
         .select(

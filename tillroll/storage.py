@@ -1,4 +1,4 @@
-"""Questions about folders, on any file system that Spark can read."""
+"""Folders, on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -26,3 +26,9 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that this process has made."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tillroll import schemas
 from tillroll.operators.joins import attach
 from tillroll.sinks.incremental import AppendTable, KeyedTable
+from tillroll.workspace import scratch_scope
 
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -46,13 +47,17 @@ class FolderJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as it stands."""
 
+    def _run_batch(self, arrived: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self.update(arrived, batch)
+
     def start(
         self, inbox: str, every: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
     ) -> StreamingQuery:
         """Resume from the checkpoint: at an interval like ``1 minute``, or until no file is left."""
         # Spark would otherwise ignore a file that is a week older than the newest it has seen.
         stream = self.source(inbox, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
-        writer = stream.writeStream.foreachBatch(self.update)
+        writer = stream.writeStream.foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 

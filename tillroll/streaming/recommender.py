@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ class RecommenderRefresh(ShopRatings):
 
     def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULT_SETTINGS):
         super().__init__(spark, output)
+        # Every batch reads all ratings, so they are kept as a snapshot that needs no merging.
+        self.ratings.max_changes = 0
         self._settings = settings
         self._factors = self.keyed_table("factors", FACTORS, "side", "id")
         self._lists = self.keyed_table(SHOP_LISTS.name, SHOP_LISTS.schema, SHOP_LISTS.key)
@@ -39,7 +43,7 @@ class RecommenderRefresh(ShopRatings):
 
     def _publish(self, model: FactorModel, version: int) -> None:
         self._factors.replace(model.factors, version)
-        self._lists.replace(shop_lists(model), version)
+        self._lists.replace(shop_lists(replace(model, factors=self._factors.read())), version)
 
     def train(self, history: DataFrame) -> None:
         """Fit the first model on past lines. Once that has been done, this does nothing."""

@@ -6,9 +6,13 @@ checkpoint, catches up and stops, just as it does when a scheduler runs it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import spread
 from tillroll.streaming.base import FolderJob
 
 PARTS = 3
@@ -35,15 +39,27 @@ def replay_feed(feed: DataFrame, job: FolderJob, parts: int = PARTS) -> DataFram
     return job.result()
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def replay_files(files: DataFrame, job: FolderJob, parts: int = PARTS) -> DataFrame:
     """Run a job over archived CSV files, and return its result by ``file_name``."""
-    inbox = f"{job.output}/inbox"
-    for part in in_parts(files, "file_id", parts):
-        texts = part.select("file_id", F.coalesce("csv_text", F.lit("")))
-        # The writer ends each text with a line end. CRLF leaves the last line as it was, even if
-        # that was cut off between its CR and its LF.
-        texts.write.partitionBy("file_id").mode("append").text(inbox, lineSep="\r\n")
-        job.catch_up(inbox)
+    inbox, cores = f"{job.output}/inbox", job.spark.sparkContext.defaultParallelism
+    # Spark can only name the folder of a file it writes, and would list each in a task of its own.
+    with _setting(job.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        for part in in_parts(files, "file_id", parts):
+            texts = spread(part.select("file_id", F.coalesce("csv_text", F.lit(""))), "file_id")
+            # The writer ends each text with a line end. CRLF leaves the last line as it was, even
+            # if that was cut off between its CR and its LF.
+            texts.write.partitionBy("file_id").mode("append").text(inbox, lineSep="\r\n")
+            job.catch_up(inbox)
     file_id = F.regexp_extract("file_path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).cast("bigint")
     return (
         files.select("file_id", "file_name")

@@ -9,18 +9,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll import storage
+
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -40,14 +46,43 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillroll-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized inside the block when it ends, and no others.
+
+    Frames built on them cannot be used afterwards, so the block must write out what it wants to keep.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            storage.remove(spark, folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and return them as a scan of the written table."""
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measuring(
+    rows: DataFrame, purpose: str, *measures: Column
+) -> tuple[DataFrame, list[Any]]:
+    """``materialize``, which also returns some aggregates of the rows, taken as they are written."""
+    observation = Observation()
+    named = [measure.alias(f"measure_{index}") for index, measure in enumerate(measures)]
+    stored = materialize(rows.observe(observation, *named), purpose)
+    measured = observation.get
+    return stored, [measured[f"measure_{index}"] for index in range(len(measures))]
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame. The limit lets the optimiser see that, and prune the plans that use it."""
     return spark.createDataFrame([], schema).limit(0)
@@ -60,5 +95,8 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     the first failure is raised.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]
