@@ -12,7 +12,7 @@ from tests.support import frame, in_any_order, rows_of
 from tillroll import schemas
 from tillroll.jobs.exports import export_baskets
 from tillroll.jobs.ingest import ingest_csv
-from tillroll.sources.csv_files import RUN_LENGTH, parse_csv
+from tillroll.sources.csv_files import RUN_LENGTH, audit_deliveries, parse_csv
 from tillroll.sources.deliveries import csv_folder
 
 HEADERS = {"a": "A", "b": "B"}
@@ -92,6 +92,18 @@ def test_ingest_takes_the_last_delivery_and_quarantines_bad_lines_with_their_tex
     assert rows_of(stored.quarantined, "file_name", "line_no", "line") == [("monday", 4, '3,"Sklep3')]
 
 
+def test_the_audit_shows_what_is_wrong_with_each_delivery(spark):
+    files = [(1, "a", "\ufeffA,B\r\n1,2\r\n3"), (2, "a", "Till,B\n1,2"), (3, "b", None), (4, "c", '"A\n1')]
+    audit = audit_deliveries(frame(spark, files, schemas.CSV_DELIVERIES), HEADERS)
+    columns = ("file_id", "superseded", "missing_headers", "unknown_headers", "ok_lines", "malformed_lines")
+    assert rows_of(audit, *columns) == [
+        (1, True, (), (), 1, 1),
+        (2, False, ("A",), ("Till",), 1, 0),
+        (3, False, ("A", "B"), (), 0, 0),
+        (4, False, ("A", "B"), (), 0, 1),
+    ]
+
+
 def test_a_folder_is_delivered_in_order_of_modification(spark, tmp_path):
     for name, content, modified in [("b.csv", b"A\n\xff", 1), ("a b.csv", "A\nż".encode(), 2)]:
         (tmp_path / name).write_bytes(content)

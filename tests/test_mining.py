@@ -77,6 +77,25 @@ def test_each_group_has_its_own_threshold(spark, tiny_pieces):
     assert rows_of(mined.as_lists()) == in_any_order(expected)
 
 
+def test_pairs_per_group_are_exact_with_the_longest_baskets_set_aside(spark, tiny_pieces):
+    huge = [[*range(number % 3, 36), 100 + number] for number in range(80)]
+    groups = {
+        "one huge basket": [*random_baskets(40, 4), huge[0]],
+        "nothing but huge baskets": huge[:4],
+        "a huge basket twice": [huge[0], huge[0], huge[1]],
+        "more than a mask holds": [*random_baskets(1400, 2, items=100), *huge],
+    }
+    rows = [(shop, basket) for shop, baskets in groups.items() for basket in baskets]
+    baskets = frame(spark, rows, "shop string, items array<bigint>")
+    mined = itemsets.frequent_pairs_per_group(baskets, ["shop"], min_support=0.05, min_freq=3)
+    expected = [
+        (shop, subset, freq, len(own))
+        for shop, own in groups.items()
+        for subset, freq in count_subsets(own, max(3, len(own) / 20), max_size=2).items()
+    ]
+    assert rows_of(mined.as_lists()) == in_any_order(expected)
+
+
 def test_sets_and_rules_agree_with_fp_growth(spark, sample_dir):
     baskets = queries.receipt_baskets(spark, sample_dir)
     model = FPGrowth(minSupport=0.002, minConfidence=0.2).fit(baskets)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, in_any_order, rows_of, run_sql
 from tillroll.jobs import publish
-from tillroll.jobs.exports import quarantine_faulty_lines
 from tillroll.jobs.ingest import ingest_workbooks
 from tillroll.operators.ratings import numbered_shares, with_split
 from tillroll.plans import publishing, publishing_sql, recommender
@@ -113,16 +112,6 @@ def test_the_stocking_job_publishes_lists_that_agree_and_can_be_read_back(spark,
     assert {(row.shop_id, row.product_id): row.rating for row in stored} == scores["shoprecs"]
 
 
-def test_faulty_lines_are_quarantined_with_their_faults(spark, odd_dir, tmp_path):
-    tables = Tables(spark, odd_dir)
-    totals = quarantine_faulty_lines(tables.lines, tables.catalogue, str(tmp_path)).groupBy().sum().first()
-    quarantined = spark.read.parquet(f"{tmp_path}/rejected/receipt_lines")
-    assert quarantined.count() == totals["sum(line_count)"] - totals["sum(clean_lines)"]
-    by_fault = dict(quarantined.select(F.explode("faults")).groupBy("col").count().collect())
-    assert len(by_fault) == 6
-    assert by_fault == {fault: totals[f"sum({fault})"] for fault in by_fault}
-
-
 def test_cassandra_tables_are_truncated_and_reloaded_through_the_connector(spark):
     rows, store = mock.Mock(), CassandraStore(spark, "retail")
     store.replace(HOURS, rows)

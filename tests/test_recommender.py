@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from tests.support import catalogue_of, in_any_order, lines_of, rows_of
+from tests.support import catalogue_of, frame, in_any_order, lines_of, rows_of
 from tillroll.operators import peers, ratings, stocking
 from tillroll.operators.factor_model import FactorModel
 
@@ -94,7 +94,8 @@ def test_heldout_predictions_are_dot_products_and_beat_a_constant(spark, recomme
     errors = {row.model: row for row in recommender.compare_scalings().collect()}
     evaluated = RegressionEvaluator(labelCol="rating").evaluate(predictions)
     assert errors["rescaled"].test_rmse == pytest.approx(evaluated)
-    assert errors["rescaled"].test_rmse < 0.3 * errors["constant"].test_rmse < 0.3 * errors["raw"].test_rmse * 2
+    assert errors["rescaled"].test_rmse < 0.3 * errors["constant"].test_rmse
+    assert errors["rescaled"].test_rmse < 0.3 * errors["raw"].test_rmse
     assert len({(row.train_rows, row.test_rows) for row in errors.values()}) == 1
 
     unseen = spark.createDataFrame([(1, 777), (777, 1)], "shop_id int, product_id bigint")
@@ -151,6 +152,18 @@ def test_demand_counts_the_lists(recommender, scores):
     assert rows_of(recommender.demand()) == in_any_order(expected)
 
 
+def test_changes_between_two_sets_of_lists(spark):
+    def lists(products_by_shop):
+        rows = [
+            (shop, json.dumps([{"product_id": product, "rating": 1.0} for product in products]))
+            for shop, products in products_by_shop.items()
+        ]
+        return frame(spark, rows, "shop_id int, products string")
+
+    changes = stocking.list_changes(lists({1: [5, 6, 7], 2: [5]}), lists({1: [7, 8, 5], 3: [9]}))
+    assert rows_of(changes) == [(1, (7, 5), (8,), (6,)), (2, (), (), (5,)), (3, (), (9,), ())]
+
+
 def test_new_shops_get_lists_to_their_taste_from_the_old_model(spark, recommender):
     opening = [*planted_sales([0, 100, 101]), ("Sklep102", None, None, 777, "2024-01")]
     lists = stocking.lists_for_new_shops(recommender.model, lines_of(spark, opening + ODD_LINES)).collect()

@@ -108,7 +108,7 @@ def test_a_watched_folder_takes_each_file_once_however_old(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
     # Made-up deliveries; the second line of the first is cut off on purpose.
-    (inbox / "new.csv").write_text('﻿Sklep,Produkt ID\nSklep1,7\n"Skl', encoding="utf-8")
+    (inbox / "new.csv").write_text('\ufeffSklep,Produkt ID\nSklep1,7\n"Skl', encoding="utf-8")
     ReceiptFolder(spark, output).catch_up(str(inbox))
     (inbox / "old.csv").write_text("Produkt ID,Sklep\n8,Sklep2\n")
     os.utime(inbox / "old.csv", (1e9, 1e9))

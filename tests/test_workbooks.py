@@ -11,7 +11,7 @@ from tests.workbook_builder import Raw, number, workbook
 from tillroll import schemas
 from tillroll.jobs.ingest import ingest_workbooks
 from tillroll.sources import xlsx
-from tillroll.sources.workbooks import column_types, decode_sheets
+from tillroll.sources.workbooks import column_types, decode_sheets, typed_table
 
 ERROR = Raw('t="e"><v>#N/A</v>')
 HEADER = ["Paragon godzina", "Kasa", "Produkt ID", "Sklep", "Wartość netto sprzedaży z paragonu"]
@@ -70,6 +70,18 @@ def test_column_types_are_inferred_from_all_cells_of_all_workbooks(spark):
     )
 
 
+def test_any_sheets_become_one_table_with_their_inferred_types(spark):
+    books = [workbook([["Till", "Net. value"], [1, 2], [2.0, 2.5]]), workbook([["Note"], [7], ["x"]])]
+    table = typed_table(decode_sheets(delivered(spark, *books, None)))
+    assert table.dtypes[2:] == [("Net. value", "double"), ("Note", "string"), ("Till", "bigint")]
+    assert rows_of(table) == [
+        (0, 2, 2.0, None, 1),
+        (0, 3, 2.5, None, 2),
+        (1, 2, None, "7", None),
+        (1, 3, None, "x", None),
+    ]
+
+
 @pytest.mark.parametrize(
     ("cell", "expected"),
     [
@@ -87,6 +99,12 @@ def test_cell_kinds(cell, expected):
     assert xlsx.read_first_sheet(workbook([[None] * 27 + [cell]])) == [(1, {27: expected})]
 
 
+def test_a_sheet_larger_than_one_read_loses_no_row():
+    rows = [[f"text {number}", number] for number in range(5000)]
+    cells = [(n + 1, {0: (text, False), 1: (str(n), True)}) for text, n in rows]
+    assert xlsx.read_first_sheet(workbook(rows)) == cells
+
+
 def test_corruption_anywhere_is_recognised_as_damage():
     sound, dice = workbook(ROWS), random.Random(1)
     for _ in range(3000):

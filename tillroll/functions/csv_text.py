@@ -24,6 +24,11 @@ def text_lines(text: Column) -> Column:
     return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def first_line(text: Column) -> Column:
+    """The first of ``text_lines``, found without splitting the rest."""
+    return F.get(text_lines(F.regexp_extract(text, r"\A[^\n]*+\n?", 0)), 0)
+
+
 def _raw_fields(line: Column) -> Column:
     """A line's fields, still quoted, up to the first that has a stray or unclosed quote."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)

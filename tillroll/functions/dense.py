@@ -58,11 +58,14 @@ def best_scores(queries: pa.RecordBatch | pa.Table, candidates: pa.Table) -> pa.
     found = []
     for step in steps(queries, candidates.num_rows):
         scores = to_matrix(step["features"]) @ targets
-        wanted = np.asarray(step["wanted"])
-        most = min(wanted.max(), candidates.num_rows)
-        bar = np.partition(scores, -most, axis=1)[:, -most]
+        wanted = np.minimum(np.asarray(step["wanted"]), candidates.num_rows)
+        if wanted.min() == wanted.max():
+            ordered = np.partition(scores, -wanted[0], axis=1)
+        else:
+            ordered = np.sort(scores, axis=1)
+        bar = ordered[np.arange(len(scores)), -wanted]
         rows, columns = np.nonzero(scores >= bar[:, None])
-        columns = columns[np.lexsort((columns, -scores[rows, columns], rows))]
+        columns = columns[np.lexsort((scores[rows, columns] == bar[rows], rows))]
         kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted[rows]
         rows, columns = rows[kept], columns[kept]
         pairs = {"id": step["id"].take(rows), "match": candidates["id"].take(columns)}

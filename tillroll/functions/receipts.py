@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 LATE_AFTER = "INTERVAL 2 HOURS"
 
+_HOUR_SPELLINGS = sorted({f"{hour:0{width}}" for hour in range(24) for width in (1, 2)})
+
 
 def shop_number(shop: Column | str = "shop") -> Column:
     """The first run of digits in a shop label, if it fits 32 bits: ``Sklep027 till 2`` is 27."""
@@ -25,8 +27,8 @@ def hour_text(time: Column | str = "receipt_time") -> Column:
 
 def clock_hour(time: Column | str = "receipt_time") -> Column:
     """The hour from 0 to 23, if the time starts with one or two such digits and a colon."""
-    digits = F.regexp_extract(time, r"\A([01]?[0-9]|2[0-3]):", 1)
-    return F.when(digits != "", digits.cast("int"))
+    digits = hour_text(time)
+    return F.when(digits.isin(_HOUR_SPELLINGS) & F.contains(time, F.lit(":")), digits.cast("int"))
 
 
 def time_of_day(day_fraction: Column) -> Column:

@@ -35,6 +35,7 @@ def store_enriched_lines(lines: DataFrame, catalogue: DataFrame, output: str) ->
 
 def quarantine_faulty_lines(lines: DataFrame, catalogue: DataFrame, output: str) -> DataFrame:
     """Replace the table of lines that have a fault, and return the count of faults per month."""
-    flagged = quality.with_fault_flags(lines, catalogue)
-    quality.faulty_lines(flagged).write.parquet(f"{output}/rejected/receipt_lines", mode="overwrite")
-    return quality.faults_per_month(flagged)
+    folder, faulty = f"{output}/rejected/receipt_lines", quality.faulty_lines(lines, catalogue)
+    faulty.write.parquet(folder, mode="overwrite")
+    stored = lines.sparkSession.read.schema(faulty.schema).parquet(folder)
+    return quality.faults_per_month(lines, stored)

@@ -33,7 +33,7 @@ def label_baskets(lines: DataFrame, catalogue: DataFrame, by: Sequence[str] = ()
     A product gives the labels of all its catalogue rows. If they are all null the basket is empty,
     and still counts as a basket.
     """
-    labelled = attach(_on_receipts(lines), product_labels(catalogue), "product_id")
+    labelled = _on_receipts(lines).join(product_labels(catalogue), "product_id")
     return labelled.groupBy(*by, "receipt_id").agg(sorted_set("label").alias("items"))
 
 
@@ -46,7 +46,8 @@ def hierarchy_baskets(lines: DataFrame, catalogue: DataFrame, levels: Sequence[i
         for level, name in columns.items()
     ]
     return (
-        attach(_on_receipts(lines), categories, "product_id")
+        _on_receipts(lines)
+        .join(categories, "product_id")
         .groupBy("receipt_id")
         .agg(F.array(*per_level).alias("levels"))
         .select("receipt_id", F.inline("levels"))

@@ -64,10 +64,10 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:
-        return cls.of(spark.read.schema(FACTORS).parquet(folder))
+        return cls.of(spark.read.schema(FACTORS).parquet(f"{folder}/factors"))
 
     def save(self, folder: str) -> None:
-        self.factors.write.parquet(folder, mode="overwrite")
+        self.factors.write.parquet(f"{folder}/factors", mode="overwrite")
 
     def vectors(self, side: str) -> DataFrame:
         """The ``id`` and ``features`` of every ``shop`` or ``product``."""

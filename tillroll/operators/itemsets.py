@@ -10,7 +10,7 @@ each with its own threshold, in the same scans.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.sampling import drawn
 from tillroll.operators.joins import attach, spread, union_all
-from tillroll.workspace import materialize, materialize_measuring
+from tillroll.operators.ranking import top_per_group
+from tillroll.workspace import materialize, materialize_measuring, side_by_side
 
 MIN_SUPPORT = 0.001
 
 # A longer basket is cut into pieces that each start sets at this many of its items.
 PIECE_LENGTH = 256
 
+# When pairs are mined per group, up to MASK_BITS baskets longer than usual are never expanded.
+USUAL_LENGTH = 32
+MASK_BITS = 64
+
 
 def item_columns(size: int) -> list[str]:
     """The columns that hold a set of this size, in ascending order of its items."""
@@ -132,6 +137,41 @@ def subsets(pieces: DataFrame, size: int) -> DataFrame:
     return pieces
 
 
+class _Threshold:
+    """What makes a set frequent in its group: a share of the group's baskets, and a least number."""
+
+    def __init__(
+        self, distinct: DistinctBaskets, by: Sequence[str], min_support: float, min_freq: int
+    ):
+        self._distinct, self._by = distinct, by
+        self._min_support, self._min_freq = min_support, min_freq
+
+    def with_baskets(self, rows: DataFrame) -> DataFrame:
+        """Add the number of ``baskets`` in each row's group."""
+        if not self._by:
+            return rows.withColumn("baskets", F.lit(self._distinct.count).cast("bigint"))
+        totals = self._distinct.rows.groupBy(*self._by).agg(F.sum("weight").alias("baskets"))
+        return attach(rows, totals, self._by)
+
+    def is_reached_by(self, freq: Column) -> Column:
+        supported = reaches_support(freq, F.col("baskets"), self._min_support)
+        return (freq >= self._min_freq) & supported
+
+    def store_frequent(self, counts: DataFrame) -> tuple[DataFrame, int]:
+        """Store the counted sets that are frequent, and say how many there are."""
+        frequent = self.with_baskets(counts).where(self.is_reached_by(F.col("freq")))
+        level, (found,) = materialize_measuring(frequent, "itemsets", F.count("*"))
+        return level, found
+
+
+def _counted(sets: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    return sets.groupBy(*by, *item_columns(size)).agg(F.sum("weight").alias("freq"))
+
+
+def _counted_items(distinct: DistinctBaskets, by: Sequence[str]) -> DataFrame:
+    return _counted(distinct.rows.withColumn("item_1", F.explode("items")), by, 1)
+
+
 def mine(
     distinct: DistinctBaskets,
     min_support: float = MIN_SUPPORT,
@@ -144,27 +184,17 @@ def mine(
 
     Without ``by`` all baskets are one group.
     """
-    totals = distinct.rows.groupBy(*by).agg(F.sum("weight").alias("baskets"))
-    overall = F.lit(distinct.count).cast("bigint")
-    enough = reaches_support(F.col("freq"), F.col("baskets"), min_support)
-    levels = []
-
-    def add_level(sets: DataFrame, size: int) -> int:
-        counts = sets.groupBy(*by, *item_columns(size)).agg(F.sum("weight").alias("freq"))
-        counts = counts.where(F.col("freq") >= min_freq)
-        counts = attach(counts, totals, by) if by else counts.withColumn("baskets", overall)
-        level, (found,) = materialize_measuring(counts.where(enough), f"itemsets-{size}", F.count("*"))
-        levels.append(level)
-        return found
-
-    size, found = 1, add_level(distinct.rows.withColumn("item_1", F.explode("items")), 1)
-    sets = subsets(_in_trimmed_pieces(distinct, levels[0], by), 1)
+    threshold = _Threshold(distinct, by, min_support, min_freq)
+    singles, found = threshold.store_frequent(_counted_items(distinct, by))
+    levels = [singles]
+    sets = subsets(_in_trimmed_pieces(distinct, singles, by), 1)
     # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
-    while size != max_size and found > size:
-        size += 1
+    while len(levels) != max_size and found > len(levels):
+        size = len(levels) + 1
         sets = _extend(sets, size)
-        found = add_level(sets, size)
-        sets = _among(sets, levels[-1], by, size)
+        level, found = threshold.store_frequent(_counted(sets, by, size))
+        levels.append(level)
+        sets = _among(sets, level, by, size)
     return Itemsets(levels, tuple(by))
 
 
@@ -181,6 +211,45 @@ def frequent_itemsets(
     return mine(distinct, min_support, by=by, min_freq=min_freq, max_size=max_size)
 
 
+def frequent_pairs_per_group(
+    baskets: DataFrame, by: Sequence[str], min_support: float = MIN_SUPPORT, min_freq: int = 1
+) -> Itemsets:
+    """The frequent items and pairs of many groups, each of which may have a few huge baskets.
+
+    A group's longest baskets are set aside, fewer of them than make a pair frequent. Every frequent
+    pair then still occurs in the others, and only those are expanded. Each item has a bit mask of
+    the baskets aside that hold it, and the masks complete a pair's count exactly.
+    """
+    distinct = distinct_baskets(baskets, by)
+    threshold = _Threshold(distinct, by, min_support, min_freq)
+
+    unusual = distinct.rows.where((F.size("items") > USUAL_LENGTH) & (F.col("weight") == 1))
+    longest = top_per_group(unusual, by, [F.size("items").desc(), "basket"], MASK_BITS)
+    few = threshold.with_baskets(longest).where(~threshold.is_reached_by(F.col("position")))
+    (singles, _), aside = side_by_side(
+        baskets.sparkSession,
+        [
+            lambda: threshold.store_frequent(_counted_items(distinct, by)),
+            lambda: materialize(few, "longest-baskets"),
+        ],
+    )
+    masks = (
+        aside.select(*by, "position", F.explode("items").alias("item"))
+        .groupBy(*by, "item")
+        .agg(F.bit_or(F.expr("shiftleft(1L, position - 1)")).alias("mask"))
+    )
+
+    others = replace(distinct, rows=distinct.rows.join(aside, "basket", "left_anti"))
+    pairs = _counted(subsets(_in_trimmed_pieces(others, singles, by), 2), by, 2)
+    for item in item_columns(2):
+        named = masks.withColumnsRenamed({"item": item, "mask": f"{item}_mask"})
+        pairs = attach(pairs, named, [*by, item], "left")
+    held_aside = F.bit_count(F.col("item_1_mask").bitwiseAND(F.col("item_2_mask")))
+    freq = (F.col("freq") + F.coalesce(held_aside, F.lit(0))).alias("freq")
+    frequent_pairs, _ = threshold.store_frequent(pairs.select(*by, *item_columns(2), freq))
+    return Itemsets([singles, frequent_pairs], tuple(by))
+
+
 def occurrences(distinct: DistinctBaskets, itemsets: Itemsets) -> DataFrame:
     """One row per distinct basket and mined ``itemset`` in it.
 

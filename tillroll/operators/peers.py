@@ -23,6 +23,7 @@ from tillroll.workspace import materialize
 
 SKETCH_WIDTH = 1024
 EMBEDDING_WIDTH = 24
+SPARE_PEERS = 2
 
 # The embedding's axes are learnt from this many shops; all shops are then embedded and searched.
 AXIS_SAMPLE = 1000
@@ -85,7 +86,7 @@ def similar_shops(lines: DataFrame, k: int = 5, **search) -> DataFrame:
     """For each shop label, ``k`` others with nearly the same mix of products, and their cosine.
 
     Nearly all shops share a best seller, so pairing them by product would pair them all. A short
-    embedding nominates ``2 * k`` peers per shop instead, and the exact cosine ranks those.
+    embedding nominates a few peers per shop instead, and the exact cosine ranks those.
     """
     counts = line_counts(lines, "shop", "product_id").withColumn("square", F.col("amount") ** 2)
     weight = (F.col("amount") / F.sqrt("squares")).alias("weight")
@@ -94,13 +95,13 @@ def similar_shops(lines: DataFrame, k: int = 5, **search) -> DataFrame:
         "sales-mixes",
     )
     embeddings = materialize(_embeddings(materialize(_sketches(units), "sketches")), "embeddings")
-    nominated = nearest_others(embeddings, 2 * k, **{"slack": 0.01, **search})
+    nominated = nearest_others(embeddings, k + SPARE_PEERS, **{"slack": 0.01, **search})
     pairs = materialize(nominated.select("id", "match").toDF("shop", "neighbour"), "peers")
 
     theirs = units.toDF("neighbour", "product_id", "their_weight")
     cosines = (
         attach(units, pairs, "shop")
-        .join(theirs, ["neighbour", "product_id"], "left")
+        .join(theirs, ["product_id", "neighbour"], "left")
         .groupBy("shop", "neighbour")
         .agg(_as_cosine(F.sum(F.col("weight") * F.coalesce("their_weight", F.lit(0.0)))))
     )

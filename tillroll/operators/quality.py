@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.receipts import clock_hour, shop_number
-from tillroll.operators.catalogue import listed_ids
+from tillroll.operators.catalogue import listed_ids, product_labels
 from tillroll.operators.joins import attach, union_all
 from tillroll.operators.sales import line_counts
 from tillroll.schemas import CATEGORY_COLUMNS
@@ -30,9 +30,9 @@ def _with_listing(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     return attach(lines, listed, "product_id", "left").withColumn("listed", F.isnotnull("listed"))
 
 
-def with_fault_flags(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Add one Boolean column per name in ``LINE_FAULTS``."""
-    flags = {
+def faulty_lines(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The lines that have any of the ``LINE_FAULTS``, with the list of their ``faults``."""
+    found = {
         "null_shop": F.isnull("shop"),
         "no_shop_id": F.isnotnull("shop") & shop_number().isNull(),
         "null_receipt": F.isnull("receipt_id"),
@@ -40,25 +40,26 @@ def with_fault_flags(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
         "null_product": F.isnull("product_id"),
         "unlisted_product": F.isnotnull("product_id") & ~F.col("listed"),
     }
-    return _with_listing(lines, catalogue).withColumns(flags).drop("listed")
-
-
-def _is_faulty() -> Column:
-    return F.greatest(*LINE_FAULTS)
-
-
-def faulty_lines(flagged: DataFrame) -> DataFrame:
-    """The lines that have a fault, with the list of their ``faults`` in place of the flags."""
-    names = F.array_compact(F.array(*[F.when(F.col(fault), fault) for fault in LINE_FAULTS]))
-    return flagged.where(_is_faulty()).withColumn("faults", names).drop(*LINE_FAULTS)
+    names = F.array_compact(F.array(*[F.when(found[fault], fault) for fault in LINE_FAULTS]))
+    return (
+        _with_listing(lines, catalogue)
+        .where(F.greatest(*found.values()))
+        .select(*lines.columns, names.alias("faults"))
+    )
 
 
-def faults_per_month(flagged: DataFrame) -> DataFrame:
+def faults_per_month(lines: DataFrame, faulty: DataFrame) -> DataFrame:
     """Per ``year_month`` as written: all lines, those with each fault, and those with none."""
-    return flagged.groupBy("year_month").agg(
-        F.count("*").alias("line_count"),
-        *[F.count_if(fault).alias(fault) for fault in LINE_FAULTS],
-        F.count_if(~_is_faulty()).alias("clean_lines"),
+    faults = faulty.groupBy("year_month").agg(
+        *[F.count_if(F.array_contains("faults", fault)).alias(fault) for fault in LINE_FAULTS],
+        F.count("*").alias("faulty"),
+    )
+    months = lines.groupBy("year_month").agg(F.count("*").alias("line_count"))
+    return (
+        attach(months, faults, "year_month", "left")
+        .fillna(0)
+        .withColumn("clean_lines", F.col("line_count") - F.col("faulty"))
+        .drop("faulty")
     )
 
 
@@ -93,6 +94,26 @@ def catalogue_problems(catalogue: DataFrame) -> DataFrame:
     return union_all(findings)
 
 
+def label_variants(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Labels that differ only in case, trailing spaces or Unicode form, and so split their counts.
+
+    ``usual_label`` is the spelling of theirs that was sold on the most lines.
+    """
+    spellings = (
+        product_labels(catalogue)
+        .where(F.isnotnull("label"))
+        .join(line_counts(lines, "product_id"), "product_id", "left")
+        .groupBy("label")
+        .agg(F.count("*").alias("products"), F.sum(F.nvl("amount", F.lit(0))).alias("amount"))
+        .withColumn("alike", F.collate("label", "UNICODE_CI_RTRIM"))
+    )
+    usual = F.min_by("label", F.struct(-F.col("amount"), "label")).alias("usual_label")
+    families = spellings.groupBy("alike").agg(usual, F.count("*").alias("spellings"))
+    return spellings.join(families.where(F.col("spellings") > 1), "alike").select(
+        "label", "usual_label", "products", "amount"
+    )
+
+
 def catalogue_coverage(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Products that sell without being listed, and listed products that never sell."""
     identified = _with_listing(lines.where(F.isnotnull("product_id")), catalogue)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.receipts import shop_number
 from tillroll.functions.sampling import drawn
-from tillroll.operators.joins import with_group_total
+from tillroll.operators.joins import attach
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.sales import line_counts
 
@@ -17,13 +17,15 @@ def ratings_from_counts(counts: DataFrame) -> DataFrame:
 
     Labels that share a ``shop_id``, such as ``Sklep27`` and ``Sklep027``, keep their own totals.
     """
-    return with_group_total(counts, "shop", "amount", "shop_total").select(
-        "shop",
-        "product_id",
-        shop_number().alias("shop_id"),
-        "amount",
-        "shop_total",
-        (F.col("amount") / F.col("shop_total")).alias("rating"),
+    total = F.sum("amount")
+    # Every total is positive. Saying so keeps a later filter on shop_id above this aggregation;
+    # pushed below it, the filter would parse every line's label and shuffle the lines a second time.
+    shops = counts.groupBy("shop").agg(
+        F.when(total > 0, shop_number()).alias("shop_id"), total.alias("shop_total")
+    )
+    rating = (F.col("amount") / F.col("shop_total")).alias("rating")
+    return attach(counts, shops, "shop").select(
+        "shop", "product_id", "shop_id", "amount", "shop_total", rating
     )
 
 

@@ -18,6 +18,7 @@ from tillroll.operators.itemsets import (
     count_in,
     distinct_baskets,
     frequent_itemsets,
+    frequent_pairs_per_group,
     mine,
     occurrences,
 )
@@ -90,13 +91,38 @@ def numbered_rules(rules: DataFrame) -> DataFrame:
     return ranked.select(*published.columns, (F.col("position") - 1).alias("id"))
 
 
+def informative_rules(sets: DataFrame, min_z: float = 3.0) -> DataFrame:
+    """The rules that beat every rule with one antecedent label less, by more than chance would.
+
+    ``baseline`` is the best such confidence; for one label, the consequent's share of all baskets.
+    ``z`` is the gain in standard errors of a share that is truly the baseline (after Webb, 2007).
+    """
+    rules = association_rules(sets)
+    simpler = rules.select(
+        F.col("antecedent").alias("shorter"), "consequent", F.col("confidence").alias("simpler")
+    )
+    shortened = F.transform("antecedent", lambda label: F.array_remove("antecedent", label))
+    rival = F.coalesce("simpler", F.col("consequent_freq") / F.col("baskets"))
+    baseline = F.col("baseline")
+    error = F.sqrt(baseline * (1 - baseline) / F.col("antecedent_freq"))
+    return (
+        rules.withColumn("shorter", F.explode(shortened))
+        .join(simpler, ["shorter", "consequent"], "left")
+        .groupBy("antecedent", "consequent", "freq", "confidence", "antecedent_freq")
+        .agg(F.max(rival).alias("baseline"))
+        .withColumn("z", F.try_divide(F.col("confidence") - baseline, error))
+        .where(F.col("z") >= min_z)
+        .drop("antecedent_freq")
+    )
+
+
 def rules_per_shop(
     lines: DataFrame, catalogue: DataFrame, min_support: float = MIN_SUPPORT, min_freq: int = 3
 ) -> DataFrame:
     """Two-label rules of every shop label on its own, all mined in the same scans."""
     by = ["shop"]
     baskets = label_baskets(lines.where(F.isnotnull("shop")), catalogue, by)
-    mined = frequent_itemsets(baskets, min_support, by=by, min_freq=min_freq, max_size=2)
+    mined = frequent_pairs_per_group(baskets, by, min_support, min_freq)
     return pair_rules(mined.as_lists(), by).select(
         "shop", "antecedent", "consequent", "freq", "confidence", "lift"
     )
@@ -208,16 +234,17 @@ def companion_labels(rules: DataFrame, catalogue: DataFrame) -> DataFrame:
     return best.select("product_id", "antecedent", "consequent", "confidence")
 
 
-def stocking_gaps(lines: DataFrame, catalogue: DataFrame, rules: DataFrame) -> DataFrame:
-    """Labels that a shop never sold, although rules with a lift above 1 lead there from its range."""
+def shop_ranges(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Store one row per shop label and ``label`` that it has sold."""
+    labelled = attach(lines.where(F.isnotnull("shop")), product_labels(catalogue), "product_id")
+    return materialize(labelled.select("shop", "label").distinct(), "shop-ranges")
+
+
+def stocking_gaps(sold: DataFrame, rules: DataFrame) -> DataFrame:
+    """Labels outside a shop's range to which rules with a lift above 1 lead from inside it."""
     positive = rules.where(
         _product("freq", "baskets") > _product("antecedent_freq", "consequent_freq")
     ).select(F.col("antecedent").alias("label"), "consequent", "confidence")
-    sold = (
-        attach(lines.where(F.isnotnull("shop")), product_labels(catalogue), "product_id")
-        .select("shop", "label")
-        .distinct()
-    )
     implied = attach(sold, positive, "label").withColumnRenamed("consequent", "missing_label")
     missing = implied.join(
         sold.withColumnRenamed("label", "missing_label"), ["shop", "missing_label"], "left_anti"

@@ -137,14 +137,36 @@ def product_lists(model: FactorModel, k: int = 10) -> DataFrame:
     return as_json_lists(model.shops_for_products(k), "product_id", "shop_id", "shops")
 
 
+def _entries() -> Column:
+    return F.from_json("products", "array<struct<product_id: bigint, rating: double>>")
+
+
 def unpack_shop_lists(lists: DataFrame) -> DataFrame:
     """Published shop lists as one row per entry, with its ``position`` from 1."""
-    entries = F.from_json("products", "array<struct<product_id: bigint, rating: double>>")
-    return lists.select("shop_id", F.posexplode(entries).alias("index", "entry")).select(
+    return lists.select("shop_id", F.posexplode(_entries()).alias("index", "entry")).select(
         "shop_id", (F.col("index") + 1).alias("position"), "entry.product_id", "entry.rating"
     )
 
 
+def list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per shop, what new published lists would keep, add and drop; a missing list counts as empty."""
+
+    def ids(lists: DataFrame, name: str) -> DataFrame:
+        return lists.select("shop_id", _entries()["product_id"].alias(name))
+
+    old, new = (F.coalesce(name, F.array().cast("array<bigint>")) for name in ("old", "new"))
+    return (
+        ids(before, "old")
+        .join(ids(after, "new"), "shop_id", "full")
+        .select(
+            "shop_id",
+            F.array_intersect(new, old).alias("kept"),
+            F.array_except(new, old).alias("added"),
+            F.array_except(old, new).alias("dropped"),
+        )
+    )
+
+
 def _numbered_counts(lines: DataFrame) -> DataFrame:
     """The amount per shop number and product. Labels are only parsed once they are counted."""
     return (

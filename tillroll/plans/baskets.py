@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ def association_rules(spark: SparkSession, data_dir: str, output: str | None = N
     return publish_result(new_run(spark, output), results.RULES, numbered)
 
 
+def informative_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules worth reading: those that no simpler rule explains and that chance would not give."""
+    return rules.informative_rules(_label_sets(spark, data_dir))
+
+
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets that no larger set explains, with the maximal ones marked."""
     return itemsets.closed_itemsets(_label_sets(spark, data_dir))
@@ -100,8 +107,11 @@ def basket_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_stocking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that a shop has never sold, although the chain's rules tie them to labels it sells."""
     tables = Tables(spark, data_dir)
-    chain_rules = rules.label_pair_rules(tables.lines, tables.catalogue)
-    return rules.stocking_gaps(tables.lines, tables.catalogue, chain_rules)
+    steps = [rules.shop_ranges, rules.label_pair_rules]
+    ranges, chain_rules = side_by_side(
+        spark, [partial(step, tables.lines, tables.catalogue) for step in steps]
+    )
+    return rules.stocking_gaps(ranges, chain_rules)
 
 
 def co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,20 @@ SELECT antecedent, [rules.consequent] AS consequent, confidence, lift,
        row_number() OVER (ORDER BY confidence DESC, antecedent, rules.consequent) - 1 AS id
 FROM rules"""
 
+INFORMATIVE_RULES = f"""
+WITH RECURSIVE {mining(_LABELS)}
+SELECT rule.antecedent, rule.consequent, rule.freq, rule.confidence,
+       coalesce(max(simpler.confidence), rule.consequent_freq / rule.n) AS baseline,
+       (rule.confidence - baseline)
+       / nullif(sqrt(baseline * (1 - baseline) / rule.antecedent_freq), 0) AS z
+FROM rules AS rule
+LEFT JOIN rules AS simpler
+  ON simpler.consequent = rule.consequent AND len(simpler.antecedent) = len(rule.antecedent) - 1
+ AND list_has_all(rule.antecedent, simpler.antecedent)
+GROUP BY rule.antecedent, rule.consequent, rule.freq, rule.confidence,
+         rule.antecedent_freq, rule.consequent_freq, rule.n
+HAVING z >= 3"""
+
 CLOSED_ITEMSETS = f"""
 WITH RECURSIVE {mining(_LABELS)}
 SELECT items, freq, items NOT IN (SELECT antecedent FROM rules) AS maximal

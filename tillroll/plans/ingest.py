@@ -9,9 +9,10 @@ from tillroll.jobs.ingest import ingest_csv, ingest_workbooks
 from tillroll.jobs.monthly_counts import MonthlyCounts
 from tillroll.plans.outputs import output_folder
 from tillroll.schemas import RECEIPT_HEADERS
+from tillroll.sources.csv_files import audit_deliveries
 from tillroll.sources.deliveries import latest_deliveries
 from tillroll.sources.tables import Tables
-from tillroll.sources.workbooks import column_types, decode_sheets
+from tillroll.sources.workbooks import column_types, decode_sheets, typed_table
 from tillroll.streaming.replay import in_parts
 
 
@@ -34,6 +35,17 @@ def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_types(decode_sheets(latest_deliveries(Tables(spark, data_dir).receipt_workbooks)))
 
 
+def workbook_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All workbook rows under their own headers and inferred types, for exploring an export."""
+    workbooks = latest_deliveries(Tables(spark, data_dir).receipt_workbooks)
+    return typed_table(decode_sheets(workbooks))
+
+
+def receipt_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered CSV file's header changes and malformed lines, to trace them to its sender."""
+    return audit_deliveries(Tables(spark, data_dir).receipt_files, RECEIPT_HEADERS)
+
+
 def catalogue_csv_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The catalogue with all later exports merged in: one current row per product."""
     tables = Tables(spark, data_dir)
@@ -46,7 +58,7 @@ def monthly_counts_merge(spark: SparkSession, data_dir: str, output: str | None
     The last load is submitted twice, as after a stop that left its outcome unknown.
     """
     counts = MonthlyCounts(spark, output_folder(spark, output))
-    loads = in_parts(Tables(spark, data_dir).receipt_files, "file_id")
+    loads = in_parts(Tables(spark, data_dir).receipt_files, "file_id", parts=3)
     for files in [*loads, loads[-1]]:
         counts.load(files)
     return counts.read()

@@ -24,6 +24,12 @@ def catalogue_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.catalogue_problems(Tables(spark, data_dir).catalogue)
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of one label that basket mining counts apart, with the most sold of them."""
+    tables = Tables(spark, data_dir)
+    return quality.label_variants(tables.lines, tables.catalogue)
+
+
 def catalogue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that sell but are not in the catalogue, and catalogued ones that never sell."""
     tables = Tables(spark, data_dir)

@@ -81,6 +81,19 @@ def recommended_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommender(spark, data_dir).demand()
 
 
+def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the latest month changes each shop's list, to judge the churn before republishing."""
+
+    def lists(lines: DataFrame) -> DataFrame:
+        return stocking.shop_lists(stocking.Recommender(lines).model)
+
+    history, latest = split_off_latest_month(Tables(spark, data_dir).lines)
+    before, after = side_by_side(
+        spark, [partial(lists, history), partial(lists, history.union(latest))]
+    )
+    return stocking.list_changes(before, after)
+
+
 def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists made from earlier months against the latest month's sales, beside the best sellers."""
     return stocking.backtest(Tables(spark, data_dir).lines)

@@ -22,13 +22,13 @@ from tillroll.streaming.sales import BusiestHours, ShopHourlySales, ShopRatings,
 def stream_receipt_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land receipt CSV files from a watched folder, and count each file's lines."""
     files = latest_deliveries(Tables(spark, data_dir).receipt_files)
-    return replay_files(files, ReceiptFolder(spark, output_folder(spark, output)))
+    return replay_files(files, ReceiptFolder(spark, output_folder(spark, output)), parts=3)
 
 
 def stream_line_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the tills' feed with each scan exactly once, marking those sent late."""
     job = LineLanding(spark, output_folder(spark, output))
-    return replay_feed(Tables(spark, data_dir).line_feed, job)
+    return replay_feed(Tables(spark, data_dir).line_feed, job, parts=3)
 
 
 def stream_top_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -89,4 +89,4 @@ def stream_recommender_refresh(
     tables = Tables(spark, data_dir)
     job = RecommenderRefresh(spark, output_folder(spark, output))
     job.train(tables.lines)
-    return replay_feed(tables.line_feed, job, parts=2)
+    return replay_feed(tables.line_feed, job)

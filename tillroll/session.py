@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Receipt lines compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    # Baskets are many small sets; keep them in a hash table instead of sorting their lines.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000",
     # Generated code is reused by every level of mining and by every batch of a stream.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import header_places, split_line, text_lines
+from tillroll.functions.csv_text import first_line, header_places, split_line, text_lines
 from tillroll.functions.receipts import product_number
-from tillroll.operators.joins import spread
+from tillroll.operators.joins import attach, spread
 from tillroll.schemas import CATALOGUE_HEADERS, RECEIPT_HEADERS
+from tillroll.sources.deliveries import newest_per_name
 
 # A file is parsed in runs of this many lines, so that a large one is shared by many tasks.
 RUN_LENGTH = 2000
@@ -69,3 +70,31 @@ def parse_receipt_files(files: DataFrame) -> DataFrame:
 def parse_catalogue_files(files: DataFrame) -> DataFrame:
     """``parse_csv`` for catalogue exports; ``product_id`` is a number, or null if it is not one."""
     return _typed(parse_csv(files, CATALOGUE_HEADERS))
+
+
+def audit_deliveries(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Per delivered file: whether it was sent again, how its header is off, and its lines by status."""
+    expected = F.lit(list(headers.values()))
+    found = F.coalesce("header", F.array().cast("array<string>"))
+    first_lines = files.select(
+        "file_id", "file_name", first_line(F.col("csv_text")).alias("header_line")
+    )
+    layouts = split_line(first_lines, "header_line", "header").select(
+        "file_id",
+        "file_name",
+        F.array_except(expected, found).alias("missing_headers"),
+        F.array_except(F.array_remove(found, ""), expected).alias("unknown_headers"),
+    )
+    sound = F.col("status") == "ok"
+    tallies = (
+        parse_csv(files.select("file_id", "csv_text"), {})
+        .groupBy("file_id")
+        .agg(F.count_if(sound).alias("ok_lines"), F.count_if(~sound).alias("malformed_lines"))
+    )
+    newest = newest_per_name(files).withColumnRenamed("file_id", "newest_id")
+    return (
+        attach(layouts.join(tallies, "file_id", "left"), newest, "file_name")
+        .withColumn("superseded", F.col("file_id") < F.col("newest_id"))
+        .drop("newest_id")
+        .fillna(0, ["ok_lines", "malformed_lines"])
+    )

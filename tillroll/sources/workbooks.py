@@ -12,10 +12,14 @@ from tillroll.functions.receipts import product_number, time_of_day
 from tillroll.operators.joins import spread
 from tillroll.schemas import RECEIPT_HEADERS
 from tillroll.sources import xlsx
+from tillroll.workspace import materialize
 
 # Executors get the decoder with the task, so they do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
+# As many columns as a sheet can have.
+MAX_COLUMNS = 16_384
+
 
 def decode_sheets(workbooks: DataFrame) -> DataFrame:
     """The first sheet of each workbook, in runs of ``rows`` that are aligned with its ``header``.
@@ -82,3 +86,25 @@ def column_types(sheets: DataFrame) -> DataFrame:
         )
         .withColumn("inferred_type", inferred)
     )
+
+
+def typed_table(sheets: DataFrame) -> DataFrame:
+    """Any sheets as one table: ``file_id``, ``row_no``, and a column of inferred type per header."""
+    sheets = materialize(sheets, "sheets")
+    types = column_types(sheets).orderBy("header").limit(MAX_COLUMNS + 1).collect()
+    if len(types) > MAX_COLUMNS:
+        raise ValueError(f"The workbooks have more than {MAX_COLUMNS} different headers.")
+    keys = {f"column_{index}": column for index, column in enumerate(types)}
+    places = header_places("header", {key: column.header for key, column in keys.items()})
+    return (
+        sheets.withColumn("places", places)
+        .select("file_id", "places", F.inline("rows"))
+        .select(
+            "file_id",
+            "row_no",
+            *[
+                F.get("texts", f"places.{key}").try_cast(column.inferred_type).alias(column.header)
+                for key, column in keys.items()
+            ],
+        )
+    )

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -51,24 +52,30 @@ _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Ca-c][0-9A-Fa-f]{3})_")
 Cell = tuple[str, bool]
 
 
-def _local_name(qualified: str) -> str:
-    return qualified.rpartition("}")[2]
+def _children(archive: zipfile.ZipFile, part: str, path: str = ".") -> Iterator[ElementTree.Element]:
+    """Stream the children of one element of a part, dropping each from memory once it is used."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    with archive.open(part) as xml:
+        while chunk := xml.read(2**16):
+            parser.feed(chunk)
+            # Only the last child can still be open.
+            for parent in document.findall(f"*/{path}"):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    for parent in document.findall(f"*/{path}"):
+        yield from parent
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream a part's elements of one name, in whichever namespace the workbook uses."""
-    suffix = "}" + name
-    with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+def _namespace(element: ElementTree.Element) -> str:
+    return element.tag[: element.tag.find("}") + 1]
 
 
-def _text(rich_text: ElementTree.Element) -> str:
-    pieces = rich_text.findall("{*}t") + rich_text.findall("{*}r/{*}t")
-    text = "".join(piece.text or "" for piece in pieces)
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+def _text(rich_text: ElementTree.Element, namespace: str) -> str:
+    runs = [rich_text, *rich_text.findall(namespace + "r")]
+    text = "".join([run.findtext(namespace + "t", "") for run in runs])
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _plain_number(stored: str) -> str:
@@ -83,9 +90,9 @@ def _plain_number(stored: str) -> str:
     return format(Decimal(repr(float(number))).normalize(), "f")
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     index = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         index = index * 26 + ord(letter) - ord("A") + 1
     return index - 1
 
@@ -93,7 +100,7 @@ def _column_index(address: str) -> int:
 def _cell(cell: ElementTree.Element, namespace: str, shared: list[str]) -> Cell | None:
     kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v")
     if kind == "inlineStr":
-        text = "".join(_text(inline) for inline in cell.findall(namespace + "is"))
+        text = "".join([_text(inline, namespace) for inline in cell.findall(namespace + "is")])
     elif not stored or kind == "e":
         return None
     elif kind == "n":
@@ -109,16 +116,14 @@ def _cell(cell: ElementTree.Element, namespace: str, shared: list[str]) -> Cell
 
 def _first_sheet_and_strings(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
     targets, shared = {}, []
-    for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
+    for link in _children(archive, "xl/_rels/workbook.xml.rels"):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         targets[link.attrib["Id"]] = part
         if link.attrib["Type"].endswith("/sharedStrings"):
-            shared = [_text(item) for item in _elements(archive, part, "si")]
-    tabs = [
-        {_local_name(name): value for name, value in tab.items()}["id"]
-        for tab in _elements(archive, "xl/workbook.xml", "sheet")
-    ]
-    return targets[tabs[0]], shared
+            shared = [_text(item, _namespace(item)) for item in _children(archive, part)]
+    tabs = list(_children(archive, "xl/workbook.xml", "{*}sheets"))
+    links = [value for name, value in tabs[0].items() if name.endswith("}id")]
+    return targets[links[0]], shared
 
 
 def read_first_sheet(workbook: bytes) -> list[tuple[int, dict[int, Cell]]]:
@@ -131,13 +136,13 @@ def read_first_sheet(workbook: bytes) -> list[tuple[int, dict[int, Cell]]]:
     rows, row_no = [], 0
     with zipfile.ZipFile(BytesIO(workbook)) as archive:
         sheet, shared = _first_sheet_and_strings(archive)
-        for row in _elements(archive, sheet, "row"):
-            namespace = row.tag.removesuffix("row")
+        for row in _children(archive, sheet, "{*}sheetData"):
+            namespace = _namespace(row)
             row_no = int(row.get("r", row_no + 1))
             cells, column = {}, -1
             for element in row.findall(namespace + "c"):
                 address = element.get("r")
-                column = _column_index(address) if address else column + 1
+                column = _column_index(address.rstrip(string.digits)) if address else column + 1
                 if cell := _cell(element, namespace, shared):
                     cells[column] = cell
             rows.append((row_no, cells))

@@ -41,7 +41,7 @@ class ReceiptBaskets(ScanJob):
     def _merge(self, scans: DataFrame, batch: int) -> None:
         stored = self._baskets.read(batch, matching=scans.select("receipt_id", "shop"))
         merged = merge_visits(partial_visits(scans, self._catalogue).unionByName(stored))
-        self._baskets.upsert(merged, batch, replacing=stored)
+        self._baskets.upsert(materialize(merged, "merged-baskets"), batch, replacing=stored)
 
     def absorb(self, scans: DataFrame, batch: int) -> None:
         side_by_side(

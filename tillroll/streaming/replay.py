@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import spread
 from tillroll.streaming.base import FolderJob
 
-PARTS = 3
+PARTS = 2
 
 
 def in_parts(rows: DataFrame, arrival: str, parts: int = PARTS) -> list[DataFrame]:
