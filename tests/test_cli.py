@@ -24,7 +24,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 
 def test_a_query_publishes_and_saves(spark, odd_dir, tmp_path):
-    cli.main(["query", "top_products", "--data", odd_dir, "--output", f"{tmp_path}/out", "--save", f"{tmp_path}/saved"])
+    folders = ["--data", odd_dir, "--output", f"{tmp_path}/out", "--save", f"{tmp_path}/saved"]
+    cli.main(["query", "top_products", *folders])
     expected = run_sql(sales_sql.TOP_PRODUCTS, odd_dir)
     assert rows_of(spark.read.parquet(f"{tmp_path}/saved")) == expected
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/tables/top10products")) == expected

@@ -46,7 +46,8 @@ def split_by_hand(line: str) -> list[str] | None:
 
 
 def test_each_file_is_read_under_its_own_header(spark):
-    files = deliveries(spark, '\ufeffA,B\r\n1,"x,""y"""\r\n\r\n,""', 'B,Till,"A"\n2,9, 3 \n', "B\n4", None, "")
+    texts = ['\ufeffA,B\r\n1,"x,""y"""\r\n\r\n,""', 'B,Till,"A"\n2,9, 3 \n', "B\n4", None, ""]
+    files = deliveries(spark, *texts)
     assert rows_of(parse_csv(files, HEADERS), "file_id", "line_no", "a", "b") == in_any_order(
         [(0, 2, "1", 'x,"y"'), (0, 4, None, None), (1, 2, " 3 ", "2"), (2, 2, None, "4")]
     )

@@ -11,8 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from tests.support import catalogue_of, frame, in_any_order, lines_of, rows_of, settings
-from tillroll.operators import itemsets, rules
-from tillroll.operators.baskets import label_baskets, product_baskets
+from tillroll.operators import cross_selling, itemsets, rules, subsets
+from tillroll.operators.baskets import label_baskets, product_baskets, sample_receipts
 from tillroll.operators.components import connected_components
 from tillroll.operators.product_pairs import top_product_pairs
 from tillroll.plans import baskets as queries
@@ -40,7 +40,7 @@ def count_subsets(baskets, min_freq, max_size=None):
 
 @pytest.fixture
 def tiny_pieces(monkeypatch):
-    monkeypatch.setattr(itemsets, "PIECE_LENGTH", 3)
+    monkeypatch.setattr(subsets, "PIECE_LENGTH", 3)
 
 
 def test_long_baskets_are_mined_exactly_in_pieces(spark, tiny_pieces):
@@ -100,7 +100,8 @@ def test_sets_and_rules_agree_with_fp_growth(spark, sample_dir):
     baskets = queries.receipt_baskets(spark, sample_dir)
     model = FPGrowth(minSupport=0.002, minConfidence=0.2).fit(baskets)
     sets = itemsets.frequent_itemsets(baskets, 0.002).as_lists()
-    assert rows_of(sets, "items", "freq") == rows_of(model.freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
+    grown = model.freqItemsets.withColumn("items", F.sort_array("items"))
+    assert rows_of(sets, "items", "freq") == rows_of(grown)
     expected = model.associationRules.select(
         F.sort_array("antecedent").alias("antecedent"), F.col("consequent")[0], "confidence", "lift"
     )
@@ -121,6 +122,13 @@ def test_rules_of_a_worked_example(spark):
     ]
 
 
+def test_lift_is_compared_exactly_for_trillions_of_baskets(spark):
+    trillion = 10**12
+    counts = [(3 * trillion + off, 9 * trillion, 3 * trillion, 3 * trillion) for off in (-1, 0, 1)]
+    found = frame(spark, counts, "freq long, baskets long, antecedent_freq long, consequent_freq long")
+    assert [row[0] for row in found.select(F.signum(rules.lift_margin(3))).collect()] == [-1, 0, 1]
+
+
 def test_suggestions_equal_trying_every_rule(spark, tiny_pieces):
     baskets = [*random_baskets(119, 5), [0, 1, 2, 3, 4, 5, 6, 7, 50]]
     freq = count_subsets(baskets, 3)
@@ -135,7 +143,8 @@ def test_suggestions_equal_trying_every_rule(spark, tiny_pieces):
                 best[label] = max(confidence, best.get(label, 0))
         ranked = sorted(best, key=lambda label: (-best[label], label))[:3]
         expected += [(receipt, place, label, best[label]) for place, label in enumerate(ranked, start=1)]
-    assert rows_of(rules.basket_suggestions(baskets_frame(spark, baskets), 0.025)) == in_any_order(expected)
+    suggestions = cross_selling.basket_suggestions(baskets_frame(spark, baskets), 0.025)
+    assert rows_of(suggestions) == in_any_order(expected)
 
 
 def test_rare_products_leave_their_baskets_but_the_baskets_still_count(spark):
@@ -146,15 +155,17 @@ def test_rare_products_leave_their_baskets_but_the_baskets_still_count(spark):
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(4).sample(range(200), 200)
-    edges = [*pairwise(chain), *((350, leaf) for leaf in range(300, 350)), (402, 401), (401, 400), (400, 402), (500, 500)]
+    hub = [(350, leaf) for leaf in range(300, 350)]
+    edges = [*pairwise(chain), *hub, (402, 401), (401, 400), (400, 402), (500, 500)]
     roots = dict(connected_components(frame(spark, edges, "node int, neighbour int")).collect())
-    assert roots == {**dict.fromkeys(range(1, 200), 0), **dict.fromkeys(range(301, 351), 300), 401: 400, 402: 400}
+    members = {0: range(1, 200), 300: range(301, 351), 400: (401, 402)}
+    assert roots == {node: root for root, nodes in members.items() for node in nodes}
 
 
 def test_sampled_sets_are_the_exact_sets_of_whole_sampled_baskets(spark, larger_sample_dir):
     tables = Tables(spark, larger_sample_dir)
     everything = dict(label_baskets(tables.lines, tables.catalogue).collect())
-    kept = itemsets.sample_receipts(tables.lines, 0.1).select("receipt_id").distinct().collect()
+    kept = sample_receipts(tables.lines, 0.1).select("receipt_id").distinct().collect()
     sample = [everything[receipt] for receipt, in kept if receipt in everything]
     assert abs(len(sample) - len(everything) / 10) <= 1.5 * len(everything) ** 0.5
 

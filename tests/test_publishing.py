@@ -38,7 +38,9 @@ def test_rows_without_a_key_are_reported_but_kept_out_of_the_table(spark, tmp_pa
     run = publish_rows(spark, tmp_path, {HOURS: [("7", 3), (None, 1), ("", 2), (" 9", 8)]})
     assert rows_of(run.published(HOURS)) == [(" 9", 8), ("7", 3)]
     assert rows_of(run.rejected(HOURS)) == in_any_order([(None, 1), ("", 2)])
-    assert report_lines(tmp_path, HOURS) == [["hour", "amount"], [" 9", "8"], ["7", "3"], ["", "2"], ["", "1"]]
+    header, *records = report_lines(tmp_path, HOURS)
+    assert header == ["hour", "amount"]
+    assert records == [[" 9", "8"], ["7", "3"], ["", "2"], ["", "1"]]
     assert rows_of(run.row_counts([HOURS])) == [(HOURS.name, 2, 2, 4)]
 
 
@@ -57,6 +59,12 @@ def test_lists_are_joined_in_reports_and_kept_in_tables(spark, tmp_path):
     assert rows_of(run.row_counts([RULES])) == [(RULES.name, 1, 0, 1)]
 
 
+def test_a_report_with_one_column_keeps_its_blank_rows(spark, tmp_path):
+    table = results.TOP_CATEGORIES
+    run = publish_rows(spark, tmp_path, {table: [("",), (" ",), ("#1",)]})
+    assert rows_of(run.row_counts([table])) == [(table.name, 2, 1, 3)]
+
+
 def test_one_unfit_result_keeps_every_table_from_being_replaced(spark, tmp_path):
     first = publish_rows(spark, tmp_path, {HOURS: [("7", 3)]})
     with pytest.raises(UnfitResult, match="has the key 'Beer' 2 times"):
@@ -80,8 +88,8 @@ def test_everything_is_published_after_a_crash_without_reading_the_input_again(s
         failing = FailingStore(spark, f"{output}/tables")
         publish.publish_everything(PublishingRun(spark, output, "monday", failing), *inputs)
     unreadable = [table.where(F.raise_error(F.lit("read again")).isNull()) for table in inputs]
-    resumed = PublishingRun(spark, output, "monday")
-    assert rows_of(publish.publish_everything(resumed, *unreadable)) == expected_counts(spark, odd_dir, tmp_path)
+    counts = publish.publish_everything(PublishingRun(spark, output, "monday"), *unreadable)
+    assert rows_of(counts) == expected_counts(spark, odd_dir, tmp_path)
 
     (error_file,) = Path(output, "runs", "monday", "recommender_error").glob("*.json")
     assert json.loads(error_file.read_text())["test_rmse"] > 0
@@ -107,7 +115,8 @@ def test_the_stocking_job_publishes_lists_that_agree_and_can_be_read_back(spark,
         for entry in entries:
             scores[table][entry.get("shop_id", owner), entry.get("product_id", owner)] = entry["rating"]
     # There are fewer than ten shops, so a product's list names them all.
-    assert scores["shoprecs"] == pytest.approx({pair: scores["itemrecs"][pair] for pair in scores["shoprecs"]})
+    for pair, score in scores["shoprecs"].items():
+        assert scores["itemrecs"][pair] == pytest.approx(score)
     stored = recommender.stored_recommendations(spark, str(tmp_path)).collect()
     assert {(row.shop_id, row.product_id): row.rating for row in stored} == scores["shoprecs"]
 

@@ -60,7 +60,8 @@ def test_null_keys_match_each_other(spark):
 
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
     shop = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("shop")
-    rows = spark.range(30_000, numPartitions=8).select(shop, F.xxhash64("id").alias("id"), F.lit(1).alias("n"))
+    numbers = spark.range(30_000, numPartitions=8)
+    rows = numbers.select(shop, F.xxhash64("id").alias("payload"), F.lit(1).alias("n"))
     as_on_a_cluster = {
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most scores that are held in memory at once.
-SCORES_PER_STEP = 500_000
+SCORES_PER_STEP = 1_000_000
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -51,26 +52,33 @@ def steps(batch: pa.RecordBatch | pa.Table, width: int) -> Iterator[pa.RecordBat
         yield batch.slice(start, size)
 
 
+def _reached_by(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For each row, a value that ``wanted`` of its scores reach, and usually few more.
+
+    Ranking the maxima of some groups of columns is much cheaper than ranking all the scores.
+    """
+    rows, columns = scores.shape
+    groups = min(columns, 16 * wanted.max())
+    maxima = scores[:, : columns - columns % groups].reshape(rows, -1, groups).max(axis=1)
+    return np.sort(maxima, axis=1)[np.arange(rows), -wanted]
+
+
 def best_scores(queries: pa.RecordBatch | pa.Table, candidates: pa.Table) -> pa.Table:
-    """Each query's ``wanted`` candidates with the highest dot product; ties go to the lesser id."""
+    """Each query's ``wanted`` highest dot products above its ``bar``; ties go to the lesser id."""
     candidates = candidates.sort_by("id")
-    targets = to_matrix(candidates["features"]).T
+    targets = np.ascontiguousarray(to_matrix(candidates["features"]).T)
     found = []
     for step in steps(queries, candidates.num_rows):
         scores = to_matrix(step["features"]) @ targets
         wanted = np.minimum(np.asarray(step["wanted"]), candidates.num_rows)
-        if wanted.min() == wanted.max():
-            ordered = np.partition(scores, -wanted[0], axis=1)
-        else:
-            ordered = np.sort(scores, axis=1)
-        bar = ordered[np.arange(len(scores)), -wanted]
-        rows, columns = np.nonzero(scores >= bar[:, None])
-        columns = columns[np.lexsort((scores[rows, columns] == bar[rows], rows))]
+        least = np.maximum(_reached_by(scores, wanted), np.nextafter(np.asarray(step["bar"]), np.inf))
+        rows, columns = np.divmod(np.flatnonzero(scores >= least[:, None]), candidates.num_rows)
+        columns = columns[np.lexsort((-scores[rows, columns], rows))]
         kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted[rows]
         rows, columns = rows[kept], columns[kept]
         pairs = {"id": step["id"].take(rows), "match": candidates["id"].take(columns)}
         found.append(pa.table({**pairs, "score": scores[rows, columns]}))
-    return pa.concat_tables(found)
+    return pa.concat_tables(found).combine_chunks()
 
 
 def solve_ridge(moments: np.ndarray, penalties: np.ndarray, rank: int) -> np.ndarray:
@@ -83,3 +91,48 @@ def solve_ridge(moments: np.ndarray, penalties: np.ndarray, rank: int) -> np.nda
     systems[:, upper[0], upper[1]] = systems[:, upper[1], upper[0]] = moments[:, :-rank]
     systems += penalties[:, None, None] * np.eye(rank)
     return np.linalg.solve(systems, moments[:, -rank:, None])[:, :, 0]
+
+
+@dataclass(frozen=True)
+class Outlines:
+    """Where the vectors of blocks can lie, with one entry of each array per ``block``.
+
+    They are nearer to the block's ``pivot`` than to any other, point within ``angle`` of it, and are
+    between ``shortest`` and ``longest`` in length.
+    """
+
+    block: np.ndarray
+    pivot: np.ndarray
+    angle: np.ndarray
+    longest: np.ndarray
+    shortest: np.ndarray
+
+    def homes(self, queries: np.ndarray) -> np.ndarray:
+        """The index of the block that would score best if its longest vector lay along its pivot."""
+        axes, _ = directions(self.pivot)
+        return (queries @ axes.T * self.longest).argmax(axis=1)
+
+    def upper_bounds(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and block, a dot product that none of the block's vectors exceeds."""
+        units, lengths = directions(queries)
+        bounds = np.minimum(self._within_cone(units), self._beyond_bisector(units))
+        return lengths[:, None] * bounds
+
+    def _within_cone(self, units: np.ndarray) -> np.ndarray:
+        axes, _ = directions(self.pivot)
+        to_axis = np.arccos(np.clip(units @ axes.T, -1, 1))
+        closest = np.cos(np.maximum(to_axis - self.angle, 0))
+        return closest * np.where(closest > 0, self.longest, self.shortest)
+
+    def _beyond_bisector(self, units: np.ndarray) -> np.ndarray:
+        """The best score on a block's side of the plane halfway between its pivot and the home's."""
+        home, squares = self.pivot[self.homes(units)], (self.pivot**2).sum(axis=1)
+        home_squares = (home**2).sum(axis=1)[:, None]
+        gap_squared = home_squares + squares - 2 * home @ self.pivot.T
+        apart = gap_squared > 1e-6 * (home_squares + squares)
+        gap = np.sqrt(np.where(apart, gap_squared, 1))
+        # The plane's distance from the origin, and the query's component along its normal.
+        offset = (squares - home_squares) / (2 * gap)
+        along = (units @ self.pivot.T - (units * home).sum(axis=1)[:, None]) / gap
+        across = np.sqrt(np.maximum(self.longest**2 - offset**2, 0) * np.maximum(1 - along**2, 0))
+        return np.where(apart & (along * self.longest < offset), offset * along + across, self.longest)

@@ -62,13 +62,12 @@ class MonthlyCounts:
         )
         self._contributions.append(counted, load)
 
-        # Joining on the load too lets Spark skip the folders that hold no current or replaced file.
-        contributions = self._contributions.read()
-        added = contributions.where(F.col("batch") == load).join(incoming, "file_id", "left_semi")
+        added = self._contributions.read(batch=load).join(incoming, "file_id", "left_semi")
         replaced = incoming.where(F.isnotnull("replaced_id")).select(
             F.col("replaced_id").alias("file_id"), F.col("replaced_load").alias("batch")
         )
-        taken_back = contributions.join(replaced, ["file_id", "batch"], "left_semi")
+        # Joining on the load too lets Spark skip the folders that hold no replaced file.
+        taken_back = self._contributions.read().join(replaced, ["file_id", "batch"], "left_semi")
         changes = added.unionByName(taken_back.withColumn("amount", -F.col("amount")))
         self._counts.add(changes.select(*_KEY, "amount"), load)
         self.loaded_files.append(incoming, load)

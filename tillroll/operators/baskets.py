@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.sampling import drawn
 from tillroll.operators.catalogue import described_products, product_labels
 from tillroll.operators.joins import attach
 from tillroll.operators.ranking import number_rows
 from tillroll.operators.sales import line_counts
 from tillroll.schemas import CATEGORY_COLUMNS
+from tillroll.workspace import materialize
 
 
 def _on_receipts(lines: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def product_baskets(lines: DataFrame, min_support: float) -> DataFrame:
         .where(F.col("amount") >= int(receipts * min_support))
         .select("product_id", F.col("product_id").alias("item"))
     )
-    masked = attach(sold, common, "product_id", "left")
+    masked = sold.join(materialize(common, "common-products"), "product_id", "left")
     return masked.groupBy("receipt_id").agg(sorted_set("item").alias("items"))
 
 
@@ -109,3 +111,8 @@ def flattened(baskets: DataFrame, separator: str = ",") -> DataFrame:
         F.size("items").alias("label_count"),
         F.concat_ws(separator, "items").alias("items"),
     )
+
+
+def sample_receipts(lines: DataFrame, chance: float, seed: int = 42) -> DataFrame:
+    """All lines of a random share of the receipts, chosen before anything is shuffled."""
+    return lines.where(drawn(chance, seed, "receipt_id"))

@@ -170,7 +170,7 @@ class TrainingSet:
             spark,
             [
                 ratings.agg(F.count("*"), F.avg("rating")).first,
-                lambda: materialize(number_rows(products, ["product_id"]), "product-numbers"),
+                lambda: number_rows(products, ["product_id"]),
             ],
         )
         self.numbers = numbered.select("product_id", F.col("position").cast("int").alias("id"))

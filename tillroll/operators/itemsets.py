@@ -1,8 +1,8 @@
 """Frequent itemsets, counted level by level (Agrawal and Srikant, 1994).
 
-Equal baskets are merged into one weighted row. Each level then scans those rows once, extends only
-the sets that the level before found frequent, and sums the weights on the map side. A task holds
-counters and never baskets, so a label that is in every third basket is one counter like any other.
+Each level scans the distinct baskets once, extends only the sets that the level before found
+frequent, and sums their weights on the map side. A task holds counters and never baskets, so a
+label that is in every third basket is one counter like any other.
 An FP-tree would gather all of that label's baskets in one task, and could not mine many groups,
 each with its own threshold, in the same scans.
 """
@@ -16,26 +16,25 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.sampling import drawn
-from tillroll.operators.joins import attach, spread, union_all
+from tillroll.operators.joins import attach, union_all
 from tillroll.operators.ranking import top_per_group
+from tillroll.operators.subsets import (
+    DistinctBaskets,
+    distinct_baskets,
+    extend,
+    in_trimmed_pieces,
+    item_columns,
+    subsets,
+)
 from tillroll.workspace import materialize, materialize_measuring, side_by_side
 
 MIN_SUPPORT = 0.001
 
-# A longer basket is cut into pieces that each start sets at this many of its items.
-PIECE_LENGTH = 256
-
 # When pairs are mined per group, up to MASK_BITS baskets longer than usual are never expanded.
 USUAL_LENGTH = 32
 MASK_BITS = 64
 
 
-def item_columns(size: int) -> list[str]:
-    """The columns that hold a set of this size, in ascending order of its items."""
-    return [f"item_{place}" for place in range(1, size + 1)]
-
-
 def reaches_support(freq: Column, baskets: Column, min_support: float) -> Column:
     """``freq >= min_support * baskets`` in whole numbers, which a float can miss by one basket."""
     support = Fraction(str(min_support))
@@ -62,96 +61,28 @@ class Itemsets:
         )
 
 
-@dataclass(frozen=True)
-class DistinctBaskets:
-    """Each different basket of a group once: its ``items``, its ``weight`` and a ``basket`` number."""
-
-    rows: DataFrame
-    count: int
-    longest: int
-
-
-def distinct_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DistinctBaskets:
-    """Merge equal baskets and store them, since every level reads them again."""
-    merged = (
-        baskets.groupBy(*by, "items")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("basket", F.monotonically_increasing_id())
-    )
-    rows, (count, longest) = materialize_measuring(
-        merged, "baskets", F.sum("weight"), F.max(F.size("items"))
-    )
-    return DistinctBaskets(rows, count or 0, longest or 0)
-
-
-def _is_long() -> Column:
-    return F.size("items") > PIECE_LENGTH
-
-
-def _short_whole(baskets: DataFrame) -> DataFrame:
-    return baskets.where(~_is_long()).withColumn("_start", F.lit(1))
-
-
-def _cut(baskets: DataFrame) -> DataFrame:
-    starts = F.sequence(F.lit(1), F.size("items"), F.lit(PIECE_LENGTH))
-    return spread(baskets.withColumn("_start", F.explode(starts)), F.xxhash64("items"), "_start")
-
-
-def in_pieces(baskets: DataFrame) -> DataFrame:
-    """Prepare baskets for ``subsets``, so that the work on a long one is shared by many tasks."""
-    return _short_whole(baskets).unionByName(_cut(baskets.where(_is_long())))
-
-
-def _in_trimmed_pieces(distinct: DistinctBaskets, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like ``in_pieces``, but long baskets first lose the items that are not a wanted ``item_1``."""
-    short = _short_whole(distinct.rows)
-    if distinct.longest <= PIECE_LENGTH:
-        return short
-    rest = [name for name in distinct.rows.columns if name != "items"]
-    contents = distinct.rows.where(_is_long()).select(*rest, F.explode("items").alias("item_1"))
-    trimmed = (
-        attach(contents, wanted.select(*by, "item_1"), [*by, "item_1"], "left_semi")
-        .groupBy(*rest)
-        .agg(F.sort_array(F.collect_list("item_1")).alias("items"))
-    )
-    return short.unionByName(materialize(_cut(trimmed), "pieces"))
-
-
-def _extend(sets: DataFrame, size: int) -> DataFrame:
-    """Grow each set to ``size`` items by every item of its basket from ``_start`` on."""
-    reach = F.lit(PIECE_LENGTH) if size == 1 else F.size("items")
-    later = F.posexplode(F.slice("items", F.col("_start"), reach)).alias("_step", f"item_{size}")
-    grown = sets.select("*", later)
-    return grown.withColumn("_start", F.col("_start") + F.col("_step") + 1).drop("_step")
-
-
 def _among(sets: DataFrame, level: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     key = [*by, *item_columns(size)]
     return attach(sets, level.select(*key), key, "left_semi")
 
 
-def subsets(pieces: DataFrame, size: int) -> DataFrame:
-    """The sets of ``size`` items in prepared baskets, to be aggregated without a shuffle between."""
-    for grown_size in range(1, size + 1):
-        pieces = _extend(pieces, grown_size)
-    return pieces
-
-
 class _Threshold:
     """What makes a set frequent in its group: a share of the group's baskets, and a least number."""
 
     def __init__(
         self, distinct: DistinctBaskets, by: Sequence[str], min_support: float, min_freq: int
     ):
-        self._distinct, self._by = distinct, by
-        self._min_support, self._min_freq = min_support, min_freq
+        self._by, self._min_support, self._min_freq = by, min_support, min_freq
+        self._overall = F.lit(distinct.count).cast("bigint")
+        if by:
+            totals = distinct.rows.groupBy(*by).agg(F.sum("weight").alias("baskets"))
+            self._totals = materialize(totals, "group-sizes")
 
     def with_baskets(self, rows: DataFrame) -> DataFrame:
         """Add the number of ``baskets`` in each row's group."""
-        if not self._by:
-            return rows.withColumn("baskets", F.lit(self._distinct.count).cast("bigint"))
-        totals = self._distinct.rows.groupBy(*self._by).agg(F.sum("weight").alias("baskets"))
-        return attach(rows, totals, self._by)
+        if self._by:
+            return attach(rows, self._totals, self._by)
+        return rows.withColumn("baskets", self._overall)
 
     def is_reached_by(self, freq: Column) -> Column:
         supported = reaches_support(freq, F.col("baskets"), self._min_support)
@@ -187,11 +118,11 @@ def mine(
     threshold = _Threshold(distinct, by, min_support, min_freq)
     singles, found = threshold.store_frequent(_counted_items(distinct, by))
     levels = [singles]
-    sets = subsets(_in_trimmed_pieces(distinct, singles, by), 1)
+    sets = subsets(in_trimmed_pieces(distinct, singles, by), 1)
     # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
     while len(levels) != max_size and found > len(levels):
         size = len(levels) + 1
-        sets = _extend(sets, size)
+        sets = extend(sets, size)
         level, found = threshold.store_frequent(_counted(sets, by, size))
         levels.append(level)
         sets = _among(sets, level, by, size)
@@ -240,7 +171,7 @@ def frequent_pairs_per_group(
     )
 
     others = replace(distinct, rows=distinct.rows.join(aside, "basket", "left_anti"))
-    pairs = _counted(subsets(_in_trimmed_pieces(others, singles, by), 2), by, 2)
+    pairs = _counted(subsets(in_trimmed_pieces(others, singles, by), 2), by, 2)
     for item in item_columns(2):
         named = masks.withColumnsRenamed({"item": item, "mask": f"{item}_mask"})
         pairs = attach(pairs, named, [*by, item], "left")
@@ -257,9 +188,9 @@ def occurrences(distinct: DistinctBaskets, itemsets: Itemsets) -> DataFrame:
     """
 
     def by_size() -> Iterator[DataFrame]:
-        sets = _in_trimmed_pieces(distinct, itemsets.levels[0], itemsets.by)
+        sets = in_trimmed_pieces(distinct, itemsets.levels[0], itemsets.by)
         for size, level in enumerate(itemsets.levels, start=1):
-            sets = _among(_extend(sets, size), level, itemsets.by, size)
+            sets = _among(extend(sets, size), level, itemsets.by, size)
             yield sets.select(*distinct.rows.columns, F.array(*item_columns(size)).alias("itemset"))
 
     return union_all(list(by_size()))
@@ -284,8 +215,3 @@ def closed_itemsets(sets: DataFrame) -> DataFrame:
         .where(~F.col("freq").eqNullSafe(F.col("larger_freq")))
         .select("items", "freq", F.isnull("larger_freq").alias("maximal"))
     )
-
-
-def sample_receipts(lines: DataFrame, chance: float, seed: int = 42) -> DataFrame:
-    """All lines of a random share of the receipts, chosen before anything is shuffled."""
-    return lines.where(drawn(chance, seed, "receipt_id"))

@@ -18,7 +18,7 @@ from tillroll.operators.factor_model import FactorModel
 from tillroll.operators.joins import attach, with_group_total
 from tillroll.operators.ranking import number_rows, top_per_group
 from tillroll.operators.sales import line_counts
-from tillroll.operators.vector_search import nearest_others
+from tillroll.operators.vector_search import length, nearest_others
 from tillroll.workspace import materialize
 
 SKETCH_WIDTH = 1024
@@ -29,10 +29,6 @@ SPARE_PEERS = 2
 AXIS_SAMPLE = 1000
 
 
-def _length(vector: Column) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
-
-
 def _as_cosine(value: Column) -> Column:
     """Keep rounding from pushing a cosine out of its range."""
     return F.greatest(F.least(value, F.lit(1.0)), F.lit(-1.0)).alias("similarity")
@@ -43,7 +39,7 @@ def similar_products(model: FactorModel, k: int = 5) -> DataFrame:
     units = (
         model.vectors("product")
         .withColumn("features", F.col("features").cast("array<double>"))
-        .withColumn("length", _length(F.col("features")))
+        .withColumn("length", length(F.col("features")))
         .where(F.col("length") > 0)
         .select("id", F.transform("features", lambda x: x / F.col("length")).alias("features"))
     )
@@ -144,7 +140,7 @@ def shop_segments(lines: DataFrame, catalogue: DataFrame, k: int = 6, seed: int
     means = assigned.groupBy("segment").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     )
-    distance = _length(F.zip_with("profile", "mean", lambda own, mean: own - mean))
+    distance = length(F.zip_with("profile", "mean", lambda own, mean: own - mean))
     return attach(assigned, means, "segment").select(
         "shop", "line_count", "segment", distance.alias("distance")
     )

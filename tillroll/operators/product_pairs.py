@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import sorted_set
-from tillroll.operators.itemsets import in_pieces, subsets
-from tillroll.operators.joins import attach
 from tillroll.operators.ranking import top_per_group
+from tillroll.operators.subsets import in_pieces, subsets
 from tillroll.workspace import materialize
 
 
@@ -41,9 +40,10 @@ def top_product_pairs(lines: DataFrame, k: int = 50, tolerance: float = 1 / 10_0
     length = F.col("count").cast("double")
     all_pairs = contents.groupBy("receipt_id").count().agg(F.sum(length * (length - 1) / 2))
     margin = (all_pairs.first()[0] or 0) * tolerance
-    common = contents.groupBy("product_id").count().where(F.col("count") > margin).drop("count")
+    reach = contents.groupBy("product_id").count()
+    common = materialize(reach.where(F.col("count") > margin).select("product_id"), "common-products")
 
-    best = _best_pairs(attach(contents, common, "product_id", "left_semi"), k)
+    best = _best_pairs(contents.join(common, "product_id", "left_semi"), k)
     if best.count() == k:
         return best
 
@@ -52,4 +52,4 @@ def top_product_pairs(lines: DataFrame, k: int = 50, tolerance: float = 1 / 10_0
     enough = math.isqrt(2 * k) + 2
     witnesses = _best_pairs(top_per_group(contents, "receipt_id", ["product_id"], enough), k)
     extra = witnesses.select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
-    return _best_pairs(attach(contents, common.union(extra), "product_id", "left_semi"), k)
+    return _best_pairs(contents.join(common.union(extra), "product_id", "left_semi"), k)

@@ -13,6 +13,7 @@ from tillroll.operators.catalogue import listed_ids, product_labels
 from tillroll.operators.joins import attach, union_all
 from tillroll.operators.sales import line_counts
 from tillroll.schemas import CATEGORY_COLUMNS
+from tillroll.workspace import materialize
 
 LINE_FAULTS = (
     "null_shop",
@@ -147,18 +148,18 @@ def shop_ids(lines: DataFrame) -> DataFrame:
 
 def reused_receipt_numbers(lines: DataFrame) -> DataFrame:
     """Receipt numbers used in several shops or months, which basket analysis merges."""
-    uses = line_counts(lines, "receipt_id", "shop", "year_month")
-    reused = (
-        uses.groupBy("receipt_id")
-        .agg(F.count("*").alias("uses"), F.sum("amount").alias("line_count"))
-        .where(F.col("uses") > 1)
-    )
+    considered = lines.select("receipt_id", "shop", "year_month").dropna()
+    uses = considered.distinct().groupBy("receipt_id").agg(F.count("*").alias("uses"))
+    reused = materialize(uses.where(F.col("uses") > 1), "reused-receipts")
     # Counting distinct values multiplies rows, so it is done for the few reused numbers only.
     return (
-        attach(uses, reused, "receipt_id")
-        .groupBy("receipt_id", "uses", "line_count")
-        .agg(F.count_distinct("shop").alias("shops"), F.count_distinct("year_month").alias("months"))
-        .select("receipt_id", "uses", "shops", "months", "line_count")
+        considered.join(reused, "receipt_id")
+        .groupBy("receipt_id", "uses")
+        .agg(
+            F.count_distinct("shop").alias("shops"),
+            F.count_distinct("year_month").alias("months"),
+            F.count("*").alias("line_count"),
+        )
     )
 
 

@@ -58,7 +58,7 @@ def number_rows(rows: DataFrame, order: Order, accumulating: str | None = None)
         sizes = {index: (count, summed) for index, count, summed in found}
         earlier = [sizes.get(index, (0, 0)) for index in range(last_range)]
         rows_before, weight_before = (
-            F.from_json(F.lit(str([0, *accumulate(measure)])), "array<bigint>")[F.col("_range")]
+            F.expr(f"array(0L, {', '.join(map(str, accumulate(measure)))})[_range]")
             for measure in zip(*earlier)
         )
 

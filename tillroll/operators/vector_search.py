@@ -1,10 +1,14 @@
 """For each query vector, the candidate vectors with the highest dot product.
 
 Queries and candidates are frames of ``id`` and ``features``. A counted, small set of candidates is
-broadcast. A larger one is cut into blocks of similar direction and length, each with an upper bound
-on its scores (after Teflioudi et al., 2015, and Ram and Gray, 2012). A query first visits its most
-promising block, and then only those blocks whose bound beats what it has found. Either way a task
-emits the best few scores of a query and never all of them.
+broadcast. A larger one is searched in three steps, each of which raises the ``bar`` that a query's
+further matches must clear (after Teflioudi et al., 2015, and Ram and Gray, 2012):
+
+1. the longest vectors, which win most dot products, are broadcast;
+2. the rest are cut into blocks of near neighbours, and a query visits its most promising block;
+3. it visits any other block only if that block's upper bound is above its bar.
+
+The result is exact either way, and a task emits the best few scores of a query, never all of them.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
@@ -24,11 +28,17 @@ from tillroll.operators.ranking import number_within, top_per_group
 from tillroll.workspace import materialize, no_rows
 
 BROADCAST_LIMIT = 50_000
+LONGEST_FIRST = 20_000
 BLOCK_SIZE = 4096
 QUERIES_PER_VISIT = 20_000
 
-# Bounds the summary of the blocks, which every task receives. Blocks grow to stay within it.
-MAX_CONES = 16_384
+# Bounds the outlines of the blocks, which every task receives. Blocks grow to stay within it.
+MAX_PIVOTS = 16_384
+
+
+def length(vector: Column) -> Column:
+    """A vector's Euclidean length."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
 
 
 def best_matches(
@@ -46,13 +56,13 @@ def best_matches(
     ``excluded`` holds pairs of ``id`` and ``match`` to pass over; a query searches that much deeper.
     A block is skipped unless it could beat a query's results by more than the fraction ``slack``.
     """
-    queries = queries.select("id", "features")
+    queries = queries.select("id", "features", F.lit(-math.inf).alias("bar"))
     if excluded is None:
         queries = queries.withColumn("wanted", F.lit(k))
     else:
         depths = excluded.groupBy("id").count()
         queries = queries.join(depths, "id", "left").select(
-            "id", "features", (F.coalesce("count", F.lit(0)) + k).alias("wanted")
+            *queries.columns, (F.coalesce("count", F.lit(0)) + k).alias("wanted")
         )
 
     candidates = candidates.select("id", "features")
@@ -68,8 +78,16 @@ def best_matches(
     elif count <= broadcast_limit:
         found = _search_broadcast(queries, candidates, schema)
     else:
-        block_size = max(block_size, math.ceil(count / MAX_CONES))
-        found = _search_blocks(queries, _Blocks(candidates, count, block_size), schema, slack)
+        by_length = candidates.orderBy(length(F.col("features")).desc(), "id")
+        longest = materialize(by_length.limit(min(LONGEST_FIRST, broadcast_limit)), "longest")
+        queries = materialize(queries, "queries")
+        early = materialize(_search_broadcast(queries, longest, schema), "matches")
+
+        rest = candidates.join(longest, "id", "left_anti")
+        block_size = max(block_size, math.ceil(count / MAX_PIVOTS))
+        members, outlines = _build_blocks(rest, math.ceil(count / block_size), block_size)
+        later = _search_blocks(_raise_bars(queries, early, slack), members, outlines, schema, slack)
+        found = early.unionByName(later)
 
     if excluded is not None:
         found = found.join(excluded, ["id", "match"], "left_anti")
@@ -92,84 +110,75 @@ def _search_broadcast(queries: DataFrame, candidates: DataFrame, schema: StructT
     return spread(queries, "id").mapInArrow(search, schema)
 
 
-class _Blocks:
-    """Candidates grouped into cones by their nearest sampled pivot, and cut by length into blocks.
+def _raise_bars(queries: DataFrame, finds: DataFrame, slack: float) -> DataFrame:
+    """Lift the bar of each query that has just found all it wants to the least of those scores."""
+    reached = finds.groupBy("id").agg(F.count("*").alias("found"), F.min("score").alias("low"))
+    worth_finding = F.col("low") + F.abs("low") * slack
+    bar = F.when(F.col("found") == F.col("wanted"), worth_finding).otherwise(F.col("bar"))
+    return queries.join(reached, "id", "left").withColumn("bar", bar).select(queries.columns)
 
-    ``members`` holds the candidates with their ``block``. ``summary`` has one entry per block: its
-    cone's ``axis``, the widest ``angle`` to that axis, and its ``longest`` and ``shortest`` length.
-    """
 
-    def __init__(self, candidates: DataFrame, count: int, block_size: int):
-        cones = math.ceil(count / block_size)
-        sample = candidates.orderBy(F.xxhash64("id"), "id").limit(cones).toArrow()
-        pivots = dense.to_matrix(sample["features"])
-        axes, pivot_lengths = dense.directions(pivots)
+def _place_in_cells(candidates: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Add each candidate's nearest pivot as its ``cell``, its ``angle`` to that, and its ``length``."""
+    axes, pivot_lengths = dense.directions(pivots)
 
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for step in (step for batch in batches for step in dense.steps(batch, cones)):
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in dense.steps(batch, len(pivots)):
                 vectors = dense.to_matrix(step["features"])
                 nearest = (vectors @ pivots.T - pivot_lengths**2 / 2).argmax(axis=1)
                 units, lengths = dense.directions(vectors)
                 angles = np.arccos(np.clip((units * axes[nearest]).sum(axis=1), -1, 1))
-                placing = {"cone": nearest, "angle": angles, "length": lengths}
+                placing = {"cell": nearest, "angle": angles, "length": lengths}
                 yield pa.record_batch({"id": step["id"], "features": step["features"], **placing})
 
-        schema = StructType(list(candidates.schema))
-        schema.add("cone", LongType()).add("angle", DoubleType()).add("length", DoubleType())
-        placed = materialize(spread(candidates, "id").mapInArrow(place, schema), "cones")
-        layer = F.floor((F.col("position") - 1) / block_size)
-        self.members = materialize(
-            number_within(placed, "cone", [F.desc("length"), "angle", "id"]).withColumn(
-                "block", layer * cones + F.col("cone")
-            ),
-            "blocks",
-        )
-        extents = self.members.groupBy("block").agg(
-            F.max("angle").alias("angle"),
-            F.max("length").alias("longest"),
-            F.min("length").alias("shortest"),
-        )
-        table = extents.toArrow().sort_by("block")
-        self.summary = {name: table[name].to_numpy() for name in table.column_names}
-        self.summary["axis"] = axes[self.summary["block"] % cones]
+    schema = StructType(list(candidates.schema))
+    schema.add("cell", LongType()).add("angle", DoubleType()).add("length", DoubleType())
+    return materialize(spread(candidates, "id").mapInArrow(place, schema), "cells")
 
 
-def _route(queries: DataFrame, blocks: _Blocks, slack: float | None) -> DataFrame:
-    """Give each query the ``block`` to visit first or, with a slack, each further one it needs."""
-    shared = queries.sparkSession.sparkContext.broadcast(blocks.summary)
-    carried = ["id", "features", "wanted"]
+def _build_blocks(candidates: DataFrame, cells: int, block_size: int) -> tuple[DataFrame, dense.Outlines]:
+    """The candidates with their ``block``, and the blocks' outlines. A full cell is cut by length."""
+    sample = candidates.orderBy(F.xxhash64("id"), "id").limit(cells).toArrow()
+    pivots = dense.to_matrix(sample["features"])
+    ranked = number_within(_place_in_cells(candidates, pivots), "cell", [F.desc("length"), "id"])
+    layer = F.floor((F.col("position") - 1) / block_size)
+    members = materialize(ranked.withColumn("block", layer * cells + F.col("cell")), "blocks")
+
+    extents = members.groupBy("block").agg(
+        F.max("angle").alias("angle"),
+        F.max("length").alias("longest"),
+        F.min("length").alias("shortest"),
+    )
+    table = extents.toArrow().sort_by("block")
+    outlines = {name: table[name].to_numpy() for name in table.column_names}
+    return members, dense.Outlines(pivot=pivots[outlines["block"] % cells], **outlines)
+
+
+def _route(queries: DataFrame, outlines: dense.Outlines, *, to_home: bool) -> DataFrame:
+    """Store a row for each query and ``block`` that could clear its bar: its home, or all others."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = shared.value
-        for step in (s for batch in batches for s in dense.steps(batch, len(summary["block"]))):
-            units, lengths = dense.directions(dense.to_matrix(step["features"]))
-            to_axis = np.clip(units @ summary["axis"].T, -1, 1)
-            if slack is None:
-                rows = np.arange(step.num_rows)
-                columns = (to_axis * summary["longest"]).argmax(axis=1)
-            else:
-                closest = np.cos(np.maximum(np.arccos(to_axis) - summary["angle"], 0))
-                extent = np.where(closest > 0, summary["longest"], summary["shortest"])
-                bar = np.asarray(step["bar"])
-                needed = np.where(bar > 0, bar * (1 + slack), bar * (1 - slack))
-                promising = lengths[:, None] * closest * extent > needed[:, None]
-                visited = np.asarray(step["block"])[:, None] == summary["block"]
-                rows, columns = np.nonzero(promising & ~visited)
-            visits = {name: step[name].take(rows) for name in carried}
-            yield pa.record_batch({**visits, "block": summary["block"][columns]})
-
-    schema = StructType([queries.schema[name] for name in carried]).add("block", LongType())
+        for batch in batches:
+            for step in dense.steps(batch, len(outlines.block)):
+                vectors = dense.to_matrix(step["features"])
+                promising = outlines.upper_bounds(vectors) > np.asarray(step["bar"])[:, None]
+                is_home = np.asarray(step["home"])[:, None] == outlines.block
+                rows, columns = np.nonzero(promising & (is_home == to_home))
+                yield step.take(rows).append_column("block", pa.array(outlines.block[columns]))
+
+    schema = StructType(list(queries.schema)).add("block", LongType())
     return materialize(spread(queries, "id").mapInArrow(route, schema), "visits")
 
 
-def _visit(visits: DataFrame, blocks: _Blocks, schema: StructType) -> DataFrame:
+def _visit(visits: DataFrame, members: DataFrame, schema: StructType) -> DataFrame:
     """Score queries against their blocks. A popular block is copied, and its queries are shared."""
     copies = visits.groupBy("block").agg(F.ceil(F.count("*") / QUERIES_PER_VISIT).alias("copies"))
     queries = attach(visits, copies, "block").select(
         *visits.columns, F.pmod(F.xxhash64("id"), "copies").alias("copy")
     )
     every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
-    members = attach(blocks.members, copies, "block").select("block", "id", "features", every_copy)
+    blocks = attach(members, copies, "block").select("block", "id", "features", every_copy)
 
     def search(asking: pa.Table, block: pa.Table) -> pa.Table:
         if asking.num_rows == 0:
@@ -177,15 +186,20 @@ def _visit(visits: DataFrame, blocks: _Blocks, schema: StructType) -> DataFrame:
         return dense.best_scores(asking, block)
 
     by_copy = ("block", "copy")
-    return queries.groupBy(*by_copy).cogroup(members.groupBy(*by_copy)).applyInArrow(search, schema)
+    return queries.groupBy(*by_copy).cogroup(blocks.groupBy(*by_copy)).applyInArrow(search, schema)
 
 
 def _search_blocks(
-    queries: DataFrame, blocks: _Blocks, schema: StructType, slack: float
+    queries: DataFrame, members: DataFrame, outlines: dense.Outlines, schema: StructType, slack: float
 ) -> DataFrame:
-    first_visits = _route(queries, blocks, slack=None)
-    first_finds = materialize(_visit(first_visits, blocks, schema), "matches")
-    reached = first_finds.groupBy("id").agg(F.count("*").alias("found"), F.min("score").alias("low"))
-    bar = F.when(F.col("found") == F.col("wanted"), F.col("low")).otherwise(-math.inf)
-    further_visits = _route(first_visits.join(reached, "id").withColumn("bar", bar), blocks, slack)
-    return first_finds.unionByName(_visit(further_visits, blocks, schema))
+    def find_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in dense.steps(batch, len(outlines.block)):
+                homes = outlines.block[outlines.homes(dense.to_matrix(step["features"]))]
+                yield step.append_column("home", pa.array(homes))
+
+    with_home = StructType(list(queries.schema)).add("home", LongType())
+    queries = materialize(spread(queries, "id").mapInArrow(find_homes, with_home), "queries")
+    at_home = materialize(_visit(_route(queries, outlines, to_home=True), members, schema), "matches")
+    further_visits = _route(_raise_bars(queries, at_home, slack), outlines, to_home=False)
+    return at_home.unionByName(_visit(further_visits, members, schema))

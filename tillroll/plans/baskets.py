@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, itemsets, rules
+from tillroll.operators import baskets, cross_selling, itemsets, rules
 from tillroll.operators.months import split_off_latest_month
 from tillroll.operators.product_pairs import top_product_pairs
+from tillroll.operators.subsets import distinct_baskets
 from tillroll.plans.outputs import new_run, publish_result
 from tillroll.sinks import results
 from tillroll.sources.tables import Tables
@@ -94,35 +95,35 @@ def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
         for lines in split_off_latest_month(tables.lines)
     )
     mined, holdout = side_by_side(
-        spark, [lambda: itemsets.frequent_itemsets(history), lambda: itemsets.distinct_baskets(latest)]
+        spark, [lambda: itemsets.frequent_itemsets(history), lambda: distinct_baskets(latest)]
     )
     return rules.check_on_holdout(mined, holdout)
 
 
 def basket_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every basket, up to three labels that it lacks and that the rules imply."""
-    return rules.basket_suggestions(receipt_baskets(spark, data_dir))
+    return cross_selling.basket_suggestions(receipt_baskets(spark, data_dir))
 
 
 def rule_stocking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that a shop has never sold, although the chain's rules tie them to labels it sells."""
     tables = Tables(spark, data_dir)
-    steps = [rules.shop_ranges, rules.label_pair_rules]
+    steps = [cross_selling.shop_ranges, rules.label_pair_rules]
     ranges, chain_rules = side_by_side(
         spark, [partial(step, tables.lines, tables.catalogue) for step in steps]
     )
-    return rules.stocking_gaps(ranges, chain_rules)
+    return cross_selling.stocking_gaps(ranges, chain_rules)
 
 
 def co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels grouped by chains of strong co-purchase, as candidates for shelving together."""
-    return rules.co_purchase_groups(_label_sets(spark, data_dir, max_size=2))
+    return cross_selling.co_purchase_groups(_label_sets(spark, data_dir, max_size=2))
 
 
 def sampled_itemsets(spark: SparkSession, data_dir: str, chance: float = 0.1) -> DataFrame:
     """A quick estimate of the frequent sets, from a repeatable random tenth of the baskets."""
     tables = Tables(spark, data_dir)
-    sample = baskets.label_baskets(itemsets.sample_receipts(tables.lines, chance), tables.catalogue)
+    sample = baskets.label_baskets(baskets.sample_receipts(tables.lines, chance), tables.catalogue)
     return (
         itemsets.frequent_itemsets(sample, min_freq=2)
         .as_lists()

@@ -20,7 +20,9 @@ SELECT receipt_id, count(*) AS line_count,
 FROM labelled GROUP BY receipt_id"""
 
 BASKET_SIZE_DISTRIBUTION = f"""
-WITH sizes AS (SELECT len(items)::INT AS label_count, count(*) AS baskets FROM ({RECEIPT_BASKETS}) GROUP BY ALL)
+WITH sizes AS (
+    SELECT len(items)::INT AS label_count, count(*) AS baskets FROM ({RECEIPT_BASKETS}) GROUP BY ALL
+)
 SELECT *, baskets / (sum(baskets) OVER ())::BIGINT AS share,
        (sum(baskets) OVER (ORDER BY label_count))::BIGINT / (sum(baskets) OVER ())::BIGINT AS cumulative_share
 FROM sizes"""
@@ -79,7 +81,9 @@ WITH contents AS (
     SELECT DISTINCT year_month, receipt_id, category_3 AS label
     FROM receipt_lines JOIN catalogue USING (product_id) WHERE receipt_id IS NOT NULL AND {VALID_MONTH}
 ),
-singles AS (SELECT year_month, label AS antecedent, count(*) AS antecedent_baskets FROM contents GROUP BY ALL),
+singles AS (
+    SELECT year_month, label AS antecedent, count(*) AS antecedent_baskets FROM contents GROUP BY ALL
+),
 pairs AS (
     SELECT year_month, one.label AS antecedent, other.label AS consequent, count(*) AS both_baskets
     FROM contents AS one JOIN contents AS other USING (year_month, receipt_id)
@@ -91,7 +95,8 @@ rules AS (
 )
 SELECT antecedent, consequent, year_month, antecedent_baskets, coalesce(both_baskets, 0) AS both_baskets,
        coalesce(both_baskets, 0) / antecedent_baskets AS confidence,
-       freq / (sum(antecedent_baskets) OVER (PARTITION BY antecedent, consequent))::BIGINT AS overall_confidence
+       freq / (sum(antecedent_baskets) OVER (PARTITION BY antecedent, consequent))::BIGINT
+           AS overall_confidence
 FROM rules JOIN singles USING (antecedent) LEFT JOIN pairs USING (antecedent, consequent, year_month)"""
 
 RULE_HOLDOUT_CHECK = f"""

@@ -35,11 +35,16 @@ class AppendTable:
             self.folder, mode="overwrite", partitionBy=[*self._partition, "batch"]
         )
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows with their ``batch``. Given partition values, no other folder is even listed."""
+    def read(self, partitions: Iterable[str] | None = None, batch: int | None = None) -> DataFrame:
+        """The rows with their ``batch``. Given partitions or a batch, no other folder is even listed.
+
+        A partitioned table is only read by batch together with its partitions.
+        """
         folders = [self.folder]
         if partitions is not None:
             folders = [f"{self.folder}/{self._partition[0]}={value}" for value in partitions]
+        if batch is not None:
+            folders = [f"{folder}/batch={batch}" for folder in folders]
         folders = [folder for folder in folders if storage.exists(self.spark, folder)]
         if not folders:
             return no_rows(self.spark, self._schema)
@@ -90,7 +95,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         # Sorted files let later lookups skip row groups by their range of keys.
         ordered = rows.withColumn("_batch", F.lit(batch)).sortWithinPartitions(*self.key)
-        ordered.write.parquet(f"{self.folder}/{batch:010d}-{kind}", mode="overwrite")
+        storage.replace_table(ordered, f"{self.folder}/{batch:010d}-{kind}")
 
     def _flagged(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
         return rows.select(*self.columns, F.lit(deleted).alias("_deleted"))

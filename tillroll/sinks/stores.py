@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from tillroll import storage
 from tillroll.sinks.results import ResultTable
 
 
@@ -27,7 +28,7 @@ class ParquetStore:
     folder: str
 
     def replace(self, table: ResultTable, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{table.name}", mode="overwrite")
+        storage.replace_table(rows, f"{self.folder}/{table.name}")
 
     def read(self, table: ResultTable) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach
 from tillroll.operators.ranking import number_rows
+from tillroll.workspace import materialize
 
 
 def newest_per_name(deliveries: DataFrame) -> DataFrame:
@@ -17,18 +18,17 @@ def newest_per_name(deliveries: DataFrame) -> DataFrame:
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Leave out the files that were sent again under the same name.
 
-    The superseded ids are found from the two small columns alone. They are usually few enough to
-    be broadcast, and then the contents are not shuffled.
+    The superseded ids are found from the two small columns alone. Once they are stored the planner
+    knows how few they are, and can drop those files without shuffling any contents.
     """
     ids = deliveries.select("file_id")
     superseded = ids.join(newest_per_name(deliveries).select("file_id"), "file_id", "left_anti")
-    return attach(deliveries, superseded, "file_id", "left_anti")
+    return deliveries.join(materialize(superseded, "superseded-files"), "file_id", "left_anti")
 
 
-def text_of(content: Column | str) -> Column:
+def text_of(content: str) -> Column:
     """A file's bytes as UTF-8 text; bytes that are not UTF-8 become replacement characters."""
-    content = F.col(content) if isinstance(content, str) else content
-    return F.make_valid_utf8(content.cast("string"))
+    return F.make_valid_utf8(F.col(content).cast("string"))
 
 
 def _folder_deliveries(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

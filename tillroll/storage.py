@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -15,8 +15,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def replace_table(rows: DataFrame, folder: str) -> None:
+    """Overwrite a Parquet table and mark it as complete, even where such markers are turned off."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, mode="overwrite")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into the folder ran to its end."""
+    """Whether ``replace_table`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 

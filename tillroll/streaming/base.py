@@ -100,4 +100,4 @@ class ScanJob(FeedJob):
         days = [row[0] for row in arrived.select(F.col("sent_on").cast("string")).distinct().collect()]
         seen = self.scans.read(days).where(F.col("batch") < batch).select("scan_id")
         self.scans.append(attach(arrived.distinct(), seen, "scan_id", "left_anti"), batch)
-        self.absorb(self.scans.read(days).where(F.col("batch") == batch), batch)
+        self.absorb(self.scans.read(days, batch), batch)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.receipts import is_late
 from tillroll.operators.baskets import label_baskets
-from tillroll.operators.itemsets import MIN_SUPPORT, in_pieces, reaches_support, subsets
+from tillroll.operators.cross_selling import companion_labels
+from tillroll.operators.itemsets import MIN_SUPPORT, reaches_support
 from tillroll.operators.joins import attach, union_all
-from tillroll.operators.rules import companion_labels, pair_rules
+from tillroll.operators.rules import pair_rules
+from tillroll.operators.subsets import in_pieces, subsets
 from tillroll.operators.visits import merge_visits, partial_visits
 from tillroll.sinks.incremental import AppendTable
 from tillroll.streaming.base import FeedJob, ScanJob
