@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import os
+import random
 
+import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests import support
 from tests.support import frame, in_any_order, rows_of
 from tillroll import schemas
 from tillroll.jobs.exports import export_baskets
 from tillroll.jobs.ingest import ingest_csv
+from tillroll.sinks.csv_export import write_report
 from tillroll.sources.csv_files import RUN_LENGTH, audit_deliveries, parse_csv
+from tillroll.sources.csv_folders import folder_lines, parse_folder_lines
 from tillroll.sources.deliveries import csv_folder
 
 HEADERS = {"a": "A", "b": "B"}
@@ -114,6 +119,45 @@ def test_a_folder_is_delivered_in_order_of_modification(spark, tmp_path):
     assert rows_of(parsed, "file_id", "a") == [(1, "\ufffd"), (2, "ż")]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_files_cut_into_splits_are_parsed_like_whole_ones(spark, tmp_path, broadcast_bytes):
+    chance = random.Random(4)
+    lines = ["".join(chance.choices('",,ab \rż\ufeff', k=chance.randrange(8))) for _ in range(600)]
+    texts = [
+        "\r\n".join(["\ufeffB,Till,A", *lines, "1,2,3"]),
+        "\n".join(["A,B", "x" * 900 + ",longer than a split", *lines, ""]),
+        "A," + "h" * 900 + ",B\n1,2,3",
+        "\ufeff\ufeffA,B\n1,2",
+        "\nA,B\n1,2",
+        "A,B",
+        "",
+    ]
+    for index, text in enumerate(texts):
+        (tmp_path / f"{index}.csv").write_bytes(text.encode())
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "257",
+        "spark.sql.files.openCostInBytes": "1",
+    }
+    with support.settings(spark, small_splits):
+        read = folder_lines(spark.read, str(tmp_path))
+        assert read.select("split").distinct().count() > 10
+        with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+            parsed = parse_folder_lines(read, HEADERS)
+            file_id = F.regexp_extract("file_path", r"([0-9]+)\.csv", 1).cast("bigint")
+            columns = ("file_id", "line_no", "status", "a", "b", "line")
+            found = rows_of(parsed.withColumn("file_id", file_id), *columns)
+    assert found == rows_of(parse_csv(deliveries(spark, *texts), HEADERS), *columns)
+
+
+@pytest.mark.parametrize(("single_file_rows", "is_one_file"), [(500, True), (499, False)])
+def test_only_a_small_report_is_gathered_into_one_file(spark, tmp_path, single_file_rows, is_one_file):
+    with support.settings(spark, support.MANY_PARTITIONS):
+        write_report(spark.range(500), str(tmp_path), [F.desc("id")], single_file_rows)
+    files = [file.read_text().split() for file in sorted(tmp_path.glob("*.csv"))]
+    assert (len(files) == 1) == is_one_file
+    assert [int(value) for _, *values in files for value in values] == list(range(499, -1, -1))
+
+
 AWKWARD_TEXT = st.text('",\\\r\n\t #\0\ufeff\u2028a\U0001f34e', max_size=5)
 
 

@@ -81,7 +81,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     catalogue = Tables(spark, options.data).catalogue if options.data else no_rows(spark, CATALOGUE)
     counts = publish_everything(
         run,
-        csv_folder(spark, options.receipts),
+        options.receipts,
         workbook_folder(spark, options.workbooks),
         catalogue,
         csv_folder(spark, options.catalogue_exports),

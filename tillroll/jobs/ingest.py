@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sinks.quarantine import Screened, screen
 from tillroll.sources.csv_files import parse_receipt_files
+from tillroll.sources.csv_folders import folder_lines, parse_receipt_lines
 from tillroll.sources.deliveries import latest_deliveries
 from tillroll.sources.workbooks import decode_sheets, receipt_rows
 
 
+def _store_csv_lines(parsed: DataFrame, output: str) -> Screened:
+    return screen(parsed, F.col("status") != "ok", f"{output}/ingest/csv_lines", evidence="line")
+
+
 def ingest_csv(receipt_files: DataFrame, output: str) -> Screened:
     """Store the lines of each file's last delivery; malformed ones are quarantined with their text."""
-    parsed = parse_receipt_files(latest_deliveries(receipt_files))
-    return screen(parsed, F.col("status") != "ok", f"{output}/ingest/csv_lines", evidence="line")
+    return _store_csv_lines(parse_receipt_files(latest_deliveries(receipt_files)), output)
+
+
+def ingest_csv_folder(spark: SparkSession, folder: str, output: str) -> Screened:
+    """``ingest_csv`` for the ``*.csv`` files below a folder, which may be of any size."""
+    lines = folder_lines(spark.read.option("pathGlobFilter", "*.csv"), folder)
+    return _store_csv_lines(parse_receipt_lines(lines), output)
 
 
 def ingest_workbooks(workbooks: DataFrame, output: str) -> Screened:

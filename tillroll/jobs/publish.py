@@ -1,4 +1,7 @@
-"""The three publishing jobs, and the one that runs them all from raw deliveries."""
+"""The three publishing jobs, and the one that runs them all from raw deliveries.
+
+Their ``receipt_files`` are a table of delivered CSV files, or the path of a folder of such files.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillroll.jobs.catalogue_updates import update_catalogue
-from tillroll.jobs.ingest import ingest_csv, ingest_workbooks
+from tillroll.jobs.ingest import ingest_csv, ingest_csv_folder, ingest_workbooks
 from tillroll.operators import rules, sales, stocking
 from tillroll.operators.baskets import label_baskets
 from tillroll.operators.itemsets import MIN_SUPPORT, frequent_itemsets
@@ -82,19 +85,21 @@ def publish_reports(run: PublishingRun, lines: DataFrame, catalogue: DataFrame)
     run.publish(SALES_TABLES + BASKET_TABLES)
 
 
-def publish_sales(run: PublishingRun, receipt_files: DataFrame, catalogue: DataFrame) -> None:
+def _csv_lines(run: PublishingRun, receipt_files: DataFrame | str) -> DataFrame:
+    if isinstance(receipt_files, str):
+        return ingest_csv_folder(run.spark, receipt_files, run.output).accepted
+    return ingest_csv(receipt_files, run.output).accepted
+
+
+def publish_sales(run: PublishingRun, receipt_files: DataFrame | str, catalogue: DataFrame) -> None:
     """From delivered CSV files to best sellers, busiest hours and leading categories."""
-    run.stage(
-        SALES_TABLES, lambda: sales_results(ingest_csv(receipt_files, run.output).accepted, catalogue)
-    )
+    run.stage(SALES_TABLES, lambda: sales_results(_csv_lines(run, receipt_files), catalogue))
     run.publish(SALES_TABLES)
 
 
-def publish_baskets(run: PublishingRun, receipt_files: DataFrame, catalogue: DataFrame) -> None:
+def publish_baskets(run: PublishingRun, receipt_files: DataFrame | str, catalogue: DataFrame) -> None:
     """From delivered CSV files to frequent label sets and association rules."""
-    run.stage(
-        BASKET_TABLES, lambda: basket_results(ingest_csv(receipt_files, run.output).accepted, catalogue)
-    )
+    run.stage(BASKET_TABLES, lambda: basket_results(_csv_lines(run, receipt_files), catalogue))
     run.publish(BASKET_TABLES)
 
 
@@ -112,7 +117,7 @@ def publish_stocking(run: PublishingRun, workbooks: DataFrame) -> None:
 
 def publish_everything(
     run: PublishingRun,
-    receipt_files: DataFrame,
+    receipt_files: DataFrame | str,
     workbooks: DataFrame,
     catalogue: DataFrame,
     catalogue_files: DataFrame,
@@ -126,14 +131,14 @@ def publish_everything(
     def stage_from_csv() -> None:
         if run.has_staged(SALES_TABLES + BASKET_TABLES):
             return
-        ingested, current_catalogue = side_by_side(
+        lines, current_catalogue = side_by_side(
             run.spark,
             [
-                partial(ingest_csv, receipt_files, run.output),
+                partial(_csv_lines, run, receipt_files),
                 partial(update_catalogue, catalogue, catalogue_files, run.output),
             ],
         )
-        stage_reports(run, ingested.accepted, current_catalogue)
+        stage_reports(run, lines, current_catalogue)
 
     side_by_side(run.spark, [partial(_stage_stocking, run, workbooks), stage_from_csv])
     run.publish(ALL_TABLES)

@@ -32,25 +32,21 @@ def _runs_of_lines(files: DataFrame, file_columns: list[str]) -> DataFrame:
     return spread(lines.select(*file_columns, F.inline(runs)), *file_columns, "first_line_no")
 
 
-def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """One row per non-empty line below a file's header, with a text column per entry of ``headers``.
+def with_header(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Add the fields of ``header_line`` as ``header``, and the ``places`` of the wanted columns."""
+    split = split_line(rows, "header_line", "header")
+    return split.withColumn("places", header_places("header", headers))
 
-    ``files`` holds each file as ``csv_text``; its other columns are kept. A line with a stray or
-    unclosed quote, or with a field count unlike the header's, has ``status`` ``malformed`` and no
-    values. A column that a file lacks is null, and so is an empty field.
-    """
-    file_columns = [name for name in files.columns if name != "csv_text"]
-    runs = split_line(_runs_of_lines(files, file_columns), "header_line", "header")
-    lines = runs.withColumn("places", header_places("header", headers)).select(
-        "*", F.posexplode("run").alias("offset", "line")
-    )
+
+def parse_lines(lines: DataFrame, file_columns: list[str], headers: Mapping[str, str]) -> DataFrame:
+    """Split each non-empty ``line`` that has a ``line_no`` and the columns of ``with_header``."""
     fits_header = F.array_size("fields") == F.array_size("header")
     return (
         split_line(lines.where(F.col("line") != ""), "line", "fields")
         .withColumn("fields", F.when(fits_header, F.col("fields")))
         .select(
             *file_columns,
-            (F.col("first_line_no") + F.col("offset")).alias("line_no"),
+            "line_no",
             F.when(F.isnull("fields"), "malformed").otherwise("ok").alias("status"),
             *[F.nullif(F.get("fields", f"places.{name}"), F.lit("")).alias(name) for name in headers],
             "line",
@@ -58,18 +54,35 @@ def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _typed(parsed: DataFrame) -> DataFrame:
+def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """One row per non-empty line below a file's header, with a text column per entry of ``headers``.
+
+    ``files`` holds each file as ``csv_text``; its other columns are kept. A line with a stray or
+    unclosed quote, or with a field count unlike the header's, has ``status`` ``malformed`` and no
+    values. A column that a file lacks is null, and so is an empty field.
+    """
+    file_columns = [name for name in files.columns if name != "csv_text"]
+    lines = (
+        with_header(_runs_of_lines(files, file_columns), headers)
+        .select("*", F.posexplode("run").alias("offset", "line"))
+        .withColumn("line_no", F.col("first_line_no") + F.col("offset"))
+    )
+    return parse_lines(lines, file_columns, headers)
+
+
+def with_product_number(parsed: DataFrame) -> DataFrame:
+    """Turn the text in ``product_id`` into a number, or into null if it is not one."""
     return parsed.withColumn("product_id", product_number(F.col("product_id")))
 
 
 def parse_receipt_files(files: DataFrame) -> DataFrame:
     """``parse_csv`` for receipt files; ``product_id`` is a number, or null if it is not one."""
-    return _typed(parse_csv(files, RECEIPT_HEADERS))
+    return with_product_number(parse_csv(files, RECEIPT_HEADERS))
 
 
 def parse_catalogue_files(files: DataFrame) -> DataFrame:
     """``parse_csv`` for catalogue exports; ``product_id`` is a number, or null if it is not one."""
-    return _typed(parse_csv(files, CATALOGUE_HEADERS))
+    return with_product_number(parse_csv(files, CATALOGUE_HEADERS))
 
 
 def audit_deliveries(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:

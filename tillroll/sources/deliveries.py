@@ -27,7 +27,7 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def text_of(content: str) -> Column:
-    """A file's bytes as UTF-8 text; bytes that are not UTF-8 become replacement characters."""
+    """Bytes of a file as UTF-8 text; bytes that are not UTF-8 become replacement characters."""
     return F.make_valid_utf8(F.col(content).cast("string"))
 
 
@@ -42,7 +42,10 @@ def _folder_deliveries(spark: SparkSession, folder: str, pattern: str) -> DataFr
 
 
 def csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files below a folder as deliveries, in order of their modification time."""
+    """The ``*.csv`` files below a folder as deliveries, in order of their modification time.
+
+    Each is read as one value, which suits catalogue exports. Receipts go through ``csv_folders``.
+    """
     files = _folder_deliveries(spark, folder, "*.csv")
     return files.select("file_id", "file_name", text_of("content").alias("csv_text"))
 

@@ -9,8 +9,7 @@ from tillroll import schemas
 from tillroll.functions.receipts import is_late
 from tillroll.sinks.incremental import AppendTable
 from tillroll.sinks.quarantine import Screened, with_verdict
-from tillroll.sources.csv_files import parse_receipt_files
-from tillroll.sources.deliveries import text_of
+from tillroll.sources.csv_folders import folder_lines, parse_receipt_lines
 from tillroll.streaming.base import FolderJob, ScanJob
 
 
@@ -38,12 +37,10 @@ class ReceiptFolder(FolderJob):
         self._lines = AppendTable(spark, self.table_folder("csv_lines"), schema, "verdict")
 
     def source(self, inbox: str, **options) -> DataFrame:
-        reader = self.spark.readStream.schema("value string").options(**options)
-        files = reader.text(inbox, wholetext=True, recursiveFileLookup=True)
-        return files.select("_metadata.file_path", text_of("value").alias("csv_text"))
+        return folder_lines(self.spark.readStream.options(**options), inbox)
 
     def update(self, arrived: DataFrame, batch: int) -> None:
-        parsed = parse_receipt_files(arrived)
+        parsed = parse_receipt_lines(arrived)
         self._lines.append(with_verdict(parsed, F.col("status") != "ok", evidence="line"), batch)
 
     def lines(self) -> Screened:
