@@ -137,15 +137,14 @@ def test_files_cut_into_splits_are_parsed_like_whole_ones(spark, tmp_path, broad
     small_splits = {
         "spark.sql.files.maxPartitionBytes": "257",
         "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes,
     }
+    file_id = F.regexp_extract("file_path", r"([0-9]+)\.csv", 1).cast("bigint")
+    columns = ("file_id", "line_no", "status", "a", "b", "line")
     with support.settings(spark, small_splits):
         read = folder_lines(spark.read, str(tmp_path))
         assert read.select("split").distinct().count() > 10
-        with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
-            parsed = parse_folder_lines(read, HEADERS)
-            file_id = F.regexp_extract("file_path", r"([0-9]+)\.csv", 1).cast("bigint")
-            columns = ("file_id", "line_no", "status", "a", "b", "line")
-            found = rows_of(parsed.withColumn("file_id", file_id), *columns)
+        found = rows_of(parse_folder_lines(read, HEADERS).withColumn("file_id", file_id), *columns)
     assert found == rows_of(parse_csv(deliveries(spark, *texts), HEADERS), *columns)
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Generated code is reused by every level of mining and by every batch of a stream.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression costs extra calls to the JVM in each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
