@@ -19,7 +19,7 @@ Span = tuple[int, int]
 SpanFinder = Callable[[Words, list[dict]], Iterable[Span]]
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_CUT = StructType.fromDDL("text binary, removed_words long, removed_spans array<struct<start: int, end: int>>")
+_CUT = "text binary, removed_words long, removed_spans array<struct<start: int, end: int>>"
 
 
 def merged(spans: Iterable[Span]) -> list[Span]:
@@ -71,6 +71,6 @@ def cut_passages(docs: DataFrame, texts: DataFrame, marks: DataFrame, find_spans
 
     ``texts`` is ``keyed(docs)``, and ``marks`` has a list of that name for some of its keys.
     """
-    schema = StructType([texts.schema["row"], *_CUT])
+    schema = StructType([texts.schema["row"], *StructType.fromDDL(_CUT)])
     cut = beside(texts, marks).mapInArrow(partial(_cut, find_spans=find_spans), schema)
     return unkeyed(cut, docs, removed_words=F.col("removed_words"), removed_spans=F.col("removed_spans"))

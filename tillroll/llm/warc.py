@@ -23,7 +23,7 @@ from tillroll.llm.words import BLOCK_BYTES, text_blocks
 from tillroll.operators.joins import attach
 from tillroll.workspace import materialize
 
-RECORDS = StructType.fromDDL(
+RECORDS = (
     "file string, record_type string, record_id string, page_id long, url string, date string, "
     "refers_to_record string, payload_digest string, payload_bytes long, payload binary"
 )
@@ -97,7 +97,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     A payload's size and digest are measured on the bytes that were read. A revisit has only the digest
     that it states, until it is resolved.
     """
-    schema = StructType([field for field in RECORDS if payloads or field.name != "payload"])
+    schema = StructType([field for field in StructType.fromDDL(RECORDS) if payloads or field.name != "payload"])
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     return files.mapInArrow(partial(_decode, schema=to_arrow_schema(schema)), schema)
 
