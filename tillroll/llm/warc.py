@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,14 +29,14 @@ RECORDS = (
 )
 
 
-def _encode(batches: Iterable[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records without their last byte, a zero, which the text writer puts back as the line separator.
 
     A gzip member ends in the high byte of its length. Where that is not zero, an empty member follows.
     """
     for batch in batches:
         for block in text_blocks(batch["payload"]):
-            members = [record(page, date) for page in batch[block].to_pylist()]
+            members = [record(page) for page in batch[block].to_pylist()]
             ended = [member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members]
             yield pa.record_batch({"value": [member[:-1] for member in ended]})
 
@@ -55,25 +55,28 @@ def write_archives(
     smallest. Rows that tie for the largest id are all responses. The files have Spark's ``part-`` names.
     """
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    _write(pages, F.lit(date), folder, min_revisit_bytes, records_per_file)
+
+
+def _write(pages: DataFrame, date: Column, folder: str, min_revisit_bytes: int, records_per_file: int) -> None:
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     captures = pages.select(
         F.col("page_id").cast("long"),
         "url",
+        date.alias("date"),
         F.unhex(F.sha1(payload)).alias("sha1"),
         F.length(payload).alias("size"),
         payload.alias("payload"),
     )
     headers = captures.drop("payload").where(F.col("size") >= min_revisit_bytes)
     headers = materialize(headers, "warc-headers")
-    originals = headers.groupBy("sha1").agg(F.max(F.struct("page_id", "url")).alias("original"))
+    originals = headers.groupBy("sha1").agg(F.max(F.struct("page_id", "url", "date")).alias("original"))
     revisits = attach(headers, originals, "sha1").where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
     # Stored, so that Spark knows its size and leaves the payloads unshuffled while it is small.
     revisits = materialize(revisits, "warc-revisits")
     responses = attach(captures, revisits.select("page_id", "sha1"), ["page_id", "sha1"], "left_anti")
 
-    encoded = responses.unionByName(revisits, allowMissingColumns=True).mapInArrow(
-        partial(_encode, date=date), "value binary"
-    )
+    encoded = responses.unionByName(revisits, allowMissingColumns=True).mapInArrow(_encode, "value binary")
     writer = encoded.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", records_per_file)
     writer.text(folder, compression="none", lineSep="\0")
 
@@ -92,13 +95,13 @@ def _decode(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """A row of ``RECORDS`` for each record of a folder's archives, which must each be under 2 GB.
+    """A row of ``RECORDS`` for each record of the archives below a folder, which must each be under 2 GB.
 
     A payload's size and digest are measured on the bytes that were read. A revisit has only the digest
     that it states, until it is resolved.
     """
     schema = StructType([field for field in StructType.fromDDL(RECORDS) if payloads or field.name != "payload"])
-    files = spark.read.format("binaryFile").load(folder).select("path", "content")
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select("path", "content")
     return files.mapInArrow(partial(_decode, schema=to_arrow_schema(schema)), schema)
 
 
@@ -117,3 +120,18 @@ def resolve_revisits(archived: DataFrame) -> DataFrame:
     originals = revisited.groupBy("payload_digest").agg(original).select("payload_digest", "original.*")
     resolved = attach(revisits, originals, "payload_digest", "left")
     return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved)
+
+
+def deduplicate_archives(
+    spark: SparkSession, source: str, target: str, min_revisit_bytes: int = 0, records_per_file: int = 10_000
+) -> None:
+    """Write the captures of some archives anew, with fresh headers, as ``write_archives`` would.
+
+    A capture keeps its id, address, date and payload; other headers and other types of record are not
+    carried over. Raises ``ValueError``, before writing, if a payload is damaged or missing.
+    """
+    damaged = read_archives(spark, source, payloads=False).where(F.col("record_type") == "damaged")
+    captures = resolve_revisits(read_archives(spark, source))
+    if lost := damaged.count() + captures.where(F.isnull("payload_bytes")).count():
+        raise ValueError(f"{lost} records are damaged, or revisit a response that is not among the archives")
+    _write(captures, F.col("date"), target, min_revisit_bytes, records_per_file)

@@ -26,20 +26,21 @@ def _uri(url: str | None) -> str:
     return quote(url, _URI_PUNCTUATION) if url else "about:blank"
 
 
-def _record_id(page_id: int | None, url: str | None, digest: str, date: str) -> str:
+def _record_id(page: dict, digest: str) -> str:
     """Derived from the capture, so a revisit can name its response and a repeated task writes the same."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {_uri(url)} {digest} {date}')}>"
+    capture = f"{page['page_id']} {_uri(page['url'])} {page['date']} {digest}"
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, capture)}>"
 
 
-def record(page: dict, date: str) -> bytes:
+def record(page: dict) -> bytes:
     """A page as a response with its ``payload``, or as a revisit of its ``original`` if it has one."""
     digest, original = base64.b32encode(page["sha1"]).decode(), page["original"]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['size']}"
     block = http.encode() + _END + (b"" if original else page["payload"])
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page["page_id"], page["url"], digest, date),
-        "WARC-Date": date,
+        "WARC-Record-ID": _record_id(page, digest),
+        "WARC-Date": page["date"],
         "WARC-Target-URI": _uri(page["url"]),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Block-Digest": f"sha1:{digest_of(block)}",
@@ -50,9 +51,9 @@ def record(page: dict, date: str) -> bytes:
     if original:
         fields["WARC-Profile"] = REVISIT_PROFILE
         fields["WARC-Truncated"] = "length"
-        fields["WARC-Refers-To"] = _record_id(original["page_id"], original["url"], digest, date)
+        fields["WARC-Refers-To"] = _record_id(original, digest)
         fields["WARC-Refers-To-Target-URI"] = _uri(original["url"])
-        fields["WARC-Refers-To-Date"] = date
+        fields["WARC-Refers-To-Date"] = original["date"]
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
     return gzip.compress(head.encode() + _END + block + _END, compresslevel=4, mtime=0)
 
