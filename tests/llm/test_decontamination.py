@@ -28,8 +28,9 @@ def overlap_by_hand(doc_id, text, items):
             if tuple(words[start : start + length]) in windows:
                 hit.update(range(start, start + length))
                 found.add(item_id)
-    spans = zip(sorted(at for at in hit if at - 1 not in hit), sorted(at + 1 for at in hit if at + 1 not in hit))
-    return doc_id, len(words), len(hit), list(spans), sorted(str(item) for item in found - {None})
+    edges = sorted(hit ^ {at + 1 for at in hit})
+    spans = list(zip(edges[::2], edges[1::2]))
+    return doc_id, len(words), len(hit), spans, sorted(str(item) for item in found - {None})
 
 
 def planted():
@@ -55,7 +56,8 @@ def test_only_contaminated_rows_are_dropped(spark):
     rows, items = planted()
     clean = [row for row in rows if not overlap_by_hand(*row, items)[2]]
     assert 5 < len(clean) < len(rows) - 5
-    assert rows_of(drop_contaminated(documents(spark, rows), frame(spark, items, BENCHMARK))) == in_any_order(clean)
+    kept = drop_contaminated(documents(spark, rows), frame(spark, items, BENCHMARK))
+    assert rows_of(kept) == in_any_order(clean)
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):

@@ -39,7 +39,9 @@ def model(spark):
 
 
 def test_posteriors_equal_those_without_hashing(spark, model):
-    counts = {name: sum((grams(text) for _, text, own in TRAINING if own == name), Counter()) for name in SYLLABLES}
+    counts = {name: Counter() for name in SYLLABLES}
+    for _, text, name in TRAINING:
+        counts[name] += grams(text)
     known, priors = set().union(*counts.values()), {"aa": 21, "bb": 10, "ru": 10}
 
     def posterior(text):

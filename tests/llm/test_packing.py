@@ -53,8 +53,8 @@ def test_pieces_rebuild_their_documents_and_fill_their_sequences(spark):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 1]
         expected.update((doc_id, at, len(ids), tuple(ids[at : at + 128])) for at in range(0, len(ids), 128))
     pieces = sorted(packed.collect(), key=lambda piece: piece.offset)
-    found = Counter((p.doc_id, p.start, p.doc_tokens, tuple(np.frombuffer(p.ids, "<u4").tolist())) for p in pieces)
-    assert found == expected
+    found = ((p.doc_id, p.start, p.doc_tokens, tuple(np.frombuffer(p.ids, "<u4").tolist())) for p in pieces)
+    assert Counter(found) == expected
 
     sequences = defaultdict(bytes)
     for piece in pieces:

@@ -23,7 +23,7 @@ def text_of(doc_id):
         for _ in range(2):
             words.insert(dice.randrange(len(words)), dice.choice(INSULTS))
     elif doc_id % 5 == 1:
-        words = dice.choice([[f"{word}###" for word in words], words[:4] * 30, [word.upper() for word in words]])
+        words = dice.choice([[f"{word}###" for word in words], words[:4] * 30, [*map(str.upper, words)]])
     return " ".join(words)
 
 
@@ -37,7 +37,8 @@ def docs(spark):
 
 
 def test_the_fit_recovers_planted_weights_and_thresholds():
-    dice, weights, thresholds = np.random.default_rng(0), np.array([2, -1.5, 0.7, 0, 0]), np.array([-1, 0.5, 2])
+    dice = np.random.default_rng(0)
+    weights, thresholds = np.array([2, -1.5, 0.7, 0, 0]), np.array([-1, 0.5, 2])
     matrix = dice.random((20_000, 5)) < 0.4
     levels = np.searchsorted(thresholds, matrix @ weights + dice.logistic(size=len(matrix)))
     found_weights, found_thresholds = fit_cumulative_link(*np.nonzero(matrix), levels, 5, 0.3, 150)
@@ -62,9 +63,11 @@ def test_held_out_texts_are_graded_right(spark, docs):
 
 
 @pytest.mark.parametrize(
-    ("ratings", "expected"), [([], (None, 1.0, True)), ([(1, 3)], (3.0, 1.0, True)), ([(1, 0), (2, 0)], (0.0, 0.0, False))]
+    ("ratings", "expected"),
+    [([], (None, 1.0, True)), ([(1, 3)], (3.0, 1.0, True)), ([(1, 0), (2, 0)], (0.0, 0.0, False))],
 )
 def test_without_two_grades_all_texts_fare_alike_and_blank_ones_go(spark, docs, ratings, expected):
     model = train_quality_model(docs, frame(spark, ratings, RATINGS))
     graded = grade_documents(documents(spark, [(1, "words"), (2, None), (3, " \n")]), model, min_grade=2)
-    assert rows_of(graded.drop("text")) == [(1, *expected), (2, expected[0], 0, False), (3, expected[0], 0, False)]
+    blank = (expected[0], 0, False)
+    assert rows_of(graded.drop("text")) == [(1, *expected), (2, *blank), (3, *blank)]

@@ -20,8 +20,8 @@ def counts_by_hand(doc_id, text):
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeated = {start + at for start, window in enumerate(windows) if seen[window] > 1 for at in range(3)}
-    symbols = len(re.findall("[#*$%&|<>]", text))
-    return doc_id, len(words), len("".join(words)), symbols, len(lines), len(lines) - len(set(lines)), len(repeated)
+    symbols, copied_lines = len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, len(lines), copied_lines, len(repeated)
 
 
 def test_counts_equal_those_by_hand(spark):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import subprocess
 import sys
 import zlib
@@ -29,6 +28,7 @@ from tillroll.llm.suffix_array import remove_repeated_passages
 from tillroll.workspace import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+LABELS = "doc_id long, quality int, toxic int"
 CLASHING = (
     "doc version row copy fingerprint leader root shard SLOT order stretch count marks chunks start end "
     "removed_words kept verdict score n_words items window stream ids length offset a.b`c"
@@ -58,7 +58,7 @@ def planted_dir(spark, tmp_path_factory):
     texts = {doc_id: text_of(doc_id) for doc_id in range(400)} | planted
     tables = {
         "documents": ([(n, text, "en", None, text and len(text)) for n, text in texts.items()], DOCUMENTS),
-        "labels": ([(n, int(n % 5 != 1), int(n % 5 == 0)) for n in range(400)], "doc_id long, quality int, toxic int"),
+        "labels": ([(n, int(n % 5 != 1), int(n % 5 == 0)) for n in range(400)], LABELS),
         "benchmark": ([(1, LEAK)], "item_id long, text string"),
     }
     folder = tmp_path_factory.mktemp("planted")
@@ -73,7 +73,8 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, planted_dir):
         docs = materialize(stage(spark, docs, planted_dir), name)
         assert docs.dtypes == frame(spark, [], DOCUMENTS).dtypes
         left.append({row.doc_id - 1000: row for row in docs.where("doc_id >= 1000").collect()})
-    assert [sorted(kept) for kept in left] == [[0, 2, 3, 4, 5, 6, 7], [0, 2, 4, 5, 6, 7], [0, 2, 4, 5, 6], [0, 2, 4, 5]]
+    dropped = [set(before) - set(after) for before, after in zip([range(9), *left], left)]
+    assert dropped == [{1, 8}, {3}, {7}, {6}]
     assert left[3][5].text == f"{prose('second', 200)} <2 2> {prose('second end', 99)}"
     assert left[3][5].n_chars == len(left[3][5].text) and left[3][4] == left[0][4]
     assert rows_of(corpus_pipeline.run(spark, planted_dir)) == rows_of(pack_documents(docs, tokenizer()))
@@ -129,12 +130,16 @@ def test_odd_rows_clashing_names_and_empty_tables(on_odd_tables, name):
 def on_the_sample(spark, larger_sample_dir):
     names = (
         "simhash_components document_shards benchmark_contamination packed_pieces quality_grades "
-        "suffix_deduplicated_texts chunk_deduplicated_texts quality_rule_verdicts document_languages archived_pages"
+        "suffix_deduplicated_texts chunk_deduplicated_texts quality_rule_verdicts document_languages "
+        "archived_pages"
     ).split()
     results = run_together(
         {name: lambda name=name: getattr(queries, name)(spark, larger_sample_dir).collect() for name in names}
     )
-    tables = {name: queries.read_table(spark, larger_sample_dir, name).collect() for name in ("documents", "labels", "pages")}
+    tables = {
+        name: queries.read_table(spark, larger_sample_dir, name).collect()
+        for name in ("documents", "labels", "pages")
+    }
     return {name: result.result() for name, result in results.items()} | tables
 
 
@@ -150,9 +155,10 @@ def test_the_sample_is_graded_identified_and_packed_well(on_the_sample):
     assert {row.doc_id for row in held_out} == {n for n in docs if zlib.crc32(str(n).encode()) % 3 == 1}
     assert sum(row.lang_pred == docs[row.doc_id].lang for row in held_out) >= 0.98 * len(held_out)
 
-    graded, ruled = ({row.doc_id: row for row in on_the_sample[n]} for n in ("quality_grades", "quality_rule_verdicts"))
+    graded = {row.doc_id: row.kept for row in on_the_sample["quality_grades"]}
+    ruled = {row.doc_id: row for row in on_the_sample["quality_rule_verdicts"]}
     labels = on_the_sample["labels"]
-    assert sum(graded[n].kept == (quality and not toxic) for n, quality, toxic in labels) >= 0.95 * len(labels)
+    assert sum(graded[n] == (quality and not toxic) for n, quality, toxic in labels) >= 0.95 * len(labels)
     judged = [(ruled[n].kept, quality) for n, quality, _ in labels if not ruled[n].base_failed]
     assert sum(kept == quality for kept, quality in judged) >= 0.98 * len(judged)
 
@@ -162,4 +168,4 @@ def test_the_sample_is_graded_identified_and_packed_well(on_the_sample):
 
 def test_the_queries_can_be_imported_without_a_session():
     root = Path(corpus_pipeline.__file__).parent
-    subprocess.run([sys.executable, "-c", "import corpus_pipeline"], env=os.environ, cwd=root, check=True, timeout=120)
+    subprocess.run([sys.executable, "-c", "import corpus_pipeline"], cwd=root, check=True, timeout=120)

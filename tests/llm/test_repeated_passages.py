@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 
@@ -45,7 +46,8 @@ def planted_rows():
     for number, length in enumerate([20, 49, 50, 51, 52, 60, 75, 120, 400]):
         passage = prose(f"passage {number}", length)
         for copy, (before, after) in enumerate([(30, 30), (0, 41), (17, 0), (0, 0)]):
-            parts = [prose((number, copy), before), f"<{copy}", passage, f"{copy}>", prose((copy, number, 1), after)]
+            opening, closing = prose((number, copy), before), prose((copy, number, 1), after)
+            parts = [opening, f"<{copy}", passage, f"{copy}>", closing]
             text = " ".join(parts[0 if before else 2 : 5 if after else 3])
             rows.append((10 * number + copy, text.replace(". ", ".\n\n") if copy == 2 else text))
     rows += [(200 + n, f"{prose(-n, n)} [{n} {prose('hot', 70)} {n}] {prose(n + 0.5, 9)}") for n in range(60)]
@@ -78,5 +80,4 @@ def test_the_texts_are_shuffled_only_once(spark, tmp_path, method):
     documents(spark, planted_rows()).write.parquet(str(tmp_path / "docs"))
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(method(spark.read.parquet(str(tmp_path / "docs"))))
-    scans = {line.split("FileScan")[1] for line in plan.splitlines() if "FileScan" in line and "text:" in line}
-    assert len(scans) == 1 and "ReusedExchange" in plan
+    assert len(set(re.findall("FileScan.*text:.*", plan))) == 1 and "ReusedExchange" in plan

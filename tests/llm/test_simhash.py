@@ -53,13 +53,12 @@ def test_components_equal_those_of_all_pairs(spark):
 
     def least_id(own):
         group = next(group for group in groups if own in group)
-        return min((i for (i, _), value in zip(rows, prints) if value in group and i is not None), default=None)
+        return min({i for (i, _), value in zip(rows, prints) if value in group} - {None}, default=None)
 
     expected = [(doc_id, value, least_id(value)) for (doc_id, _), value in zip(rows, prints)]
     assert rows_of(simhash.near_duplicate_components(documents(spark, rows))) == in_any_order(expected)
-    leaders = {(value if doc_id is None else None, least) for doc_id, value, least in expected if doc_id == least}
     kept = simhash.drop_near_duplicates(documents(spark, rows)).collect()
-    assert len(kept) == len(groups) and {row.doc_id for row in kept} == {least for _, least in leaders}
+    assert len(kept) == len(groups) and {row.doc_id for row in kept} == {least for *_, least in expected}
 
 
 def test_a_single_shingle_is_its_own_hash(spark):
@@ -67,7 +66,9 @@ def test_a_single_shingle_is_its_own_hash(spark):
     assert docs.select(simhash.fingerprint() == F.xxhash64(F.lit("just three words"))).first()[0]
 
 
-@pytest.mark.parametrize(("max_distance", "crowded"), [(4, False), (4, True), (0, False), (1, False), (5, True)])
+@pytest.mark.parametrize(
+    ("max_distance", "crowded"), [(4, False), (4, True), (0, False), (1, False), (5, True)]
+)
 def test_anchors_miss_no_link_and_add_none(spark, monkeypatch, max_distance, crowded):
     if crowded:
         for name, value in {"TILE_RESIDENTS": 100, "TILE_VISITORS": 20_000, "BUCKET_RESIDENTS": 300}.items():

@@ -34,8 +34,8 @@ def expected_records(min_bytes):
         largest = max(n for n, _, other in ROWS if (other or b"") == payload and n is not None)
         is_revisit = page_id != largest and len(payload) >= min_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        kind = "revisit" if is_revisit else "response"
-        yield page_id, kind, largest if is_revisit else None, digest, len(payload), hashlib.md5(payload).hexdigest()
+        kind = ("revisit", largest) if is_revisit else ("response", None)
+        yield page_id, *kind, digest, len(payload), hashlib.md5(payload).hexdigest()
 
 
 def resolved_records(spark, folder):
@@ -63,7 +63,8 @@ def test_each_record_is_a_gzip_member_and_a_revisit_names_its_response(spark, tm
         fields[named["WARC-Type"]] = named
     assert fields["revisit"]["WARC-Refers-To"] == fields["response"]["WARC-Record-ID"]
     assert fields["revisit"]["WARC-Refers-To-Target-URI"] == "http://example.org/2"
-    assert fields["revisit"]["WARC-Refers-To-Date"] == fields["response"]["WARC-Date"] == "2025-01-06T12:00:00Z"
+    assert fields["revisit"]["WARC-Refers-To-Date"] == fields["response"]["WARC-Date"]
+    assert fields["response"]["WARC-Date"] == "2025-01-06T12:00:00Z"
 
 
 def test_existing_archives_are_deduplicated_and_keep_their_dates(spark, tmp_path):
@@ -72,17 +73,19 @@ def test_existing_archives_are_deduplicated_and_keep_their_dates(spark, tmp_path
         write_archives(frame(spark, rows, PAGES), str(tmp_path / "old" / str(year)), captured_at=date)
     deduplicate_archives(spark, str(tmp_path / "old"), str(tmp_path / "new"))
     assert resolved_records(spark, tmp_path / "new") == in_any_order(expected_records(0))
-    dates = dict(read_archives(spark, str(tmp_path / "new"), payloads=False).select("page_id", "date").collect())
+    dates = dict(read_archives(spark, f"{tmp_path}/new", payloads=False).select("page_id", "date").collect())
     assert (dates[1], dates[2]) == ("2020-01-01T00:00:00Z", "2021-01-01T00:00:00Z")
 
 
 def test_damage_is_reported_and_a_revisit_without_a_response_stays_unresolved(spark, tmp_path):
-    revisit = b"WARC/1.0\r\nwarc-type: revisit\r\nWARC-Payload-Digest: sha1:LOST\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    revisit = b"WARC/1.0\r\nwarc-type: revisit\r\nWARC-Payload-Digest: sha1:LOST\r\nContent-Length: 0"
+    revisit += b"\r\n" * 4
     (tmp_path / "plain.warc").write_bytes(revisit + b"WARC/1.0\r\nContent-Length: 99\r\n\r\ncut off")
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(revisit)[:20])
     archived = read_archives(spark, str(tmp_path))
     assert rows_of(archived, "record_type") == [("damaged",), ("damaged",), ("revisit",)]
-    assert rows_of(resolve_revisits(archived), "payload_digest", "refers_to", "payload") == [("LOST", None, None)]
+    resolved = resolve_revisits(archived)
+    assert rows_of(resolved, "payload_digest", "refers_to", "payload") == [("LOST", None, None)]
     with pytest.raises(ValueError, match="3 records"):
         deduplicate_archives(spark, str(tmp_path), str(tmp_path / "new"))
 

@@ -14,7 +14,7 @@ from tillroll.llm.chunking import GEAR, chunk_lists, gear_hashes
 from tillroll.llm.words import ALPHANUMERIC, Words, sliding_minimum, text_blocks
 
 PIECES = ["a", "A", "b", "abcdefgh", "ż", "7", "\0", ",", " ", " ", "\n", "\x0b", "\x1c"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map(lambda p: "".join(p).encode()), max_size=5)
+TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join).map(str.encode), max_size=5)
 relaxed = settings(deadline=None)
 
 
@@ -32,7 +32,8 @@ def test_words_are_those_of_the_patterns(texts):
 def test_runs_hash_alike_exactly_if_their_words_are_equal(texts, length):
     words = Words(texts)
     starts = words.window_starts(length)
-    runs, hashes = [words.run(start, start + length) for start in starts], words.run_hashes(starts, starts + length)
+    runs = [words.run(start, start + length) for start in starts]
+    hashes = words.run_hashes(starts, starts + length)
     assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes)))
 
 

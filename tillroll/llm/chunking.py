@@ -67,9 +67,9 @@ def _margins(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.Recor
         for text, chunks in zip(block["text"].to_pylist(), block["chunks"].to_pylist()):
             words = text.split()
             for chunk in chunks:
-                before = words[max(chunk["start"] - reach, 0) : chunk["start"]]
-                after = words[chunk["end"] : chunk["end"] + reach]
-                margins.append({"digest": chunk["digest"], "before": b" ".join(before), "after": b" ".join(after)})
+                before = b" ".join(words[max(chunk["start"] - reach, 0) : chunk["start"]])
+                after = b" ".join(words[chunk["end"] : chunk["end"] + reach])
+                margins.append({"digest": chunk["digest"], "before": before, "after": after})
         yield pa.RecordBatch.from_pylist(margins, _MARGINS)
 
 
@@ -122,13 +122,15 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 4
 
     originals = shared.where(F.col("doc") == F.col("first")).groupBy("digest")
     originals = originals.agg(F.min(F.struct(*KEY, "start", "end")).alias("place"))
-    wanted = attach(originals, outer.select("digest").distinct(), "digest", "left_semi").select("digest", "place.*")
-    listed = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("digest", "start", "end")).alias("chunks"))
+    wanted = attach(originals, outer.select("digest").distinct(), "digest", "left_semi")
+    chunks = F.collect_list(F.struct("digest", "start", "end")).alias("chunks")
+    listed = wanted.select("digest", "place.*").groupBy(*KEY).agg(chunks)
     margins = beside(texts, listed, "inner").mapInArrow(
         partial(_margins, reach=min_words), "digest long, before binary, after binary"
     )
 
     before, after = F.when(F.col("opens"), F.col("before")), F.when(F.col("closes"), F.col("after"))
     mark = F.struct("start", "end", before.alias("before"), after.alias("after"))
-    marks = attach(outer, margins, "digest").groupBy(*KEY).agg(F.sort_array(F.collect_list(mark)).alias("marks"))
+    marked = attach(outer, margins, "digest").groupBy(*KEY)
+    marks = marked.agg(F.sort_array(F.collect_list(mark)).alias("marks"))
     return cut_passages(docs, texts, marks, partial(_long_runs, min_words=min_words))

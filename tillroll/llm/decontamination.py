@@ -31,6 +31,7 @@ _SEED = pa.struct(
     {"fingerprint": pa.int64(), "length": pa.int32(), "start": pa.int32(), "context": pa.binary()}
 )
 _WINNOWED = "n_words long, seeds array<struct<fingerprint: long, length: int, start: int, context: binary>>"
+_SPANS = "array<struct<start: int, end: int>>"
 
 Wanted = Callable[[np.ndarray], np.ndarray]
 
@@ -105,7 +106,7 @@ def _spans(positions: Column) -> Column:
     """Sorted word positions as maximal spans."""
     starts = F.filter(positions, lambda at, index: ~F.get(positions, index - 1).eqNullSafe(at - 1))
     lasts = F.filter(positions, lambda at, index: ~F.get(positions, index + 1).eqNullSafe(at + 1))
-    return F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
+    return F.arrays_zip(starts, F.transform(lasts, lambda last: last + 1)).cast(_SPANS)
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
@@ -118,9 +119,9 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tu
         items.select("item", F.inline("winnowed.seeds")), "item-seeds", F.count("*"), F.collect_set("length")
     )
     wanted = _filter_of(item_seeds, count)
-    winnowed = per_text(partial(_winnow_documents, lengths=list(lengths), gram=gram, wanted=wanted), _WINNOWED)
-    scanned = keyed(docs).select(*KEY, winnowed.alias("winnowed")).select(*KEY, "winnowed.*")
-    scanned = materialize(scanned, "document-seeds")
+    winnow = partial(_winnow_documents, lengths=list(lengths), gram=gram, wanted=wanted)
+    scanned = keyed(docs).select(*KEY, per_text(winnow, _WINNOWED).alias("winnowed"))
+    scanned = materialize(scanned.select(*KEY, "winnowed.*"), "document-seeds")
 
     fingerprints = item_seeds.select("fingerprint").distinct()
     hits = attach(scanned.select(*KEY, F.inline("seeds")), fingerprints, "fingerprint", "left_semi")

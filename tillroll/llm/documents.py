@@ -30,15 +30,16 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def unpacked(rows: DataFrame, like: DataFrame, **added: Column) -> DataFrame:
+    """The columns of ``like`` out of the struct ``row``, and those that are added or replace one of them."""
+    kept = [F.col("row")[name].alias(name) for name in like.columns if name.lower() not in added]
+    return rows.select(*kept, *(column.alias(name) for name, column in added.items()))
+
+
 def unkeyed(rows: DataFrame, like: DataFrame, **added: Column) -> DataFrame:
-    """Undo ``keyed``: the columns of ``like``, and those that are added or replace one of them."""
-    replaced = {name.lower() for name in added}
-    original = [
-        (F.col("text").cast("string") if name == "text" else F.col("row")[name]).alias(name)
-        for name in like.columns
-        if name.lower() not in replaced
-    ]
-    return rows.select(*original, *(column.alias(name) for name, column in added.items()))
+    """Undo ``keyed``, and add columns as ``unpacked`` does."""
+    whole = F.col("row").withField("text", F.col("text").cast("string"))
+    return unpacked(rows.withColumn("row", whole), like, **added)
 
 
 def beside(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:

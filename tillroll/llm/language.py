@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.documents import per_text, quoted
+from tillroll.llm.documents import per_text, unpacked
 from tillroll.llm.words import SPACE, in_blocks
 
 UNDETERMINED = "und"
@@ -26,6 +26,9 @@ BUCKETS = 1 << BUCKET_BITS
 # Bounds the broadcast matrix at 128 MiB. Training refuses more, which are likelier ids than languages.
 MAX_LANGUAGES = 256
 
+_TALLIES = "lang string, bucket long, count double"
+_PREDICTION = "lang_pred string, score double"
+
 
 def _letters(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased code points, with one space around each run of letters, and the text of each."""
@@ -89,7 +92,7 @@ def train_language_model(docs: DataFrame, longest_gram: int = 3, smoothing: floa
     An n-gram that no language has shown is no evidence; others are smoothed additively.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("binary")).dropna()
-    tallies = labelled.mapInArrow(partial(_tally, longest=longest_gram), "lang string, bucket long, count double")
+    tallies = labelled.mapInArrow(partial(_tally, longest=longest_gram), _TALLIES)
     totals = tallies.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
     by_language = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "count")).alias("cells"))
     found = by_language.orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
@@ -128,6 +131,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     outline = LanguageModel(model.languages, model.log_priors, np.empty(0), model.longest_gram)
-    predicted = per_text(lambda texts: _predict(texts, matrix.value, outline), "lang_pred string, score double")
-    others = [quoted(name) for name in docs.columns if name.lower() not in ("lang_pred", "score")]
-    return docs.select(F.struct(*others).alias("row"), predicted.alias("found")).select("row.*", "found.*")
+    predicted = per_text(lambda texts: _predict(texts, matrix.value, outline), _PREDICTION)
+    rows = docs.select(F.struct("*").alias("row"), predicted.alias("found"))
+    return unpacked(rows, docs, lang_pred=F.col("found.lang_pred"), score=F.col("found.score"))

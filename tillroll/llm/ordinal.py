@@ -11,11 +11,6 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _thresholds(steps: np.ndarray) -> np.ndarray:
-    """The first step is the lowest threshold, and the others are the positive gaps above it."""
-    return np.cumsum(steps)
-
-
 def fit_cumulative_link(
     rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, width: int, penalty: float, iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -26,14 +21,16 @@ def fit_cumulative_link(
     """
     sizes = np.bincount(levels)
     below = np.cumsum(sizes)[:-1] / len(levels)
+    # The weights, the lowest threshold, and the gaps to the others, which stay positive.
     parameters = np.concatenate([np.zeros(width), np.diff(np.log(below / (1 - below)), prepend=0)])
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, iterations + 1):
         scores = np.bincount(rows, parameters[columns], len(levels))
-        bounds = np.concatenate([[-np.inf], _thresholds(parameters[width:]), [np.inf]])
+        bounds = np.concatenate([[-np.inf], np.cumsum(parameters[width:]), [np.inf]])
         lower, upper = bounds[levels], bounds[levels + 1]
         # The likelihood is sigmoid(upper - score) * sigmoid(score - lower) * (1 - exp(lower - upper)).
-        too_low, too_high, squeeze = sigmoid(lower - scores), sigmoid(scores - upper), 1 / np.expm1(upper - lower)
+        too_low, too_high = sigmoid(lower - scores), sigmoid(scores - upper)
+        squeeze = 1 / np.expm1(upper - lower)
         by_bound = np.bincount(levels, too_low + squeeze, len(sizes))[1:]
         by_bound -= np.bincount(levels, too_high + squeeze, len(sizes))[:-1]
         by_weight = np.bincount(columns, (too_high - too_low)[rows], width)
@@ -46,4 +43,4 @@ def fit_cumulative_link(
         weights = parameters[:width]
         parameters[:width] = np.sign(weights) * np.maximum(np.abs(weights) - rate[:width] * penalty, 0)
         parameters[width + 1 :] = np.maximum(parameters[width + 1 :], _MIN_GAP)
-    return parameters[:width], _thresholds(parameters[width:])
+    return parameters[:width], np.cumsum(parameters[width:])

@@ -95,7 +95,11 @@ def _place(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.Reco
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1, stream_documents: int = 10_000
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 1,
+    stream_documents: int = 10_000,
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most ``capacity`` tokens.
 
@@ -123,7 +127,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """Per ``sequence_id``: its ``ids`` padded to the capacity, and its pieces' ``doc_ids`` and ``lengths``."""
+    """Per ``sequence_id``: its padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda done, part: F.concat(done, part))
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.documents import per_text
+from tillroll.llm.documents import per_text, unpacked
 from tillroll.llm.ordinal import fit_cumulative_link, sigmoid
 from tillroll.llm.words import ALPHANUMERIC, Words, list_array
+from tillroll.operators.ranking import top_per_group
 from tillroll.workspace import materialize
 
 STEM_BYTES = 5
@@ -76,15 +77,30 @@ class QualityModel:
     weights: np.ndarray
 
 
-def _telling_features(sample: DataFrame, shares: dict[int, float], limit: int, min_evidence: float) -> DataFrame:
-    """The features whose documents' grades differ most from all grades, by a likelihood-ratio test."""
-    counted = sample.select("grade", F.explode("features").alias("feature")).groupBy("feature")
-    counts = counted.agg(*(F.count_if(F.col("grade") == grade).alias(f"n{grade}") for grade in shares))
-    observed = [F.col(f"n{grade}") for grade in shares]
-    expected = [sum(observed) * share for share in shares.values()]
-    evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in zip(observed, expected))
-    ranked = counts.select("feature", evidence.alias("evidence")).where(F.col("evidence") >= min_evidence)
-    return ranked.orderBy(F.desc("evidence"), "feature").limit(limit)
+def _rated_texts(docs: DataFrame, ratings: DataFrame, max_ratings: int) -> DataFrame:
+    """The ``features`` and lowest ``grade`` of each different text among the sampled ratings."""
+    graded = ratings.select("doc_id", F.col("grade").cast("int")).dropna()
+    chosen = graded.groupBy("doc_id").agg(F.min("grade").alias("grade"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ratings)
+    rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    features = per_text(_feature_lists, "array<long>").alias("features")
+    extracted = rated.select(F.xxhash64("text").alias("version"), "grade", features)
+    lowest = top_per_group(extracted, "version", ["grade"], 1).drop("position")
+    stored = materialize(lowest, "rated-texts")
+    # Several texts may share a rated id, so the bound is applied again.
+    bounded = stored.select("version").orderBy("version").limit(max_ratings)
+    return stored.join(F.broadcast(bounded), "version", "left_semi")
+
+
+def _telling_features(sample: DataFrame, sizes: dict[int, int], limit: int, least: float) -> np.ndarray:
+    """The features whose texts' grades differ most from all grades, by a likelihood-ratio test."""
+    observed = [F.count_if(F.col("grade") == grade) for grade in sizes]
+    expected = [F.count("*") * size / sum(sizes.values()) for size in sizes.values()]
+    terms = (F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in zip(observed, expected))
+    occurrences = sample.select("grade", F.explode("features").alias("feature"))
+    tested = occurrences.groupBy("feature").agg((2 * sum(terms)).alias("evidence"))
+    best = tested.where(F.col("evidence") >= least).orderBy(F.desc("evidence"), "feature").limit(limit)
+    return np.sort(best.toArrow()["feature"].to_numpy())
 
 
 def train_quality_model(
@@ -103,30 +119,18 @@ def train_quality_model(
     with a null id or grade, or without a document, are ignored. Of several ratings of one document or of
     equal texts, the lowest counts once. Without two different grades, all texts get the same scores.
     """
-    graded = ratings.select("doc_id", F.col("grade").cast("int")).dropna()
-    chosen = graded.groupBy("doc_id").agg(F.min("grade").alias("grade"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ratings)
-    rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    extracted = rated.select(
-        F.xxhash64("text").alias("version"), "grade", per_text(_feature_lists, "array<long>").alias("features")
-    )
-    extracted = materialize(extracted, "rated-features")
-    lowest = extracted.groupBy("version").agg(F.min("grade").alias("grade")).orderBy("version").limit(max_ratings)
-    rated_texts = lowest.toArrow()
-    grades, levels, sizes = np.unique(rated_texts["grade"].to_numpy(), return_inverse=True, return_counts=True)
+    sample = _rated_texts(docs, ratings, max_ratings)
+    sizes = dict(sorted(sample.groupBy("grade").count().collect()))
+    grades = np.array(list(sizes), np.int64)
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
 
-    sample = extracted.drop("grade").dropDuplicates(["version"]).join(F.broadcast(lowest), "version")
-    numbered = sample.withColumn("grade", F.array_position(F.lit(grades.tolist()), F.col("grade")))
-    shares = dict(enumerate((sizes / sizes.sum()).tolist(), 1))
-    telling = _telling_features(numbered, shares, max_features, min_evidence)
-    features = np.sort(telling.toArrow()["feature"].to_numpy())
-    present = F.array_intersect("features", F.lit(features.tolist()).cast("array<long>"))
-    matrix = sample.select("version", present.alias("features")).toArrow().sort_by("version")["features"]
-    matrix = matrix.combine_chunks()
-    rows = np.repeat(np.arange(len(matrix)), matrix.value_lengths().to_numpy())
-    columns = np.searchsorted(features, matrix.flatten().to_numpy())
+    features = _telling_features(sample, sizes, max_features, min_evidence)
+    telling = F.array_intersect("features", F.lit(features.tolist()).cast("array<long>"))
+    matrix = sample.withColumn("features", telling).toArrow().sort_by("version")
+    present, levels = matrix["features"].combine_chunks(), np.searchsorted(grades, matrix["grade"].to_numpy())
+    rows = np.repeat(np.arange(len(present)), present.value_lengths().to_numpy())
+    columns = np.searchsorted(features, present.flatten().to_numpy())
     weights, thresholds = fit_cumulative_link(rows, columns, levels, len(features), penalty, iterations)
     return QualityModel(grades, thresholds, features[weights != 0], weights[weights != 0])
 
@@ -163,9 +167,8 @@ def grade_documents(
     A null or blank text has tail probability 0. A model that has seen no rating expects a null grade
     and keeps every other text.
     """
-    added = ("expected_grade", "tail_probability", "kept")
-    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return _graded(docs, model, min_grade, min_probability).select(*others, "verdict.*")
+    added = {name: F.col("verdict")[name] for name in ("expected_grade", "tail_probability", "kept")}
+    return unpacked(_graded(docs, model, min_grade, min_probability), docs, **added)
 
 
 def select_documents(

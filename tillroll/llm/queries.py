@@ -67,8 +67,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
-    overlaps = benchmark_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return overlaps.select(
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return benchmark_overlaps(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -111,8 +111,8 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model that learned from two thirds of the documents."""
-    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1).alias("held_out")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text", "lang")
     model = train_language_model(docs.where(~F.col("held_out")))
     return identify_languages(docs.drop("lang"), model).drop("text")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.documents import quoted
+from tillroll.llm.documents import quoted, unpacked
 from tillroll.operators.joins import attach
 
 # The published generator, key = key * 2862933555777941757 + 1 modulo 2^64. Spark's arithmetic does not
@@ -39,7 +39,8 @@ def jump_hash(key: Column, shards: int) -> Column:
         carried = _low_half(at["low"] * _TIMES_HIGH) + _low_half(at["high"] * _TIMES_LOW)
         high = _low_half(F.shiftright(product, 32) + carried)
         landing = F.floor((at["landing"] + 1) * (float(2**31) / (F.shiftright(high, 1) + 1)))
-        return F.when(at["landing"] < shards, state(high, _low_half(product), at["landing"], landing)).otherwise(at)
+        jumped = state(high, _low_half(product), at["landing"], landing)
+        return F.when(at["landing"] < shards, jumped).otherwise(at)
 
     zero = F.lit(0).cast("long")
     start = state(F.shiftrightunsigned(key, 32), _low_half(key), zero, zero)
@@ -73,8 +74,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     shifts = sizes.select("shard", "stretch", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("order")) - 1
     numbered = attach(placed.withColumn("within", within), shifts, ["shard", "stretch"])
-    others = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
-    return numbered.select(*others, "shard", (F.col("before") + F.col("within")).alias("slot"))
+    return unpacked(numbered, rows, shard=F.col("shard"), slot=F.col("before") + F.col("within"))
 
 
 def moves(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:

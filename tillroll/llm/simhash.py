@@ -200,8 +200,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     roots = connected_components(fingerprint_links(distinct, count, max_distance))
     rooted = attach(distinct, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = attach(rooted.drop("leader"), rooted.groupBy("root").agg(F.min("leader").alias("leader")), "root")
-    return attach(prints, leaders.drop("root"), "fingerprint")
+    leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
+    return attach(prints, attach(rooted.drop("leader"), leaders, "root").drop("root"), "fingerprint")
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

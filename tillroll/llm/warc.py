@@ -23,9 +23,9 @@ from tillroll.llm.words import BLOCK_BYTES, text_blocks
 from tillroll.operators.joins import attach
 from tillroll.workspace import materialize
 
-RECORDS = (
+HEADERS = (
     "file string, record_type string, record_id string, page_id long, url string, date string, "
-    "refers_to_record string, payload_digest string, payload_bytes long, payload binary"
+    "refers_to_record string, payload_digest string, payload_bytes long"
 )
 
 
@@ -48,7 +48,7 @@ def write_archives(
     captured_at: datetime | None = None,
     records_per_file: int = 10_000,
 ) -> None:
-    """Write a record for each row of ``page_id``, ``url`` and ``payload`` to a new folder of gzipped WARC files.
+    """Write a record for each row of ``page_id``, ``url`` and ``payload`` to a new folder, gzipped.
 
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is a response,
     and the others revisit it. A null payload is empty, a null url is ``about:blank``, and a null id is the
@@ -58,7 +58,9 @@ def write_archives(
     _write(pages, F.lit(date), folder, min_revisit_bytes, records_per_file)
 
 
-def _write(pages: DataFrame, date: Column, folder: str, min_revisit_bytes: int, records_per_file: int) -> None:
+def _write(
+    pages: DataFrame, date: Column, folder: str, min_revisit_bytes: int, records_per_file: int
+) -> None:
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     captures = pages.select(
         F.col("page_id").cast("long"),
@@ -71,9 +73,9 @@ def _write(pages: DataFrame, date: Column, folder: str, min_revisit_bytes: int,
     headers = captures.drop("payload").where(F.col("size") >= min_revisit_bytes)
     headers = materialize(headers, "warc-headers")
     originals = headers.groupBy("sha1").agg(F.max(F.struct("page_id", "url", "date")).alias("original"))
-    revisits = attach(headers, originals, "sha1").where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
+    is_original = F.col("page_id").eqNullSafe(F.col("original.page_id"))
     # Stored, so that Spark knows its size and leaves the payloads unshuffled while it is small.
-    revisits = materialize(revisits, "warc-revisits")
+    revisits = materialize(attach(headers, originals, "sha1").where(~is_original), "warc-revisits")
     responses = attach(captures, revisits.select("page_id", "sha1"), ["page_id", "sha1"], "left_anti")
 
     encoded = responses.unionByName(revisits, allowMissingColumns=True).mapInArrow(_encode, "value binary")
@@ -95,12 +97,12 @@ def _decode(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """A row of ``RECORDS`` for each record of the archives below a folder, which must each be under 2 GB.
+    """The ``HEADERS`` and ``payload`` of each record in the archives below a folder, each under 2 GB.
 
     A payload's size and digest are measured on the bytes that were read. A revisit has only the digest
     that it states, until it is resolved.
     """
-    schema = StructType([field for field in StructType.fromDDL(RECORDS) if payloads or field.name != "payload"])
+    schema = StructType.fromDDL(f"{HEADERS}, payload binary" if payloads else HEADERS)
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select("path", "content")
     return files.mapInArrow(partial(_decode, schema=to_arrow_schema(schema)), schema)
 

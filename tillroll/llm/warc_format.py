@@ -54,8 +54,8 @@ def record(page: dict) -> bytes:
         fields["WARC-Refers-To"] = _record_id(original, digest)
         fields["WARC-Refers-To-Target-URI"] = _uri(original["url"])
         fields["WARC-Refers-To-Date"] = original["date"]
-    head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
-    return gzip.compress(head.encode() + _END + block + _END, compresslevel=4, mtime=0)
+    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
+    return gzip.compress("\r\n".join(lines).encode() + _END + block + _END, compresslevel=4, mtime=0)
 
 
 def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
