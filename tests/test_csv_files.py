@@ -15,6 +15,7 @@ from tests.support import frame, in_any_order, rows_of
 from tillroll import schemas
 from tillroll.jobs.exports import export_baskets
 from tillroll.jobs.ingest import ingest_csv
+from tillroll.session import overriding
 from tillroll.sinks.csv_export import write_report
 from tillroll.sources.csv_files import RUN_LENGTH, audit_deliveries, parse_csv
 from tillroll.sources.csv_folders import folder_lines, parse_folder_lines
@@ -141,17 +142,17 @@ def test_files_cut_into_splits_are_parsed_like_whole_ones(spark, tmp_path, broad
     }
     file_id = F.regexp_extract("file_path", r"([0-9]+)\.csv", 1).cast("bigint")
     columns = ("file_id", "line_no", "status", "a", "b", "line")
-    with support.settings(spark, small_splits):
+    with overriding(spark, small_splits):
         read = folder_lines(spark.read, str(tmp_path))
         assert read.select("split").distinct().count() > 10
         found = rows_of(parse_folder_lines(read, HEADERS).withColumn("file_id", file_id), *columns)
     assert found == rows_of(parse_csv(deliveries(spark, *texts), HEADERS), *columns)
 
 
-@pytest.mark.parametrize(("single_file_rows", "is_one_file"), [(500, True), (499, False)])
-def test_only_a_small_report_is_gathered_into_one_file(spark, tmp_path, single_file_rows, is_one_file):
-    with support.settings(spark, support.MANY_PARTITIONS):
-        write_report(spark.range(500), str(tmp_path), [F.desc("id")], single_file_rows)
+@pytest.mark.parametrize(("layout", "is_one_file"), [({}, True), ({"single_file": False}, False)])
+def test_a_report_is_one_file_unless_the_caller_says_otherwise(spark, tmp_path, layout, is_one_file):
+    with overriding(spark, support.MANY_PARTITIONS):
+        write_report(spark.range(500), str(tmp_path), [F.desc("id")], **layout)
     files = [file.read_text().split() for file in sorted(tmp_path.glob("*.csv"))]
     assert (len(files) == 1) == is_one_file
     assert [int(value) for _, *values in files for value in values] == list(range(499, -1, -1))

@@ -6,9 +6,10 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import MANY_PARTITIONS, final_plan, frame, in_any_order, rows_of, settings
+from tests.support import MANY_PARTITIONS, final_plan, frame, in_any_order, rows_of
 from tillroll.operators.joins import attach, with_group_total
 from tillroll.operators.ranking import number_rows, number_within, top_per_group
+from tillroll.session import overriding
 
 ORDER = ["amount", "id"]
 
@@ -22,7 +23,7 @@ def rows():
 
 @pytest.fixture
 def table(spark, rows):
-    with settings(spark, MANY_PARTITIONS):
+    with overriding(spark, MANY_PARTITIONS):
         yield frame(spark, rows, "shop string, amount bigint, id bigint")
 
 
@@ -69,7 +70,7 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, as_on_a_cluster):
+    with overriding(spark, as_on_a_cluster):
         totalled = with_group_total(rows, "shop", "n", "total")
         assert "skew=true" in final_plan(totalled)
         assert rows_of(totalled.groupBy("total").count()) == [(1, 20_000), (10_000, 10_000)]

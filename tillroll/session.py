@@ -1,7 +1,10 @@
-"""A Spark session for the command line. The library itself works with any session it is given."""
+"""Session settings. The library works with any session it is given; the command line builds its own."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -19,3 +22,19 @@ SETTINGS = {
 def builder(name: str = "tillroll") -> SparkSession.Builder:
     """A builder with the settings above. Master, memory and shared folder are the deployment's."""
     return SparkSession.builder.appName(name).config(map=SETTINGS)
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change some settings of a session for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -20,9 +20,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# One task writes a single file, so a report is only gathered into one up to this many rows.
-SINGLE_FILE_ROWS = 10_000_000
-
 
 def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
     """Replace a folder with one file per partition of the rows. Lists are joined by ``separator``."""
@@ -31,11 +28,9 @@ def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> None:
     flat.write.options(**_DIALECT).csv(folder, mode="overwrite")
 
 
-def write_report(
-    rows: DataFrame, folder: str, order: Sequence[Column], single_file_rows: int = SINGLE_FILE_ROWS
-) -> None:
-    """Replace a folder with one sorted file; if the rows are too many, with files in sorted order."""
-    if rows.count() <= single_file_rows:
+def write_report(rows: DataFrame, folder: str, order: Sequence[Column], single_file: bool = True) -> None:
+    """Replace a folder with one sorted file, which one task writes, or else with files in sorted order."""
+    if single_file:
         write_csv(rows.repartition(1).sortWithinPartitions(*order), folder)
     else:
         write_csv(rows.orderBy(*order), folder)

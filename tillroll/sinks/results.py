@@ -18,6 +18,9 @@ class ResultTable:
     report_order: tuple[str, ...] = ()
 
 
+# The order of a short result that was ranked by a measure which it does not show.
+AS_COMPUTED = ("_metadata.row_index",)
+
 SHOP_LISTS = ResultTable("shoprecs", "shop_id int, products string", "shop_id")
 PRODUCT_LISTS = ResultTable("itemrecs", "product_id bigint, shops string", "product_id")
 TOP_PRODUCTS = ResultTable(
@@ -29,9 +32,7 @@ TOP_PRODUCTS = ResultTable(
 BUSIEST_HOURS = ResultTable(
     "busiesthourofday", "hour string, amount bigint", "hour", ("-amount", "hour")
 )
-TOP_CATEGORIES = ResultTable(
-    "top3popularcategoryproduct", "category string", "category", ("category",)
-)
+TOP_CATEGORIES = ResultTable("top3popularcategoryproduct", "category string", "category", AS_COMPUTED)
 ITEMSETS = ResultTable(
     "mostpopulariteminabasket", "items array<string>, freq bigint, id bigint", "id", ("id",)
 )
