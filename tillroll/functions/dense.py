@@ -23,14 +23,22 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
-def scatter(
-    slots: pa.Array | pa.ChunkedArray, values: pa.Array | pa.ChunkedArray, width: int
-) -> np.ndarray:
-    """Sparse vectors, given as lists of slots and of their values, as the rows of a matrix."""
-    matrix = np.zeros((len(slots), width))
-    rows = np.repeat(np.arange(len(slots)), np.asarray(pc.list_value_length(slots)))
-    matrix[rows, np.asarray(pc.list_flatten(slots))] = np.asarray(pc.list_flatten(values))
-    return matrix
+def closest_in_group(group: pa.Table, k: int) -> pa.Table:
+    """Each ``shop``'s ``k`` best others in a small group, by the dot product of sparse vectors.
+
+    A vector is a list of ``products`` and one of their ``weights``. Ties go to the lesser label.
+    """
+    group = group.sort_by("shop")
+    products, columns = np.unique(np.asarray(pc.list_flatten(group["products"])), return_inverse=True)
+    rows = np.repeat(np.arange(len(group)), np.asarray(pc.list_value_length(group["products"])))
+    matrix = np.zeros((len(group), len(products)))
+    matrix[rows, columns] = np.asarray(pc.list_flatten(group["weights"]))
+    scores = matrix @ matrix.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, : min(k, len(group) - 1)]
+    own, other = np.repeat(np.arange(len(group)), best.shape[1]), best.ravel()
+    pairs = {"shop": group["shop"].take(own), "neighbour": group["shop"].take(other)}
+    return pa.table({**pairs, "score": scores[own, other]})
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
@@ -52,29 +60,40 @@ def steps(batch: pa.RecordBatch | pa.Table, width: int) -> Iterator[pa.RecordBat
         yield batch.slice(start, size)
 
 
-def _reached_by(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def _reached_by(scores: np.ndarray, wanted: int) -> np.ndarray:
     """For each row, a value that ``wanted`` of its scores reach, and usually few more.
 
     Ranking the maxima of some groups of columns is much cheaper than ranking all the scores.
     """
     rows, columns = scores.shape
-    groups = min(columns, 16 * wanted.max())
+    groups = min(columns, 16 * wanted)
     maxima = scores[:, : columns - columns % groups].reshape(rows, -1, groups).max(axis=1)
-    return np.sort(maxima, axis=1)[np.arange(rows), -wanted]
+    return np.sort(maxima, axis=1)[:, -wanted]
+
 
+def _mask(scores: np.ndarray, masked: pa.Array | pa.ChunkedArray, ids: pa.ChunkedArray) -> None:
+    """Put the scores of the ids in each row's list below every bar."""
+    rows = np.repeat(np.arange(len(scores)), np.asarray(pc.list_value_length(masked).fill_null(0)))
+    columns = np.asarray(pc.index_in(pc.list_flatten(masked), ids).fill_null(-1))
+    scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
 
-def best_scores(queries: pa.RecordBatch | pa.Table, candidates: pa.Table) -> pa.Table:
-    """Each query's ``wanted`` highest dot products above its ``bar``; ties go to the lesser id."""
-    candidates = candidates.sort_by("id")
+
+def best_scores(queries: pa.RecordBatch | pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` highest dot products above its ``bar``; ties go to the lesser id.
+
+    If the queries have a column ``masked``, each passes over the candidates in its list.
+    """
+    candidates, wanted = candidates.sort_by("id"), min(k, candidates.num_rows)
     targets = np.ascontiguousarray(to_matrix(candidates["features"]).T)
     found = []
     for step in steps(queries, candidates.num_rows):
         scores = to_matrix(step["features"]) @ targets
-        wanted = np.minimum(np.asarray(step["wanted"]), candidates.num_rows)
+        if "masked" in step.column_names:
+            _mask(scores, step["masked"], candidates["id"])
         least = np.maximum(_reached_by(scores, wanted), np.nextafter(np.asarray(step["bar"]), np.inf))
         rows, columns = np.divmod(np.flatnonzero(scores >= least[:, None]), candidates.num_rows)
         columns = columns[np.lexsort((-scores[rows, columns], rows))]
-        kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted[rows]
+        kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted
         rows, columns = rows[kept], columns[kept]
         pairs = {"id": step["id"].take(rows), "match": candidates["id"].take(columns)}
         found.append(pa.table({**pairs, "score": scores[rows, columns]}))

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -19,14 +15,15 @@ from tillroll.operators.joins import attach, with_group_total
 from tillroll.operators.ranking import number_rows, top_per_group
 from tillroll.operators.sales import line_counts
 from tillroll.operators.vector_search import length, nearest_others
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, materialize_measuring
 
-SKETCH_WIDTH = 1024
-EMBEDDING_WIDTH = 24
-SPARE_PEERS = 2
+# Shops are sorted in this many ways, each by this many sampled products, and compared in blocks.
+ORDERS = 12
+SAMPLES_PER_ORDER = 3
+BLOCK_SHOPS = 64
 
-# The embedding's axes are learnt from this many shops; all shops are then embedded and searched.
-AXIS_SAMPLE = 1000
+# The search follows this many neighbours per shop beyond those it returns.
+SPARE_PEERS = 5
 
 
 def _as_cosine(value: Column) -> Column:
@@ -43,7 +40,7 @@ def similar_products(model: FactorModel, k: int = 5) -> DataFrame:
         .where(F.col("length") > 0)
         .select("id", F.transform("features", lambda x: x / F.col("length")).alias("features"))
     )
-    return nearest_others(units, k, slack=5e-5).select(
+    return nearest_others(units, k).select(
         F.col("id").alias("product_id"),
         "position",
         F.col("match").alias("neighbour_id"),
@@ -51,58 +48,81 @@ def similar_products(model: FactorModel, k: int = 5) -> DataFrame:
     )
 
 
-def _sketches(units: DataFrame) -> DataFrame:
-    """Hash each shop's products into signed slots, which keeps dot products in expectation."""
-    hashed = F.xxhash64("product_id")
-    signed = F.when(hashed < 0, -F.col("weight")).otherwise(F.col("weight"))
-    return (
-        units.groupBy("shop", F.pmod(hashed, F.lit(SKETCH_WIDTH)).alias("slot"))
-        .agg(F.sum(signed).alias("value"))
-        .groupBy(F.col("shop").alias("id"))
-        .agg(F.collect_list(F.struct("slot", "value")).alias("entries"))
-        .select("id", F.col("entries.slot").alias("slots"), F.col("entries.value").alias("values"))
-    )
-
+def _sampled_product(draw: int) -> Column:
+    """Draw one of a shop's products in proportion to its weight, or to the square of that.
 
-def _embeddings(sketches: DataFrame) -> DataFrame:
-    """Project sketches onto the few directions in which shops differ most, which sheds noise."""
-    sample = sketches.orderBy(F.xxhash64("id"), "id").limit(AXIS_SAMPLE).toArrow()
-    seen = dense.scatter(sample["slots"], sample["values"], SKETCH_WIDTH)
-    axes = np.linalg.eigh(seen.T @ seen).eigenvectors[:, -EMBEDDING_WIDTH:].copy()
+    All shops use the same random numbers, so the more alike two are, the likelier they draw the same
+    product (Moulton and Jiang, 2018).
+    """
+    uniform = (F.shiftrightunsigned(F.xxhash64("product_id", F.lit(draw)), 11) + 1) / float(2**53)
+    return F.min_by("product_id", -F.log(uniform) / F.col("weight") ** (1 + draw // SAMPLES_PER_ORDER % 2))
+
+
+def _blocks_by_samples(units: DataFrame, shops: int) -> DataFrame:
+    """Each shop's ``group`` in every order. Blocks are cut by position, so a best seller crowds none."""
+    orders = [
+        F.array(*(_sampled_product(order * SAMPLES_PER_ORDER + i) for i in range(SAMPLES_PER_ORDER)))
+        for order in range(ORDERS)
+    ]
+    samples = units.groupBy("shop").agg(F.array(*orders).alias("orders"))
+    places = samples.select("shop", F.posexplode("orders").alias("order", "samples"))
+    numbered = number_rows(places, ["order", "samples", F.xxhash64("shop", "order"), "shop"])
+    blocks = -(-shops // BLOCK_SHOPS)
+    return numbered.select(F.expr(f"(position - 1) * {blocks} DIV {max(shops, 1)}").alias("group"), "shop")
+
+
+def _neighbourhoods(peers: DataFrame, width: int) -> DataFrame:
+    """A ``group`` for each shop: itself, its neighbours, and the closest that have it as a neighbour."""
+    admirers = top_per_group(peers, "neighbour", [F.desc("score"), "shop"], width)
+    own = peers.select(F.col("shop").alias("group"), F.explode(F.array("shop", "neighbour")).alias("shop"))
+    return own.union(admirers.select("neighbour", "shop")).distinct()
+
+
+def _compare_within(groups: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
+    members = attach(groups, vectors, "shop").groupBy("group")
+    return members.applyInArrow(
+        lambda group: dense.closest_in_group(group, width), "shop string, neighbour string, score double"
+    )
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            projected = dense.scatter(batch["slots"], batch["values"], len(axes)) @ axes
-            yield pa.record_batch({"id": batch["id"], "features": dense.to_vectors(projected)})
 
-    return sketches.mapInArrow(project, "id string, features array<double>")
+def _best_peers(scored: DataFrame, width: int) -> tuple[DataFrame, float]:
+    """Store each shop's best distinct neighbours, and return them with the sum of their scores."""
+    pairs = scored.groupBy("shop", "neighbour").agg(F.max("score").alias("score"))
+    best = top_per_group(pairs, "shop", [F.desc("score"), "neighbour"], width)
+    peers, (total,) = materialize_measuring(best, "peers", F.sum("score"))
+    return peers, total or 0.0
 
 
-def similar_shops(lines: DataFrame, k: int = 5, **search) -> DataFrame:
-    """For each shop label, ``k`` others with nearly the same mix of products, and their cosine.
+def similar_shops(lines: DataFrame, k: int = 5, min_gain: float = 0.005) -> DataFrame:
+    """For each shop label, ``k`` others with nearly the same mix of products, and their exact cosine.
 
-    Nearly all shops share a best seller, so pairing them by product would pair them all. A short
-    embedding nominates a few peers per shop instead, and the exact cosine ranks those.
+    Nearly all shops share a best seller, so pairing them by product would pair them all. Instead they
+    are sorted by sampled products and compared in blocks of that order. Then each shop's neighbours are
+    compared with one another (Dong et al., 2011), until a round adds less than the fraction ``min_gain``
+    to the sum of all similarities. Every shop takes part with its whole vector, in groups of fixed size.
     """
+    if not 0 < k < BLOCK_SHOPS // 2:
+        raise ValueError(f"k must be from 1 to {BLOCK_SHOPS // 2 - 1}")
     counts = line_counts(lines, "shop", "product_id").withColumn("square", F.col("amount") ** 2)
     weight = (F.col("amount") / F.sqrt("squares")).alias("weight")
     units = materialize(
         with_group_total(counts, "shop", "square", "squares").select("shop", "product_id", weight),
         "sales-mixes",
     )
-    embeddings = materialize(_embeddings(materialize(_sketches(units), "sketches")), "embeddings")
-    nominated = nearest_others(embeddings, k + SPARE_PEERS, **{"slack": 0.01, **search})
-    pairs = materialize(nominated.select("id", "match").toDF("shop", "neighbour"), "peers")
-
-    theirs = units.toDF("neighbour", "product_id", "their_weight")
-    cosines = (
-        attach(units, pairs, "shop")
-        .join(theirs, ["product_id", "neighbour"], "left")
-        .groupBy("shop", "neighbour")
-        .agg(_as_cosine(F.sum(F.col("weight") * F.coalesce("their_weight", F.lit(0.0)))))
+    mixes = units.groupBy("shop").agg(F.collect_list(F.struct("product_id", "weight")).alias("mix"))
+    vectors, (shops,) = materialize_measuring(
+        mixes.select("shop", F.col("mix.product_id").alias("products"), F.col("mix.weight").alias("weights")),
+        "shop-vectors",
+        F.count("*"),
     )
-    return top_per_group(cosines, "shop", [F.desc("similarity"), "neighbour"], k).select(
-        "shop", "position", "neighbour", "similarity"
+
+    width, before = k + SPARE_PEERS, 0.0
+    peers, total = _best_peers(_compare_within(_blocks_by_samples(units, shops), vectors, width), width)
+    while total > before * (1 + min_gain):
+        found = _compare_within(_neighbourhoods(peers, width), vectors, width)
+        before, (peers, total) = total, _best_peers(found.union(peers.drop("position")), width)
+    return peers.where(F.col("position") <= k).select(
+        "shop", "position", "neighbour", _as_cosine(F.col("score"))
     )
 
 

@@ -8,7 +8,8 @@ further matches must clear (after Teflioudi et al., 2015, and Ram and Gray, 2012
 2. the rest are cut into blocks of near neighbours, and a query visits its most promising block;
 3. it visits any other block only if that block's upper bound is above its bar.
 
-The result is exact either way, and a task emits the best few scores of a query, never all of them.
+Both ways are exact and return the same rows, except that they may choose differently among scores that
+are equal but for rounding. A task emits the best few scores of a query, never all of them.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ QUERIES_PER_VISIT = 20_000
 # Bounds the outlines of the blocks, which every task receives. Blocks grow to stay within it.
 MAX_PIVOTS = 16_384
 
+# Scores that differ by less than this fraction are ties, so copies of one vector need not all be visited.
+ROUNDING = 1e-9
+
 
 def length(vector: Column) -> Column:
     """A vector's Euclidean length."""
@@ -47,23 +51,19 @@ def best_matches(
     k: int,
     *,
     excluded: DataFrame | None = None,
-    slack: float = 1e-9,
     broadcast_limit: int = BROADCAST_LIMIT,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Each query ``id``'s ``k`` best candidates as ``match``, ``score`` and ``position``.
 
-    ``excluded`` holds pairs of ``id`` and ``match`` to pass over; a query searches that much deeper.
-    A block is skipped unless it could beat a query's results by more than the fraction ``slack``.
+    ``excluded`` holds pairs of ``id`` and ``match`` to pass over. They travel with their query and are
+    masked before it ranks its scores, so a query emits ``k`` rows however much it excludes.
     """
     queries = queries.select("id", "features", F.lit(-math.inf).alias("bar"))
-    if excluded is None:
-        queries = queries.withColumn("wanted", F.lit(k))
-    else:
-        depths = excluded.groupBy("id").count()
-        queries = queries.join(depths, "id", "left").select(
-            *queries.columns, (F.coalesce("count", F.lit(0)) + k).alias("wanted")
-        )
+    if excluded is not None:
+        matches = F.col("match").cast(candidates.schema["id"].dataType)
+        masks = excluded.groupBy("id").agg(F.collect_set(matches).alias("masked"))
+        queries = queries.join(masks, "id", "left")
 
     candidates = candidates.select("id", "features")
     schema = (
@@ -76,21 +76,18 @@ def best_matches(
     if count == 0:
         found = no_rows(queries.sparkSession, schema)
     elif count <= broadcast_limit:
-        found = _search_broadcast(queries, candidates, schema)
+        found = _search_broadcast(queries, candidates, k, schema)
     else:
         by_length = candidates.orderBy(length(F.col("features")).desc(), "id")
         longest = materialize(by_length.limit(min(LONGEST_FIRST, broadcast_limit)), "longest")
         queries = materialize(queries, "queries")
-        early = materialize(_search_broadcast(queries, longest, schema), "matches")
+        early = materialize(_search_broadcast(queries, longest, k, schema), "matches")
 
         rest = candidates.join(longest, "id", "left_anti")
         block_size = max(block_size, math.ceil(count / MAX_PIVOTS))
         members, outlines = _build_blocks(rest, math.ceil(count / block_size), block_size)
-        later = _search_blocks(_raise_bars(queries, early, slack), members, outlines, schema, slack)
-        found = early.unionByName(later)
+        found = _search_blocks(queries, early, members, outlines, k, schema)
 
-    if excluded is not None:
-        found = found.join(excluded, ["id", "match"], "left_anti")
     return top_per_group(found, "id", [F.desc("score"), "match"], k)
 
 
@@ -100,21 +97,21 @@ def nearest_others(vectors: DataFrame, k: int, **search) -> DataFrame:
     return top_per_group(found, "id", [F.desc("score"), "match"], k)
 
 
-def _search_broadcast(queries: DataFrame, candidates: DataFrame, schema: StructType) -> DataFrame:
+def _search_broadcast(queries: DataFrame, candidates: DataFrame, k: int, schema: StructType) -> DataFrame:
     shared = queries.sparkSession.sparkContext.broadcast(candidates.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from dense.best_scores(batch, shared.value).to_batches()
+            yield from dense.best_scores(batch, shared.value, k).to_batches()
 
     return spread(queries, "id").mapInArrow(search, schema)
 
 
-def _raise_bars(queries: DataFrame, finds: DataFrame, slack: float) -> DataFrame:
-    """Lift the bar of each query that has just found all it wants to the least of those scores."""
-    reached = finds.groupBy("id").agg(F.count("*").alias("found"), F.min("score").alias("low"))
-    worth_finding = F.col("low") + F.abs("low") * slack
-    bar = F.when(F.col("found") == F.col("wanted"), worth_finding).otherwise(F.col("bar"))
+def _raise_bars(queries: DataFrame, finds: DataFrame, k: int) -> DataFrame:
+    """Lift the bar of each query that has found ``k`` matches to the score of its ``k``-th best."""
+    ranked = top_per_group(finds, "id", [F.desc("score")], k)
+    reached = ranked.where(F.col("position") == k).select("id", "score")
+    bar = F.coalesce(F.col("score") + F.abs("score") * ROUNDING, F.col("bar"))
     return queries.join(reached, "id", "left").withColumn("bar", bar).select(queries.columns)
 
 
@@ -171,7 +168,7 @@ def _route(queries: DataFrame, outlines: dense.Outlines, *, to_home: bool) -> Da
     return materialize(spread(queries, "id").mapInArrow(route, schema), "visits")
 
 
-def _visit(visits: DataFrame, members: DataFrame, schema: StructType) -> DataFrame:
+def _visit(visits: DataFrame, members: DataFrame, k: int, schema: StructType) -> DataFrame:
     """Score queries against their blocks. A popular block is copied, and its queries are shared."""
     copies = visits.groupBy("block").agg(F.ceil(F.count("*") / QUERIES_PER_VISIT).alias("copies"))
     queries = attach(visits, copies, "block").select(
@@ -183,23 +180,32 @@ def _visit(visits: DataFrame, members: DataFrame, schema: StructType) -> DataFra
     def search(asking: pa.Table, block: pa.Table) -> pa.Table:
         if asking.num_rows == 0:
             return pa.table({"id": asking["id"], "match": block["id"][:0], "score": np.zeros(0)})
-        return dense.best_scores(asking, block)
+        return dense.best_scores(asking, block, k)
 
     by_copy = ("block", "copy")
     return queries.groupBy(*by_copy).cogroup(blocks.groupBy(*by_copy)).applyInArrow(search, schema)
 
 
 def _search_blocks(
-    queries: DataFrame, members: DataFrame, outlines: dense.Outlines, schema: StructType, slack: float
+    queries: DataFrame,
+    early: DataFrame,
+    members: DataFrame,
+    outlines: dense.Outlines,
+    k: int,
+    schema: StructType,
 ) -> DataFrame:
+    """The ``early`` matches, and those in the blocks that could beat them."""
+
     def find_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for step in dense.steps(batch, len(outlines.block)):
                 homes = outlines.block[outlines.homes(dense.to_matrix(step["features"]))]
                 yield step.append_column("home", pa.array(homes))
 
+    queries = _raise_bars(queries, early, k)
     with_home = StructType(list(queries.schema)).add("home", LongType())
     queries = materialize(spread(queries, "id").mapInArrow(find_homes, with_home), "queries")
-    at_home = materialize(_visit(_route(queries, outlines, to_home=True), members, schema), "matches")
-    further_visits = _route(_raise_bars(queries, at_home, slack), outlines, to_home=False)
-    return at_home.unionByName(_visit(further_visits, members, schema))
+    at_home = _visit(_route(queries, outlines, to_home=True), members, k, schema)
+    so_far = early.unionByName(materialize(at_home, "matches"))
+    further_visits = _route(_raise_bars(queries, so_far, k), outlines, to_home=False)
+    return so_far.unionByName(_visit(further_visits, members, k, schema))
