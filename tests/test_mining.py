@@ -10,12 +10,13 @@ import pytest
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
-from tests.support import catalogue_of, frame, in_any_order, lines_of, rows_of, settings
+from tests.support import catalogue_of, frame, in_any_order, lines_of, rows_of
 from tillroll.operators import cross_selling, itemsets, rules, subsets
 from tillroll.operators.baskets import label_baskets, product_baskets, sample_receipts
 from tillroll.operators.components import connected_components
 from tillroll.operators.product_pairs import top_product_pairs
 from tillroll.plans import baskets as queries
+from tillroll.session import overriding
 from tillroll.sources.tables import Tables
 
 
@@ -41,6 +42,7 @@ def count_subsets(baskets, min_freq, max_size=None):
 @pytest.fixture
 def tiny_pieces(monkeypatch):
     monkeypatch.setattr(subsets, "PIECE_LENGTH", 3)
+    monkeypatch.setattr(subsets, "TRIM_LENGTH", 2)
 
 
 def test_long_baskets_are_mined_exactly_in_pieces(spark, tiny_pieces):
@@ -49,9 +51,16 @@ def test_long_baskets_are_mined_exactly_in_pieces(spark, tiny_pieces):
     assert rows_of(mined, "items", "freq") == in_any_order(count_subsets(baskets, 6).items())
 
 
+def test_a_grown_basket_yields_only_the_pairs_with_an_added_item(spark, tiny_pieces):
+    grown = [(basket, basket[1::3]) for basket in random_baskets(30, 12)]
+    pairs = subsets.pairs_with_added(frame(spark, grown, "items array<bigint>, added array<bigint>"))
+    expected = [pair for basket, added in grown for pair in combinations(basket, 2) if {*pair} & {*added}]
+    assert rows_of(pairs) == in_any_order(expected)
+
+
 def test_mining_needs_no_broadcast(spark):
     baskets = random_baskets(100, 5)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         mined = itemsets.frequent_itemsets(baskets_frame(spark, baskets), 0.03).as_lists()
         assert rows_of(mined, "items", "freq") == in_any_order(count_subsets(baskets, 3).items())
 

@@ -118,7 +118,7 @@ def mine(
     threshold = _Threshold(distinct, by, min_support, min_freq)
     singles, found = threshold.store_frequent(_counted_items(distinct, by))
     levels = [singles]
-    sets = subsets(in_trimmed_pieces(distinct, singles, by), 1)
+    sets = _among(subsets(in_trimmed_pieces(distinct, singles, by), 1), singles, by, 1)
     # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
     while len(levels) != max_size and found > len(levels):
         size = len(levels) + 1

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import sorted_set
-from tillroll.operators.ranking import top_per_group
+from tillroll.operators.ranking import number_rows
 from tillroll.operators.subsets import in_pieces, subsets
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, materialize_measuring
 
 
 def _best_pairs(contents: DataFrame, k: int) -> DataFrame:
@@ -34,22 +32,25 @@ def top_product_pairs(lines: DataFrame, k: int = 50, tolerance: float = 1 / 10_0
     Let the margin be ``tolerance`` times the sum of all pairs' counts. No pair that is left out
     beats a returned one by more than the margin. A pair is no more frequent than either product, so
     only products on more receipts than the margin are paired. A huge receipt widens the margin with
-    the square of its length, and so thins itself out.
+    the square of its length, and so thins itself out. While that gives fewer than ``k`` pairs, the next
+    most widely sold products are paired too, in growing steps and always over whole receipts.
     """
     contents = materialize(lines.select("receipt_id", "product_id").dropna().distinct(), "contents")
     length = F.col("count").cast("double")
     all_pairs = contents.groupBy("receipt_id").count().agg(F.sum(length * (length - 1) / 2))
     margin = (all_pairs.first()[0] or 0) * tolerance
     reach = contents.groupBy("product_id").count()
-    common = materialize(reach.where(F.col("count") > margin).select("product_id"), "common-products")
-
+    common, (paired,) = materialize_measuring(
+        reach.where(F.col("count") > margin).select("product_id"), "common-products", F.count("*")
+    )
     best = _best_pairs(contents.join(common, "product_id", "left_semi"), k)
     if best.count() == k:
         return best
 
-    # Any other pairs may fill the list. A receipt with this many products has k pairs on its own,
-    # so looking no further into each finds k pairs if there are that many.
-    enough = math.isqrt(2 * k) + 2
-    witnesses = _best_pairs(top_per_group(contents, "receipt_id", ["product_id"], enough), k)
-    extra = witnesses.select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
-    return _best_pairs(contents.join(common.union(extra), "product_id", "left_semi"), k)
+    ranked = number_rows(reach, [F.desc("count"), F.xxhash64("product_id"), "product_id"])
+    products = ranked.count()
+    while paired < products and best.count() < k:
+        paired = 4 * paired + k
+        widest = ranked.where(F.col("position") <= paired)
+        best = _best_pairs(contents.join(widest, "product_id", "left_semi"), k)
+    return best

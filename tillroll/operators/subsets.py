@@ -18,6 +18,9 @@ from tillroll.workspace import materialize, materialize_measuring
 
 PIECE_LENGTH = 256
 
+# Trimming shuffles a basket's items once, which pays as soon as it has several times as many pairs.
+TRIM_LENGTH = 12
+
 
 def item_columns(size: int) -> list[str]:
     """The columns that hold a set of this size, in ascending order of its items."""
@@ -46,12 +49,12 @@ def distinct_baskets(baskets: DataFrame, by: Sequence[str] = ()) -> DistinctBask
     return DistinctBaskets(rows, count or 0, longest or 0)
 
 
-def _is_long() -> Column:
-    return F.size("items") > PIECE_LENGTH
+def _longer_than(length: int) -> Column:
+    return F.size("items") > length
 
 
-def _short_whole(baskets: DataFrame) -> DataFrame:
-    return baskets.where(~_is_long()).withColumn("_start", F.lit(1))
+def _short_whole(baskets: DataFrame, length: int) -> DataFrame:
+    return baskets.where(~_longer_than(length)).withColumn("_start", F.lit(1))
 
 
 def _cut(baskets: DataFrame) -> DataFrame:
@@ -61,16 +64,17 @@ def _cut(baskets: DataFrame) -> DataFrame:
 
 def in_pieces(baskets: DataFrame) -> DataFrame:
     """Prepare baskets for ``subsets``, so that the work on a long one is shared by many tasks."""
-    return _short_whole(baskets).unionByName(_cut(baskets.where(_is_long())))
+    return _short_whole(baskets, PIECE_LENGTH).unionByName(_cut(baskets.where(_longer_than(PIECE_LENGTH))))
 
 
 def in_trimmed_pieces(distinct: DistinctBaskets, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like ``in_pieces``, but long baskets first lose the items that are not a wanted ``item_1``."""
-    short = _short_whole(distinct.rows)
-    if distinct.longest <= PIECE_LENGTH:
+    """Like ``in_pieces``, but all but the shortest baskets first lose the items that are no ``item_1``."""
+    short = _short_whole(distinct.rows, TRIM_LENGTH)
+    if distinct.longest <= TRIM_LENGTH:
         return short
     rest = [name for name in distinct.rows.columns if name != "items"]
-    contents = distinct.rows.where(_is_long()).select(*rest, F.explode("items").alias("item_1"))
+    longer = distinct.rows.where(_longer_than(TRIM_LENGTH))
+    contents = longer.select(*rest, F.explode("items").alias("item_1"))
     trimmed = (
         attach(contents, wanted.select(*by, "item_1"), [*by, "item_1"], "left_semi")
         .groupBy(*rest)
@@ -92,3 +96,13 @@ def subsets(pieces: DataFrame, size: int) -> DataFrame:
     for grown_size in range(1, size + 1):
         pieces = extend(pieces, grown_size)
     return pieces
+
+
+def pairs_with_added(baskets: DataFrame) -> DataFrame:
+    """The pairs of each basket's ``items`` that hold at least one of those in its list ``added``."""
+    ordered = F.concat("added", F.array_except("items", "added"))
+    pieces = in_pieces(baskets.select(ordered.alias("items"), F.size("added").alias("_added")))
+    # The added items stand first, and a pair is made from its earlier item.
+    pairs = extend(extend(pieces, 1).where(F.col("_start") <= F.col("_added") + 1), 2)
+    both = item_columns(2)
+    return pairs.select(F.least(*both), F.greatest(*both)).toDF(*both)
