@@ -9,8 +9,9 @@ import pytest
 from tests.support import frame, in_any_order, rows_of
 from tests.workbook_builder import Raw, number, workbook
 from tillroll import schemas
-from tillroll.jobs.ingest import ingest_workbooks
+from tillroll.jobs.ingest import ingest_csv_folder, ingest_workbooks
 from tillroll.sources import xlsx
+from tillroll.sources.deliveries import csv_folder, workbook_folder
 from tillroll.sources.workbooks import column_types, decode_sheets, typed_table
 
 ERROR = Raw('t="e"><v>#N/A</v>')
@@ -115,3 +116,27 @@ def test_corruption_anywhere_is_recognised_as_damage():
         except xlsx.DAMAGE:
             continue
         assert rows == xlsx.read_first_sheet(sound)
+
+
+def test_headers_that_collide_become_distinct_columns_that_can_be_saved(spark, tmp_path):
+    book = workbook([["sklep", "Sklep", "file_id", "sklep_2", "ROW_NO"], ["a", "b", "c", "d", "e"]])
+    typed = typed_table(decode_sheets(frame(spark, [(7, "book", book)], schemas.WORKBOOK_DELIVERIES)))
+    typed.write.parquet(str(tmp_path / "typed"))
+    assert spark.read.parquet(str(tmp_path / "typed")).first().asDict() == {
+        "file_id": 7,
+        "row_no": 2,
+        "ROW_NO_2": "e",
+        "Sklep": "b",
+        "file_id_2": "c",
+        "sklep_3": "a",
+        "sklep_2": "d",
+    }
+
+
+def test_delivered_files_are_found_whatever_the_case_of_their_extension(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "A.XLSX").write_bytes(workbook(ROWS))
+    (tmp_path / "in" / "B.Csv").write_text("Sklep\nSklep1\n")
+    inbox = str(tmp_path / "in")
+    assert workbook_folder(spark, inbox).count() == csv_folder(spark, inbox).count() == 1
+    assert rows_of(ingest_csv_folder(spark, inbox, str(tmp_path / "out")).accepted, "shop") == [("Sklep1",)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.sinks.quarantine import Screened, screen
 from tillroll.sources.csv_files import parse_receipt_files
 from tillroll.sources.csv_folders import folder_lines, parse_receipt_lines
-from tillroll.sources.deliveries import latest_deliveries
+from tillroll.sources.deliveries import CSV_FILES, latest_deliveries
 from tillroll.sources.workbooks import decode_sheets, receipt_rows
 
 
@@ -23,7 +23,7 @@ def ingest_csv(receipt_files: DataFrame, output: str) -> Screened:
 
 def ingest_csv_folder(spark: SparkSession, folder: str, output: str) -> Screened:
     """``ingest_csv`` for the ``*.csv`` files below a folder, which may be of any size."""
-    lines = folder_lines(spark.read.option("pathGlobFilter", "*.csv"), folder)
+    lines = folder_lines(spark.read.option("pathGlobFilter", CSV_FILES), folder)
     return _store_csv_lines(parse_receipt_lines(lines), output)
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_text import first_line, header_places, split_line, text_lines
 from tillroll.functions.receipts import product_number
-from tillroll.operators.joins import attach, spread
+from tillroll.operators.joins import attach, spread, spread_if_small
 from tillroll.schemas import CATALOGUE_HEADERS, RECEIPT_HEADERS
 from tillroll.sources.deliveries import newest_per_name
 
@@ -17,19 +17,29 @@ from tillroll.sources.deliveries import newest_per_name
 RUN_LENGTH = 2000
 
 
-def _runs_of_lines(files: DataFrame, file_columns: list[str]) -> DataFrame:
-    """Cut files into ``run``s of lines that start at ``first_line_no``, each with its header line."""
+def _runs(files: DataFrame, file_columns: list[str], starts: Callable[[Column], Column]) -> DataFrame:
+    """The ``run``s of lines that start at some ``first_line_no``s, each with its file's header line."""
     lines = files.select(*file_columns, text_lines(F.col("csv_text")).alias("lines"))
-    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(RUN_LENGTH))
     runs = F.transform(
-        starts,
+        starts(F.size("lines")),
         lambda start: F.struct(
             F.get("lines", 0).alias("header_line"),
             start.cast("bigint").alias("first_line_no"),
             F.slice("lines", start, RUN_LENGTH).alias("run"),
         ),
     )
-    return spread(lines.select(*file_columns, F.inline(runs)), *file_columns, "first_line_no")
+    return lines.select(*file_columns, F.inline(runs))
+
+
+def _runs_of_lines(files: DataFrame, file_columns: list[str]) -> DataFrame:
+    """A file's first run stays in the task that reads it. Only the later runs of long files are shuffled."""
+
+    def later_starts(lines: Column) -> Column:
+        return F.when(lines > RUN_LENGTH + 1, F.sequence(F.lit(RUN_LENGTH + 2), lines, F.lit(RUN_LENGTH)))
+
+    first_runs = _runs(spread_if_small(files, *file_columns), file_columns, lambda _: F.array(F.lit(2)))
+    later_runs = _runs(files.where(F.octet_length("csv_text") > RUN_LENGTH), file_columns, later_starts)
+    return first_runs.union(spread(later_runs, *file_columns, "first_line_no"))
 
 
 def with_header(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:

@@ -9,6 +9,10 @@ from tillroll.operators.joins import attach
 from tillroll.operators.ranking import number_rows
 from tillroll.workspace import materialize
 
+# File extensions match in any case.
+CSV_FILES = "*.[cC][sS][vV]"
+WORKBOOK_FILES = "*.[xX][lL][sS][xX]"
+
 
 def newest_per_name(deliveries: DataFrame) -> DataFrame:
     """The ``file_id`` of each ``file_name``'s last delivery."""
@@ -46,10 +50,10 @@ def csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Each is read as one value, which suits catalogue exports. Receipts go through ``csv_folders``.
     """
-    files = _folder_deliveries(spark, folder, "*.csv")
+    files = _folder_deliveries(spark, folder, CSV_FILES)
     return files.select("file_id", "file_name", text_of("content").alias("csv_text"))
 
 
 def workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.xlsx`` files below a folder as deliveries, in order of their modification time."""
-    return _folder_deliveries(spark, folder, "*.xlsx").withColumnRenamed("content", "xlsx_bytes")
+    return _folder_deliveries(spark, folder, WORKBOOK_FILES).withColumnRenamed("content", "xlsx_bytes")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.functions.csv_text import header_places
 from tillroll.functions.receipts import product_number, time_of_day
-from tillroll.operators.joins import spread
+from tillroll.operators.joins import spread_if_small
 from tillroll.schemas import RECEIPT_HEADERS
 from tillroll.sources import xlsx
 from tillroll.workspace import materialize
@@ -28,7 +30,7 @@ def decode_sheets(workbooks: DataFrame) -> DataFrame:
     and no header. Sheet rows without any value are left out.
     """
     files = workbooks.select("file_id", "file_name", "xlsx_bytes")
-    return spread(files, "file_id").mapInArrow(xlsx.decode, from_arrow_schema(xlsx.RUNS))
+    return spread_if_small(files, "file_id").mapInArrow(xlsx.decode, from_arrow_schema(xlsx.RUNS))
 
 
 def receipt_rows(sheets: DataFrame) -> DataFrame:
@@ -88,14 +90,33 @@ def column_types(sheets: DataFrame) -> DataFrame:
     )
 
 
+def _column_names(headers: Sequence[str], reserved: Sequence[str]) -> list[str]:
+    """The headers, each with the least suffix that makes it unique regardless of case, if it needs one."""
+    taken, spoken_for = {name.lower() for name in reserved}, {header.lower() for header in headers}
+    names = []
+    for header in headers:
+        name, number = header, 1
+        while name.lower() in taken or (number > 1 and name.lower() in spoken_for):
+            number += 1
+            name = f"{header}_{number}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def typed_table(sheets: DataFrame) -> DataFrame:
-    """Any sheets as one table: ``file_id``, ``row_no``, and a column of inferred type per header."""
+    """Any sheets as one table: ``file_id``, ``row_no``, and a column of inferred type per header.
+
+    Of headers that differ only in case, the first by code point keeps its name and the others gain
+    ``_2``, ``_3`` and so on, as does a header that is named like one of the first two columns.
+    """
     sheets = materialize(sheets, "sheets")
     types = column_types(sheets).orderBy("header").limit(MAX_COLUMNS + 1).collect()
     if len(types) > MAX_COLUMNS:
         raise ValueError(f"The workbooks have more than {MAX_COLUMNS} different headers.")
     keys = {f"column_{index}": column for index, column in enumerate(types)}
     places = header_places("header", {key: column.header for key, column in keys.items()})
+    names = _column_names([column.header for column in types], ["file_id", "row_no"])
     return (
         sheets.withColumn("places", places)
         .select("file_id", "places", F.inline("rows"))
@@ -103,8 +124,8 @@ def typed_table(sheets: DataFrame) -> DataFrame:
             "file_id",
             "row_no",
             *[
-                F.get("texts", f"places.{key}").try_cast(column.inferred_type).alias(column.header)
-                for key, column in keys.items()
+                F.get("texts", f"places.{key}").try_cast(column.inferred_type).alias(name)
+                for name, (key, column) in zip(names, keys.items())
             ],
         )
     )

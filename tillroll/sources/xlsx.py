@@ -171,4 +171,5 @@ def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file_id, file_name, workbook in zip(*batch.columns):
             file = {"file_id": file_id.as_py(), "file_name": file_name.as_py()}
-            yield pa.RecordBatch.from_pylist([file | run for run in _runs(workbook.as_py())], RUNS)
+            for run in _runs(workbook.as_py()):
+                yield pa.RecordBatch.from_pylist([file | run], RUNS)
