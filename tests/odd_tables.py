@@ -25,6 +25,7 @@ SCHEMAS = {
     "receipt_files": pa.schema({**_FILES, "csv_text": _TEXT}),
     "receipt_workbooks": pa.schema({**_FILES, "xlsx_bytes": pa.binary()}),
     "catalogue_files": pa.schema({**_FILES, "csv_text": _TEXT}),
+    "stored_recs": pa.schema({"shop_id": _ID, "products": _TEXT}),
     "line_feed": pa.schema(
         {"scan_id": _ID, "shop": _TEXT, "receipt_id": _TEXT, "receipt_time": _TEXT}
         | {"product_id": _ID, "sold_at": _TIME, "sent_at": _TIME}
@@ -39,6 +40,7 @@ MONTHS += ["0000-00", "", None]
 # The last two sort one way by code point and the other way by UTF-16 code unit.
 LABELS = ["Lager", "LAGER", "Lager ", "Bułka", "Cre\u0300me", "Crème", 'Fruit, "veg"', "", "a\\b"]
 LABELS += ["two\r\nlines", None, "\uff5e", "\U0001f34e"]
+NET_VALUES = ["1", "-2.5", "999999999,99", "-0,01", "1234567890", "1.234", " 3", "5.", "+1", "1e2"]
 ODD_RECEIPTS = [None, "", " R\n1", '#"R",2']
 BAR_CODE = 5901234123457
 PRODUCTS = [*range(95, 121), 95, 95, 96, 0, 999, BAR_CODE, None]
@@ -52,6 +54,7 @@ def _lines(dice: random.Random, receipts: int) -> list[tuple]:
         shop, time, month = dice.choice(SHOPS), dice.choice(TIMES), dice.choice(MONTHS)
         for _ in range(dice.randint(1, 3)):
             extras = [dice.choice(["0", "1", "", "4,50", None]) for _ in range(3)]
+            extras[2] = NET_VALUES[len(lines) % len(NET_VALUES)] if extras[2] == "1" else extras[2]
             lines += [(shop, receipt, time, dice.choice(PRODUCTS), *extras, month)] * dice.randint(1, 2)
     dice.shuffle(lines)
     return lines

@@ -12,7 +12,6 @@ from tests.support import rows_of, run_sql
 from tillroll.cli import QUERY_MODULES, named_queries
 
 QUERIES = named_queries()
-del QUERIES["stored_recommendations"]
 
 STATEMENTS = {
     name.lower(): statement

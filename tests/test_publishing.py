@@ -8,11 +8,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, in_any_order, rows_of, run_sql
+from tests.support import catalogue_of, frame, in_any_order, lines_of, rows_of, run_sql
 from tillroll.jobs import publish
 from tillroll.jobs.ingest import ingest_workbooks
 from tillroll.operators.ratings import numbered_shares, with_split
-from tillroll.plans import publishing, publishing_sql, recommender
+from tillroll.operators.stored_lists import published_entries
+from tillroll.plans import publishing, publishing_sql
 from tillroll.sinks import results
 from tillroll.sinks.publishing import PublishingRun, UnfitResult
 from tillroll.sinks.stores import CassandraStore, ParquetStore
@@ -117,10 +118,20 @@ def test_the_stocking_job_publishes_lists_that_agree_and_can_be_read_back(spark,
     # There are fewer than ten shops, so a product's list names them all.
     for pair, score in scores["shoprecs"].items():
         assert scores["itemrecs"][pair] == pytest.approx(score)
-    stored = recommender.stored_recommendations(spark, str(tmp_path)).collect()
+    stored = published_entries(ParquetStore(spark, f"{tmp_path}/tables")).collect()
     assert {(row.shop_id, row.product_id): row.rating for row in stored} == scores["shoprecs"]
 
 
+def test_the_category_report_lists_the_leading_category_first(spark, tmp_path):
+    lines = lines_of(spark, [(None, None, None, product) for product in (1, 2, 2, 3, 3, 3)])
+    catalogue = catalogue_of(spark, [(1, "Meat", None), (2, "Beer", None), (3, "Wine", None)])
+    run = PublishingRun(spark, str(tmp_path))
+    run.stage(results.SALES_TABLES, lambda: publish.sales_results(lines, catalogue))
+    run.publish(results.SALES_TABLES)
+    (report,) = (tmp_path / "reports" / "top3popularcategoryproduct.csv").glob("*.csv")
+    assert report.read_text().split() == ["category", "Wine", "Beer", "Meat"]
+
+
 def test_cassandra_tables_are_truncated_and_reloaded_through_the_connector(spark):
     rows, store = mock.Mock(), CassandraStore(spark, "retail")
     store.replace(HOURS, rows)

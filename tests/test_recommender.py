@@ -202,3 +202,13 @@ def test_similar_products_have_the_highest_cosines(recommender):
         for place, other in enumerate(sorted(set(units) - {product}, key=lambda o: -unit @ units[o])[:5], 1)
     ]
     assert rows_of(peers.similar_products(model)) == in_any_order(expected)
+
+
+def test_a_month_changes_only_the_lists_of_shops_whose_mix_shifted(spark):
+    earlier = [*planted_sales(range(40)), *planted_sales([40], month="junk")]
+    repeated = planted_sales(range(40), month="2024-02")
+    shift = [(f"Sklep{shop}", None, None, odd, "2024-02") for shop in (0, 2) for odd in range(1, 59, 2)]
+    changes = stocking.changes_by_latest_month(lines_of(spark, earlier + repeated + 60 * shift)).collect()
+    assert {row.shop_id for row in changes} == set(range(41))
+    assert {row.shop_id for row in changes if row.added or row.dropped} == {0, 2}
+    assert all(len(row.added) >= 8 and all(p % 2 for p in row.added) for row in changes if row.added)

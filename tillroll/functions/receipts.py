@@ -20,6 +20,12 @@ def product_number(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 
+def money(text: Column | str = "net_value") -> Column:
+    """An exact amount, if the text is up to nine digits with an optional minus and one or two decimals."""
+    is_readable = F.rlike(text, F.lit(r"\A-?[0-9]{1,9}([.,][0-9]{1,2})?\z"))
+    return F.when(is_readable, F.translate(text, ",", ".").try_cast("decimal(11,2)"))
+
+
 def hour_text(time: Column | str = "receipt_time") -> Column:
     """The text before the first colon, as written: ``7`` and ``07`` differ, and junk stays junk."""
     return F.substring_index(time, ":", 1)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,11 +19,8 @@ from tillroll.workspace import materialize, new_folder, no_rows, side_by_side
 
 FACTORS = "side string, id bigint, features array<float>, scale double"
 
-# The starting vectors depend on the blocks. Their number therefore follows the data and not the
-# cluster, so that the same ratings give the same model everywhere.
-MIN_BLOCKS = 4
-RATINGS_PER_BLOCK = 500_000
-MAX_BLOCKS = 2000
+BLOCKS_SETTING = "spark.tillroll.solver.blocks"
+DEFAULT_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -35,6 +31,10 @@ class Settings:
     zero. ``rescale`` prevents that by dividing the ratings by their mean. With ``implicit``, ratings
     are counts that give confidence in a preference of 1, and unsold pairs have a preference of 0
     (Hu et al., 2008).
+
+    ``blocks`` is the number of tasks that each side is solved in; allow one per few million ratings. The
+    starting vectors depend on it, so it never follows the data or the cluster by itself. Left unset, it
+    is the session's ``spark.tillroll.solver.blocks``, or else 4.
     """
 
     rank: int = 10
@@ -43,6 +43,7 @@ class Settings:
     seed: int = 42
     rescale: bool = True
     implicit: bool = False
+    blocks: int | None = None
 
 
 DEFAULT_SETTINGS = Settings()
@@ -145,7 +146,13 @@ class FactorModel:
 
     def with_vectors(self, side: str, vectors: DataFrame) -> FactorModel:
         """A model in which these vectors are added to a side, replacing those with their ids."""
-        new = materialize(_as_factors(vectors, side, self.scale), "vectors")
+        return self.with_factors(self.stored_factors(side, vectors))
+
+    def stored_factors(self, side: str, vectors: DataFrame) -> DataFrame:
+        """Vectors of one side, computed once, as rows of ``FACTORS``."""
+        return materialize(_as_factors(vectors, side, self.scale), "vectors")
+
+    def with_factors(self, new: DataFrame) -> FactorModel:
         kept = self.factors.join(new, ["side", "id"], "left_anti")
         return FactorModel(kept.unionByName(new), self.rank, self.scale)
 
@@ -181,7 +188,7 @@ class TrainingSet:
             return FactorModel(no_rows(spark, FACTORS), settings.rank, 1.0)
 
         scale = self.mean if settings.rescale else 1.0
-        blocks = min(max(MIN_BLOCKS, math.ceil(self.size / RATINGS_PER_BLOCK)), MAX_BLOCKS)
+        blocks = settings.blocks or int(spark.conf.get(BLOCKS_SETTING, str(DEFAULT_BLOCKS)))
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(new_folder(spark, "solver"))
         solver = ALS(

@@ -13,6 +13,12 @@ def latest_month(lines: DataFrame) -> str | None:
     return lines.where(is_valid_month()).agg(F.max("year_month")).first()[0]
 
 
+def without_latest_month(lines: DataFrame) -> DataFrame:
+    """All lines but those of the latest valid month; lines without a valid month stay."""
+    latest = latest_month(lines)
+    return lines if latest is None else lines.where(~F.col("year_month").eqNullSafe(latest))
+
+
 def split_off_latest_month(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines of all earlier valid months, and those of the latest.
 

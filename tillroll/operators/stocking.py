@@ -20,7 +20,7 @@ from tillroll.operators.factor_model import (
     fit,
 )
 from tillroll.operators.joins import attach
-from tillroll.operators.months import split_off_latest_month
+from tillroll.operators.months import split_off_latest_month, without_latest_month
 from tillroll.operators.ranking import collect_in_order
 from tillroll.operators.ratings import numbered_shares, with_split
 from tillroll.operators.sales import line_counts
@@ -167,6 +167,27 @@ def list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def changes_by_latest_month(
+    lines: DataFrame, k: int = 10, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """``list_changes`` from all lines outside the latest month to all lines.
+
+    Two separate fits would differ by chance as much as by the month. So one model is fitted on the
+    earlier lines, its product vectors stay fixed, and the shops are solved on each set of lines. Products
+    that first sell in the latest month are then added.
+    """
+    earlier, current = (
+        materialize(numbered_shares(part), "ratings") for part in (without_latest_month(lines), lines)
+    )
+    model, strength = fit(earlier, settings), settings.regularisation
+    before, after = (
+        model.with_vectors("shop", model.solve("shop", ratings, strength)) for ratings in (earlier, current)
+    )
+    known = model.vectors("product").select(F.col("id").alias("product_id"))
+    launched = after.solve("product", attach(current, known, "product_id", "left_anti"), strength)
+    return list_changes(shop_lists(before, k), shop_lists(after.with_vectors("product", launched), k))
+
+
 def _numbered_counts(lines: DataFrame) -> DataFrame:
     """The amount per shop number and product. Labels are only parsed once they are counted."""
     return (

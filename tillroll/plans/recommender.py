@@ -7,13 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.publish import report_error
-from tillroll.operators import peers, stocking
+from tillroll.operators import peers, stocking, stored_lists
 from tillroll.operators.factor_model import FactorModel, fit
 from tillroll.operators.months import split_off_latest_month
 from tillroll.operators.ratings import numbered_shares
 from tillroll.plans.outputs import new_run, output_folder, publish_result
 from tillroll.sinks import results
-from tillroll.sinks.publishing import PublishingRun
 from tillroll.sources.tables import Tables
 from tillroll.workspace import materialize, side_by_side
 
@@ -44,9 +43,9 @@ def product_recommendations(
     return publish_result(new_run(spark, output), results.PRODUCT_LISTS, lists)
 
 
-def stored_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shops' lists that an earlier run published to this folder, one row per entry."""
-    return stocking.unpack_shop_lists(PublishingRun(spark, data_dir).published(results.SHOP_LISTS))
+def stored_recommendations_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored stocking lists of earlier releases, one row per entry, whatever their format."""
+    return stored_lists.list_entries(Tables(spark, data_dir).stored_lists)
 
 
 def recommender_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,15 +82,7 @@ def recommended_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the latest month changes each shop's list, to judge the churn before republishing."""
-
-    def lists(lines: DataFrame) -> DataFrame:
-        return stocking.shop_lists(stocking.Recommender(lines).model)
-
-    history, latest = split_off_latest_month(Tables(spark, data_dir).lines)
-    before, after = side_by_side(
-        spark, [partial(lists, history), partial(lists, history.union(latest))]
-    )
-    return stocking.list_changes(before, after)
+    return stocking.changes_by_latest_month(Tables(spark, data_dir).lines)
 
 
 def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

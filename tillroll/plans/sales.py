@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import sales
-from tillroll.plans.outputs import new_run, publish_result
+from tillroll.jobs.net_sales import publish_net_sales
+from tillroll.operators import revenue, sales
+from tillroll.plans.outputs import new_run, output_folder, publish_result
 from tillroll.sinks import results
 from tillroll.sources.tables import Tables
 
@@ -104,3 +105,14 @@ def assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """On about how many receipts and in how many shops each product sold, monthly and overall."""
     return sales.product_reach(Tables(spark, data_dir).lines)
+
+
+def net_sales_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish each shop's takings per month and broad category, setting unreadable values aside."""
+    tables = Tables(spark, data_dir)
+    return publish_net_sales(tables.lines, tables.catalogue, output_folder(spark, output))
+
+
+def promotion_basket_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each promoted product's price, and the spending beside it, with and without the promotion."""
+    return revenue.promotion_effects(Tables(spark, data_dir).lines)

@@ -131,3 +131,41 @@ SELECT shop, product_id, chain_position, chain_amount
 FROM (SELECT shop, unnest((SELECT list(product_id) FROM chain)) AS product_id FROM shops)
 ANTI JOIN receipt_lines USING (shop, product_id)
 JOIN chain USING (product_id)"""
+
+_VALUED_LINES = """
+valued AS (
+    SELECT *, CASE WHEN regexp_full_match(net_value, '-?[0-9]{1,9}([.,][0-9]{1,2})?')
+                   THEN CAST(replace(net_value, ',', '.') AS DECIMAL(11, 2)) END AS value
+    FROM receipt_lines
+)"""
+
+NET_SALES_REPORT = f"""
+WITH {_VALUED_LINES}, {PRODUCTS}
+SELECT year_month, shop, category, count(*) AS line_count, count(*) - count(value) AS unreadable_lines,
+       CAST(coalesce(sum(value) FILTER (value > 0), 0) AS DECIMAL(28, 2)) AS sales,
+       CAST(coalesce(sum(-value) FILTER (value < 0), 0) AS DECIMAL(28, 2)) AS returns,
+       CAST(coalesce(sum(value), 0) AS DECIMAL(28, 2)) AS net_sales
+FROM valued LEFT JOIN products USING (product_id) GROUP BY ALL"""
+
+PROMOTION_BASKET_EFFECT = f"""
+WITH {_VALUED_LINES},
+usable AS (FROM valued WHERE receipt_id IS NOT NULL AND product_id IS NOT NULL AND value IS NOT NULL),
+marked AS (
+    SELECT 'promo_a' AS marker, promo_a AS mark, * FROM usable
+    UNION ALL SELECT 'promo_b', promo_b, * FROM usable
+),
+purchases AS (
+    SELECT marker, product_id, count(*) AS lines, sum(value) AS paid,
+           sum(sum(value)) OVER (PARTITION BY marker, receipt_id) - sum(value) AS rest,
+           bool_or(mark IS NOT DISTINCT FROM '1') AS promoted,
+           bool_and(mark IS NOT DISTINCT FROM '0') AS plain
+    FROM marked GROUP BY marker, receipt_id, product_id
+)
+SELECT marker, product_id,
+       count(*) FILTER (promoted) AS promoted_receipts,
+       CAST(sum(paid) FILTER (promoted) AS DOUBLE) / sum(lines) FILTER (promoted) AS promoted_price,
+       CAST(sum(rest) FILTER (promoted) AS DOUBLE) / count(*) FILTER (promoted) AS promoted_rest,
+       count(*) FILTER (plain) AS plain_receipts,
+       CAST(sum(paid) FILTER (plain) AS DOUBLE) / sum(lines) FILTER (plain) AS plain_price,
+       CAST(sum(rest) FILTER (plain) AS DOUBLE) / count(*) FILTER (plain) AS plain_rest
+FROM purchases GROUP BY marker, product_id HAVING bool_or(promoted)"""

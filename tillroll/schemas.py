@@ -32,6 +32,7 @@ RECEIPT_LINES = (
 CATALOGUE = (
     "product_id bigint, category_0 string, category_1 string, category_2 string, category_3 string"
 )
+STORED_LISTS = "shop_id bigint, products string"
 CSV_DELIVERIES = "file_id bigint, file_name string, csv_text string"
 WORKBOOK_DELIVERIES = "file_id bigint, file_name string, xlsx_bytes binary"
 LINE_FEED = (

@@ -48,3 +48,8 @@ class Tables:
     def line_feed(self) -> DataFrame:
         """Scans as the tills sent them; rows that share a ``scan_id`` are copies."""
         return self._read("line_feed", schemas.LINE_FEED)
+
+    @property
+    def stored_lists(self) -> DataFrame:
+        """The stocking list that was last stored for each shop, as text."""
+        return self._read("stored_recs", schemas.STORED_LISTS)
