@@ -7,20 +7,24 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.odd_tables import SCHEMAS
 from tests.support import catalogue_of, frame, lines_of, rows_of, run_sql
 from tests.test_recommender import planted_sales
 from tillroll import schemas
 from tillroll.cli import STREAMS
+from tillroll.operators.factor_model import fit
 from tillroll.operators.stocking import unpack_shop_lists
 from tillroll.plans import streams_sql
 from tillroll.sources.tables import Tables
 from tillroll.streaming.baskets import PairRules, ReceiptBaskets
 from tillroll.streaming.landing import ReceiptFolder
 from tillroll.streaming.recommender import RecommenderRefresh
+from tillroll.streaming.replay import in_stored_order
 from tillroll.streaming.sales import ShopHourlySales
 
 NOON = datetime(2025, 1, 6, 12)
@@ -135,3 +139,60 @@ def test_the_recommender_learns_new_shops_and_products_without_training_again(sp
     assert {row.product_id for row in lists if row.shop_id % 2 == 0 and row.position == 1} == {777}
     refreshed = dict(job.model().vectors("shop").collect())
     assert {shop for shop in trained if refreshed[shop] != trained[shop]} == set(range(0, 20, 2))
+
+
+def test_a_refresh_writes_only_what_it_touches_and_stays_close_to_a_new_model(spark, tmp_path):
+    job, history = RecommenderRefresh(spark, str(tmp_path)), planted_sales(range(30))
+    job.train(lines_of(spark, history))
+    deliver(job, *[scan(n, None, n % 3, shop="Sklep7") for n in range(12)])
+
+    def written(table, *columns):
+        (folder,) = (tmp_path / "tables" / table).glob("0000000001-*")
+        return set(rows_of(spark.read.parquet(str(folder)), *columns))
+
+    assert written("shop_ratings", "shop") == {("Sklep7",)}
+    assert written("factors", "side", "id") == {("shop", 7), ("product", 0), ("product", 1), ("product", 2)}
+
+    def error(model):
+        scored = model.predict(job.ratings.read())
+        return scored.selectExpr("sqrt(avg(pow(rating - prediction, 2)))").first()[0]
+
+    # Both models fit the planted tastes almost exactly, so their gap is measured against the ratings' spread.
+    spread = job.ratings.read().selectExpr("stddev(rating)").first()[0]
+    assert error(job.model()) <= error(fit(job.ratings.read())) + 0.05 * spread
+    assert error(job.model()) < error(job.model(before=1))
+
+
+def test_forty_batches_read_and_keep_no_more_than_the_first_few(spark, tmp_path):
+    """Every batch also brings a copy of the very first scan and a scan that is days late."""
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for batch in range(40):
+        scans = [scan(100 * batch + n, "R", 1, minute=batch) for n in range(20)]
+        scans += [scan(0, "R", 1), scan(-1 - batch, "R", 1, delay=5000)]
+        records = [dict(zip(SCHEMAS["line_feed"].names, row)) for row in scans]
+        pq.write_table(pa.Table.from_pylist(records, SCHEMAS["line_feed"]), inbox / f"{batch}.parquet")
+        os.utime(inbox / f"{batch}.parquet", (1e9 + batch, 1e9 + batch))
+
+    job, absorbed, files = ShopHourlySales(spark, str(tmp_path / "output")), [], []
+    absorb, table = job.absorb, tmp_path / "output" / "tables" / "shop_hourly_sales"
+
+    def watching(scans, batch):
+        absorb(scans, batch)
+        absorbed.append(scans.count())
+        files.append(len(list(table.iterdir())))
+
+    job.absorb = watching
+    stream = job.start(str(inbox), max_batch_bytes=1)
+    stream.awaitTermination()
+    assert absorbed == [21] * 40 and max(files) <= 18
+    assert [progress.numInputRows for progress in stream.recentProgress] == [22] * 40
+    assert rows_of(job.result()) == [("Sklep1", NOON, 800, 40)]
+
+
+def test_an_archive_of_several_files_is_replayed_file_by_file(spark, tmp_path):
+    for number, ids in enumerate([range(5), range(5, 7), range(7, 12)]):
+        pq.write_table(pa.table({"id": ids}), tmp_path / f"{number}.parquet")
+    parts = in_stored_order(spark.read.parquet(str(tmp_path)), parts=3)
+    ids = [sorted(row.id for row in part.collect()) for part in parts]
+    assert ids == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10, 11]]

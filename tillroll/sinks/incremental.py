@@ -55,12 +55,15 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the changes of the batches since.
 
-    A batch writes only the rows it changes. Once ``max_changes`` batches have piled up, the next one
-    writes a new snapshot; folders before that are never read again and may be expired. Readers see
-    a batch wholly or not at all. Null is a value like any other in a key.
+    A batch writes only the rows it changes. Once ``max_changes`` folders have piled up, the next batch
+    folds the latest of them into its own, going back only while they are of like size. So the snapshot
+    is rewritten when the changes have grown as large as it, and not before. Folders that this object
+    wrote are removed when not even a repeated batch would read them; those of an earlier process may be
+    expired likewise. Readers see a batch wholly or not at all. Null is a value like any other in a key.
     """
 
-    _FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)")
+    # A folder of changes also names the first batch that it covers.
+    _FOLDER_NAME = re.compile(r"(\d{10})-(?:snapshot|changes-(\d+))")
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], max_changes: int = 16
@@ -70,6 +73,7 @@ class KeyedTable:
         self.key = list(key)
         self.max_changes = max_changes
         self._schema = schema
+        self._written: set[str] = set()
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.values = [name for name in self.columns if name not in self.key]
 
@@ -77,11 +81,11 @@ class KeyedTable:
         """The names of the last snapshot before a batch and of the changes that follow it."""
         found = filter(None, map(self._FOLDER_NAME.fullmatch, storage.entries(self.spark, self.folder)))
         live = []
-        for name in reversed([m[0] for m in found if before is None or int(m[1]) < before]):
-            if storage.is_complete(self.spark, f"{self.folder}/{name}"):
-                live.insert(0, name)
-                if name.endswith("snapshot"):
-                    break
+        for name in reversed(list(found)):
+            is_due = before is None or int(name[1]) < before
+            if is_due and storage.is_complete(self.spark, f"{self.folder}/{name[0]}"):
+                live.insert(0, name[0])
+                before = int(name[2] or 0)
         return live
 
     def next_batch(self) -> int:
@@ -95,7 +99,16 @@ class KeyedTable:
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
         # Sorted files let later lookups skip row groups by their range of keys.
         ordered = rows.withColumn("_batch", F.lit(batch)).sortWithinPartitions(*self.key)
-        storage.replace_table(ordered, f"{self.folder}/{batch:010d}-{kind}")
+        name = f"{batch:010d}-{kind}"
+        storage.replace_table(ordered, f"{self.folder}/{name}")
+        needed = {name, *self._live(batch)}
+        for superseded in self._written - needed:
+            storage.remove(self.spark, f"{self.folder}/{superseded}")
+        self._written = self._written & needed | {name}
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        latest = [F.max_by(name, "_batch").alias(name) for name in [*self.values, "_deleted"]]
+        return changes.groupBy(*self.key).agg(*latest).select(*self.columns, "_deleted")
 
     def _flagged(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
         return rows.select(*self.columns, F.lit(deleted).alias("_deleted"))
@@ -127,20 +140,26 @@ class KeyedTable:
         if len(scans) == 1:
             return scans[0].select(*self.columns)
         snapshot, changes = scans
-        if len(live) > 2:
-            latest = [F.max_by(name, "_batch").alias(name) for name in [*self.values, "_deleted"]]
-            changes = changes.groupBy(*self.key).agg(*latest)
-        return self._apply(snapshot, changes)
+        return self._apply(snapshot, self._latest(changes) if len(live) > 2 else changes)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make these rows the whole table."""
         self._write(self._flagged(rows), batch, "snapshot")
 
     def _change(self, changes: DataFrame, batch: int) -> None:
-        if 0 < len(self._live(batch)) <= self.max_changes:
-            self._write(changes, batch, "changes")
-        else:
+        live = self._live(batch)
+        kept = len(live)
+        if kept > self.max_changes:
+            sizes = [storage.size(self.spark, f"{self.folder}/{name}") for name in live]
+            kept -= 1
+            while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+                kept -= 1
+        if not kept:
             self.replace(self._apply(self.read(batch), changes), batch)
+            return
+        if live[kept:]:
+            changes = self._latest(self._scan(live[kept:]).union(changes.withColumn("_batch", F.lit(batch))))
+        self._write(changes, batch, f"changes-{int(live[kept - 1][:10]) + 1}")
 
     def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> None:
         """Insert or replace rows by key. Rows in ``replacing`` whose key does not recur are deleted."""

@@ -34,7 +34,13 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a scratch folder that this process has made."""
+    """Delete a folder that this process has made."""
     file_system, location = _locate(spark, folder)
     file_system.delete(location, True)

@@ -1,26 +1,37 @@
 """What the streaming jobs share: watching a folder, and taking each scan exactly once.
 
-Tills may be offline for days and every scan must count, so no watermark could ever release state.
-The jobs therefore keep their state in tables, which a batch reads only where it touches them, and
-the stream's checkpoint holds nothing but which files make up which batch.
+Tills may be offline for days and every scan must count, so no watermark could ever release state. The
+ids of the scans seen are therefore kept in Spark's RocksDB state store, which looks each new scan up on
+disk by its key, and the results are kept in tables to which a batch writes only what it changes.
 """
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
-from tillroll.operators.joins import attach
-from tillroll.sinks.incremental import AppendTable, KeyedTable
-from tillroll.workspace import scratch_scope
+from tillroll.session import overriding
+from tillroll.sinks.incremental import KeyedTable
+from tillroll.workspace import materialize, scratch_scope
 
 MAX_BATCH_BYTES = 64 * 2**30
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads the keys that it added, and not the store's files.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A stream copies the session's settings as it starts, so streams of one process start in turn.
+_starting = threading.Lock()
+
 
 class FolderJob(ABC):
     """A job that updates tables below ``output`` from the files that arrive in a folder."""
@@ -59,7 +70,8 @@ class FolderJob(ABC):
         stream = self.source(inbox, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
         writer = stream.writeStream.foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.output}/checkpoint")
+        with _starting, overriding(self.spark, STATE_STORE):
+            return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def catch_up(self, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
         """Process the files that have arrived since the job last ran, and stop."""
@@ -77,27 +89,20 @@ class FeedJob(FolderJob):
 
 
 class ScanJob(FeedJob):
-    """A feed job that sees each scan once, however often and however late it is delivered.
-
-    Accepted scans go to the table ``scans``, partitioned by the day they were first sent. Copies
-    are identical and so share that day; a batch is compared with those days only.
-    """
+    """A feed job that sees each scan once, however often and however late it is delivered."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         feed = StructType.fromDDL(schemas.LINE_FEED)
         self.scan_schema = StructType([feed[name] for name in self.columns]).toDDL()
-        self.scans = AppendTable(
-            spark, self.table_folder("scans"), f"{self.scan_schema}, sent_on date", "sent_on"
-        )
 
     @abstractmethod
     def absorb(self, scans: DataFrame, batch: int) -> None:
         """Apply the scans that are new in this batch."""
 
+    def source(self, inbox: str, **options) -> DataFrame:
+        return super().source(inbox, **options).dropDuplicates(["scan_id"])
+
     def update(self, arrived: DataFrame, batch: int) -> None:
-        arrived = arrived.withColumn("sent_on", F.col("sent_at").cast("date"))
-        days = [row[0] for row in arrived.select(F.col("sent_on").cast("string")).distinct().collect()]
-        seen = self.scans.read(days).where(F.col("batch") < batch).select("scan_id")
-        self.scans.append(attach(arrived.distinct(), seen, "scan_id", "left_anti"), batch)
-        self.absorb(self.scans.read(days, batch), batch)
+        # Stored, because every action on the arrived rows would load and commit the state again.
+        self.absorb(materialize(arrived, "scans"), batch)

@@ -11,7 +11,7 @@ from tillroll.operators.cross_selling import companion_labels
 from tillroll.operators.itemsets import MIN_SUPPORT, reaches_support
 from tillroll.operators.joins import attach, union_all
 from tillroll.operators.rules import pair_rules
-from tillroll.operators.subsets import in_pieces, subsets
+from tillroll.operators.subsets import pairs_with_added
 from tillroll.operators.visits import merge_visits, partial_visits
 from tillroll.sinks.incremental import AppendTable
 from tillroll.streaming.base import FeedJob, ScanJob
@@ -61,8 +61,8 @@ class ReceiptBaskets(ScanJob):
 class PairRules(FeedJob):
     """Keeps ``pair_rules`` current from running counts of baskets, labels and pairs of labels.
 
-    A basket that grows is subtracted from the counts as it was and added as it is. Baskets are
-    sets, so a redelivered scan changes nothing and no record of scans is needed.
+    A basket that grows adds only the pairs that hold one of its new labels. Baskets are sets, so a
+    redelivered scan changes nothing and no record of scans is needed.
     """
 
     columns = ("receipt_id", "product_id")
@@ -99,16 +99,14 @@ class PairRules(FeedJob):
         return materialize(grown, "grown-baskets")
 
     def _refresh_rules(self, grown: DataFrame, batch: int) -> None:
-        added = grown.select("items", F.lit(1).alias("freq"))
-        taken_back = grown.where(F.isnotnull("before")).select("before", F.lit(-1))
-        signed = added.union(taken_back)
-        singles = signed.withColumn("item_1", F.explode("items"))
-        changes = (
-            union_all([signed, singles, subsets(in_pieces(signed), 2)])
-            .groupBy("item_1", "item_2")
-            .agg(F.sum("freq").alias("freq"))
-            .where(F.col("freq") != 0)
-        )
+        added = F.array_except("items", F.coalesce("before", F.slice("items", 1, 0)))
+        grown = grown.withColumn("added", added)
+        counted = [
+            grown.where(F.isnull("before")).select(),
+            grown.select(F.explode("added").alias("item_1")),
+            pairs_with_added(grown.select("items", "added")),
+        ]
+        changes = union_all(counted).groupBy("item_1", "item_2").agg(F.count("*").alias("freq"))
         self._counts.add(materialize(changes, "count-changes"), batch)
 
         counts = self._counts.read()
@@ -137,7 +135,7 @@ class ScanSuggestions(ScanJob):
     The best rule depends only on the product, so it is chosen once and a scan needs one lookup.
     """
 
-    columns = ("scan_id", "sent_at", "product_id")
+    columns = ("scan_id", "product_id")
 
     def __init__(self, spark: SparkSession, output: str, rules: DataFrame, catalogue: DataFrame):
         super().__init__(spark, output)

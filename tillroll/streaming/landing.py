@@ -14,12 +14,17 @@ from tillroll.streaming.base import FolderJob, ScanJob
 
 
 class LineLanding(ScanJob):
-    """Lands the feed in the table ``scans``, late scans included."""
+    """Lands the feed in the table ``scans``, late scans included, by the day they were first sent."""
 
     columns = ("scan_id", "shop", "receipt_id", "receipt_time", "product_id", "sold_at", "sent_at")
 
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        schema = f"{self.scan_schema}, sent_on date"
+        self.scans = AppendTable(spark, self.table_folder("scans"), schema, "sent_on")
+
     def absorb(self, scans: DataFrame, batch: int) -> None:
-        """Accepting the scans has already landed them."""
+        self.scans.append(scans.withColumn("sent_on", F.col("sent_at").cast("date")), batch)
 
     def result(self) -> DataFrame:
         return self.scans.read().select(*self.columns, is_late().alias("late"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from tillroll.operators.factor_model import (
     Settings,
     fit,
 )
-from tillroll.operators.joins import attach
+from tillroll.operators.joins import attach, union_all
 from tillroll.operators.ratings import sales_shares
 from tillroll.operators.stocking import shop_lists
 from tillroll.sinks.results import SHOP_LISTS
@@ -27,13 +25,12 @@ class RecommenderRefresh(ShopRatings):
 
     A batch updates the ratings, solves again for the shops that sold something, and then for the
     products that were sold. Each step can only lower the model's objective, and together they give
-    new shops and new products a vector. The tables' batch 0 is the model trained on history.
+    new shops and new products a vector. Only those shops' ratings, the vectors solved and the lists that
+    differ are written. The tables' batch 0 is the model trained on history.
     """
 
     def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULT_SETTINGS):
         super().__init__(spark, output)
-        # Every batch reads all ratings, so they are kept as a snapshot that needs no merging.
-        self.ratings.max_changes = 0
         self._settings = settings
         self._factors = self.keyed_table("factors", FACTORS, "side", "id")
         self._lists = self.keyed_table(SHOP_LISTS.name, SHOP_LISTS.schema, SHOP_LISTS.key)
@@ -41,15 +38,13 @@ class RecommenderRefresh(ShopRatings):
     def _numbered_ratings(self) -> DataFrame:
         return self.ratings.read().where(F.isnotnull("shop_id"))
 
-    def _publish(self, model: FactorModel, version: int) -> None:
-        self._factors.replace(model.factors, version)
-        self._lists.replace(shop_lists(replace(model, factors=self._factors.read())), version)
-
     def train(self, history: DataFrame) -> None:
         """Fit the first model on past lines. Once that has been done, this does nothing."""
         if self._lists.next_batch() == 0:
             self.ratings.replace(sales_shares(history), 0)
-            self._publish(fit(self._numbered_ratings(), self._settings), 0)
+            model = fit(self._numbered_ratings(), self._settings)
+            self._factors.replace(model.factors, 0)
+            self._lists.replace(shop_lists(model), 0)
 
     def model(self, before: int | None = None) -> FactorModel:
         return FactorModel.of(self._factors.read(before))
@@ -62,11 +57,16 @@ class RecommenderRefresh(ShopRatings):
 
         ratings, model = self._numbered_ratings(), self.model(before=version)
         sold = scans.select(shop_number().alias("shop_id"), "product_id").dropna()
+        solved = []
         for side in ("shop", "product"):
             key = f"{side}_id"
             touched = attach(ratings, sold.select(key).distinct(), key, "left_semi")
-            model = model.with_vectors(side, model.solve(side, touched, self._settings.regularisation))
-        self._publish(model, version)
+            vectors = model.solve(side, touched, self._settings.regularisation)
+            solved.append(model.stored_factors(side, vectors))
+            model = model.with_factors(solved[-1])
+        self._factors.upsert(union_all(solved), version)
+        changed = shop_lists(model).join(self._lists.read(version), ["shop_id", "products"], "left_anti")
+        self._lists.upsert(changed, version)
 
     def result(self) -> DataFrame:
         return self._lists.read()

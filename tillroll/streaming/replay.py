@@ -6,13 +6,14 @@ checkpoint, catches up and stops, just as it does when a scheduler runs it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from bisect import bisect_right
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import spread
+from tillroll.session import overriding
 from tillroll.streaming.base import FolderJob
 
 PARTS = 2
@@ -29,31 +30,35 @@ def in_parts(rows: DataFrame, arrival: str, parts: int = PARTS) -> list[DataFram
     return [rows.where(column.between(start, min(start + length - 1, last))) for start in starts]
 
 
+def in_stored_order(rows: DataFrame, parts: int = PARTS) -> list[DataFrame]:
+    """Cut the rows of a scan into even parts, by the path of their file and then their place in it."""
+    path, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    files = sorted(rows.groupBy(path).count().collect())
+    starts = [0, *accumulate(count for _, count in files)]
+    if not files:
+        return [rows]
+    reached = [F.lit(True)]
+    for cut in sorted({starts[-1] * part // parts for part in range(parts)} - {0}):
+        index = bisect_right(starts, cut) - 1
+        reached.append((path > files[index][0]) | (path == files[index][0]) & (place >= cut - starts[index]))
+    return [rows.where(this & ~following) for this, following in zip(reached, [*reached[1:], F.lit(False)])]
+
+
 def replay_feed(feed: DataFrame, job: FolderJob, parts: int = PARTS) -> DataFrame:
     """Run a job over an archived feed, read straight from its files, and return its result."""
     inbox = f"{job.output}/inbox"
     # Copies of a scan have the same times, so only their place in the archive tells when they came.
-    for part in in_parts(feed.withColumn("arrival", F.col("_metadata.row_index")), "arrival", parts):
-        part.drop("arrival").write.parquet(inbox, mode="append")
+    for part in in_stored_order(feed, parts):
+        part.write.parquet(inbox, mode="append")
         job.catch_up(inbox)
     return job.result()
 
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
-
-
 def replay_files(files: DataFrame, job: FolderJob, parts: int = PARTS) -> DataFrame:
     """Run a job over archived CSV files, and return its result by ``file_name``."""
     inbox, cores = f"{job.output}/inbox", job.spark.sparkContext.defaultParallelism
     # Spark can only name the folder of a file it writes, and would list each in a task of its own.
-    with _setting(job.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+    with overriding(job.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
         for part in in_parts(files, "file_id", parts):
             texts = spread(part.select("file_id", F.coalesce("csv_text", F.lit(""))), "file_id")
             # The writer ends each text with a line end. CRLF leaves the last line as it was, even

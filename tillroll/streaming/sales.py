@@ -18,7 +18,7 @@ from tillroll.workspace import side_by_side
 class TopProducts(ScanJob):
     """Adds each batch to the counts per product, and replaces ``top10products`` from them."""
 
-    columns = ("scan_id", "sent_at", "product_id")
+    columns = ("scan_id", "product_id")
 
     def __init__(self, spark: SparkSession, output: str, catalogue: DataFrame):
         super().__init__(spark, output)
@@ -40,7 +40,7 @@ class TopProducts(ScanJob):
 class BusiestHours(ScanJob):
     """Upserts the hours that a batch changes into ``busiesthourofday``."""
 
-    columns = ("scan_id", "sent_at", "receipt_time")
+    columns = ("scan_id", "receipt_time")
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -69,7 +69,7 @@ def updated_ratings(ratings: KeyedTable, scans: DataFrame, batch: int) -> DataFr
 class ShopRatings(ScanJob):
     """Keeps ``shop_ratings`` current, rewriting only the shops that have sold something."""
 
-    columns = ("scan_id", "sent_at", "shop", "product_id")
+    columns = ("scan_id", "shop", "product_id")
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
