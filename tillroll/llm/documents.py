@@ -66,8 +66,3 @@ def per_text(kernel: Callable[[list[bytes]], pa.Array], result_type: str) -> Col
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row for use in ``body``, however Spark rearranges the projections."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def partitions_for(rows: DataFrame, count: int, per_partition: int) -> int:
-    """Enough partitions for ``count`` small but costly items, and for every core."""
-    return max(-(-count // per_partition), rows.sparkSession.sparkContext.defaultParallelism)

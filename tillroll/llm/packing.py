@@ -12,10 +12,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.documents import partitions_for
 from tillroll.llm.tokens import Encoder, shared_encoder
 from tillroll.llm.words import ranges, text_blocks
 
@@ -81,17 +80,17 @@ def _cut(
             )
 
 
-def _place(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    current = packer = None
-    for batch in batches:
-        places = np.empty((2, len(batch)), np.int64)
-        for row, (stream, length) in enumerate(zip(batch["stream"].to_pylist(), batch["length"].to_pylist())):
-            if stream != current:
-                current, packer = stream, SumOfSquares(capacity)
-            sequence, offset = packer.place(length)
-            places[:, row] = stream << 32 | sequence, offset
-        placed = batch.drop_columns("stream").append_column("sequence_id", pa.array(places[0]))
-        yield placed.append_column("offset", pa.array(places[1]))
+def _placement(capacity: int) -> Column:
+    """Each row's ``sequence`` in its stream and its ``offset``. Only the lengths leave the JVM for this."""
+
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        packer = SumOfSquares(capacity)
+        for lengths in batches:
+            places = np.array([packer.place(length) for length in lengths.to_pylist()], np.int64)
+            yield pa.StructArray.from_arrays(list(places.T.copy()), ["sequence", "offset"])
+
+    # A row's result depends on the rows before it, so Spark must not move a filter below this.
+    return F.arrow_udf(place, "sequence long, offset long").asNondeterministic()("length")
 
 
 def pack_documents(
@@ -118,12 +117,15 @@ def pack_documents(
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     pieces = texts.mapInArrow(partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id), _PIECES)
-    draw = F.xxhash64("doc_id", "start", "ids")
-    dealt = pieces.withColumn("stream", F.pmod(draw, F.lit(streams)))
-    ordered = dealt.repartition(partitions_for(docs, 4 * streams, 1), "stream").sortWithinPartitions(
-        F.col("stream") * (capacity + 1) - F.col("length"), "doc_id", "start", "ids"
+    stream = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(streams)).cast("int")
+    # One partition for each stream. Hashing the stream's number would put several into some.
+    dealt = pieces.withColumn("stream", stream).repartitionById(streams, "stream")
+    ordered = dealt.sortWithinPartitions(F.desc("length"), "doc_id", "start", "ids")
+    return ordered.withColumn("place", _placement(capacity)).select(
+        *pieces.columns,
+        (F.shiftleft(F.col("stream").cast("long"), 32) + F.col("place.sequence")).alias("sequence_id"),
+        "place.offset",
     )
-    return ordered.mapInArrow(partial(_place, capacity=capacity), f"{_PIECES}, sequence_id long, offset long")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillroll.llm.documents import KEY, NO_ID, beside, keyed, partitions_for, per_text, unkeyed
+from tillroll.llm.documents import KEY, NO_ID, beside, keyed, per_text, unkeyed
 from tillroll.llm.words import cuts_by_weight, ranges, scramble
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import attach
@@ -178,10 +178,11 @@ def fingerprint_links(fingerprints: DataFrame, count: int, max_distance: int) ->
         visits=[_flips_within(COVERING_RADIUS + threshold) for threshold in thresholds],
         buckets=count // BUCKET_RESIDENTS + 1,
     )
+    tasks = max(count // TASK_FINGERPRINTS, fingerprints.sparkSession.sparkContext.defaultParallelism)
     # Sorted, so that a task that is run again packs the same parcels for the same tiles.
     parcels = (
         fingerprints.select("fingerprint")
-        .repartition(partitions_for(fingerprints, count, TASK_FINGERPRINTS), "fingerprint")
+        .repartition(tasks, "fingerprint")
         .sortWithinPartitions("fingerprint")
         .mapInArrow(replicate, _PARCELS)
     )

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.words import list_array, offsets_of
 
-# A worker remembers the ids of this many words, the first that it meets, which takes about 50 MB.
-REMEMBERED_WORDS = 1_500_000
+# A worker remembers the ids of this many words, the first that it meets, which takes about 25 MB.
+REMEMBERED_WORDS = 800_000
 WORDS_PER_CALL = 256
 
 _MARK = "\x01"
