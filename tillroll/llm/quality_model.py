@@ -109,8 +109,8 @@ def train_quality_model(
     max_ratings: int = 20_000,
     max_features: int = 4096,
     min_evidence: float = 16.0,
-    penalty: float = 0.3,
-    iterations: int = 150,
+    penalty: float = 0.015,
+    iterations: int = 200,
 ) -> QualityModel:
     """Fit the model to ``ratings`` of ``doc_id`` and an integer ``grade``, where greater is better.
 
@@ -118,6 +118,9 @@ def train_quality_model(
     features and picks the ``max_features`` most telling; only that bounded matrix is collected. Ratings
     with a null id or grade, or without a document, are ignored. Of several ratings of one document or of
     equal texts, the lowest counts once. Without two different grades, all texts get the same scores.
+
+    Weights are held at zero by ``penalty`` times the root of the number of ratings, as that is how fast
+    a chance association grows. Otherwise the many chance weights in a long text outvote the true ones.
     """
     sample = _rated_texts(docs, ratings, max_ratings)
     sizes = dict(sorted(sample.groupBy("grade").count().collect()))
@@ -131,7 +134,8 @@ def train_quality_model(
     present, levels = matrix["features"].combine_chunks(), np.searchsorted(grades, matrix["grade"].to_numpy())
     rows = np.repeat(np.arange(len(present)), present.value_lengths().to_numpy())
     columns = np.searchsorted(features, present.flatten().to_numpy())
-    weights, thresholds = fit_cumulative_link(rows, columns, levels, len(features), penalty, iterations)
+    strength = penalty * len(levels) ** 0.5
+    weights, thresholds = fit_cumulative_link(rows, columns, levels, len(features), strength, iterations)
     return QualityModel(grades, thresholds, features[weights != 0], weights[weights != 0])
 
 
