@@ -22,6 +22,7 @@ from tillroll.llm.documents import KEY, beside, keyed, per_text
 from tillroll.llm.passages import Span, cut_passages, merged
 from tillroll.llm.words import Words, in_blocks, list_array, scramble, sliding_minimum
 from tillroll.operators.joins import attach
+from tillroll.session import overriding
 from tillroll.workspace import materialize
 
 # The hash has 16 bits and is shifted by one for each byte, so it forgets all but the last 16 bytes.
@@ -97,7 +98,9 @@ def _shared_chunks(texts: DataFrame, radius: int) -> DataFrame:
     chunks = materialize(chunked, "chunks").select(*KEY, F.inline("chunks"))
     owners = chunks.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     shared = owners.where(F.col("first") < F.col("last")).drop("last")
-    return materialize(attach(chunks, shared, "digest").distinct(), "shared-chunks")
+    # Left to the garbage collector, these shuffles would often stay on disk beside that of the texts.
+    with overriding(texts.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(attach(chunks, shared, "digest").distinct(), "shared-chunks")
 
 
 def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 4) -> DataFrame:
