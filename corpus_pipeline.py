@@ -6,17 +6,20 @@ the last return the columns of the documents; the last returns the packed pieces
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import session
 from tillroll.llm.chunking import remove_repeated_chunks
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.documents import quoted
-from tillroll.llm.packing import pack_documents
+from tillroll.llm.packing import assemble_sequences, pack_documents
 from tillroll.llm.quality_model import select_documents
 from tillroll.llm.queries import CLEAN, labelled_quality_model, read_table, tokenizer_file
 from tillroll.llm.simhash import drop_near_duplicates
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, scratch_scope
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the padded sequences, as Parquet")
+    options = parser.parse_args()
+    spark = session.builder("corpus-pipeline").getOrCreate()
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
