@@ -8,7 +8,7 @@ all that a stream or a loader needs to apply each input exactly once.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,21 +35,12 @@ class AppendTable:
             self.folder, mode="overwrite", partitionBy=[*self._partition, "batch"]
         )
 
-    def read(self, partitions: Iterable[str] | None = None, batch: int | None = None) -> DataFrame:
-        """The rows with their ``batch``. Given partitions or a batch, no other folder is even listed.
-
-        A partitioned table is only read by batch together with its partitions.
-        """
-        folders = [self.folder]
-        if partitions is not None:
-            folders = [f"{self.folder}/{self._partition[0]}={value}" for value in partitions]
-        if batch is not None:
-            folders = [f"{folder}/batch={batch}" for folder in folders]
-        folders = [folder for folder in folders if storage.exists(self.spark, folder)]
-        if not folders:
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The rows with their ``batch``: all of them, or those of one batch."""
+        if not storage.exists(self.spark, self.folder):
             return no_rows(self.spark, self._schema)
-        stored = self.spark.read.schema(self._schema).option("basePath", self.folder)
-        return stored.parquet(*folders).select(*self._schema.fieldNames())
+        stored = self.spark.read.schema(self._schema).parquet(self.folder).select(*self._schema.fieldNames())
+        return stored if batch is None else stored.where(F.col("batch") == batch)
 
 
 class KeyedTable:
