@@ -68,6 +68,20 @@ def test_planted_passages_are_cut_exactly_and_all_else_stays(spark, method):
         assert row.removed_words == len(words_of(row.old)) - len(words_of(row.text))
 
 
+@pytest.mark.parametrize(("method", "words_missed"), [(METHODS[0], 0), (METHODS[1], 8)])
+def test_stutters_of_different_lengths_are_cut_but_for_their_edges(spark, method, words_missed):
+    phrases = ["and", "buy now", "one two three", "a b c d"]
+    rows = [
+        (doc_id, f"{prose(doc_id, 20)} <{doc_id} {f'{phrase} ' * times}{doc_id}>")
+        for number, phrase in enumerate(phrases)
+        for doc_id, times in enumerate([11, 400, 170, 93], start=10 * number)
+    ]
+    found, exact = method(documents(spark, rows)).collect(), dict(kept_by_hand(rows, 50))
+    assert {row.doc_id for row in found if row.removed_words} == {n for n, _ in rows if n % 10 > 1}
+    missed = [len(words_of(row.text)) - len(exact[row.doc_id]) for row in found]
+    assert 0 <= min(missed) and max(missed) <= words_missed
+
+
 @pytest.mark.parametrize("length", [1, 9, 12])
 def test_the_suffix_array_is_exact_where_matches_overlap_in_every_way(spark, length):
     dice = random.Random(length)

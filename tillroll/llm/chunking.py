@@ -2,7 +2,8 @@
 
 A text is cut before each word at which the rolling hash is least among the words nearby. Cuts depend
 only on the bytes around them, so an insertion moves no other cut, and copies of a passage fall into the
-same chunks. Chunks are deduplicated by digest: one that an earlier document has is a copy.
+same chunks. Where a text stutters, the least hash keeps recurring, and it is cut at a fixed length
+instead. Chunks are deduplicated by digest: one that an earlier document has is a copy.
 
 A passage rarely begins or ends at a cut. So each run of copied chunks is extended by the words that
 also stand beside its outer chunks in their first document, and only then is its length judged.
@@ -42,15 +43,27 @@ def gear_hashes(data: bytes) -> np.ndarray:
     return hashes
 
 
-def chunk_lists(texts: list[bytes], radius: int) -> pa.Array:
-    """Each text's chunks, as positions of words and a digest. Inner chunks exceed ``radius`` words."""
+def _spaced(ties: np.ndarray, radius: int, length: int) -> np.ndarray:
+    """Of the positions that follow each other within the radius, mark the first and one per ``length``."""
+    opens = np.diff(ties, prepend=-radius - 1) > radius
+    stretch = (ties - np.maximum.accumulate(np.where(opens, ties, 0))) // length
+    return opens | (np.diff(stretch, prepend=-1) != 0)
+
+
+def chunk_lists(texts: list[bytes], radius: int, stutter_words: int = 50) -> pa.Array:
+    """Each text's chunks, as positions of words and a digest.
+
+    Inner chunks exceed ``radius`` words, except beside a stutter, whose own have about ``stutter_words``.
+    """
     # The padding keeps one text's bytes out of the next one's hashes, and the gaps do so for the minima.
     words = Words([b" " * GEAR_BITS + text for text in texts])
     slots = np.arange(len(words)) + radius * (words.owner + 1)
     values = np.full(len(words) + radius * (len(texts) + 1), 1 << GEAR_BITS)
     values[slots] = gear_hashes(words.data)[words.ends - 1]
     nearby = sliding_minimum(values, radius)
-    is_cut = (values[slots] < nearby[slots - radius]) & (values[slots] <= nearby[slots + 1])
+    is_cut = values[slots] <= np.minimum(nearby[slots - radius], nearby[slots + 1])
+    ties = np.flatnonzero(is_cut & (values[slots] == nearby[slots - radius]))
+    is_cut[ties] = _spaced(slots[ties], radius, stutter_words)
     is_cut[words.first[:-1][words.counts > 0]] = True
 
     starts = np.flatnonzero(is_cut)
@@ -92,9 +105,10 @@ def _long_runs(words: Words, ends_of_runs: list[dict], min_words: int) -> list[S
     return [(start, end) for start, end in merged(runs) if end - start >= min_words]
 
 
-def _shared_chunks(texts: DataFrame, radius: int) -> DataFrame:
+def _shared_chunks(texts: DataFrame, radius: int, stutter_words: int) -> DataFrame:
     """Every occurrence of a chunk that several documents have, with the ``first`` of those documents."""
-    chunked = texts.select(*KEY, per_text(partial(chunk_lists, radius=radius), _CHUNKS).alias("chunks"))
+    chunker = partial(chunk_lists, radius=radius, stutter_words=stutter_words)
+    chunked = texts.select(*KEY, per_text(chunker, _CHUNKS).alias("chunks"))
     chunks = materialize(chunked, "chunks").select(*KEY, F.inline("chunks"))
     owners = chunks.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     shared = owners.where(F.col("first") < F.col("last")).drop("last")
@@ -107,14 +121,17 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 4
     """Cut from each text the runs of at least ``min_words`` words whose chunks earlier documents have.
 
     Chunks have about ``2 * radius + 1`` words, so with the defaults a passage that holds no whole chunk,
-    and is missed, is very rare. Words end at ASCII white space and compare exactly. The first document
-    with a passage keeps it, however often it repeats it. Every row is returned, with its new ``text``
-    (null stays null), ``removed_words``, and the ``removed_spans`` in characters of the old text.
+    and is missed, is very rare. A stutter, in which a phrase of up to ``radius`` words repeats, must be a
+    little longer than the minimum in both texts, and some words at its edges may stay.
+
+    Words end at ASCII white space and compare exactly. The first document with a passage keeps it, however
+    often it repeats it. Every row is returned, with its new ``text`` (null stays null), ``removed_words``,
+    and the ``removed_spans`` in characters of the old text.
     """
     if min_words < 1 or radius < 1:
         raise ValueError("min_words and radius must be positive")
     texts = keyed(docs)
-    shared = _shared_chunks(texts, radius)
+    shared = _shared_chunks(texts, radius, min_words)
     in_text = Window.partitionBy(*KEY).orderBy("start")
     outer = (
         shared.where(F.col("doc") > F.col("first"))
