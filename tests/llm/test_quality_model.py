@@ -62,6 +62,17 @@ def test_held_out_texts_are_graded_right(spark, docs):
     }
 
 
+def test_a_recurring_stem_is_learned_in_unseen_words_and_a_single_match_is_forgiven(spark):
+    def text(doc_id):
+        endings = prose((doc_id, "endings"), [3, 1, 0, 0][doc_id % 4]).split()
+        return " ".join([prose(doc_id, 80), *(f"theronx{ending}{doc_id}" for ending in endings)])
+
+    docs = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(400)])
+    model = train_quality_model(docs, frame(spark, [(n, int(n % 4 > 0)) for n in range(200)], RATINGS))
+    kept = {row.doc_id for row in select_documents(docs.where("doc_id >= 200"), model, 1).collect()}
+    assert kept == {n for n in range(200, 400) if n % 4}
+
+
 @pytest.mark.parametrize(
     ("ratings", "expected"),
     [([], (None, 1.0, True)), ([(1, 3)], (3.0, 1.0, True)), ([(1, 0), (2, 0)], (0.0, 0.0, False))],

@@ -1,9 +1,10 @@
 """A quality classifier: ordinal regression of graded ratings on hashed features of the text.
 
 One weight vector gives a text its score, and ordered thresholds turn the score into the probability of
-reaching each grade. The features are the hashes of a text's words and of their first letters, and of
-steps that a few ratios of the text exceed. They are present or absent, so one insult in a long text
-weighs as much as in a short one.
+reaching each grade. The features are the hashes of a text's words, of their stems of several lengths, and
+of steps that a few ratios of the text exceed. They are present or absent, so one insult in a long text
+weighs as much as in a short one. A word or stem that recurs is a second feature, which tells a text's
+habit from a chance match.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tillroll.llm.words import ALPHANUMERIC, Words, list_array
 from tillroll.operators.ranking import top_per_group
 from tillroll.workspace import materialize
 
-STEM_BYTES = 5
+STEM_BYTES = range(4, 9)
 RATIO_STEPS = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7])
 CHARACTER_CLASSES = (b"#*$%&|<>!=_~^", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789")
 
@@ -31,17 +32,19 @@ _CLASS_OF = bytes(
     for byte in range(256)
 )
 
+# Flipping these bits turns a feature into the one that says it recurs.
+_RECURS = 0x5555_5555_5555
 
-def _distinct(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Distinct pairs of a text's number and a 48-bit feature, each packed into one integer."""
-    cells = np.sort(owners << 48 | (hashes >> 16).astype(np.int64))
-    return cells[np.diff(cells, prepend=-1) != 0]
+
+def _tallied(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of a text's number and a 48-bit feature, packed into integers, and their counts."""
+    return np.unique(owners << 48 | (hashes >> 16).astype(np.int64), return_counts=True)
 
 
 def _ratios(texts: list[bytes], words: Words) -> np.ndarray:
     """Per text: the share of repeated word triples, symbols per word, and shares of capitals and digits."""
     starts = words.window_starts(3)
-    triples = _distinct(words.owner[starts], words.run_hashes(starts, starts + 3))
+    triples, _ = _tallied(words.owner[starts], words.run_hashes(starts, starts + 3))
     repeats = np.maximum(words.counts - 2, 0) - np.bincount(triples >> 48, minlength=len(texts))
     classes = [text.translate(_CLASS_OF) for text in texts]
     symbols, capitals, digits = ([text.count(number) for text in classes] for number in (1, 2, 3))
@@ -52,13 +55,14 @@ def _ratios(texts: list[bytes], words: Words) -> np.ndarray:
 def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' numbers, ascending, and beside each a feature of that text."""
     words = Words(texts, ALPHANUMERIC)
-    stemmed = words.ends - words.starts > STEM_BYTES
+    stems = {length: np.flatnonzero(words.ends - words.starts > length) for length in STEM_BYTES}
     ratio, owner, step = np.nonzero(_ratios(texts, words)[:, :, None] > RATIO_STEPS)
     steps = (ratio * len(RATIO_STEPS) + step).astype(np.uint64) << 16
-    cells = _distinct(
-        np.concatenate([words.owner, words.owner[stemmed], owner]),
-        np.concatenate([words.hashes(), ~words.hashes(STEM_BYTES)[stemmed], steps]),
+    cells, counts = _tallied(
+        np.concatenate([owner, words.owner, *(words.owner[longer] for longer in stems.values())]),
+        np.concatenate([steps, words.hashes(), *(~words.hashes(n)[longer] for n, longer in stems.items())]),
     )
+    cells = np.sort(np.concatenate([cells, cells[counts > 1] ^ _RECURS]))
     return cells >> 48, cells & (1 << 48) - 1
 
 
@@ -108,8 +112,8 @@ def train_quality_model(
     ratings: DataFrame,
     max_ratings: int = 20_000,
     max_features: int = 4096,
-    min_evidence: float = 16.0,
-    penalty: float = 0.015,
+    min_evidence: float = 10.0,
+    penalty: float = 0.025,
     iterations: int = 200,
 ) -> QualityModel:
     """Fit the model to ``ratings`` of ``doc_id`` and an integer ``grade``, where greater is better.
