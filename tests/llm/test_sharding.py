@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -53,6 +54,20 @@ def test_slots_have_no_gaps_and_ignore_the_layout(spark):
     assert assigned == rows_of(assign_shards(rows, 3))
 
 
+def test_a_hot_key_keeps_one_shard_but_is_numbered_by_many_tasks(spark):
+    rows = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS source")
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overriding(spark, MANY_PARTITIONS | settings):
+        assigned = assign_shards(rows, 500, "source", row_id="doc_id")
+        found = assigned.withColumn("task", F.spark_partition_id()).collect()
+        of_rows, *of_sizes = re.findall(r"Exchange hashpartitioning\((shard#\d+)", final_plan(assigned))
+    assert of_rows not in of_sizes and len(set(of_sizes)) == 1
+    (hot_shard,) = {row.shard for row in found if row.source == "hot"}
+    slots = sorted(row.slot for row in found if row.shard == hot_shard)
+    assert slots == list(range(len(slots)))
+    assert max(Counter(row.task for row in found if row.source == "hot").values()) < 2000 / 3
+
+
 def test_written_shards_hold_every_row_and_need_no_python(spark, tmp_path):
     rows = spark.range(200).select(F.col("id").cast("string").alias("url"))
     write_shards(rows, str(tmp_path / "shards"), 4, key="url")

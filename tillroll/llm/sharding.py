@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import quoted, unpacked
-from tillroll.operators.joins import attach
 
 # The published generator, key = key * 2862933555777941757 + 1 modulo 2^64. Spark's arithmetic does not
 # wrap, so it runs on 32-bit halves; the low half of the multiplier is signed to keep products in range.
@@ -53,16 +52,19 @@ def shard_of(key: Column | str, shards: int) -> Column:
     return jump_hash(F.xxhash64((quoted(key) if isinstance(key, str) else key).cast("string")), shards)
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", row_id: str | None = None) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, from 0 without gaps. Every row is kept.
 
-    Slots follow a hash of the key, which shuffles a shard repeatably; rows with equal keys share a
-    shard and take consecutive slots. No shard passes through one task: it is numbered in stretches of
-    the hash, each shifted by the sizes of those before it, which are counted from the key column alone.
+    Rows with equal keys share a shard. Slots follow a hash of ``row_id``, which shuffles a shard
+    repeatably; rows with equal or null ids take consecutive slots. By default the key is the id, so name
+    another where many rows share a key, as with a source.
+
+    No shard passes through one task, even if it holds a third of all rows: it is numbered in stretches of
+    the hash, each shifted by the sizes of those before it, which are counted from these two columns alone.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stretch_bits = max(16 * partitions // shards, 1).bit_length()
-    order = F.xxhash64(quoted(key).cast("string"), F.lit("slot"))
+    stretch_bits = max(16 * partitions // shards, partitions // 3, 1).bit_length()
+    order = F.xxhash64(quoted(row_id or key).cast("string"), F.lit("slot"))
     placed = rows.select(
         F.struct("*").alias("row"),
         shard_of(key, shards).alias("shard"),
@@ -73,7 +75,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch")) - F.col("count")
     shifts = sizes.select("shard", "stretch", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("order")) - 1
-    numbered = attach(placed.withColumn("within", within), shifts, ["shard", "stretch"])
+    # The window has already brought each stretch together, so the join does not shuffle the rows again.
+    numbered = placed.withColumn("within", within).join(shifts, ["shard", "stretch"])
     return unpacked(numbered, rows, shard=F.col("shard"), slot=F.col("before") + F.col("within"))
 
 
@@ -83,7 +86,9 @@ def moves(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") ->
     return placed.where(F.col("from_shard") != F.col("to_shard"))
 
 
-def write_shards(rows: DataFrame, folder: str, shards: int, key: str = "doc_id") -> None:
+def write_shards(
+    rows: DataFrame, folder: str, shards: int, key: str = "doc_id", row_id: str | None = None
+) -> None:
     """Write the rows to a new folder as Parquet, one ``shard=N`` directory per shard, sorted by slot."""
-    assigned = assign_shards(rows, shards, key).sortWithinPartitions("shard", "slot")
+    assigned = assign_shards(rows, shards, key, row_id).sortWithinPartitions("shard", "slot")
     assigned.write.partitionBy("shard").parquet(folder)
