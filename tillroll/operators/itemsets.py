@@ -20,6 +20,7 @@ from tillroll.operators.joins import attach, union_all
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.subsets import (
     DistinctBaskets,
+    can_grow_by,
     distinct_baskets,
     extend,
     in_trimmed_pieces,
@@ -103,6 +104,18 @@ def _counted_items(distinct: DistinctBaskets, by: Sequence[str]) -> DataFrame:
     return _counted(distinct.rows.withColumn("item_1", F.explode("items")), by, 1)
 
 
+def _candidates(pieces: DataFrame, levels: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+    """The next level's sets whose prefixes are all frequent.
+
+    A basket or prefix with too few items left to reach that size is dropped before it is looked up.
+    """
+    size = len(levels) + 1
+    sets = pieces.where(can_grow_by(size))
+    for length, level in enumerate(levels, start=1):
+        sets = _among(extend(sets, length).where(can_grow_by(size - length)), level, by, length)
+    return extend(sets, size)
+
+
 def mine(
     distinct: DistinctBaskets,
     min_support: float = MIN_SUPPORT,
@@ -118,14 +131,12 @@ def mine(
     threshold = _Threshold(distinct, by, min_support, min_freq)
     singles, found = threshold.store_frequent(_counted_items(distinct, by))
     levels = [singles]
-    sets = _among(subsets(in_trimmed_pieces(distinct, singles, by), 1), singles, by, 1)
+    pieces = in_trimmed_pieces(distinct, singles, by)
     # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
     while len(levels) != max_size and found > len(levels):
-        size = len(levels) + 1
-        sets = extend(sets, size)
-        level, found = threshold.store_frequent(_counted(sets, by, size))
+        counts = _counted(_candidates(pieces, levels, by), by, len(levels) + 1)
+        level, found = threshold.store_frequent(counts)
         levels.append(level)
-        sets = _among(sets, level, by, size)
     return Itemsets(levels, tuple(by))
 
 

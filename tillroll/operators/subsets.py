@@ -91,6 +91,11 @@ def extend(sets: DataFrame, size: int) -> DataFrame:
     return grown.withColumn("_start", F.col("_start") + F.col("_step") + 1).drop("_step")
 
 
+def can_grow_by(count: int) -> Column:
+    """Whether a set's basket has this many items left from ``_start`` on."""
+    return F.size("items") - F.col("_start") + 1 >= count
+
+
 def subsets(pieces: DataFrame, size: int) -> DataFrame:
     """The sets of ``size`` items in prepared baskets, to be aggregated without a shuffle between."""
     for grown_size in range(1, size + 1):
