@@ -68,6 +68,27 @@ def test_planted_passages_are_cut_exactly_and_all_else_stays(spark, method):
         assert row.removed_words == len(words_of(row.old)) - len(words_of(row.text))
 
 
+@pytest.mark.parametrize("method", METHODS)
+def test_a_passage_is_cut_although_unrelated_earlier_documents_have_its_outer_chunks(spark, method):
+    rows = []
+    for number in range(20):
+        words = prose(f"passage {number}", 53).split()
+        parts = [words[:22], words[-22:], words, words]
+        for doc_id, part in enumerate(parts, start=10 * number):
+            passage = (" \n\n" if doc_id % 20 == 3 else " ").join(part)
+            rows.append((doc_id, f"{prose(doc_id, 30)} <{doc_id} {passage} {doc_id}> {prose(~doc_id, 30)}"))
+    with overriding(spark, SMALL_BATCHES):
+        found = check(method(documents(spark, rows)), rows, 50)
+    assert [row.removed_words for row in found if row.removed_words] == [53] * 20
+
+
+def test_chunks_also_cut_a_passage_that_is_pieced_together(spark):
+    one, other = prose("one piece", 40), prose("other piece", 40)
+    rows = [(1, f"<1 {one} 1>"), (2, f"<2 {other} 2>"), (3, f"<3 {one} {other} 3>")]
+    found = remove_repeated_chunks(documents(spark, rows)).collect()
+    assert {(row.doc_id, row.text) for row in found} == {*rows[:2], (3, "<3 3>")}
+
+
 @pytest.mark.parametrize(("method", "words_missed"), [(METHODS[0], 0), (METHODS[1], 8)])
 def test_stutters_of_different_lengths_are_cut_but_for_their_edges(spark, method, words_missed):
     phrases = ["and", "buy now", "one two three", "a b c d"]

@@ -5,8 +5,14 @@ only on the bytes around them, so an insertion moves no other cut, and copies of
 same chunks. Where a text stutters, the least hash keeps recurring, and it is cut at a fixed length
 instead. Chunks are deduplicated by digest: one that an earlier document has is a copy.
 
-A passage rarely begins or ends at a cut. So each run of copied chunks is extended by the words that
-also stand beside its outer chunks in their first document, and only then is its length judged.
+A passage rarely begins or ends at a cut, so its edges are settled by windows of the minimum length. A
+window's anchor is the first chunk in it that the window's own words decide, which is thus the same in every
+copy. The windows with one anchor make up that chunk's context. If all occurrences of a chunk have the same
+context, the later ones are copies as a whole. If not, their windows are hashed and compared one by one, as
+are all windows without an anchor, such as those in a stutter.
+
+A passage may also be pieced together from shorter ones. For those, each run of copied chunks is extended
+by the words that also stand beside its outer chunks in their first document, and then its length is judged.
 """
 
 from __future__ import annotations
@@ -16,13 +22,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import KEY, beside, keyed, per_text
 from tillroll.llm.passages import Span, cut_passages, merged
-from tillroll.llm.words import Words, in_blocks, list_array, scramble, sliding_minimum
-from tillroll.operators.joins import attach
+from tillroll.llm.words import Words, in_blocks, list_array, ranges, scramble, sliding_minimum
+from tillroll.operators.joins import attach, union_all
 from tillroll.session import overriding
 from tillroll.workspace import materialize
 
@@ -30,7 +37,8 @@ from tillroll.workspace import materialize
 GEAR_BITS = 16
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
-_CHUNKS = "array<struct<start: int, end: int, digest: long>>"
+_CHUNK = "start: int, end: int, digest: long, context_start: int, context_end: int, context: long"
+_CHUNKS = f"array<struct<{_CHUNK}, loose: boolean>>"
 _MARGINS = pa.schema({"digest": pa.int64(), "before": pa.binary(), "after": pa.binary()})
 
 
@@ -50,27 +58,57 @@ def _spaced(ties: np.ndarray, radius: int, length: int) -> np.ndarray:
     return opens | (np.diff(stretch, prepend=-1) != 0)
 
 
-def chunk_lists(texts: list[bytes], radius: int, stutter_words: int = 50) -> pa.Array:
-    """Each text's chunks, as positions of words and a digest.
-
-    Inner chunks exceed ``radius`` words, except beside a stutter, whose own have about ``stutter_words``.
+def _contexts(
+    words: Words, starts: np.ndarray, ends: np.ndarray, ties: np.ndarray, radius: int, min_words: int
+) -> dict[str, pa.Array]:
+    """Each chunk's context, null if it anchors no window, and whether a window without anchor opens in it."""
+    # A cut depends on the hashes within the radius, and a hash on at most GEAR_BITS / 2 words.
+    lead, trail = radius + GEAR_BITS // 2 - 1, radius + 1
+    # Which ties are cuts depends on where their stutter began, and that may lie outside the window.
+    firm = np.flatnonzero(np.searchsorted(ties, starts) == np.searchsorted(ties, ends, "right"))
+    windows = words.window_starts(min_words)
+    following = np.searchsorted(starts[firm], windows + lead)
+    fits = np.append(ends[firm], len(words))[following] + trail <= windows + min_words
+    loose = np.zeros(len(starts), bool)
+    loose[np.searchsorted(starts, windows[~fits], "right") - 1] = True
+
+    anchors, windows = firm[following[fits]], windows[fits]
+    opens, closes = np.diff(anchors, prepend=-1) != 0, np.diff(anchors, append=-1) != 0
+    first, last = starts.copy(), starts.copy()
+    first[anchors[opens]], last[anchors[closes]] = windows[opens], windows[closes] + min_words
+    offsets, unused = words.first[words.owner[starts]], first == last
+    return {
+        "context_start": pa.array((first - offsets).astype(np.int32), mask=unused),
+        "context_end": pa.array((last - offsets).astype(np.int32), mask=unused),
+        "context": pa.array(words.run_hashes(first, last).view(np.int64), mask=unused),
+        "loose": pa.array(loose),
+    }
+
+
+def chunk_lists(texts: list[bytes], radius: int, min_words: int = 50) -> pa.Array:
+    """Each text's chunks, as positions of words and a digest, with their contexts.
+
+    Inner chunks exceed ``radius`` words, except beside a stutter, whose own have about ``min_words``.
     """
     # The padding keeps one text's bytes out of the next one's hashes, and the gaps do so for the minima.
-    words = Words([b" " * GEAR_BITS + text for text in texts])
+    # With single spaces, copies get the same cuts however they are laid out.
+    words = Words([b" " * GEAR_BITS + b" ".join(text.split()) for text in texts])
     slots = np.arange(len(words)) + radius * (words.owner + 1)
     values = np.full(len(words) + radius * (len(texts) + 1), 1 << GEAR_BITS)
     values[slots] = gear_hashes(words.data)[words.ends - 1]
     nearby = sliding_minimum(values, radius)
     is_cut = values[slots] <= np.minimum(nearby[slots - radius], nearby[slots + 1])
     ties = np.flatnonzero(is_cut & (values[slots] == nearby[slots - radius]))
-    is_cut[ties] = _spaced(slots[ties], radius, stutter_words)
+    is_cut[ties] = _spaced(slots[ties], radius, min_words)
     is_cut[words.first[:-1][words.counts > 0]] = True
 
     starts = np.flatnonzero(is_cut)
     ends, owners = np.append(starts, len(words))[1:], words.owner[starts]
     positions = [(bound - words.first[owners]).astype(np.int32) for bound in (starts, ends)]
     digests = words.run_hashes(starts, ends).view(np.int64)
-    chunks = pa.StructArray.from_arrays([*positions, digests], ["start", "end", "digest"])
+    contexts = _contexts(words, starts, ends, ties, radius, min_words)
+    names = ["start", "end", "digest", *contexts]
+    chunks = pa.StructArray.from_arrays([*positions, digests, *contexts.values()], names)
     return list_array(np.bincount(owners, minlength=len(texts)), chunks)
 
 
@@ -87,6 +125,24 @@ def _margins(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_pylist(margins, _MARGINS)
 
 
+def _windows(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The place and the hash of every window within the listed spans, which may overlap or overrun a text."""
+    for block in in_blocks(batches):
+        words, spans = Words(block["text"].to_pylist()), block["spans"]
+        owners = np.repeat(np.arange(len(block)), spans.value_lengths().to_numpy())
+        starts, ends = (pc.struct_field(spans.flatten(), side).to_numpy() for side in ("start", "end"))
+        counts = np.minimum(ends, words.counts[owners]) - starts - min_words + 1
+        windows = np.unique(ranges(words.first[owners] + starts, counts))
+        owners = words.owner[windows]
+        yield pa.record_batch(
+            {
+                **{name: block[name].take(owners) for name in KEY},
+                "start": (windows - words.first[owners]).astype(np.int32),
+                "digest": words.run_hashes(windows, windows + min_words).view(np.int64),
+            }
+        )
+
+
 def _agreement(one: Sequence[bytes], other: Sequence[bytes]) -> int:
     differences = (index for index, (left, right) in enumerate(zip(one, other)) if left != right)
     return next(differences, min(len(one), len(other)))
@@ -105,24 +161,52 @@ def _long_runs(words: Words, ends_of_runs: list[dict], min_words: int) -> list[S
     return [(start, end) for start, end in merged(runs) if end - start >= min_words]
 
 
-def _shared_chunks(texts: DataFrame, radius: int, stutter_words: int) -> DataFrame:
-    """Every occurrence of a chunk that several documents have, with the ``first`` of those documents."""
-    chunker = partial(chunk_lists, radius=radius, stutter_words=stutter_words)
-    chunked = texts.select(*KEY, per_text(chunker, _CHUNKS).alias("chunks"))
-    chunks = materialize(chunked, "chunks").select(*KEY, F.inline("chunks"))
-    owners = chunks.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-    shared = owners.where(F.col("first") < F.col("last")).drop("last")
+def _spans_to_cut(words: Words, marks: list[dict], min_words: int) -> list[Span]:
+    """The marks without a margin are copies as they stand; the others are the outer chunks of runs."""
+    copies, ends_of_runs = [], []
+    for mark in marks:
+        if mark["before"] is None and mark["after"] is None:
+            copies.append((mark["start"], mark["end"]))
+        else:
+            ends_of_runs.append(mark)
+    return copies + _long_runs(words, ends_of_runs, min_words)
+
+
+def _shared(places: DataFrame, *measures: Column) -> DataFrame:
+    """The places whose ``digest`` several documents have, with the ``first`` of those and its measures."""
+    owners = places.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), *measures)
+    return attach(places, owners.where(F.col("first") < F.col("last")).drop("last"), "digest")
+
+
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
     # Left to the garbage collector, these shuffles would often stay on disk beside that of the texts.
-    with overriding(texts.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(attach(chunks, shared, "digest").distinct(), "shared-chunks")
+    with overriding(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows, purpose)
+
+
+def _copied_spans(texts: DataFrame, chunks: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
+    """Spans that cover exactly the windows that an earlier document has."""
+    context = [F.col("context_start").alias("start"), F.col("context_end").alias("end")]
+    anchors = shared.where(F.isnotnull("context")).select(*KEY, *context, "digest", "context")
+    anchors = _stored(_shared(anchors, (F.min("context") < F.max("context")).alias("varies")), "anchors")
+    is_later = F.col("doc") > F.col("first")
+
+    loose = chunks.where("loose").select(*KEY, "start", F.col("end") + (min_words - 1))
+    unsettled = anchors.where("varies").select(*KEY, "start", "end").union(loose)
+    listed = unsettled.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    windows = beside(texts, listed, "inner").mapInArrow(
+        partial(_windows, min_words=min_words), "doc long, version long, start int, digest long"
+    )
+    copied = _shared(windows).where(is_later).select(*KEY, "start", F.col("start") + min_words)
+    return anchors.where(~F.col("varies") & is_later).select(*KEY, "start", "end").union(copied)
 
 
 def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 4) -> DataFrame:
     """Cut from each text the runs of at least ``min_words`` words whose chunks earlier documents have.
 
-    Chunks have about ``2 * radius + 1`` words, so with the defaults a passage that holds no whole chunk,
-    and is missed, is very rare. A stutter, in which a phrase of up to ``radius`` words repeats, must be a
-    little longer than the minimum in both texts, and some words at its edges may stay.
+    Every passage of that length that one earlier document has is cut in full, whatever the radius. Chunks
+    have about ``2 * radius + 1`` words. A passage pieced together from shorter ones is cut too, as far as
+    its chunks and the words beside their first occurrences cover it.
 
     Words end at ASCII white space and compare exactly. The first document with a passage keeps it, however
     often it repeats it. Every row is returned, with its new ``text`` (null stays null), ``removed_words``,
@@ -131,7 +215,12 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 4
     if min_words < 1 or radius < 1:
         raise ValueError("min_words and radius must be positive")
     texts = keyed(docs)
-    shared = _shared_chunks(texts, radius, min_words)
+    chunker = partial(chunk_lists, radius=radius, min_words=min_words)
+    chunked = texts.select(*KEY, per_text(chunker, _CHUNKS).alias("chunks"))
+    chunks = materialize(chunked, "chunks").select(*KEY, F.inline("chunks"))
+    shared = _stored(_shared(chunks.drop("loose")).distinct(), "shared-chunks")
+    copies = _copied_spans(texts, chunks, shared, min_words)
+
     in_text = Window.partitionBy(*KEY).orderBy("start")
     outer = (
         shared.where(F.col("doc") > F.col("first"))
@@ -143,14 +232,17 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 4
     originals = shared.where(F.col("doc") == F.col("first")).groupBy("digest")
     originals = originals.agg(F.min(F.struct(*KEY, "start", "end")).alias("place"))
     wanted = attach(originals, outer.select("digest").distinct(), "digest", "left_semi")
-    chunks = F.collect_list(F.struct("digest", "start", "end")).alias("chunks")
-    listed = wanted.select("digest", "place.*").groupBy(*KEY).agg(chunks)
+    places = F.collect_list(F.struct("digest", "start", "end")).alias("chunks")
+    listed = wanted.select("digest", "place.*").groupBy(*KEY).agg(places)
     margins = beside(texts, listed, "inner").mapInArrow(
         partial(_margins, reach=min_words), "digest long, before binary, after binary"
     )
 
     before, after = F.when(F.col("opens"), F.col("before")), F.when(F.col("closes"), F.col("after"))
-    mark = F.struct("start", "end", before.alias("before"), after.alias("after"))
-    marked = attach(outer, margins, "digest").groupBy(*KEY)
+    ends_of_runs = attach(outer, margins, "digest").select(
+        *KEY, "start", "end", before.alias("before"), after.alias("after")
+    )
+    mark = F.struct("start", "end", "before", "after")
+    marked = union_all([ends_of_runs, copies]).groupBy(*KEY)
     marks = marked.agg(F.sort_array(F.collect_list(mark)).alias("marks"))
-    return cut_passages(docs, texts, marks, partial(_long_runs, min_words=min_words))
+    return cut_passages(docs, texts, marks, partial(_spans_to_cut, min_words=min_words))
