@@ -89,18 +89,27 @@ def test_chunks_also_cut_a_passage_that_is_pieced_together(spark):
     assert {(row.doc_id, row.text) for row in found} == {*rows[:2], (3, "<3 3>")}
 
 
-@pytest.mark.parametrize(("method", "words_missed"), [(METHODS[0], 0), (METHODS[1], 8)])
-def test_stutters_of_different_lengths_are_cut_but_for_their_edges(spark, method, words_missed):
+@pytest.mark.parametrize("method", METHODS)
+def test_stutters_of_different_lengths_are_cut_exactly(spark, method):
     phrases = ["and", "buy now", "one two three", "a b c d"]
     rows = [
         (doc_id, f"{prose(doc_id, 20)} <{doc_id} {f'{phrase} ' * times}{doc_id}>")
         for number, phrase in enumerate(phrases)
         for doc_id, times in enumerate([11, 400, 170, 93], start=10 * number)
     ]
-    found, exact = method(documents(spark, rows)).collect(), dict(kept_by_hand(rows, 50))
+    found = check(method(documents(spark, rows)), rows, 50)
     assert {row.doc_id for row in found if row.removed_words} == {n for n, _ in rows if n % 10 > 1}
-    missed = [len(words_of(row.text)) - len(exact[row.doc_id]) for row in found]
-    assert 0 <= min(missed) and max(missed) <= words_missed
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_a_stutter_is_cut_although_the_earlier_one_barely_has_the_minimum_length(spark, method):
+    rows = [
+        (doc_id, f"{prose(doc_id, 20)} <{doc_id} {' '.join((phrase.split() * length)[:length])} {doc_id}>")
+        for number, phrase in enumerate(["a", "spam", "buy now", "one two three"])
+        for doc_id, length in enumerate([52, 135, 50, 49], start=10 * number)
+    ]
+    found = check(method(documents(spark, rows)), rows, 50)
+    assert sorted(row.removed_words for row in found if row.removed_words) == [50] * 4 + [135] * 4
 
 
 @pytest.mark.parametrize("length", [1, 9, 12])
