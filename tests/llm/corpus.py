@@ -49,6 +49,7 @@ ODD_ROWS = [
     (907, prose("one text", 60)),
     (907, prose("another text", 60)),
     (-5, "la " * 200),
+    (2**63 - 1, prose("greatest id", 80)),
     (None, prose("no id", 80)),
     (None, None),
 ]

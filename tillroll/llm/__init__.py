@@ -3,7 +3,7 @@
 The operators take a DataFrame with an integer ``doc_id`` and a ``text``, and agree on odd rows:
 
 - A null text is an empty text, and a text is always processed whole.
-- Where one document must be preferred, the smaller id wins. A null id loses to every other.
+- Where one document must be preferred, the smaller id wins. A null id counts as the greatest.
 - Rows that are equal in id and text are one document, and each of them gets that document's result.
   Rows that share only the id are different documents, of which neither is the earlier.
 - Other columns may have any name. Where an operator adds columns to its input, they replace input

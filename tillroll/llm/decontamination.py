@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.documents import KEY, NO_ID, keyed, let, per_text, unkeyed
+from tillroll.llm.documents import KEY, id_in, keyed, let, per_text, unkeyed
 from tillroll.llm.words import ALPHANUMERIC, Words, list_array
 from tillroll.operators.joins import attach
 from tillroll.workspace import materialize, materialize_measuring
@@ -145,7 +145,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     )
     positions = F.coalesce("positions", F.array().cast("array<int>"))
     return attach(scanned, found, KEY, "left").select(
-        F.nullif("doc", F.lit(NO_ID)).alias("doc_id"),
+        id_in(F.struct(*KEY)).alias("doc_id"),
         "n_words",
         F.size(positions).cast("long").alias("n_hit"),
         let(positions, _spans).alias("spans"),

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.words import text_blocks
 
-# A document's id, or NO_ID, and a hash of its text. Neither is ever null.
+# A document's id and a hash of its text, neither of which is ever null. A null id becomes the greatest
+# number. The hash is negative unless the id is null, which tells the two apart and sorts the null last.
 KEY = ["doc", "version"]
-NO_ID = 2**63 - 1
+GREATEST = 2**63 - 1
 
 
 def quoted(name: str) -> Column:
@@ -22,14 +23,20 @@ def quoted(name: str) -> Column:
 
 def keyed(docs: DataFrame) -> DataFrame:
     """The key, the ``text`` as bytes, and all other columns inside ``row``, where no name can clash."""
+    hashed = F.xxhash64("text").bitwiseAND(GREATEST)
     return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-        F.xxhash64("text").alias("version"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(GREATEST)).alias("doc"),
+        F.when(F.isnull("doc_id"), hashed).otherwise(F.bitwise_not(hashed)).alias("version"),
         F.col("text").cast("binary").alias("text"),
         F.struct(*(quoted(name) for name in docs.columns if name != "text")).alias("row"),
     )
 
 
+def id_in(key: Column) -> Column:
+    """The ``doc_id`` that a struct of the key's columns stands for."""
+    return F.when(key["version"] < 0, key["doc"])
+
+
 def unpacked(rows: DataFrame, like: DataFrame, **added: Column) -> DataFrame:
     """The columns of ``like`` out of the struct ``row``, and those that are added or replace one of them."""
     kept = [F.col("row")[name].alias(name) for name in like.columns if name.lower() not in added]

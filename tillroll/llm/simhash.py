@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillroll.llm.documents import KEY, NO_ID, beside, keyed, per_text, unkeyed
+from tillroll.llm.documents import KEY, beside, id_in, keyed, per_text, unkeyed
 from tillroll.llm.words import cuts_by_weight, ranges, scramble
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import attach
@@ -212,9 +212,9 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, max_dista
     words share the fingerprint zero, and so a component. Only a component without any id has a null one.
     """
     return _with_leaders(docs, shingle_words, max_distance).select(
-        F.nullif("doc", F.lit(NO_ID)).alias("doc_id"),
+        id_in(F.struct(*KEY)).alias("doc_id"),
         "fingerprint",
-        F.nullif("leader.doc", F.lit(NO_ID)).alias("component_id"),
+        id_in(F.col("leader")).alias("component_id"),
     )
 
 
