@@ -7,9 +7,9 @@ instead. Chunks are deduplicated by digest: one that an earlier document has is
 
 A passage rarely begins or ends at a cut, so its edges are settled by windows of the minimum length. A
 window's anchor is the first chunk in it that the window's own words decide, which is thus the same in every
-copy. The windows with one anchor make up that chunk's context. If all occurrences of a chunk have the same
-context, the later ones are copies as a whole. If not, their windows are hashed and compared one by one, as
-are all windows without an anchor, such as those in a stutter.
+copy. The windows with one anchor make up that chunk's context. A context that an earlier document has is a
+copy as a whole. Where a chunk has several contexts, the windows of the first occurrence of each are hashed
+and compared one by one, as are all windows without an anchor, such as those in a stutter.
 
 A passage may also be pieced together from shorter ones. For those, each run of copied chunks is extended
 by the words that also stand beside its outer chunks in their first document, and then its length is judged.
@@ -23,22 +23,24 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import KEY, beside, keyed, per_text
-from tillroll.llm.passages import Span, cut_passages, merged
+from tillroll.llm.passages import Span, cut_passages, merged, salted_places
 from tillroll.llm.words import Words, in_blocks, list_array, ranges, scramble, sliding_minimum
 from tillroll.operators.joins import attach, union_all
-from tillroll.session import overriding
 from tillroll.workspace import materialize
 
 # The hash has 16 bits and is shifted by one for each byte, so it forgets all but the last 16 bytes.
 GEAR_BITS = 16
 GEAR = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 
-_CHUNK = "start: int, end: int, digest: long, context_start: int, context_end: int, context: long"
-_CHUNKS = f"array<struct<{_CHUNK}, loose: boolean>>"
+_CHUNKS = (
+    "doc long, version long, start int, end int, digest long, "
+    "context_start int, context_end int, context long, loose boolean, salt long"
+)
+_WINDOWS = "doc long, version long, start int, digest long, salt long"
 _MARGINS = pa.schema({"digest": pa.int64(), "before": pa.binary(), "after": pa.binary()})
 
 
@@ -112,6 +114,12 @@ def chunk_lists(texts: list[bytes], radius: int, min_words: int = 50) -> pa.Arra
     return list_array(np.bincount(owners, minlength=len(texts)), chunks)
 
 
+def _chunks(block: pa.RecordBatch, radius: int, min_words: int) -> pa.RecordBatch:
+    lists = chunk_lists([text or b"" for text in block["text"].to_pylist()], radius, min_words)
+    owners, chunks = block.select(KEY).take(pc.list_parent_indices(lists)), lists.flatten()
+    return pa.record_batch([*owners.columns, *chunks.flatten()], [*KEY, *chunks.type.names])
+
+
 def _margins(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
     """The words before and after each of the listed chunks."""
     for block in in_blocks(batches):
@@ -125,22 +133,21 @@ def _margins(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_pylist(margins, _MARGINS)
 
 
-def _windows(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+def _windows(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     """The place and the hash of every window within the listed spans, which may overlap or overrun a text."""
-    for block in in_blocks(batches):
-        words, spans = Words(block["text"].to_pylist()), block["spans"]
-        owners = np.repeat(np.arange(len(block)), spans.value_lengths().to_numpy())
-        starts, ends = (pc.struct_field(spans.flatten(), side).to_numpy() for side in ("start", "end"))
-        counts = np.minimum(ends, words.counts[owners]) - starts - min_words + 1
-        windows = np.unique(ranges(words.first[owners] + starts, counts))
-        owners = words.owner[windows]
-        yield pa.record_batch(
-            {
-                **{name: block[name].take(owners) for name in KEY},
-                "start": (windows - words.first[owners]).astype(np.int32),
-                "digest": words.run_hashes(windows, windows + min_words).view(np.int64),
-            }
-        )
+    words, spans = Words(block["text"].to_pylist()), block["spans"]
+    owners = np.repeat(np.arange(len(block)), spans.value_lengths().to_numpy())
+    starts, ends = (pc.struct_field(spans.flatten(), side).to_numpy() for side in ("start", "end"))
+    counts = np.minimum(ends, words.counts[owners]) - starts - min_words + 1
+    windows = np.unique(ranges(words.first[owners] + starts, counts))
+    owners = words.owner[windows]
+    return pa.record_batch(
+        {
+            **{name: block[name].take(owners) for name in KEY},
+            "start": (windows - words.first[owners]).astype(np.int32),
+            "digest": words.run_hashes(windows, windows + min_words).view(np.int64),
+        }
+    )
 
 
 def _agreement(one: Sequence[bytes], other: Sequence[bytes]) -> int:
@@ -172,33 +179,67 @@ def _spans_to_cut(words: Words, marks: list[dict], min_words: int) -> list[Span]
     return copies + _long_runs(words, ends_of_runs, min_words)
 
 
-def _shared(places: DataFrame, *measures: Column) -> DataFrame:
-    """The places whose ``digest`` several documents have, with the ``first`` of those and its measures."""
-    owners = places.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), *measures)
-    return attach(places, owners.where(F.col("first") < F.col("last")).drop("last"), "digest")
-
+def _compared(chunks: DataFrame) -> DataFrame:
+    """The chunks that are shared or loose, with what the other occurrences tell about them.
 
-def _stored(rows: DataFrame, purpose: str) -> DataFrame:
-    # Left to the garbage collector, these shuffles would often stay on disk beside that of the texts.
-    with overriding(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows, purpose)
+    A chunk is the ``original`` of its digest or ``later``, and its context is ``copied`` or ``unsettled``.
+    """
+    alike, same_context = Window.partitionBy("digest", "salt"), Window.partitionBy("digest", "salt", "context")
+    several = {name: F.min(name).over(alike) < F.max(name).over(alike) for name in (*KEY, "context")}
+    met = chunks.withColumns(
+        {
+            "later": F.col("doc") > F.min("doc").over(alike),
+            "shared": several["doc"],
+            "varies": several["version"] & several["context"] & F.isnotnull("context"),
+        }
+    )
+    copied = F.isnotnull("context") & (F.col("doc") > F.min("doc").over(same_context))
+    verdicts = {
+        "original": F.col("shared") & ~F.col("later"),
+        "copied": copied,
+        "unsettled": F.col("varies") & ~copied,
+    }
+    kept = met.where(F.col("shared") | F.col("varies") | F.col("loose"))
+    return kept.withColumns(verdicts).drop("context", "salt", "shared", "varies")
 
 
-def _copied_spans(texts: DataFrame, chunks: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
+def _copied_spans(texts: DataFrame, chunks: DataFrame, min_words: int) -> DataFrame:
     """Spans that cover exactly the windows that an earlier document has."""
-    context = [F.col("context_start").alias("start"), F.col("context_end").alias("end")]
-    anchors = shared.where(F.isnotnull("context")).select(*KEY, *context, "digest", "context")
-    anchors = _stored(_shared(anchors, (F.min("context") < F.max("context")).alias("varies")), "anchors")
-    is_later = F.col("doc") > F.col("first")
-
+    context = [*KEY, F.col("context_start").alias("start"), F.col("context_end").alias("end")]
     loose = chunks.where("loose").select(*KEY, "start", F.col("end") + (min_words - 1))
-    unsettled = anchors.where("varies").select(*KEY, "start", "end").union(loose)
+    unsettled = chunks.where("unsettled").select(context).union(loose)
     listed = unsettled.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    windows = beside(texts, listed, "inner").mapInArrow(
-        partial(_windows, min_words=min_words), "doc long, version long, start int, digest long"
+    find = partial(salted_places, find=partial(_windows, min_words=min_words), by="digest")
+    windows = beside(texts, listed, "inner").sortWithinPartitions(*KEY).mapInArrow(find, _WINDOWS)
+    first = F.min("doc").over(Window.partitionBy("digest", "salt"))
+    later = windows.withColumn("first", first).where(F.col("doc") > F.col("first"))
+    return chunks.where("copied").select(context).union(later.select(*KEY, "start", F.col("start") + min_words))
+
+
+def _ends_of_runs(texts: DataFrame, chunks: DataFrame, reach: int) -> DataFrame:
+    """The outer chunks of each run of later ones, with the words ``before`` or ``after`` their originals."""
+    in_text = Window.partitionBy(*KEY).orderBy("start")
+    outer = (
+        chunks.where("later")
+        .select(*KEY, "start", "end", "digest")
+        .repartition(*KEY)
+        .distinct()
+        .withColumn("opens", ~F.lag("end").over(in_text).eqNullSafe(F.col("start")))
+        .withColumn("closes", ~F.lead("start").over(in_text).eqNullSafe(F.col("end")))
+        .where(F.col("opens") | F.col("closes"))
+    )
+    place = F.min(F.struct(*KEY, "start", "end")).alias("place")
+    originals = chunks.where("original").groupBy("digest").agg(place)
+    wanted = attach(originals, outer.select("digest").distinct(), "digest", "left_semi")
+    places = F.collect_list(F.struct("digest", "start", "end")).alias("chunks")
+    listed = wanted.select("digest", "place.*").groupBy(*KEY).agg(places)
+    margins = beside(texts, listed, "inner").mapInArrow(
+        partial(_margins, reach=reach), "digest long, before binary, after binary"
+    )
+    before, after = F.when(F.col("opens"), F.col("before")), F.when(F.col("closes"), F.col("after"))
+    return attach(outer, margins, "digest").select(
+        *KEY, "start", "end", before.alias("before"), after.alias("after")
     )
-    copied = _shared(windows).where(is_later).select(*KEY, "start", F.col("start") + min_words)
-    return anchors.where(~F.col("varies") & is_later).select(*KEY, "start", "end").union(copied)
 
 
 def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 4) -> DataFrame:
@@ -215,34 +256,9 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 4
     if min_words < 1 or radius < 1:
         raise ValueError("min_words and radius must be positive")
     texts = keyed(docs)
-    chunker = partial(chunk_lists, radius=radius, min_words=min_words)
-    chunked = texts.select(*KEY, per_text(chunker, _CHUNKS).alias("chunks"))
-    chunks = materialize(chunked, "chunks").select(*KEY, F.inline("chunks"))
-    shared = _stored(_shared(chunks.drop("loose")).distinct(), "shared-chunks")
-    copies = _copied_spans(texts, chunks, shared, min_words)
-
-    in_text = Window.partitionBy(*KEY).orderBy("start")
-    outer = (
-        shared.where(F.col("doc") > F.col("first"))
-        .withColumn("opens", ~F.lag("end").over(in_text).eqNullSafe(F.col("start")))
-        .withColumn("closes", ~F.lead("start").over(in_text).eqNullSafe(F.col("end")))
-        .where(F.col("opens") | F.col("closes"))
-    )
-
-    originals = shared.where(F.col("doc") == F.col("first")).groupBy("digest")
-    originals = originals.agg(F.min(F.struct(*KEY, "start", "end")).alias("place"))
-    wanted = attach(originals, outer.select("digest").distinct(), "digest", "left_semi")
-    places = F.collect_list(F.struct("digest", "start", "end")).alias("chunks")
-    listed = wanted.select("digest", "place.*").groupBy(*KEY).agg(places)
-    margins = beside(texts, listed, "inner").mapInArrow(
-        partial(_margins, reach=min_words), "digest long, before binary, after binary"
-    )
-
-    before, after = F.when(F.col("opens"), F.col("before")), F.when(F.col("closes"), F.col("after"))
-    ends_of_runs = attach(outer, margins, "digest").select(
-        *KEY, "start", "end", before.alias("before"), after.alias("after")
-    )
+    find = partial(salted_places, find=partial(_chunks, radius=radius, min_words=min_words), by="digest")
+    chunks = materialize(_compared(texts.drop("row").mapInArrow(find, _CHUNKS)), "shared-chunks")
+    marked = union_all([_ends_of_runs(texts, chunks, min_words), _copied_spans(texts, chunks, min_words)])
     mark = F.struct("start", "end", "before", "after")
-    marked = union_all([ends_of_runs, copies]).groupBy(*KEY)
-    marks = marked.agg(F.sort_array(F.collect_list(mark)).alias("marks"))
+    marks = marked.groupBy(*KEY).agg(F.sort_array(F.collect_list(mark)).alias("marks"))
     return cut_passages(docs, texts, marks, partial(_spans_to_cut, min_words=min_words))

@@ -1,27 +1,58 @@
-"""Cutting passages out of texts: the last step of both ways of finding repeated ones."""
+"""What both ways of finding repeated passages share: bringing equal places together, and cutting texts."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.llm.documents import beside, unkeyed
-from tillroll.llm.words import Words, in_blocks
+from tillroll.llm.documents import GREATEST, KEY, beside, unkeyed
+from tillroll.llm.words import Words, in_blocks, text_blocks
 
 Span = tuple[int, int]
 
 # Turns the words of one text and the marks that an operator found for it into spans of words to remove.
 SpanFinder = Callable[[Words, list[dict]], Iterable[Span]]
 
+# Of the places with one hash in this much text, only a few are sent to meet those in the other texts.
+STRETCH_BYTES = 16 << 20
+CROWD = 8
+
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _CUT = "text binary, removed_words long, removed_spans array<struct<start: int, end: int>>"
 
 
+def _distinct_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
+    _, once = np.unique(np.stack([batch[name].to_numpy() for name in KEY]), axis=1, return_index=True)
+    return batch.take(once) if len(once) < len(batch) else batch
+
+
+def salted_places(
+    batches: Iterable[pa.RecordBatch], find: Callable[[pa.RecordBatch], pa.RecordBatch], by: str
+) -> Iterator[pa.RecordBatch]:
+    """The places that ``find`` yields for blocks of texts, each with a ``salt`` to group by beside ``by``.
+
+    The salt is 0, unless many documents of a stretch have the same value. Those form a group of their own,
+    and only their first document also joins the group 0. So no group grows with a passage's frequency, and
+    every place that has an earlier one still meets an earlier one. The texts must come in a fixed order.
+    """
+    for batch in map(_distinct_documents, batches):
+        for stretch in text_blocks(batch["text"], STRETCH_BYTES):
+            places = pa.concat_batches([find(block) for block in in_blocks([batch[stretch]])])
+            values, group = np.unique(places[by].to_numpy(), return_inverse=True)
+            docs, first = places["doc"].to_numpy(), np.full(len(values), GREATEST)
+            np.minimum.at(first, group, docs)
+            is_later = docs > first[group]
+            crowded = (np.bincount(group[is_later], minlength=len(values)) > CROWD)[group]
+            yield places.append_column("salt", pa.array(np.zeros_like(docs))).filter(~(crowded & is_later))
+            yield places.append_column("salt", pa.array(first[group] << 1 | 1)).filter(crowded)
+
+
 def merged(spans: Iterable[Span]) -> list[Span]:
     """The spans in order, with those that overlap or touch joined."""
     joined: list[Span] = []
