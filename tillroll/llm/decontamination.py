@@ -9,7 +9,7 @@ Words are the runs of digits, letters and non-ASCII characters, with A to Z lowe
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -18,14 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import KEY, id_in, keyed, let, per_text, unkeyed
+from tillroll.llm.filters import Wanted, filter_of
 from tillroll.llm.words import ALPHANUMERIC, Words, list_array
 from tillroll.operators.joins import attach
 from tillroll.workspace import materialize, materialize_measuring
 
-# A bitmap of the benchmark's fingerprints keeps nearly all others out of the join. It has 1,024 bits for
-# each, up to this bound of 32 MiB. Beyond that it only lets more through; the join decides.
-MAX_FILTER_BITS = 1 << 28
-
 # A seed is a fingerprint with the words of all windows of some ``length`` that kept it, from ``start``.
 _SEED = pa.struct(
     {"fingerprint": pa.int64(), "length": pa.int32(), "start": pa.int32(), "context": pa.binary()}
@@ -33,8 +30,6 @@ _SEED = pa.struct(
 _WINNOWED = "n_words long, seeds array<struct<fingerprint: long, length: int, start: int, context: binary>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
-Wanted = Callable[[np.ndarray], np.ndarray]
-
 
 def _seeds(words: Words, length: int, gram: int, wanted: Wanted | None) -> list[tuple[int, tuple]]:
     """The seeds of all windows of one length, each with the number of its text."""
@@ -74,20 +69,6 @@ def _winnow_documents(texts: list[bytes], lengths: Sequence[int], gram: int, wan
     return _winnowed(words, [seed for length in lengths for seed in _seeds(words, length, gram, wanted)])
 
 
-def _filter_of(seeds: DataFrame, count: int) -> Wanted:
-    """A test that passes all of these seeds' fingerprints and few others."""
-    bits = min(1024 << count.bit_length(), MAX_FILTER_BITS)
-    slot = F.col("fingerprint").bitwiseAND(bits - 1)
-    cells = seeds.groupBy(F.shiftright(slot, 6).alias("cell")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits")
-    )
-    filled = cells.toArrow()
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    shared = seeds.sparkSession.sparkContext.broadcast(bitmap)
-    return lambda prints: (shared.value[(prints & bits - 1) >> 6] >> (prints & 63) & 1).astype(bool)
-
-
 def _extended(seeds: DataFrame, *carried: str) -> DataFrame:
     """Every window that a seed stands for: its ``start``, ``length`` and words."""
     length = F.col("length")
@@ -118,7 +99,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tu
     item_seeds, (count, lengths) = materialize_measuring(
         items.select("item", F.inline("winnowed.seeds")), "item-seeds", F.count("*"), F.collect_set("length")
     )
-    wanted = _filter_of(item_seeds, count)
+    wanted = filter_of(item_seeds, F.col("fingerprint"), count)
     winnow = partial(_winnow_documents, lengths=list(lengths), gram=gram, wanted=wanted)
     scanned = keyed(docs).select(*KEY, per_text(winnow, _WINNOWED).alias("winnowed"))
     scanned = materialize(scanned.select(*KEY, "winnowed.*"), "document-seeds")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.chunking import remove_repeated_chunks
 from tillroll.llm.decontamination import benchmark_overlaps
+from tillroll.llm.jaccard import similar_text_components
 from tillroll.llm.language import identify_languages, train_language_model
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality_model import QualityModel, grade_documents, train_quality_model
@@ -53,6 +54,11 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its group of texts that share 80% of theirs."""
+    return similar_text_components(read_table(spark, data_dir, "documents"), 5, 0.8)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 24 shards, and where a 25th shard would put it."""
     text = F.col("text").cast("binary")
