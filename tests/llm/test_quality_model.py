@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -10,7 +11,8 @@ import pytest
 from tests.llm.corpus import INSULTS, documents, prose
 from tests.support import frame, rows_of
 from tillroll.llm.ordinal import fit_cumulative_link
-from tillroll.llm.quality_model import grade_documents, select_documents, train_quality_model
+from tillroll.llm.quality_model import QualityModel, grade_documents, select_documents, train_quality_model
+from tillroll.llm.words import Words
 
 RATINGS = "doc_id long, grade int"
 
@@ -82,3 +84,28 @@ def test_without_two_grades_all_texts_fare_alike_and_blank_ones_go(spark, docs,
     graded = grade_documents(documents(spark, [(1, "words"), (2, None), (3, " \n")]), model, min_grade=2)
     blank = (expected[0], 0, False)
     assert rows_of(graded.drop("text")) == [(1, *expected), (2, *blank), (3, *blank)]
+
+
+def test_every_feature_with_enough_evidence_is_kept(spark):
+    vocabularies = [" ".join(f"{side}{number:x}" for number in range(3000)) for side in "gh"]
+    docs = documents(spark, [(n, f"{vocabularies[n % 2]} only{n}") for n in range(40)])
+    model = train_quality_model(docs, frame(spark, [(n, n % 2) for n in range(40)], RATINGS), penalty=0)
+    assert len(model.features) >= 6000
+
+
+def test_scores_follow_from_words_stems_and_ratios_by_hand(spark):
+    def feature(word, stem=False):
+        hashed = Words([word]).hashes()
+        return int((~hashed if stem else hashed)[0] >> 16)
+
+    # A word, a recurring word, a four-letter stem, and over a tenth of digits: the last ratio's third step.
+    weights = {feature(b"good"): 1.5, feature(b"bad") ^ 0x5555_5555_5555: -2, feature(b"help", True): 0.25}
+    weights[3 * 7 + 2] = -0.5
+    features, values = map(np.array, zip(*sorted(weights.items())))
+    model = QualityModel(np.array([1, 2, 5]), np.array([-1.0, 0.5]), features, values)
+    scores = {"Good, good!": 1.5, "bad": 0, "bad BAD helpful": -1.75, "help": 0, "good 12": 1.0}
+    graded = grade_documents(documents(spark, enumerate(scores)), model, min_grade=3).collect()
+    for row in graded:
+        second, third = (1 / (1 + math.exp(threshold - scores[row.text])) for threshold in (-1.0, 0.5))
+        assert row.expected_grade == pytest.approx(1 * (1 - second) + 2 * (second - third) + 5 * third)
+        assert (row.tail_probability, row.kept) == (pytest.approx(third), third >= 0.5)

@@ -5,12 +5,19 @@ from __future__ import annotations
 import numpy as np
 
 _MIN_GAP = 1e-3
+_STEP = 1 << 19
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _sums(into: np.ndarray, taken_from: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
+    """The product of a 0/1 matrix and a vector, in steps so that no copy of the matrix is needed."""
+    parts = (slice(start, start + _STEP) for start in range(0, len(into), _STEP))
+    return sum((np.bincount(into[p], values.take(taken_from[p]), length) for p in parts), np.zeros(length))
+
+
 def fit_cumulative_link(
     rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, width: int, penalty: float, iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -25,7 +32,7 @@ def fit_cumulative_link(
     parameters = np.concatenate([np.zeros(width), np.diff(np.log(below / (1 - below)), prepend=0)])
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, iterations + 1):
-        scores = np.bincount(rows, parameters[columns], len(levels))
+        scores = _sums(rows, columns, parameters, len(levels))
         bounds = np.concatenate([[-np.inf], np.cumsum(parameters[width:]), [np.inf]])
         lower, upper = bounds[levels], bounds[levels + 1]
         # The likelihood is sigmoid(upper - score) * sigmoid(score - lower) * (1 - exp(lower - upper)).
@@ -33,7 +40,7 @@ def fit_cumulative_link(
         squeeze = 1 / np.expm1(upper - lower)
         by_bound = np.bincount(levels, too_low + squeeze, len(sizes))[1:]
         by_bound -= np.bincount(levels, too_high + squeeze, len(sizes))[:-1]
-        by_weight = np.bincount(columns, (too_high - too_low)[rows], width)
+        by_weight = _sums(columns, rows, too_high - too_low, width)
         gradient = np.concatenate([by_weight, np.cumsum(by_bound[::-1])[::-1]])
 
         momentum += 0.2 * (gradient - momentum)

@@ -9,11 +9,14 @@ habit from a chance match.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,22 +99,38 @@ def _rated_texts(docs: DataFrame, ratings: DataFrame, max_ratings: int) -> DataF
     return stored.join(F.broadcast(bounded), "version", "left_semi")
 
 
-def _telling_features(sample: DataFrame, sizes: dict[int, int], limit: int, least: float) -> np.ndarray:
-    """The features whose texts' grades differ most from all grades, by a likelihood-ratio test."""
+def _telling_features(sample: DataFrame, sizes: dict[int, int], least: float) -> np.ndarray:
+    """Every feature whose texts' grades differ from all grades by a likelihood-ratio test."""
     observed = [F.count_if(F.col("grade") == grade) for grade in sizes]
     expected = [F.count("*") * size / sum(sizes.values()) for size in sizes.values()]
     terms = (F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in zip(observed, expected))
     occurrences = sample.select("grade", F.explode("features").alias("feature"))
     tested = occurrences.groupBy("feature").agg((2 * sum(terms)).alias("evidence"))
-    best = tested.where(F.col("evidence") >= least).orderBy(F.desc("evidence"), "feature").limit(limit)
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    return np.sort(tested.where(F.col("evidence") >= least).select("feature").toArrow()["feature"].to_numpy())
+
+
+def _places_among(known: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which features are among the ascending known ones, and where those stand."""
+    place = np.searchsorted(known, features)
+    is_known = np.append(known, -1)[place] == features
+    return is_known, place[is_known]
+
+
+def _as_columns(batches: Iterable[pa.RecordBatch], telling: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Replace each text's features by the numbers of its telling ones, which is far less to collect."""
+    for batch in batches:
+        lists = batch["features"]
+        is_known, columns = _places_among(telling.value, lists.flatten().to_numpy())
+        counts = np.bincount(pc.list_parent_indices(lists).to_numpy()[is_known], minlength=len(batch))
+        yield batch.select(["version", "grade"]).append_column(
+            "columns", list_array(counts, columns.astype(np.int32))
+        )
 
 
 def train_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
     max_ratings: int = 20_000,
-    max_features: int = 4096,
     min_evidence: float = 10.0,
     penalty: float = 0.025,
     iterations: int = 200,
@@ -119,7 +138,7 @@ def train_quality_model(
     """Fit the model to ``ratings`` of ``doc_id`` and an integer ``grade``, where greater is better.
 
     The fit reads at most ``max_ratings`` rated documents, chosen by a hash of the id. Spark extracts their
-    features and picks the ``max_features`` most telling; only that bounded matrix is collected. Ratings
+    features and keeps all that reach ``min_evidence``; only that matrix of the sample is collected. Ratings
     with a null id or grade, or without a document, are ignored. Of several ratings of one document or of
     equal texts, the lowest counts once. Without two different grades, all texts get the same scores.
 
@@ -132,12 +151,13 @@ def train_quality_model(
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, np.int64), np.empty(0))
 
-    features = _telling_features(sample, sizes, max_features, min_evidence)
-    telling = F.array_intersect("features", F.lit(features.tolist()).cast("array<long>"))
-    matrix = sample.withColumn("features", telling).toArrow().sort_by("version")
-    present, levels = matrix["features"].combine_chunks(), np.searchsorted(grades, matrix["grade"].to_numpy())
-    rows = np.repeat(np.arange(len(present)), present.value_lengths().to_numpy())
-    columns = np.searchsorted(features, present.flatten().to_numpy())
+    features = _telling_features(sample, sizes, min_evidence)
+    numbering = partial(_as_columns, telling=docs.sparkSession.sparkContext.broadcast(features))
+    matrix = sample.mapInArrow(numbering, "version long, grade int, columns array<int>").toArrow()
+    matrix = matrix.sort_by("version").combine_chunks()
+    present, levels = matrix["columns"].chunk(0), np.searchsorted(grades, matrix["grade"].to_numpy())
+    rows = np.repeat(np.arange(len(present), dtype=np.int32), present.value_lengths().to_numpy())
+    columns = present.flatten().to_numpy()
     strength = penalty * len(levels) ** 0.5
     weights, thresholds = fit_cumulative_link(rows, columns, levels, len(features), strength, iterations)
     return QualityModel(grades, thresholds, features[weights != 0], weights[weights != 0])
@@ -145,9 +165,8 @@ def train_quality_model(
 
 def _grade(texts: list[bytes], model: QualityModel, min_grade: int) -> pa.Array:
     owners, features = _features(texts)
-    place = np.searchsorted(model.features, features)
-    known = np.append(model.features, -1)[place] == features
-    scores = np.bincount(owners[known], model.weights[place[known]], len(texts)).astype(np.float64)
+    is_known, places = _places_among(model.features, features)
+    scores = np.bincount(owners[is_known], model.weights[places], len(texts)).astype(np.float64)
     # Column k is the probability of reaching the k-th grade; the last is that of exceeding them all.
     reaching = sigmoid(scores[:, None] - np.concatenate([[-np.inf], model.thresholds, [np.inf]]))
     expected, tail = pa.nulls(len(texts), pa.float64()), np.ones(len(texts))
