@@ -5,14 +5,18 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import random
 import re
 import zlib
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, in_any_order, rows_of
+from tillroll.llm import filters, warc
 from tillroll.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
+from tillroll.session import overriding
 
 PAGES = "page_id long, url string, payload binary"
 LOOKALIKE = b"<p>\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\xff\0</p>"
@@ -45,16 +49,18 @@ def resolved_records(spark, folder):
 
 @pytest.mark.parametrize("min_bytes", [0, 14])
 def test_every_payload_comes_back_and_is_stored_once(spark, tmp_path, min_bytes):
-    write_archives(frame(spark, ROWS, PAGES), str(tmp_path / "warc"), min_bytes, records_per_file=8)
+    clashing = dict.fromkeys(["date", "sha1", "size", "original", "value", "volume"], F.lit("mine"))
+    pages = frame(spark, ROWS, PAGES).withColumns(clashing)
+    write_archives(pages, str(tmp_path / "warc"), min_bytes, file_bytes=3000)
     assert resolved_records(spark, tmp_path / "warc") == in_any_order(expected_records(min_bytes))
-    plain = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "warc").glob("part-*"))
+    plain = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "warc").rglob("part-*"))
     assert plain.count(b"<p>common</p>") == (29 if min_bytes else 1) and b"\nInjected" not in plain
 
 
 def test_each_record_is_a_gzip_member_and_a_revisit_names_its_response(spark, tmp_path):
     noon = datetime(2025, 1, 6, 12, tzinfo=timezone.utc)
     write_archives(frame(spark, ROWS[:2], PAGES), str(tmp_path / "warc"), captured_at=noon)
-    rest, fields = b"".join(file.read_bytes() for file in (tmp_path / "warc").glob("part-*")), {}
+    rest, fields = b"".join(file.read_bytes() for file in (tmp_path / "warc").rglob("part-*")), {}
     while rest:
         member = zlib.decompressobj(31)
         head, _, block = member.decompress(rest).partition(b"\r\n\r\n")
@@ -93,3 +99,34 @@ def test_damage_is_reported_and_a_revisit_without_a_response_stays_unresolved(sp
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(frame(spark, [], PAGES), str(tmp_path / "warc"))
     assert resolved_records(spark, tmp_path / "warc") == []
+
+
+def test_files_are_bounded_in_bytes_however_large_the_pages_are(spark, tmp_path):
+    sizes = [40_000] * 20 + [250_000] + [10] * 50
+    rows = [(n, None, random.Random(n).randbytes(size)) for n, size in enumerate(sizes)]
+    write_archives(frame(spark, rows, PAGES).coalesce(1), str(tmp_path / "warc"), file_bytes=100_000)
+    *usual, largest = sorted(file.stat().st_size for file in (tmp_path / "warc").rglob("part-*"))
+    assert len(usual) == 11 and max(usual) <= 100_000 and largest < 251_000
+    read = read_archives(spark, str(tmp_path / "warc"))
+    assert rows_of(read, "page_id", "payload") == in_any_order((n, payload) for n, _, payload in rows)
+
+
+@pytest.mark.parametrize(("filter_bits", "most_joined"), [(filters.MAX_FILTER_BITS, 15), (1024, 3000)])
+def test_few_payloads_are_joined_and_a_crowded_filter_changes_no_record(
+    spark, tmp_path, monkeypatch, filter_bits, most_joined
+):
+    joined, attach = [], warc.attach
+
+    def watching(rows, *arguments):
+        joined.extend([rows.count()] if "payload" in rows.columns else [])
+        return attach(rows, *arguments)
+
+    monkeypatch.setattr(warc, "attach", watching)
+    monkeypatch.setattr(filters, "MAX_FILTER_BITS", filter_bits)
+    pages = spark.range(3000).selectExpr("id AS page_id", "'' AS url", "string(greatest(id, 999)) AS payload")
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        write_archives(pages, str(tmp_path / "warc"))
+    read = resolve_revisits(read_archives(spark, str(tmp_path / "warc"), payloads=False))
+    expected = [(n, 999 if n < 999 else None) for n in range(3000)]
+    assert rows_of(read, "page_id", "refers_to") == in_any_order(expected)
+    assert len(joined) == 1 and joined[0] <= most_joined

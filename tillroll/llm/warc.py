@@ -1,8 +1,9 @@
 """Web archives that hold each payload once, with revisit records for its other captures.
 
 Only headers are shuffled by payload digest, and they are reduced before the shuffle, so a payload that
-a third of all pages share costs no more than another. Spark's own writer commits the files, which
-makes them safe against lost executors on any file system.
+a third of all pages share costs no more than another. Two bounded filters then tell nearly every page
+whether it is a revisit, so payloads go from the scan to the files without a shuffle. Spark's own writer
+commits the files, which makes them safe against lost executors on any file system.
 """
 
 from __future__ import annotations
@@ -18,27 +19,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.llm.filters import filter_of, passes
 from tillroll.llm.warc_format import record, records
 from tillroll.llm.words import BLOCK_BYTES, text_blocks
 from tillroll.operators.joins import attach
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, materialize_measuring
 
 HEADERS = (
     "file string, record_type string, record_id string, page_id long, url string, date string, "
     "refers_to_record string, payload_digest string, payload_bytes long"
 )
 
+FILE_BYTES = 64 << 20
 
-def _encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records without their last byte, a zero, which the text writer puts back as the line separator.
 
-    A gzip member ends in the high byte of its length. Where that is not zero, an empty member follows.
+def _encode(batches: Iterable[pa.RecordBatch], file_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Records, each with the ``volume`` that numbers its file within the task.
+
+    They lack their last byte, a zero, which the text writer puts back as the line separator. A gzip member
+    ends in the high byte of its length. Where that is not zero, an empty member follows.
     """
+    volume = filled = 0
     for batch in batches:
         for block in text_blocks(batch["payload"]):
-            members = [record(page) for page in batch[block].to_pylist()]
-            ended = [member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members]
-            yield pa.record_batch({"value": [member[:-1] for member in ended]})
+            values, volumes = [], []
+            for member in map(record, batch[block].to_pylist()):
+                member += gzip.compress(b"", mtime=0) if member[-1] else b""
+                if filled and filled + len(member) > file_bytes:
+                    volume, filled = volume + 1, 0
+                filled += len(member)
+                values.append(member[:-1])
+                volumes.append(volume)
+            yield pa.record_batch({"value": values, "volume": volumes})
 
 
 def write_archives(
@@ -46,21 +58,37 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
-    records_per_file: int = 10_000,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``payload`` to a new folder, gzipped.
 
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the largest id is a response,
     and the others revisit it. A null payload is empty, a null url is ``about:blank``, and a null id is the
-    smallest. Rows that tie for the largest id are all responses. The files have Spark's ``part-`` names.
+    smallest. Rows that tie for the largest id are all responses. Other columns are ignored, whatever their
+    names, and no rows give a folder without archives.
+
+    The files are ``volume=<n>/part-*``. None exceeds ``file_bytes``, unless it holds just one record.
     """
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    _write(pages, F.lit(date), folder, min_revisit_bytes, records_per_file)
+    _write(pages, F.lit(date), folder, min_revisit_bytes, file_bytes)
 
 
-def _write(
-    pages: DataFrame, date: Column, folder: str, min_revisit_bytes: int, records_per_file: int
-) -> None:
+def _responses(captures: DataFrame, headers: DataFrame, revisits: DataFrame, count: int) -> DataFrame:
+    """The captures that are none of ``count`` revisits.
+
+    One that fails the filter of the revisits is a response. One that passes it, but not the filter of the
+    responses that pass it, is a revisit. Only the few that pass both are joined, with their payloads.
+    """
+    key, capture = ["page_id", "sha1"], F.xxhash64("page_id", "url", "date")
+    rehashed = F.xxhash64(capture)
+    may_revisit = passes(filter_of(revisits, capture, count), capture)
+    mistaken = attach(headers.where(may_revisit), revisits.select(key), key, "left_anti")
+    may_respond = passes(filter_of(mistaken, rehashed, count), rehashed)
+    doubtful = attach(captures.where(may_revisit & may_respond), revisits.select(key), key, "left_anti")
+    return captures.where(~may_revisit).union(doubtful)
+
+
+def _write(pages: DataFrame, date: Column, folder: str, min_revisit_bytes: int, file_bytes: int) -> None:
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     captures = pages.select(
         F.col("page_id").cast("long"),
@@ -70,16 +98,16 @@ def _write(
         F.length(payload).alias("size"),
         payload.alias("payload"),
     )
-    headers = captures.drop("payload").where(F.col("size") >= min_revisit_bytes)
-    headers = materialize(headers, "warc-headers")
-    originals = headers.groupBy("sha1").agg(F.max(F.struct("page_id", "url", "date")).alias("original"))
+    headers = materialize(captures.drop("payload"), "warc-headers")
+    eligible = headers.where(F.col("size") >= min_revisit_bytes)
+    originals = eligible.groupBy("sha1").agg(F.max(F.struct("page_id", "url", "date")).alias("original"))
     is_original = F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    # Stored, so that Spark knows its size and leaves the payloads unshuffled while it is small.
-    revisits = materialize(attach(headers, originals, "sha1").where(~is_original), "warc-revisits")
-    responses = attach(captures, revisits.select("page_id", "sha1"), ["page_id", "sha1"], "left_anti")
-
-    encoded = responses.unionByName(revisits, allowMissingColumns=True).mapInArrow(_encode, "value binary")
-    writer = encoded.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", records_per_file)
+    revisits, (count,) = materialize_measuring(
+        attach(eligible, originals, "sha1").where(~is_original), "warc-revisits", F.count("*")
+    )
+    written = _responses(captures, headers, revisits, count).unionByName(revisits, allowMissingColumns=True)
+    encoded = written.mapInArrow(partial(_encode, file_bytes=file_bytes), "value binary, volume long")
+    writer = encoded.select(F.col("value").cast("string"), "volume").write.partitionBy("volume")
     writer.text(folder, compression="none", lineSep="\0")
 
 
@@ -125,7 +153,7 @@ def resolve_revisits(archived: DataFrame) -> DataFrame:
 
 
 def deduplicate_archives(
-    spark: SparkSession, source: str, target: str, min_revisit_bytes: int = 0, records_per_file: int = 10_000
+    spark: SparkSession, source: str, target: str, min_revisit_bytes: int = 0, file_bytes: int = FILE_BYTES
 ) -> None:
     """Write the captures of some archives anew, with fresh headers, as ``write_archives`` would.
 
@@ -136,4 +164,4 @@ def deduplicate_archives(
     captures = resolve_revisits(read_archives(spark, source))
     if lost := damaged.count() + captures.where(F.isnull("payload_bytes")).count():
         raise ValueError(f"{lost} records are damaged, or revisit a response that is not among the archives")
-    _write(captures, F.col("date"), target, min_revisit_bytes, records_per_file)
+    _write(captures, F.col("date"), target, min_revisit_bytes, file_bytes)
