@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer
@@ -73,3 +74,11 @@ def test_packing_ignores_the_layout_of_its_input(spark):
         for partitions in (1, 5)
     )
     assert rows_of(one) == rows_of(other)
+
+
+def test_few_long_documents_are_packed_by_many_tasks_with_or_without_their_ids(spark):
+    books = documents(spark, [(n, prose(n, 5000)) for n in range(3)])
+    whole, summed = (pack_documents(books, tokenizer(), 64, stream_bytes=9000, keep_ids=k) for k in (1, 0))
+    per_task = whole.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) >= 10 and max(count for _, count in per_task) < 0.2 * whole.count()
+    assert rows_of(summed) == rows_of(whole.withColumn("ids", F.crc32("ids")))

@@ -99,6 +99,8 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 1,
     stream_documents: int = 10_000,
+    stream_bytes: int = 64 << 20,
+    keep_ids: bool = True,
 ) -> DataFrame:
     """One row per piece of a document, placed in a sequence of at most ``capacity`` tokens.
 
@@ -108,21 +110,27 @@ def pack_documents(
     Returns ``doc_id``, the piece's ``start`` in the document and its ``length``, ``doc_tokens``, its ``ids``
     as little-endian unsigned 32-bit integers, and its ``sequence_id`` and ``offset`` there. A stream
     offers its longest pieces first, which lets the short ones close the gaps. The result does not depend
-    on how the input is partitioned.
+    on how the input is partitioned. A stream is one task, and has about ``stream_documents`` documents or
+    ``stream_bytes`` of text, whichever is less. Without ``keep_ids`` the places are the same, and only the
+    checksum ``ids_crc32`` is shuffled and returned instead of the ids.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    streams = docs.count() // stream_documents + 1
+    count, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    streams = max(count // stream_documents, (size or 0) // stream_bytes) + 1
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     pieces = texts.mapInArrow(partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id), _PIECES)
-    stream = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(streams)).cast("int")
+    returned = [*pieces.columns[:-1], "ids" if keep_ids else "ids_crc32"]
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    stream = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(streams)).cast("int")
     # One partition for each stream. Hashing the stream's number would put several into some.
     dealt = pieces.withColumn("stream", stream).repartitionById(streams, "stream")
-    ordered = dealt.sortWithinPartitions(F.desc("length"), "doc_id", "start", "ids")
-    return ordered.withColumn("place", _placement(capacity)).select(
-        *pieces.columns,
+    ordered = dealt.sortWithinPartitions(F.desc("length"), "doc_id", "start", "ids_crc32", "doc_tokens")
+    placed = ordered.select(*returned, "stream").withColumn("place", _placement(capacity))
+    return placed.select(
+        *returned,
         (F.shiftleft(F.col("stream").cast("long"), 32) + F.col("place.sequence")).alias("sequence_id"),
         "place.offset",
     )
