@@ -63,3 +63,11 @@ def test_only_contaminated_rows_are_dropped(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = benchmark_overlaps(documents(spark, [(1, "some words")]), frame(spark, [], BENCHMARK))
     assert rows_of(found) == [(1, 2, 0, (), ())]
+
+
+def test_a_prompt_that_all_items_share_is_not_copied_to_each_occurrence(spark):
+    prompt = "answer the following question with a single word and nothing else"
+    items = spark.range(10_000).selectExpr("id AS item_id", f"concat('{prompt} ', id) AS text")
+    docs = spark.range(20).selectExpr("id AS doc_id", f"repeat('{prompt} x ', 2000) AS text")
+    found = benchmark_overlaps(docs, items).selectExpr("n_hit", "size(item_ids)")
+    assert rows_of(found) == [(22_000, 10_000)] * 20

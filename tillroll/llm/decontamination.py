@@ -90,8 +90,10 @@ def _spans(positions: Column) -> Column:
     return F.arrays_zip(starts, F.transform(lasts, lambda last: last + 1)).cast(_SPANS)
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's key and ``n_words``, and each occurrence of a benchmark window with its ``items``."""
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window: int, gram: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's key and ``n_words``, the windows around its hits, and each ``item``'s distinct windows."""
     if not 0 < gram <= window:
         raise ValueError("gram must be from 1 to the length of the window")
     winnowed = per_text(partial(_winnow_items, window=window, gram=gram), _WINNOWED)
@@ -106,8 +108,17 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tu
 
     fingerprints = item_seeds.select("fingerprint").distinct()
     hits = attach(scanned.select(*KEY, F.inline("seeds")), fingerprints, "fingerprint", "left_semi")
-    windows = _extended(item_seeds, "item").groupBy("window").agg(F.collect_set("item").alias("items"))
-    return scanned.select(*KEY, "n_words"), attach(_extended(hits, *KEY), windows, "window")
+    windows = _extended(item_seeds, "item").select("window", "item").distinct()
+    return scanned.select(*KEY, "n_words"), _extended(hits, *KEY), windows
+
+
+def _item_lists(found: DataFrame, named: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``item_ids`` of each different list of ``item_sets``, which many documents may share."""
+    examples = named.groupBy("item_set").agg(F.min("window").alias("window"))
+    members = attach(windows, examples, "window").select("item_set", "item")
+    wanted = found.select("item_sets").distinct().withColumn("item_set", F.explode("item_sets"))
+    listed = wanted.join(members, "item_set").groupBy("item_sets")
+    return listed.agg(F.sort_array(F.collect_set("item")).alias("item_ids"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -118,14 +129,19 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     ``spans`` (word positions from 0, end excluded), and the sorted ``item_ids`` as strings. An item
     with a null id hits words but is not listed. ``gram`` changes the cost, never the result.
     """
-    scanned, occurrences = _search(docs, benchmark, window, gram)
+    scanned, around_hits, windows = _search(docs, benchmark, window, gram)
+    # A prompt may stand in every item, so an occurrence carries only a name for its window's set of items.
+    windows = materialize(windows, "item-windows")
+    named = windows.groupBy("window").agg(F.bit_xor(F.xxhash64("item")).alias("item_set"))
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
-    found = occurrences.groupBy(*KEY).agg(
+    found = attach(around_hits, named, "window").groupBy(*KEY).agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("positions"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
+        F.sort_array(F.collect_set("item_set")).alias("item_sets"),
     )
+    found = materialize(found, "overlaps")
+    listed = attach(attach(scanned, found, KEY, "left"), _item_lists(found, named, windows), "item_sets", "left")
     positions = F.coalesce("positions", F.array().cast("array<int>"))
-    return attach(scanned, found, KEY, "left").select(
+    return listed.select(
         id_in(F.struct(*KEY)).alias("doc_id"),
         "n_words",
         F.size(positions).cast("long").alias("n_hit"),
@@ -136,7 +152,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows in which no window of the benchmark occurs, unchanged."""
-    _, occurrences = _search(docs, benchmark, window, gram)
+    _, around_hits, windows = _search(docs, benchmark, window, gram)
+    occurrences = attach(around_hits, windows.select("window").distinct(), "window", "left_semi")
     # Stored, so that Spark knows its size and leaves the texts unshuffled while it is small.
     contaminated = materialize(occurrences.select(*KEY).distinct(), "contaminated")
     return unkeyed(keyed(docs).join(contaminated, KEY, "left_anti"), docs)
