@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import KEY, beside, keyed
-from tillroll.llm.passages import cut_passages
+from tillroll.llm.passages import cut_passages, salted_places
 from tillroll.llm.words import Words, in_blocks, ranges
 from tillroll.operators.joins import attach
 from tillroll.workspace import materialize
@@ -44,11 +44,10 @@ def _places(block: pa.RecordBatch, words: Words, starts: np.ndarray, ends: np.nd
     )
 
 
-def _sampled_suffixes(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches):
-        words = Words(block["text"].to_pylist())
-        heads, starts, ends = words.minimisers((min_words + 1) // 2, min_words)
-        yield _places(block, words, starts, ends).append_column("head", pa.array(heads.view(np.int64)))
+def _sampled_suffixes(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    words = Words(block["text"].to_pylist())
+    heads, starts, ends = words.minimisers((min_words + 1) // 2, min_words)
+    return _places(block, words, starts, ends).append_column("head", pa.array(heads.view(np.int64)))
 
 
 def _compare_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,10 +87,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be positive")
     texts = keyed(docs)
-    sample = partial(_sampled_suffixes, min_words=min_words)
-    suffixes = texts.drop("row").mapInArrow(sample, f"{_PLACE}, name long, head long")
-    order = ["head", "name", "doc"]
-    suffix_array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    sample = partial(salted_places, find=partial(_sampled_suffixes, min_words=min_words), by="head")
+    suffixes = texts.drop("row").mapInArrow(sample, f"{_PLACE}, name long, head long, salt long")
+    # Names are hashes, so their order between tasks means nothing and no sample of ranges is needed.
+    suffix_array = suffixes.repartition("head", "salt").drop("salt").sortWithinPartitions("head", "name", "doc")
     matches = materialize(suffix_array.mapInArrow(_compare_neighbours, f"{_PLACE}, whole boolean"), "matches")
 
     span = F.struct("start", "end")
