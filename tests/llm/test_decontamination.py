@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, in_any_order, rows_of
-from tillroll.llm import decontamination
+from tillroll.llm import filters
 from tillroll.llm.decontamination import benchmark_overlaps, drop_contaminated
 
 BENCHMARK = "item_id long, text string"
@@ -46,7 +46,7 @@ def planted():
 
 @pytest.mark.parametrize(("gram", "filter_bits"), [(5, 1 << 28), (1, 64), (10, 64)])
 def test_overlaps_equal_a_search_of_every_position(spark, monkeypatch, gram, filter_bits):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(filters, "MAX_FILTER_BITS", filter_bits)
     rows, items = planted()
     found = benchmark_overlaps(documents(spark, rows), frame(spark, items, BENCHMARK), gram=gram)
     assert rows_of(found) == in_any_order(overlap_by_hand(*row, items) for row in rows)

@@ -78,3 +78,9 @@ def test_too_many_languages_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
     with pytest.raises(Exception, match="more than 2 languages"):
         train_language_model(frame(spark, TRAINING, LABELLED))
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    twins = train_language_model(frame(spark, [(1, "taka", "zz"), (2, "taka", "yy")], LABELLED))
+    found = identify_languages(documents(spark, [(3, "kata")]), twins)
+    assert rows_of(found, "lang_pred", "score") == [("yy", 0.5)]

@@ -60,3 +60,8 @@ def test_the_rules_are_evaluated_once_without_python_or_a_shuffle(spark):
     plan = final_plan(apply_rules(docs).where("kept OR n_words > 1"))
     assert not re.search("Python|Arrow|Exchange", plan)
     assert sum("split(" in line for line in plan.splitlines()) == 1
+
+
+def test_a_text_is_too_long_from_one_word_over_the_bound(spark):
+    judged = apply_rules(documents(spark, [(extra, prose("long", 100_000 + extra)) for extra in (0, 1)]))
+    assert rows_of(judged, "doc_id", "broken_rules") == [(0, ()), (1, ("too_long",))]

@@ -18,6 +18,7 @@ from tests.support import frame, in_any_order, rows_of
 from tillroll.llm import queries
 from tillroll.llm.chunking import remove_repeated_chunks
 from tillroll.llm.decontamination import benchmark_overlaps
+from tillroll.llm.jaccard import similar_text_components
 from tillroll.llm.language import identify_languages, train_language_model
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality_model import grade_documents
@@ -31,7 +32,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 CLASHING = (
     "doc version row copy fingerprint leader root shard SLOT order stretch count marks chunks start end "
-    "removed_words kept verdict score n_words items window stream ids length offset a.b`c"
+    "removed_words kept verdict score n_words items window stream ids length offset set size pivot a.b`c"
 ).split()
 LEAK, PASSAGE = prose("benchmark item", 30), prose("shared passage", 80)
 
@@ -90,6 +91,7 @@ def on_odd_tables(spark, planted_dir):
     languages = train_language_model(queries.read_table(spark, planted_dir, "documents"))
     operators = {
         "components": near_duplicate_components,
+        "similar": similar_text_components,
         "shards": lambda docs: assign_shards(docs, 3),
         "overlaps": lambda docs: benchmark_overlaps(docs, benchmark),
         "grades": lambda docs: grade_documents(docs, quality, queries.CLEAN),
@@ -111,7 +113,7 @@ def on_odd_tables(spark, planted_dir):
     )
 
 
-ROW_FOR_ROW = ["components", "shards", "overlaps", "grades", "suffixes", "chunks", "rules", "languages"]
+ROW_FOR_ROW = "components similar shards overlaps grades suffixes chunks rules languages".split()
 
 
 @pytest.mark.parametrize("name", ROW_FOR_ROW + [name for name, _ in corpus_pipeline.STAGES])
@@ -131,7 +133,7 @@ def on_the_sample(spark, larger_sample_dir):
     names = (
         "simhash_components document_shards benchmark_contamination packed_pieces quality_grades "
         "suffix_deduplicated_texts chunk_deduplicated_texts quality_rule_verdicts document_languages "
-        "archived_pages"
+        "archived_pages jaccard_components"
     ).split()
     results = run_together(
         {name: lambda name=name: getattr(queries, name)(spark, larger_sample_dir).collect() for name in names}

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import random
 import re
+from itertools import groupby
+from os.path import commonprefix
 
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import MANY_PARTITIONS, final_plan
-from tillroll.llm.chunking import remove_repeated_chunks
+from tillroll.llm.chunking import chunk_lists, remove_repeated_chunks
 from tillroll.llm.suffix_array import remove_repeated_passages
 from tillroll.session import overriding
 
@@ -89,6 +91,41 @@ def test_chunks_also_cut_a_passage_that_is_pieced_together(spark):
     assert {(row.doc_id, row.text) for row in found} == {*rows[:2], (3, "<3 3>")}
 
 
+def pieced_together_by_hand(texts, length):
+    """Each text's words outside its long runs of earlier chunks, extended by what agrees beside those."""
+    first = {}
+    for number, text in enumerate(texts):
+        words, covered = words_of(text), set()
+        chunks = chunk_lists([text.encode()], 4, length).to_pylist()[0]
+        sources = [(chunk, *first.setdefault(chunk["digest"], (number, chunk, words))) for chunk in chunks]
+        for run in (list(run) for copied, run in groupby(sources, lambda s: s[1] < number) if copied):
+            (opening, _, one, before), (closing, _, other, after) = run[0], run[-1]
+            left = commonprefix([words[: opening["start"]][::-1], before[: one["start"]][::-1]])[:length]
+            right = commonprefix([words[closing["end"] :], after[other["end"] :]])[:length]
+            covered.update(range(opening["start"] - len(left), closing["end"] + len(right)))
+        stretches = (list(run) for _, run in groupby(range(len(words)), covered.__contains__))
+        yield tuple(words[at] for run in stretches for at in run if len(run) < length or at not in covered)
+
+
+def test_pieced_together_passages_follow_a_plain_version_of_their_rule(spark):
+    dice = random.Random(7)
+    pieces = [prose(("piece", number), dice.randint(8, 45)) for number in range(240)]
+    texts = [f"<{number} {piece} {number}>" for number, piece in enumerate(pieces)]
+    texts += [f"[{number} {' '.join(pieces[number::80])} {number}]" for number in range(80)]
+    found = sorted(remove_repeated_chunks(documents(spark, enumerate(texts))).collect())
+    assert [words_of(row.text) for row in found] == list(pieced_together_by_hand(texts, 50))
+    assert 20 < sum(row.removed_words > 0 for row in found) < 80
+
+
+@pytest.mark.parametrize("method", METHODS)
+def test_crowded_passages_are_settled_within_their_own_stretch_of_text(spark, method):
+    dice, words = random.Random(3), prose("crowded", 150).split()
+    starts = [dice.choice([0, 0, 30, dice.randrange(90)]) for _ in range(200)]
+    rows = [(n, f"<{n} {' '.join(words[start : start + 60])} {n}>") for n, start in enumerate(starts)]
+    rows += [(-1, " ".join(words)), *[rows[0]] * 30]
+    check(method(documents(spark, rows)), rows, 50)
+
+
 @pytest.mark.parametrize("method", METHODS)
 def test_stutters_of_different_lengths_are_cut_exactly(spark, method):
     phrases = ["and", "buy now", "one two three", "a b c d"]

@@ -75,3 +75,15 @@ def test_written_shards_hold_every_row_and_need_no_python(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert rows_of(written, "url", "shard", "slot") == rows_of(assigned := assign_shards(rows, 4, "url"))
     assert not any(word in final_plan(assigned) for word in ("Python", "Arrow", "SinglePartition"))
+
+
+def test_moving_and_writing_cope_with_no_rows_and_with_clashing_names(spark, tmp_path):
+    plain = spark.range(50).toDF("doc_id")
+    clashing = plain.selectExpr("*", "'mine' AS from_shard", "'mine' AS TO_SHARD")
+    assert rows_of(moves(clashing, 2, 3)) == rows_of(moves(plain, 2, 3)) != []
+    assert rows_of(moves(plain.limit(0), 2, 3)) == []
+    write_shards(plain.selectExpr("*", "'mine' AS shard", "'mine' AS slot"), str(tmp_path / "full"), 3)
+    written = spark.read.parquet(str(tmp_path / "full"))
+    assert rows_of(written, "doc_id", "shard", "slot") == rows_of(assign_shards(plain, 3))
+    write_shards(plain.limit(0), str(tmp_path / "empty"), 3)
+    assert not list((tmp_path / "empty").glob("shard=*"))

@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -99,3 +100,11 @@ def test_the_anchors_cover_every_half_within_one_bit():
 def test_a_tile_of_near_copies_yields_a_tree_and_not_all_pairs():
     links = np.array(list(combinations(range(100), 2))).T
     assert simhash._stars(links).tolist() == [list(range(1, 100)), [0] * 99]
+
+
+def test_a_billion_fingerprints_would_shuffle_few_rows_each():
+    """A batch of 10,000 sorted halves, of two billion, spans about 21,000 values."""
+    values = np.sort(np.random.default_rng(0).integers(0x5A5A_0000, 0x5A5A_0000 + 21_475, 10_000))
+    halves = np.arange(10_000) % 2
+    batch = pa.record_batch({"fingerprint": values << 32 * halves, "half": halves})
+    assert sum(map(len, simhash._replicate([batch], 4, 10**9))) < 3 * 5000

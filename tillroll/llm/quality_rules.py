@@ -123,6 +123,8 @@ def apply_rules(
     """Add the fields of the ``verdict`` to every row.
 
     Only lines with a word count as lines. A null or empty text has all counts zero, so it is too short.
+    The default stop words are English, German, French and Spanish; prose in any other language, such as
+    Polish, breaks ``few_stop_words`` unless its own are given.
     """
     added = {*COUNTS, "broken_rules", "kept"}
     others = [quoted(name) for name in docs.columns if name.lower() not in added]

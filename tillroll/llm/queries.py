@@ -110,9 +110,10 @@ def chunk_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it is too short or too repetitive, and the verdict of all rules."""
     judged = apply_rules(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    base_failed = F.arrays_overlap("broken_rules", F.lit(["too_short", "repeated_phrases"]))
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "broken_rules")
+    kept = (F.col("kept") & ~base_failed).alias("kept")
+    return judged.select("doc_id", *counts, base_failed.alias("base_failed"), kept, "broken_rules")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillroll.llm.documents import KEY, beside, id_in, keyed, per_text, unkeyed
-from tillroll.llm.words import cuts_by_weight, ranges, scramble
+from tillroll.llm.words import cuts_by_weight, offsets_of, ranges
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import attach
 from tillroll.workspace import materialize, materialize_measuring
@@ -33,8 +33,8 @@ SEED = 42
 COVERING_RADIUS = 1
 MAX_DISTANCE = 7
 
-# These divide the work and never change a result. Anchors are dealt into buckets, and a bucket
-# that is too full is cut into tiles, each of some of its residents and some of its visitors.
+# These divide the work and never change a result. Anchors with the same leading bits form a bucket, and
+# one that is too full is cut into tiles, each of some of its residents and some of its visitors.
 BUCKET_RESIDENTS = 1024
 TILE_RESIDENTS = 2048
 TILE_VISITORS = 400_000
@@ -93,30 +93,35 @@ def _at_anchors(fingerprints: np.ndarray, half: int, flips: list[np.ndarray]) ->
     return np.concatenate(copies)
 
 
-def _parcels(entries: np.ndarray, half: int, resident: bool, buckets: int) -> pa.RecordBatch:
+def _parcels(entries: np.ndarray, half: int, resident: bool, bucket_bits: int) -> pa.RecordBatch:
     """The entries as one row of bytes per bucket, which shuffles far faster than a row per entry."""
-    bucket = (scramble(entries["anchor"].astype(np.uint64)) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    numbers, starts, sizes = np.unique(bucket[order], return_index=True, return_counts=True)
+    bucket = entries["anchor"].astype(np.int64) >> 32 - bucket_bits
+    order = np.argsort(bucket.astype(np.min_scalar_type(1 << bucket_bits)), kind="stable")
+    numbers, sizes = np.unique(bucket, return_counts=True)
+    offsets = (offsets_of(sizes) * entries.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries[order].tobytes())]
     return pa.record_batch(
         {
-            "bucket": 2 * numbers.astype(np.int64) + half,
+            "bucket": 2 * numbers + half,
             "resident": np.full(len(numbers), resident),
             "entries": sizes.astype(np.int32),
-            "parcel": [part.tobytes() for part in np.split(entries[order], starts[1:])],
+            "parcel": pa.Array.from_buffers(pa.binary(), len(numbers), buffers),
         }
     )
 
 
-def _replicate(
-    batches: Iterable[pa.RecordBatch], home: list[np.ndarray], visits: list[list[np.ndarray]], buckets: int
-) -> Iterator[pa.RecordBatch]:
+def _replicate(batches: Iterable[pa.RecordBatch], max_distance: int, count: int) -> Iterator[pa.RecordBatch]:
+    """Parcels for rows of ``half`` and ``fingerprint``. Sorted by that half, they feed few buckets."""
+    home = [flips[:1] for flips in _flips_within(COVERING_RADIUS)]
+    thresholds = [max_distance // 2, max(max_distance - 1, 0) // 2]
+    visits = [_flips_within(COVERING_RADIUS + threshold) for threshold in thresholds]
+    bucket_bits = min((count // BUCKET_RESIDENTS).bit_length(), 32)
     for batch in batches:
-        fingerprints = batch["fingerprint"].to_numpy()
         for half, flips in enumerate(visits):
+            fingerprints = batch["fingerprint"].to_numpy()[batch["half"].to_numpy() == half]
             for step in cuts_by_weight(np.full(len(fingerprints), len(flips[1])), STEP_SIZE):
-                yield _parcels(_at_anchors(fingerprints[step], half, home), half, True, buckets)
-                yield _parcels(_at_anchors(fingerprints[step], half, flips), half, False, buckets)
+                yield _parcels(_at_anchors(fingerprints[step], half, home), half, True, bucket_bits)
+                yield _parcels(_at_anchors(fingerprints[step], half, flips), half, False, bucket_bits)
 
 
 def _stars(links: np.ndarray) -> np.ndarray:
@@ -171,20 +176,15 @@ def fingerprint_links(fingerprints: DataFrame, count: int, max_distance: int) ->
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
-    thresholds = [max_distance // 2, max(max_distance - 1, 0) // 2]
-    replicate = partial(
-        _replicate,
-        home=[flips[:1] for flips in _flips_within(COVERING_RADIUS)],
-        visits=[_flips_within(COVERING_RADIUS + threshold) for threshold in thresholds],
-        buckets=count // BUCKET_RESIDENTS + 1,
-    )
     tasks = max(count // TASK_FINGERPRINTS, fingerprints.sparkSession.sparkContext.defaultParallelism)
-    # Sorted, so that a task that is run again packs the same parcels for the same tiles.
+    halves = F.array(F.col("fingerprint").bitwiseAND(2**32 - 1), F.shiftrightunsigned("fingerprint", 32))
+    # The order is total, so that a task that is run again packs the same parcels for the same tiles.
+    order = ["value", "fingerprint", "half"]
     parcels = (
-        fingerprints.select("fingerprint")
-        .repartition(tasks, "fingerprint")
-        .sortWithinPartitions("fingerprint")
-        .mapInArrow(replicate, _PARCELS)
+        fingerprints.select("fingerprint", F.posexplode(halves).alias("half", "value"))
+        .repartitionByRange(tasks, *order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(partial(_replicate, max_distance=max_distance, count=count), _PARCELS)
     )
     tiles = _in_tiles(parcels).groupBy("bucket", "tile")
     return tiles.applyInArrow(lambda tile: _compare(tile, max_distance), "node long, neighbour long")
