@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns of the documents; the last returns the packed pieces with their token ids.
+the last return the columns of the documents, whatever their names; the last returns the packed pieces with
+their token ids. No documents give no rows, and a null id counts as the greatest.
 """
 
 from __future__ import annotations
@@ -23,17 +24,27 @@ from tillroll.workspace import materialize, scratch_scope
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are likelier clean than junk or toxic. Those without a word go."""
+    """Keep the documents that are likelier clean than junk or toxic. Those without a word go.
+
+    Only the text decides, so null ids are kept and repeated rows share one fate.
+    """
     return select_documents(docs, labelled_quality_model(spark, sf_dir), CLEAN)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the one row with the smallest id of every group of near duplicates."""
+    """Keep the one row with the smallest id of every group of near duplicates.
+
+    Of repeated rows one stays, and so does one of all null and blank texts. A null id stays only in a group
+    without another.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, and correct ``n_chars``. A text cut to nothing goes."""
+    """Cut passages that an earlier document has, and correct ``n_chars``. A text cut to nothing goes.
+
+    Null texts stay null. Rows with one id, repeated or not, never cut each other, and a null id is the latest.
+    """
     names = [name for name in docs.columns if name != "text"]
     cut = remove_repeated_chunks(docs.select("doc_id", "text", F.struct(*map(quoted, names)).alias("row")))
     was_cut = F.col("removed_words") > 0
@@ -45,12 +56,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Only the text decides, so null texts and null ids are kept and repeated rows share one fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every document and place its pieces in sequences of 2,048 tokens."""
+    """Tokenize every document and place its pieces in sequences of 2,048 tokens.
+
+    A null text is the end mark alone, a null id stays null, and a repeated row is packed again.
+    """
     return pack_documents(docs, tokenizer_file())
 
 
