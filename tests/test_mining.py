@@ -51,11 +51,18 @@ def test_long_baskets_are_mined_exactly_in_pieces(spark, tiny_pieces):
     assert rows_of(mined, "items", "freq") == in_any_order(count_subsets(baskets, 6).items())
 
 
-def test_a_grown_basket_yields_only_the_pairs_with_an_added_item(spark, tiny_pieces):
-    grown = [(basket, basket[1::3]) for basket in random_baskets(30, 12)]
-    pairs = subsets.pairs_with_added(frame(spark, grown, "items array<bigint>, added array<bigint>"))
-    expected = [pair for basket, added in grown for pair in combinations(basket, 2) if {*pair} & {*added}]
-    assert rows_of(pairs) == in_any_order(expected)
+def test_a_grown_basket_yields_only_the_sets_that_it_did_not_hold(spark):
+    grown = [(False, basket, basket[1::3]) for basket in random_baskets(30, 12)]
+    grown += [(True, [], []), (True, [2, 1], [1, 2])]
+    sets = subsets.added_subsets(frame(spark, grown, "is_new boolean, items array<int>, added array<int>"))
+    expected = [
+        (subset,)
+        for is_new, basket, added in grown
+        for size in range(3)
+        for subset in combinations(sorted(basket), size)
+        if is_new or {*subset} & {*added}
+    ]
+    assert rows_of(sets) == in_any_order(expected)
 
 
 def test_mining_needs_no_broadcast(spark):

@@ -6,6 +6,8 @@ import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,21 +15,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import SCHEMAS
-from tests.support import catalogue_of, frame, lines_of, rows_of, run_sql
+from tests.support import catalogue_of, frame, in_any_order, lines_of, rows_of, run_sql
 from tests.test_recommender import planted_sales
 from tillroll import schemas
 from tillroll.cli import STREAMS
-from tillroll.operators.factor_model import fit
+from tillroll.operators.factor_model import FactorModel, fit
 from tillroll.operators.stocking import unpack_shop_lists
 from tillroll.plans import streams_sql
+from tillroll.sinks.incremental import CurrentTable
+from tillroll.sinks.stores import CatalogStore
 from tillroll.sources.tables import Tables
 from tillroll.streaming.baskets import PairRules, ReceiptBaskets
 from tillroll.streaming.landing import ReceiptFolder
 from tillroll.streaming.recommender import RecommenderRefresh
 from tillroll.streaming.replay import in_stored_order
-from tillroll.streaming.sales import ShopHourlySales
+from tillroll.streaming.sales import ShopHourlySales, ShopRatings, TopProducts
+from tillroll.workspace import materialize
 
 NOON = datetime(2025, 1, 6, 12)
+ALE = (1, None, "Ale")
 FEED_JOBS = [name for name in STREAMS if name not in ("receipt_folder", "recommender_refresh")]
 
 
@@ -144,14 +150,19 @@ def test_the_recommender_learns_new_shops_and_products_without_training_again(sp
 def test_a_refresh_writes_only_what_it_touches_and_stays_close_to_a_new_model(spark, tmp_path):
     job, history = RecommenderRefresh(spark, str(tmp_path)), planted_sales(range(30))
     job.train(lines_of(spark, history))
+    trained = FactorModel.of(materialize(job.model().factors, "trained"))
+    files = set(tmp_path.glob("tables/shop_ratings/*/*.parquet"))
     deliver(job, *[scan(n, None, n % 3, shop="Sklep7") for n in range(12)])
 
-    def written(table, *columns):
-        (folder,) = (tmp_path / "tables" / table).glob("0000000001-*")
-        return set(rows_of(spark.read.parquet(str(folder)), *columns))
+    (bucket,) = {file.parent for file in set(tmp_path.glob("tables/shop_ratings/*/*.parquet")) - files}
+    assert ("Sklep7",) in rows_of(spark.read.parquet(str(bucket)), "shop")
+    solved = rows_of(job.factors.read().where("version = 1"), "side", "id")
+    assert set(solved) == {("shop", 7), ("product", 0), ("product", 1), ("product", 2)}
 
-    assert written("shop_ratings", "shop") == {("Sklep7",)}
-    assert written("factors", "side", "id") == {("shop", 7), ("product", 0), ("product", 1), ("product", 2)}
+    refreshed = rows_of(job.factors.read()), rows_of(job.ratings.read())
+    repeated = frame(spark, [("Sklep7", n, 4) for n in range(3)], "shop string, product_id long, amount long")
+    job.write(repeated, 0)
+    assert (rows_of(job.factors.read()), rows_of(job.ratings.read())) == refreshed
 
     def error(model):
         scored = model.predict(job.ratings.read())
@@ -160,34 +171,81 @@ def test_a_refresh_writes_only_what_it_touches_and_stays_close_to_a_new_model(sp
     # Both models fit the planted tastes almost exactly, so their gap is measured against the ratings' spread.
     spread = job.ratings.read().selectExpr("stddev(rating)").first()[0]
     assert error(job.model()) <= error(fit(job.ratings.read())) + 0.05 * spread
-    assert error(job.model()) < error(job.model(before=1))
+    assert error(job.model()) < error(trained)
 
 
-def test_forty_batches_read_and_keep_no_more_than_the_first_few(spark, tmp_path):
-    """Every batch also brings a copy of the very first scan and a scan that is days late."""
-    inbox = tmp_path / "inbox"
+def run_in_batches(job, batches, monkeypatch):
+    """Deliver each list of scans as a batch. Per batch: the table rows read, and the state rows written."""
+    inbox, rows_read = Path(job.output) / "inbox", []
     inbox.mkdir()
-    for batch in range(40):
-        scans = [scan(100 * batch + n, "R", 1, minute=batch) for n in range(20)]
-        scans += [scan(0, "R", 1), scan(-1 - batch, "R", 1, delay=5000)]
+    for batch, scans in enumerate(batches):
         records = [dict(zip(SCHEMAS["line_feed"].names, row)) for row in scans]
         pq.write_table(pa.Table.from_pylist(records, SCHEMAS["line_feed"]), inbox / f"{batch}.parquet")
         os.utime(inbox / f"{batch}.parquet", (1e9 + batch, 1e9 + batch))
-
-    job, absorbed, files = ShopHourlySales(spark, str(tmp_path / "output")), [], []
-    absorb, table = job.absorb, tmp_path / "output" / "tables" / "shop_hourly_sales"
-
-    def watching(scans, batch):
-        absorb(scans, batch)
-        absorbed.append(scans.count())
-        files.append(len(list(table.iterdir())))
-
-    job.absorb = watching
-    stream = job.start(str(inbox), max_batch_bytes=1)
-    stream.awaitTermination()
-    assert absorbed == [21] * 40 and max(files) <= 18
-    assert [progress.numInputRows for progress in stream.recentProgress] == [22] * 40
-    assert rows_of(job.result()) == [("Sklep1", NOON, 800, 40)]
+    read, write = CurrentTable.read, job.write
+
+    def counting(table, *partitions):
+        rows = read(table, *partitions)
+        rows_read[-1] += sum(pq.read_metadata(file).num_rows for file in rows.inputFiles())
+        return rows
+
+    job.write = lambda *batch: rows_read.append(0) or write(*batch)
+    with monkeypatch.context() as patch:
+        patch.setattr(CurrentTable, "read", counting)
+        stream = job.start(str(inbox), max_batch_bytes=1)
+        stream.awaitTermination()
+    written = [sum(state.numRowsUpdated for state in batch.stateOperators) for batch in stream.recentProgress]
+    return rows_read, written
+
+
+@pytest.mark.parametrize("name", ["shop_hourly_sales", "receipt_baskets"])
+def test_a_batch_reads_only_the_days_that_it_touches(spark, tmp_path, monkeypatch, name):
+    """Two batches a day. Each also brings a copy of the first scan, and a scan from a clock years ahead."""
+    batches = [
+        [scan(100 * batch + n, "R", 1, 1440 * (batch // 2) + batch % 2, shop=f"Sklep{n}") for n in range(20)]
+        + [scan(0, "R", 1, shop="Sklep0"), scan(-1 - batch, "far", 1, minute=300_000_000)]
+        for batch in range(6)
+    ]
+    job = STREAMS[name](SimpleNamespace(spark=spark, catalogue=catalogue_of(spark, [ALE])), str(tmp_path))
+    rows_read, state_written = run_in_batches(job, batches, monkeypatch)
+    assert rows_read == [0, 21, 1, 21, 1, 21] and state_written == [21 + 21] * 6
+    measure = {"shop_hourly_sales": "amount", "receipt_baskets": "line_count"}[name]
+    assert rows_of(job.result().groupBy(measure).count()) == [(2, 60), (6, 1)]
+
+
+def test_a_batch_reads_only_the_ratings_in_its_shops_buckets(spark, tmp_path, monkeypatch):
+    everywhere = [scan(n, "R", n // 200, shop=f"Sklep{n % 200}") for n in range(2000)]
+    job = ShopRatings(spark, str(tmp_path), buckets=40)
+    rows_read, state_written = run_in_batches(job, [everywhere, [scan(-1, "R", 0)]], monkeypatch)
+    assert 10 <= rows_read[1] <= 120 and state_written == [2000 + 2000, 1 + 1]
+    shares = rows_of(job.result().where("product_id < 2 AND shop_id IN (1, 2)"), "shop_id", "amount", "rating")
+    assert shares == in_any_order([(1, 2, 2 / 11), (1, 1, 1 / 11), (2, 1, 0.1), (2, 1, 0.1)])
+
+
+def test_pair_rules_touch_only_the_receipts_of_a_batch_and_read_no_table(spark, tmp_path, monkeypatch):
+    job = PairRules(spark, str(tmp_path), catalogue_of(spark, [ALE, (2, None, "Nuts")]))
+    batches = [[scan(n, f"R{min(n, 299)}", 1) for n in range(25_000)], [scan(-1, "R7", 2), scan(8, "R8", 1)]]
+    # The second batch writes one receipt, and the counts of its new label and its new pair.
+    assert run_in_batches(job, batches, monkeypatch) == ([0, 0], [300 + 2, 1 + 2])
+    assert rows_of(job.result(), "antecedent", "freq", "lift") == [("Ale", 1, 1.0), ("Nuts", 1, 1.0)]
+
+
+def test_a_basket_whose_start_moves_to_the_day_before_leaves_nothing_behind(spark, tmp_path):
+    job = ReceiptBaskets(spark, str(tmp_path), catalogue_of(spark, [ALE]))
+    deliver(job, scan(1, "R", 1, minute=725))
+    deliver(job, scan(2, "R", 1, minute=715), scan(3, "R", 1, minute=704))
+    starts = [(NOON + timedelta(minutes=704), 1), (NOON + timedelta(minutes=715), 2)]
+    assert rows_of(spark.read.parquet(job.baskets.folder), "first_sold_at", "line_count") == starts
+
+
+def test_a_result_in_a_catalog_store_outlives_later_batches(spark, tmp_path):
+    store = CatalogStore(spark, "streamed", str(tmp_path / "versions"))
+    job, results = TopProducts(spark, str(tmp_path), catalogue_of(spark, [ALE]), store), []
+    for scan_id in range(3):
+        deliver(job, scan(scan_id, "R", 1))
+        results.append(job.result())
+    assert [rows_of(result, "amount") for result in results] == [[(1,)], [(2,)], [(3,)]]
+    assert rows_of(spark.table("streamed.top10products")) == [("1", 3, "Ale")]
 
 
 def test_an_archive_of_several_files_is_replayed_file_by_file(spark, tmp_path):

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.catalogue import product_paths
 from tillroll.operators.ranking import top_per_group
-from tillroll.sinks.incremental import KeyedTable
+from tillroll.sinks.incremental import CurrentTable
 from tillroll.sinks.quarantine import screen
 from tillroll.sources.csv_files import parse_catalogue_files
 
@@ -19,31 +21,31 @@ class CurrentCatalogue:
     def __init__(self, spark: SparkSession, output: str):
         self._output = output
         schema = f"{schemas.CATALOGUE}, source_file_id bigint"
-        self.table = KeyedTable(spark, f"{output}/tables/catalogue", schema, ["product_id"])
+        self.table = CurrentTable(spark, output, "catalogue", schema, ["product_id"])
 
     def reset(self, catalogue: DataFrame) -> None:
         """Start over from a full export, taking the least row of a product that is listed twice."""
         rows = product_paths(catalogue).withColumn("source_file_id", F.lit(None).cast("bigint"))
-        self.table.replace(rows, self.table.next_batch())
+        self.table.overwrite(rows)
 
     def apply(self, exports: DataFrame) -> DataFrame:
         """Upsert each product's last line in some exports, and return the lines that were skipped.
 
         A row that a later export has set is left alone, so exports may be repeated or out of order.
         """
-        batch = self.table.next_batch()
+        self.table.recover()
         lines = screen(
             parse_catalogue_files(exports),
             F.isnull("product_id"),
-            f"{self._output}/ingest/catalogue_lines/{batch}",
+            f"{self._output}/ingest/catalogue_lines/{uuid.uuid4().hex}",
             evidence="line",
         )
         last = top_per_group(lines.accepted, "product_id", [F.desc("file_id"), F.desc("line_no")], 1)
-        sources = self.table.read(batch).select("product_id", "source_file_id")
+        sources = self.table.read().select("product_id", "source_file_id")
         newer = last.join(sources, "product_id", "left").where(
             F.isnull("source_file_id") | (F.col("file_id") > F.col("source_file_id"))
         )
-        self.table.upsert(newer.withColumn("source_file_id", F.col("file_id")), batch)
+        self.table.upsert(newer.withColumn("source_file_id", F.col("file_id")))
         return lines.quarantined
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sinks.incremental import AppendTable, KeyedTable
+from tillroll import storage
+from tillroll.functions.receipts import is_valid_month
+from tillroll.sinks.incremental import AppendTable, CurrentTable
 from tillroll.sources.csv_files import parse_receipt_files
 from tillroll.sources.deliveries import newest_per_name
 from tillroll.workspace import materialize
@@ -14,33 +16,49 @@ _KEY = ["year_month", "shop", "product_id"]
 _COUNTS = "year_month string, shop string, product_id bigint, amount bigint"
 
 
+def _month() -> Column:
+    """A valid month as a number like 202401, and 0 for anything else."""
+    return F.when(is_valid_month(), F.translate("year_month", "-", "").try_cast("int")).otherwise(0)
+
+
 class MonthlyCounts:
     """Three tables: the counts, what each file contributed to them, and which files are loaded.
 
-    A load parses only its own files. A file that is sent again takes back what its predecessor
-    contributed. The record of loaded files is written last, so a load that stops before that has
-    not happened, and the next one overwrites what it left.
+    A load parses only its own files, and records them. The months that they or their predecessors have
+    lines in are then summed anew from the contributions of the current files. A load that stops before
+    its record has not happened, and one that stops after it is finished by the next.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        tables = f"{output}/tables"
-        self._counts = KeyedTable(spark, f"{tables}/monthly_counts", _COUNTS, _KEY)
-        self._contributions = AppendTable(spark, f"{tables}/file_counts", f"file_id bigint, {_COUNTS}")
+        self._spark, self._merged_note, tables = spark, f"{output}/pending/merged_load", f"{output}/tables"
+        self._counts = CurrentTable(spark, output, "monthly_counts", _COUNTS, _KEY, ("month", _month()))
+        self._contributions = AppendTable(
+            spark, f"{tables}/file_counts", f"file_id bigint, {_COUNTS}, month int", "month"
+        )
         self.loaded_files = AppendTable(
             spark, f"{tables}/loaded_files", "file_id bigint, file_name string"
         )
 
-    def _next_load(self) -> int:
-        last = self.loaded_files.read().agg(F.max("batch")).first()[0]
-        return 0 if last is None else last + 1
-
     def read(self) -> DataFrame:
         """The counts after the last finished load."""
-        return self._counts.read(before=self._next_load())
+        return self._counts.read()
+
+    def _merge(self, load: int) -> None:
+        loaded, contributions, file = self.loaded_files.read(), self._contributions.read(), ["file_id", "batch"]
+        concerned = loaded.join(self.loaded_files.read(load).select("file_name"), "file_name", "left_semi")
+        # Joining on the load too lets Spark skip the folders that hold none of these files.
+        months = self._counts.partitions_of(contributions.join(concerned, file, "left_semi"))
+        current = loaded.groupBy("file_name").agg(*[F.max(name).alias(name) for name in file])
+        counted = contributions.where(F.col("month").isin(months)).join(current, file, "left_semi")
+        self._counts.overwrite(counted.groupBy(*_KEY).agg(F.sum("amount").alias("amount")), months)
+        storage.write_note(self._spark, self._merged_note, str(load))
 
     def load(self, files: DataFrame) -> None:
         """Merge delivered CSV files. Those already loaded, or older than a loaded one, are ignored."""
-        load = self._next_load()
+        last = self.loaded_files.read().agg(F.max("batch")).first()[0]
+        if last is not None and storage.read_note(self._spark, self._merged_note) != str(last):
+            self._merge(last)
+        load = 0 if last is None else last + 1
         current = self.loaded_files.read().groupBy("file_name").agg(
             F.max("file_id").alias("replaced_id"), F.max("batch").alias("replaced_load")
         )
@@ -60,14 +78,6 @@ class MonthlyCounts:
             .agg(F.count("*").alias("amount"))
             .where(F.isnotnull("shop") & F.isnotnull("product_id"))
         )
-        self._contributions.append(counted, load)
-
-        added = self._contributions.read(batch=load).join(incoming, "file_id", "left_semi")
-        replaced = incoming.where(F.isnotnull("replaced_id")).select(
-            F.col("replaced_id").alias("file_id"), F.col("replaced_load").alias("batch")
-        )
-        # Joining on the load too lets Spark skip the folders that hold no replaced file.
-        taken_back = self._contributions.read().join(replaced, ["file_id", "batch"], "left_semi")
-        changes = added.unionByName(taken_back.withColumn("amount", -F.col("amount")))
-        self._counts.add(changes.select(*_KEY, "amount"), load)
+        self._contributions.append(counted.withColumn("month", _month()), load)
         self.loaded_files.append(incoming, load)
+        self._merge(load)

@@ -103,11 +103,16 @@ def subsets(pieces: DataFrame, size: int) -> DataFrame:
     return pieces
 
 
-def pairs_with_added(baskets: DataFrame) -> DataFrame:
-    """The pairs of each basket's ``items`` that hold at least one of those in its list ``added``."""
-    ordered = F.concat("added", F.array_except("items", "added"))
-    pieces = in_pieces(baskets.select(ordered.alias("items"), F.size("added").alias("_added")))
-    # The added items stand first, and a pair is made from its earlier item.
-    pairs = extend(extend(pieces, 1).where(F.col("_start") <= F.col("_added") + 1), 2)
-    both = item_columns(2)
-    return pairs.select(F.least(*both), F.greatest(*both)).toDF(*both)
+def added_subsets(grown: DataFrame) -> DataFrame:
+    """The sets of up to two ``items`` that each basket holds only since the items ``added`` to it.
+
+    These are the added items, the pairs with at least one of them, and the empty set if it ``is_new``.
+    """
+    nothing = F.array(F.lit(None))
+    # The added items stand first, and a pair is made from its earlier item. A null leaves a set shorter.
+    ordered = F.concat("added", F.array_except("items", "added"), nothing).alias("items")
+    firsts = F.when(F.col("is_new"), F.concat("added", nothing)).otherwise(F.col("added"))
+    begun = grown.select(ordered, F.posexplode(firsts).alias("_start", "item_1"))
+    start = F.when(F.isnull("item_1"), F.size("items")).otherwise(F.col("_start") + 2)
+    sets = extend(begun.withColumn("_start", start), 2)
+    return sets.select(F.sort_array(F.array_compact(F.array(*item_columns(2)))).alias("items"))

@@ -1,16 +1,15 @@
-"""Parquet tables that change in numbered batches.
+"""Plain Parquet tables that change batch by batch, through Spark's overwrite of single partitions.
 
-A batch writes only to folders that carry its number, and reads only what earlier batches wrote.
-Doing it again after a crash therefore replaces its first attempt instead of adding to it, which is
-all that a stream or a loader needs to apply each input exactly once.
+Every write here may be repeated after a crash without changing its outcome: an append replaces the
+partition with its own batch number, and an upsert sets totals instead of adding to them.
 """
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -18,6 +17,8 @@ from tillroll import storage
 from tillroll.operators.joins import attach
 from tillroll.workspace import no_rows
 
+BUCKETS = 16
+
 
 class AppendTable:
     """A plain Parquet table, partitioned by an optional column and then by ``batch``."""
@@ -43,132 +44,85 @@ class AppendTable:
         return stored if batch is None else stored.where(F.col("batch") == batch)
 
 
-class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the changes of the batches since.
+def bucket_of(*key: str, buckets: int = BUCKETS) -> tuple[str, Column]:
+    """A partitioning by the hash of some columns. The number of buckets must never change."""
+    return "bucket", F.pmod(F.xxhash64(*key), F.lit(buckets))
 
-    A batch writes only the rows it changes. Once ``max_changes`` folders have piled up, the next batch
-    folds the latest of them into its own, going back only while they are of like size. So the snapshot
-    is rewritten when the changes have grown as large as it, and not before. Folders that this object
-    wrote are removed when not even a repeated batch would read them; those of an earlier process may be
-    expired likewise. Readers see a batch wholly or not at all. Null is a value like any other in a key.
-    """
 
-    # A folder of changes also names the first batch that it covers.
-    _FOLDER_NAME = re.compile(r"(\d{10})-(?:snapshot|changes-(\d+))")
+class CurrentTable:
+    """The table ``<output>/tables/<name>``, with one row per key. Null is a value like any other there.
+
+    ``partition`` names a whole number that follows from the key; a change reads and rewrites only the
+    partitions that it touches. Without it the whole table is rewritten, which suits a small one.
+
+    Spark deletes a partition before it moves the new one in. So new partitions are first written below
+    ``<output>/pending``, from where ``recover`` can finish a change that stopped in between.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        output: str,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        partition: tuple[str, Column] | None = None,
     ):
         self.spark = spark
-        self.folder = folder
+        self.folder = f"{output}/tables/{name}"
         self.key = list(key)
-        self.max_changes = max_changes
-        self._schema = schema
-        self._written: set[str] = set()
         self.columns = StructType.fromDDL(schema).fieldNames()
-        self.values = [name for name in self.columns if name not in self.key]
-
-    def _live(self, before: int | None) -> list[str]:
-        """The names of the last snapshot before a batch and of the changes that follow it."""
-        found = filter(None, map(self._FOLDER_NAME.fullmatch, storage.entries(self.spark, self.folder)))
-        live = []
-        for name in reversed(list(found)):
-            is_due = before is None or int(name[1]) < before
-            if is_due and storage.is_complete(self.spark, f"{self.folder}/{name[0]}"):
-                live.insert(0, name[0])
-                before = int(name[2] or 0)
-        return live
-
-    def next_batch(self) -> int:
-        live = self._live(None)
-        return int(live[-1].partition("-")[0]) + 1 if live else 0
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self._schema}, _deleted boolean, _batch int")
-        return reader.parquet(*[f"{self.folder}/{name}" for name in names])
-
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        # Sorted files let later lookups skip row groups by their range of keys.
-        ordered = rows.withColumn("_batch", F.lit(batch)).sortWithinPartitions(*self.key)
-        name = f"{batch:010d}-{kind}"
-        storage.replace_table(ordered, f"{self.folder}/{name}")
-        needed = {name, *self._live(batch)}
-        for superseded in self._written - needed:
-            storage.remove(self.spark, f"{self.folder}/{superseded}")
-        self._written = self._written & needed | {name}
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        latest = [F.max_by(name, "_batch").alias(name) for name in [*self.values, "_deleted"]]
-        return changes.groupBy(*self.key).agg(*latest).select(*self.columns, "_deleted")
-
-    def _flagged(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
-        return rows.select(*self.columns, F.lit(deleted).alias("_deleted"))
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = attach(rows, changes.select(*self.key), self.key, "left_anti")
-        changed = changes.where(~F.col("_deleted"))
-        return untouched.select(*self.columns).union(changed.select(*self.columns))
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch.
-
-        ``matching`` has some of the key's columns, the first among them, and selects those rows.
-        """
-        live = self._live(before)
-        if not live:
-            return no_rows(self.spark, self._schema)
-        scans = [self._scan(names) for names in (live[:1], live[1:]) if names]
-        if matching is not None:
-            lead = F.col(self.key[0])
-            # As text, because a Python datetime would be shifted by the session's time zone.
-            low, high = matching.agg(F.min(lead).cast("string"), F.max(lead).cast("string")).first()
-            lead_type = matching.schema[self.key[0]].dataType
-            in_range = lead.between(F.lit(low).cast(lead_type), F.lit(high).cast(lead_type))
-            scans = [
-                attach(scan.where(in_range | lead.isNull()), matching, matching.columns, "left_semi")
-                for scan in scans
-            ]
-        if len(scans) == 1:
-            return scans[0].select(*self.columns)
-        snapshot, changes = scans
-        return self._apply(snapshot, self._latest(changes) if len(live) > 2 else changes)
-
-    def replace(self, rows: DataFrame, batch: int) -> None:
-        """Make these rows the whole table."""
-        self._write(self._flagged(rows), batch, "snapshot")
-
-    def _change(self, changes: DataFrame, batch: int) -> None:
-        live = self._live(batch)
-        kept = len(live)
-        if kept > self.max_changes:
-            sizes = [storage.size(self.spark, f"{self.folder}/{name}") for name in live]
-            kept -= 1
-            while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
-                kept -= 1
-        if not kept:
-            self.replace(self._apply(self.read(batch), changes), batch)
+        self._schema = schema
+        self._pending = f"{output}/pending/{name}"
+        self._part_name, self._part = partition or (None, None)
+
+    def _scan(self, folder: str) -> DataFrame:
+        schema = f"{self._schema}, {self._part_name} bigint" if self._part_name else self._schema
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def partitions_of(self, rows: DataFrame) -> list[int] | None:
+        """The partitions that some rows fall into; ``None`` stands for the whole table."""
+        return self._part_name and [part for (part,) in rows.select(self._part).distinct().collect()]
+
+    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, in which case the others are not even listed."""
+        present = storage.entries(self.spark, self.folder)
+        if partitions is None:
+            rows = self._scan(self.folder) if present else no_rows(self.spark, self._schema)
+            return rows.select(self.columns)
+        wanted = {f"{self._part_name}={part}" for part in partitions}
+        folders = [f"{self.folder}/{name}" for name in present if name in wanted]
+        return self.spark.read.schema(self._schema).parquet(*folders)
+
+    def overwrite(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
+        """Make these rows the whole table, or the whole of the partitions that they must lie in."""
+        self.recover()
+        rows = rows.select(self.columns)
+        if self._part_name:
+            rows = rows.withColumn(self._part_name, self._part.cast("bigint")).hint("rebalance", self._part_name)
+        storage.replace_table(rows, f"{self._pending}/rows")
+        storage.write_note(self.spark, f"{self._pending}/partitions", json.dumps(partitions))
+        self.recover()
+
+    def upsert(self, rows: DataFrame, is_deleted: Column | None = None) -> None:
+        """Insert or replace stored rows by their key; those that are marked as deleted only remove theirs."""
+        self.recover()
+        partitions = self.partitions_of(rows)
+        if partitions != []:
+            untouched = attach(self.read(partitions), rows.select(self.key), self.key, "left_anti")
+            rows = rows if is_deleted is None else rows.where(~is_deleted)
+            self.overwrite(untouched.union(rows.select(self.columns)), partitions)
+
+    def recover(self) -> None:
+        """Move the pending partitions in, if there are any. Only the table's one writer may call this."""
+        note = f"{self._pending}/partitions"
+        if not (noted := storage.read_note(self.spark, note)):
             return
-        if live[kept:]:
-            changes = self._latest(self._scan(live[kept:]).union(changes.withColumn("_batch", F.lit(batch))))
-        self._write(changes, batch, f"changes-{int(live[kept - 1][:10]) + 1}")
-
-    def upsert(self, rows: DataFrame, batch: int, replacing: DataFrame | None = None) -> None:
-        """Insert or replace rows by key. Rows in ``replacing`` whose key does not recur are deleted."""
-        changes = self._flagged(rows)
-        if replacing is not None:
-            gone = attach(replacing, rows.select(*self.key), self.key, "left_anti")
-            changes = changes.union(self._flagged(gone, deleted=True))
-        self._change(changes, batch)
-
-    def add(self, increments: DataFrame, batch: int) -> None:
-        """Add signed counts to the rows with their keys. A row whose counts all reach 0 is deleted."""
-        current = self.read(batch, matching=increments.select(*self.key))
-        totals = (
-            current.unionByName(increments)
-            .groupBy(*self.key)
-            .agg(*[F.sum(name).alias(name) for name in self.values])
-        )
-        is_spent = F.lit(True)
-        for name in self.values:
-            is_spent &= F.col(name) == 0
-        self._change(totals.select(*self.columns, is_spent.alias("_deleted")), batch)
+        partitions, rows = json.loads(noted), self._scan(f"{self._pending}/rows")
+        writer = rows.write.option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
+        writer.parquet(self.folder, mode="overwrite", partitionBy=self._part_name)
+        # Spark leaves a partition alone if it gets no row.
+        for emptied in set(partitions) - set(self.partitions_of(rows)) if partitions else ():
+            folder = f"{self.folder}/{self._part_name}={emptied}"
+            storage.replace_table(no_rows(self.spark, self._schema), folder)
+        storage.write_note(self.spark, note, "")

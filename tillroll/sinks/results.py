@@ -42,6 +42,11 @@ RULES = ResultTable(
     "id",
     ("id",),
 )
+PAIR_RULES = ResultTable(
+    "pair_rules",
+    "rule string, antecedent string, consequent string, freq bigint, confidence double, lift double",
+    "rule",
+)
 
 STOCKING_TABLES = (SHOP_LISTS, PRODUCT_LISTS)
 SALES_TABLES = (TOP_PRODUCTS, BUSIEST_HOURS, TOP_CATEGORIES)

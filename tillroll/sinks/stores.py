@@ -1,7 +1,8 @@
-"""Where result tables live: Parquet folders by default, or a Cassandra keyspace."""
+"""Where result tables live: Parquet folders, versions behind catalog tables, or a Cassandra keyspace."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tillroll import storage
+from tillroll.sinks.catalog import ExternalTable
 from tillroll.sinks.results import ResultTable
 
 
@@ -34,6 +36,51 @@ class ParquetStore:
         return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}")
 
 
+@dataclass(frozen=True)
+class CatalogStore:
+    """Tables of a database in Spark's catalog that can be replaced while they are being read.
+
+    Each load is written to a new folder, ``<folder>/<table>/<version>``, and then the table's location is
+    switched to it. A query sees all the old rows or all the new ones, and one that is under way keeps its
+    files, because no version is ever removed. Expire old versions when nothing reads them any more.
+    """
+
+    spark: SparkSession
+    database: str
+    folder: str
+
+    def _external(self, table: ResultTable) -> ExternalTable:
+        return ExternalTable(self.spark, self.database, table.name, table.schema)
+
+    def _location(self, table: ResultTable, version: str = "") -> str:
+        return f"{self.folder}/{table.name}/{version}"
+
+    def replace(self, table: ResultTable, rows: DataFrame) -> None:
+        last = max(storage.entries(self.spark, self._location(table)), default="0")
+        version = f"{int(last.partition('-')[0]) + 1:09d}-{uuid.uuid4().hex[:8]}"
+        storage.replace_table(rows, self._location(table, version))
+        self.switch(table, version)
+
+    def read(self, table: ResultTable, version: str | None = None) -> DataFrame:
+        """The table as it is now, or one of its ``versions``. Later loads never change the frame."""
+        location = self._location(table, version) if version else self._external(table).location()
+        return self.spark.read.schema(table.schema).parquet(location)
+
+    def versions(self, table: ResultTable) -> list[str]:
+        """The completely written versions, oldest first."""
+        names = storage.entries(self.spark, self._location(table))
+        return [name for name in names if storage.is_complete(self.spark, self._location(table, name))]
+
+    def switch(self, table: ResultTable, version: str) -> None:
+        """Point the table at a version: to take a bad load back, or to fill a catalog that is new."""
+        location = self._location(table, version)
+        if not storage.is_complete(self.spark, location):
+            raise ValueError(f"{table.name} has no complete version {version}")
+        external = self._external(table)
+        external.create(location, database_location=self.folder)
+        external.move_to(location)
+
+
 @dataclass(frozen=True)
 class CassandraStore:
     """Existing tables of a keyspace. The Spark Cassandra connector must be on the class path."""

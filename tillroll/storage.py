@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -34,10 +42,20 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def size(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files below a folder."""
-    file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Overwrite a small file with one line of text."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(f"{text}\n".encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a note; empty if it is missing or was not written to its end."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode().rpartition("\n")[0]
 
 
 def remove(spark: SparkSession, folder: str) -> None:

@@ -1,8 +1,9 @@
 """What the streaming jobs share: watching a folder, and taking each scan exactly once.
 
-Tills may be offline for days and every scan must count, so no watermark could ever release state. The
-ids of the scans seen are therefore kept in Spark's RocksDB state store, which looks each new scan up on
-disk by its key, and the results are kept in tables to which a batch writes only what it changes.
+Tills may be offline for days and every scan must count, so no watermark could ever release state. The ids
+of the scans seen, the running counts and the open baskets are therefore kept in Spark's RocksDB state store,
+which looks up on disk just the keys of a batch. It emits their new totals, and the job writes those to plain
+Parquet tables. A batch that is repeated after a crash starts from the same state, and writes the same.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.session import overriding
-from tillroll.sinks.incremental import KeyedTable
+from tillroll.sinks.incremental import CurrentTable
+from tillroll.sinks.stores import ParquetStore, Store
 from tillroll.workspace import materialize, scratch_scope
 
 MAX_BATCH_BYTES = 64 * 2**30
@@ -27,6 +29,8 @@ STATE_STORE = {
     ),
     # A batch then uploads the keys that it added, and not the store's files.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This check fears that one stateful step's rows are late for the next. Without a watermark none is.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 # A stream copies the session's settings as it starts, so streams of one process start in turn.
@@ -34,21 +38,31 @@ _starting = threading.Lock()
 
 
 class FolderJob(ABC):
-    """A job that updates tables below ``output`` from the files that arrive in a folder."""
+    """A job that updates tables below ``output`` from the files that arrive in a folder.
 
-    def __init__(self, spark: SparkSession, output: str):
+    A result that every batch replaces as a whole goes to ``store``, which by default is below ``output`` too.
+    """
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, output: str, store: Store | None = None):
         self.spark = spark
         self.output = output
+        self.store = store or ParquetStore(spark, f"{output}/tables")
+        self._tables: list[CurrentTable] = []
 
     def table_folder(self, name: str) -> str:
         return f"{self.output}/tables/{name}"
 
-    def keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_folder(name), schema, key)
+    def current_table(
+        self, name: str, schema: str, *key: str, partition: tuple[str, Column] | None = None
+    ) -> CurrentTable:
+        self._tables.append(CurrentTable(self.spark, self.output, name, schema, key, partition))
+        return self._tables[-1]
 
     @abstractmethod
     def source(self, inbox: str, **options) -> DataFrame:
-        """The files in the folder as a stream."""
+        """What the files in the folder bring, as a stream."""
 
     @abstractmethod
     def update(self, arrived: DataFrame, batch: int) -> None:
@@ -56,10 +70,12 @@ class FolderJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The job's table as it stands."""
+        """The job's table as it stands. The frame is good until a batch changes the table."""
 
     def _run_batch(self, arrived: DataFrame, batch: int) -> None:
         with scratch_scope(self.spark):
+            for table in self._tables:
+                table.recover()
             self.update(arrived, batch)
 
     def start(
@@ -68,7 +84,7 @@ class FolderJob(ABC):
         """Resume from the checkpoint: at an interval like ``1 minute``, or until no file is left."""
         # Spark would otherwise ignore a file that is a week older than the newest it has seen.
         stream = self.source(inbox, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
-        writer = stream.writeStream.foreachBatch(self._run_batch)
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _starting, overriding(self.spark, STATE_STORE):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
@@ -78,31 +94,34 @@ class FolderJob(ABC):
         self.start(inbox, max_batch_bytes=max_batch_bytes).awaitTermination()
 
 
+def each_once(scans: DataFrame) -> DataFrame:
+    """The first delivery of each scan, however often and however late it comes again."""
+    return scans.dropDuplicates(["scan_id"])
+
+
 class FeedJob(FolderJob):
     """A job on the tills' feed, which arrives as Parquet files. It reads only ``columns``."""
 
     columns: tuple[str, ...]
 
-    def source(self, inbox: str, **options) -> DataFrame:
-        feed = self.spark.readStream.schema(schemas.LINE_FEED).options(**options).parquet(inbox)
-        return feed.select(*self.columns)
-
-
-class ScanJob(FeedJob):
-    """A feed job that sees each scan once, however often and however late it is delivered."""
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, store: Store | None = None):
+        super().__init__(spark, output, store)
         feed = StructType.fromDDL(schemas.LINE_FEED)
         self.scan_schema = StructType([feed[name] for name in self.columns]).toDDL()
 
     @abstractmethod
-    def absorb(self, scans: DataFrame, batch: int) -> None:
-        """Apply the scans that are new in this batch."""
+    def changes(self, feed: DataFrame) -> DataFrame:
+        """The stateful part of the job: from the stream of deliveries to the rows that they change."""
+
+    @abstractmethod
+    def write(self, changed: DataFrame, batch: int) -> None:
+        """Bring the tables up to date with one batch of ``changes``."""
 
     def source(self, inbox: str, **options) -> DataFrame:
-        return super().source(inbox, **options).dropDuplicates(["scan_id"])
+        feed = self.spark.readStream.schema(schemas.LINE_FEED).options(**options).parquet(inbox)
+        return self.changes(feed.select(*self.columns))
 
     def update(self, arrived: DataFrame, batch: int) -> None:
-        # Stored, because every action on the arrived rows would load and commit the state again.
-        self.absorb(materialize(arrived, "scans"), batch)
+        # Stored, because every action on the arrived rows would load and commit the state again. The job's
+        # own session reads them, since a stateful stream's has no adaptive execution to split hot keys.
+        self.write(materialize(arrived, "changes", self.spark), batch)

@@ -5,131 +5,99 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.receipts import is_late
-from tillroll.operators.baskets import label_baskets
+from tillroll.functions.receipts import is_late, period_number
 from tillroll.operators.cross_selling import companion_labels
 from tillroll.operators.itemsets import MIN_SUPPORT, reaches_support
 from tillroll.operators.joins import attach, union_all
 from tillroll.operators.rules import pair_rules
-from tillroll.operators.subsets import pairs_with_added
-from tillroll.operators.visits import merge_visits, partial_visits
+from tillroll.operators.subsets import added_subsets
 from tillroll.sinks.incremental import AppendTable
-from tillroll.streaming.base import FeedJob, ScanJob
+from tillroll.sinks.results import PAIR_RULES
+from tillroll.sinks.stores import Store
+from tillroll.streaming.base import FeedJob, each_once
+from tillroll.streaming.receipt_state import changed_baskets, grown_baskets
 from tillroll.workspace import materialize, side_by_side
 
 
-class ReceiptBaskets(ScanJob):
+class ReceiptBaskets(FeedJob):
     """Keeps ``receipt_baskets``, in which ten quiet minutes end a basket.
 
-    A scan that arrives out of order may extend a stored basket or bridge two, so the baskets of the
-    receipts in a batch are merged anew. Scans sent over two hours late go to ``late_scans``.
+    The table is partitioned by periods of ``partition_hours`` in which baskets begin, so a batch rewrites
+    the current period and leaves history alone. Scans sent over two hours late go to ``late_scans``.
     """
 
     columns = ("scan_id", "sent_at", "shop", "receipt_id", "product_id", "sold_at")
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, catalogue: DataFrame):
+    def __init__(self, spark: SparkSession, output: str, catalogue: DataFrame, partition_hours: int = 24):
         super().__init__(spark, output)
         self._catalogue = catalogue
-        self._baskets = self.keyed_table(
+        self.baskets = self.current_table(
             "receipt_baskets",
             "shop string, receipt_id string, first_sold_at timestamp_ntz, "
             "last_sold_at timestamp_ntz, line_count bigint, items array<string>",
-            "receipt_id",
             "shop",
+            "receipt_id",
             "first_sold_at",
+            partition=("period", period_number("first_sold_at", partition_hours)),
         )
         self.late = AppendTable(spark, self.table_folder("late_scans"), self.scan_schema)
 
-    def _merge(self, scans: DataFrame, batch: int) -> None:
-        stored = self._baskets.read(batch, matching=scans.select("receipt_id", "shop"))
-        merged = merge_visits(partial_visits(scans, self._catalogue).unionByName(stored))
-        self._baskets.upsert(materialize(merged, "merged-baskets"), batch, replacing=stored)
+    def changes(self, feed: DataFrame) -> DataFrame:
+        on_time, late = each_once(feed.where(~is_late())), each_once(feed.where(is_late()))
+        return union_all([changed_baskets(on_time, self._catalogue), late])
 
-    def absorb(self, scans: DataFrame, batch: int) -> None:
+    def write(self, changed: DataFrame, batch: int) -> None:
         side_by_side(
             self.spark,
             [
-                lambda: self._merge(scans.where(~is_late()), batch),
-                lambda: self.late.append(scans.where(is_late()), batch),
+                lambda: self.baskets.upsert(changed.where(F.isnull("scan_id")), F.col("merged_away")),
+                lambda: self.late.append(changed.where(F.isnotnull("scan_id")), batch),
             ],
         )
 
     def result(self) -> DataFrame:
-        return self._baskets.read()
+        return self.baskets.read()
 
 
 class PairRules(FeedJob):
-    """Keeps ``pair_rules`` current from running counts of baskets, labels and pairs of labels.
+    """Replaces ``pair_rules`` from running counts of baskets, labels and pairs of labels.
 
-    A basket that grows adds only the pairs that hold one of its new labels. Baskets are sets, so a
-    redelivered scan changes nothing and no record of scans is needed.
+    A basket that grows adds only the sets that hold one of its new labels. One more basket changes every
+    rule's lift, so a batch emits all counts, of which the catalogue's labels allow only so many.
     """
 
     columns = ("receipt_id", "product_id")
+    output_mode = "complete"
 
     def __init__(
-        self, spark: SparkSession, output: str, catalogue: DataFrame, min_support: float = MIN_SUPPORT
+        self,
+        spark: SparkSession,
+        output: str,
+        catalogue: DataFrame,
+        min_support: float = MIN_SUPPORT,
+        store: Store | None = None,
     ):
-        super().__init__(spark, output)
+        super().__init__(spark, output, store)
         self._catalogue = catalogue
         self._min_support = min_support
-        self._baskets = self.keyed_table(
-            "baskets", "receipt_id string, items array<string>", "receipt_id"
-        )
-        # A single label has no second item, and the row without any item counts all baskets.
-        self._counts = self.keyed_table(
-            "label_counts", "item_1 string, item_2 string, freq bigint", "item_1", "item_2"
-        )
-        self._rules = self.keyed_table(
-            "pair_rules",
-            "antecedent string, consequent string, freq bigint, confidence double, lift double",
-            "antecedent",
-            "consequent",
-        )
 
-    def _grown_baskets(self, arrived: DataFrame, batch: int) -> DataFrame:
-        stored = self._baskets.read(batch, matching=arrived.select("receipt_id"))
-        together = F.sort_array(F.array_union("items", F.coalesce("before", "items")))
-        grown = (
-            label_baskets(arrived, self._catalogue)
-            .join(stored.withColumnRenamed("items", "before"), "receipt_id", "left")
-            .withColumn("items", together)
-            .where(~F.col("items").eqNullSafe(F.col("before")))
-        )
-        return materialize(grown, "grown-baskets")
-
-    def _refresh_rules(self, grown: DataFrame, batch: int) -> None:
-        added = F.array_except("items", F.coalesce("before", F.slice("items", 1, 0)))
-        grown = grown.withColumn("added", added)
-        counted = [
-            grown.where(F.isnull("before")).select(),
-            grown.select(F.explode("added").alias("item_1")),
-            pairs_with_added(grown.select("items", "added")),
-        ]
-        changes = union_all(counted).groupBy("item_1", "item_2").agg(F.count("*").alias("freq"))
-        self._counts.add(materialize(changes, "count-changes"), batch)
-
-        counts = self._counts.read()
-        baskets = counts.where(F.isnull("item_1")).agg(F.sum("freq")).first()[0]
-        sets = (
-            counts.withColumn("baskets", F.lit(baskets).cast("bigint"))
-            .where(reaches_support(F.col("freq"), F.col("baskets"), self._min_support))
-            .withColumn("items", F.array_compact(F.array("item_1", "item_2")))
-        )
-        self._rules.replace(pair_rules(sets), batch)
+    def changes(self, feed: DataFrame) -> DataFrame:
+        added = added_subsets(grown_baskets(feed, self._catalogue))
+        return added.groupBy("items").agg(F.count("*").alias("freq"))
 
-    def update(self, arrived: DataFrame, batch: int) -> None:
-        grown = self._grown_baskets(arrived, batch)
-        side_by_side(
-            self.spark,
-            [lambda: self._baskets.upsert(grown, batch), lambda: self._refresh_rules(grown, batch)],
-        )
+    def write(self, changed: DataFrame, batch: int) -> None:
+        baskets = changed.where(F.size("items") == 0).agg(F.sum("freq")).first()[0]
+        counts = changed.withColumn("baskets", F.lit(baskets).cast("bigint"))
+        rules = pair_rules(counts.where(reaches_support(F.col("freq"), F.col("baskets"), self._min_support)))
+        key = F.to_json(F.array("antecedent", "consequent")).alias("rule")
+        self.store.replace(PAIR_RULES, rules.select(key, "antecedent", "consequent", "freq", "confidence", "lift"))
 
     def result(self) -> DataFrame:
-        return self._rules.read()
+        return self.store.read(PAIR_RULES).drop("rule")
 
 
-class ScanSuggestions(ScanJob):
+class ScanSuggestions(FeedJob):
     """Appends a companion label for each scan to ``scan_suggestions``, from fixed two-label rules.
 
     The best rule depends only on the product, so it is chosen once and a scan needs one lookup.
@@ -146,8 +114,11 @@ class ScanSuggestions(ScanJob):
             "scan_id bigint, antecedent string, consequent string, confidence double",
         )
 
-    def absorb(self, scans: DataFrame, batch: int) -> None:
-        self._suggestions.append(attach(scans, self._companions, "product_id"), batch)
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return each_once(feed)
+
+    def write(self, changed: DataFrame, batch: int) -> None:
+        self._suggestions.append(attach(changed, self._companions, "product_id"), batch)
 
     def result(self) -> DataFrame:
         return self._suggestions.read().drop("batch")

@@ -10,10 +10,10 @@ from tillroll.functions.receipts import is_late
 from tillroll.sinks.incremental import AppendTable
 from tillroll.sinks.quarantine import Screened, with_verdict
 from tillroll.sources.csv_folders import folder_lines, parse_receipt_lines
-from tillroll.streaming.base import FolderJob, ScanJob
+from tillroll.streaming.base import FeedJob, FolderJob, each_once
 
 
-class LineLanding(ScanJob):
+class LineLanding(FeedJob):
     """Lands the feed in the table ``scans``, late scans included, by the day they were first sent."""
 
     columns = ("scan_id", "shop", "receipt_id", "receipt_time", "product_id", "sold_at", "sent_at")
@@ -23,8 +23,11 @@ class LineLanding(ScanJob):
         schema = f"{self.scan_schema}, sent_on date"
         self.scans = AppendTable(spark, self.table_folder("scans"), schema, "sent_on")
 
-    def absorb(self, scans: DataFrame, batch: int) -> None:
-        self.scans.append(scans.withColumn("sent_on", F.col("sent_at").cast("date")), batch)
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return each_once(feed)
+
+    def write(self, changed: DataFrame, batch: int) -> None:
+        self.scans.append(changed.withColumn("sent_on", F.col("sent_at").cast("date")), batch)
 
     def result(self) -> DataFrame:
         return self.scans.read().select(*self.columns, is_late().alias("late"))

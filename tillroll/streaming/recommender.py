@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import storage
 from tillroll.functions.receipts import shop_number
 from tillroll.operators.factor_model import (
     DEFAULT_SETTINGS,
@@ -14,10 +15,13 @@ from tillroll.operators.factor_model import (
     fit,
 )
 from tillroll.operators.joins import attach, union_all
-from tillroll.operators.ratings import sales_shares
+from tillroll.operators.ratings import ratings_from_counts
+from tillroll.operators.sales import line_counts
 from tillroll.operators.stocking import shop_lists
+from tillroll.sinks.incremental import BUCKETS, bucket_of
 from tillroll.sinks.results import SHOP_LISTS
 from tillroll.streaming.sales import ShopRatings
+from tillroll.workspace import materialize
 
 
 class RecommenderRefresh(ShopRatings):
@@ -25,48 +29,66 @@ class RecommenderRefresh(ShopRatings):
 
     A batch updates the ratings, solves again for the shops that sold something, and then for the
     products that were sold. Each step can only lower the model's objective, and together they give
-    new shops and new products a vector. Only those shops' ratings, the vectors solved and the lists that
-    differ are written. The tables' batch 0 is the model trained on history.
+    new shops and new products a vector. A vector records the ``version`` that set it: 0 for the model
+    trained on history, and then one for each batch. A product's new vector may enter any shop's list, so
+    all lists are searched anew, and those that differ are written.
     """
 
-    def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULT_SETTINGS):
-        super().__init__(spark, output)
+    def __init__(
+        self, spark: SparkSession, output: str, settings: Settings = DEFAULT_SETTINGS, buckets: int = BUCKETS
+    ):
+        super().__init__(spark, output, buckets)
         self._settings = settings
-        self._factors = self.keyed_table("factors", FACTORS, "side", "id")
-        self._lists = self.keyed_table(SHOP_LISTS.name, SHOP_LISTS.schema, SHOP_LISTS.key)
+        self._trained_note = f"{output}/pending/trained"
+        self._history = self.current_table(
+            "past_counts",
+            "shop string, product_id bigint, amount bigint",
+            "shop",
+            "product_id",
+            partition=bucket_of("shop", buckets=buckets),
+        )
+        self.factors = self.current_table("factors", f"{FACTORS}, version bigint", "side", "id")
+        self._lists = self.current_table(SHOP_LISTS.name, SHOP_LISTS.schema, SHOP_LISTS.key)
 
     def _numbered_ratings(self) -> DataFrame:
         return self.ratings.read().where(F.isnotnull("shop_id"))
 
     def train(self, history: DataFrame) -> None:
         """Fit the first model on past lines. Once that has been done, this does nothing."""
-        if self._lists.next_batch() == 0:
-            self.ratings.replace(sales_shares(history), 0)
+        if not storage.read_note(self.spark, self._trained_note):
+            self._history.overwrite(line_counts(history, "shop", "product_id"))
+            self.ratings.overwrite(ratings_from_counts(self._history.read()))
             model = fit(self._numbered_ratings(), self._settings)
-            self._factors.replace(model.factors, 0)
-            self._lists.replace(shop_lists(model), 0)
+            self.factors.overwrite(model.factors.withColumn("version", F.lit(0).cast("bigint")))
+            self._lists.overwrite(shop_lists(model))
+            storage.write_note(self.spark, self._trained_note, "trained")
 
-    def model(self, before: int | None = None) -> FactorModel:
-        return FactorModel.of(self._factors.read(before))
+    def model(self) -> FactorModel:
+        return FactorModel.of(self.factors.read().drop("version"))
 
-    def absorb(self, scans: DataFrame, batch: int) -> None:
-        version = batch + 1
-        if self._lists.next_batch() == 0:
-            raise RuntimeError("Train the first model before starting the stream.")
-        super().absorb(scans, version)
-
-        ratings, model = self._numbered_ratings(), self.model(before=version)
-        sold = scans.select(shop_number().alias("shop_id"), "product_id").dropna()
-        solved = []
+    def _solve(self, sold: DataFrame, version: int) -> None:
+        ratings, model, solved = self._numbered_ratings(), self.model(), []
         for side in ("shop", "product"):
             key = f"{side}_id"
             touched = attach(ratings, sold.select(key).distinct(), key, "left_semi")
             vectors = model.solve(side, touched, self._settings.regularisation)
             solved.append(model.stored_factors(side, vectors))
             model = model.with_factors(solved[-1])
-        self._factors.upsert(union_all(solved), version)
-        changed = shop_lists(model).join(self._lists.read(version), ["shop_id", "products"], "left_anti")
-        self._lists.upsert(changed, version)
+        self.factors.upsert(union_all(solved).withColumn("version", F.lit(version).cast("bigint")))
+
+    def write(self, changed: DataFrame, batch: int) -> None:
+        if not storage.read_note(self.spark, self._trained_note):
+            raise RuntimeError("Train the first model before starting the stream.")
+        past = self._history.read(self._history.partitions_of(changed)).withColumnRenamed("amount", "past")
+        amount = (F.col("amount") + F.coalesce("past", F.lit(0))).alias("amount")
+        pair = ["shop", "product_id"]
+        super().write(materialize(changed.join(past, pair, "left").select(*pair, amount), "totals"), batch)
+
+        # Solving starts from the stored vectors, so a repeated batch must not do it a second time.
+        if self.factors.read().where(F.col("version") == batch + 1).isEmpty():
+            self._solve(changed.select(shop_number().alias("shop_id"), "product_id").dropna(), batch + 1)
+        differing = shop_lists(self.model()).join(self._lists.read(), ["shop_id", "products"], "left_anti")
+        self._lists.upsert(materialize(differing, "changed-lists"))
 
     def result(self) -> DataFrame:
         return self._lists.read()

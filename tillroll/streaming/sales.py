@@ -1,125 +1,133 @@
-"""Streams that keep the sales reports and the ratings current."""
+"""Streams that keep the sales reports and the ratings current, from counts in the state store."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.receipts import is_late, start_of_period
+from tillroll.functions.receipts import is_late, period_number, start_of_period
 from tillroll.operators import sales
+from tillroll.operators.joins import union_all
 from tillroll.operators.quality import lacks_key
 from tillroll.operators.ratings import ratings_from_counts
-from tillroll.sinks.incremental import AppendTable, KeyedTable
+from tillroll.sinks.incremental import BUCKETS, AppendTable, bucket_of
 from tillroll.sinks.results import BUSIEST_HOURS, TOP_PRODUCTS
-from tillroll.streaming.base import ScanJob
+from tillroll.sinks.stores import Store
+from tillroll.streaming.base import FeedJob, each_once
 from tillroll.workspace import side_by_side
 
 
-class TopProducts(ScanJob):
-    """Adds each batch to the counts per product, and replaces ``top10products`` from them."""
+class TopProducts(FeedJob):
+    """Upserts the totals of the products sold into ``product_counts``, and replaces ``top10products``."""
 
     columns = ("scan_id", "product_id")
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, catalogue: DataFrame):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, catalogue: DataFrame, store: Store | None = None):
+        super().__init__(spark, output, store)
         self._catalogue = catalogue
-        self._counts = self.keyed_table(
-            "product_counts", "product_id bigint, amount bigint", "product_id"
-        )
-        self._best = self.keyed_table(TOP_PRODUCTS.name, TOP_PRODUCTS.schema, TOP_PRODUCTS.key)
+        self.counts = self.current_table("product_counts", "product_id bigint, amount bigint", "product_id")
+
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return sales.line_counts(each_once(feed), "product_id")
 
-    def absorb(self, scans: DataFrame, batch: int) -> None:
-        self._counts.add(sales.line_counts(scans, "product_id"), batch)
-        best = sales.best_sellers(self._counts.read(), self._catalogue)
-        self._best.replace(sales.best_seller_report(best), batch)
+    def write(self, changed: DataFrame, batch: int) -> None:
+        self.counts.upsert(changed)
+        best = sales.best_sellers(self.counts.read(), self._catalogue)
+        self.store.replace(TOP_PRODUCTS, sales.best_seller_report(best))
 
     def result(self) -> DataFrame:
-        return self._best.read()
+        return self.store.read(TOP_PRODUCTS)
 
 
-class BusiestHours(ScanJob):
+class BusiestHours(FeedJob):
     """Upserts the hours that a batch changes into ``busiesthourofday``."""
 
     columns = ("scan_id", "receipt_time")
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._hours = self.keyed_table(BUSIEST_HOURS.name, BUSIEST_HOURS.schema, BUSIEST_HOURS.key)
+        self.hours = self.current_table(BUSIEST_HOURS.name, BUSIEST_HOURS.schema, BUSIEST_HOURS.key)
 
-    def absorb(self, scans: DataFrame, batch: int) -> None:
-        self._hours.add(sales.lines_per_hour(scans).where(~lacks_key("hour")), batch)
-
-    def result(self) -> DataFrame:
-        return self._hours.read()
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return sales.lines_per_hour(each_once(feed))
 
+    def write(self, changed: DataFrame, batch: int) -> None:
+        self.hours.upsert(changed.where(~lacks_key("hour")))
 
-def updated_ratings(ratings: KeyedTable, scans: DataFrame, batch: int) -> DataFrame:
-    """All ratings of the shops in a batch, with its scans counted; one sale changes every share."""
-    increments = sales.line_counts(scans, "shop", "product_id")
-    before = ratings.read(batch, matching=increments.select("shop").distinct())
-    counts = (
-        before.select(*increments.columns)
-        .union(increments)
-        .groupBy("shop", "product_id")
-        .agg(F.sum("amount").alias("amount"))
-    )
-    return ratings_from_counts(counts)
+    def result(self) -> DataFrame:
+        return self.hours.read()
 
 
-class ShopRatings(ScanJob):
-    """Keeps ``shop_ratings`` current, rewriting only the shops that have sold something."""
+class ShopRatings(FeedJob):
+    """Keeps ``shop_ratings`` current, rewriting only the buckets of the shops that have sold something."""
 
     columns = ("scan_id", "shop", "product_id")
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, buckets: int = BUCKETS):
         super().__init__(spark, output)
-        self.ratings = self.keyed_table(
+        self.ratings = self.current_table(
             "shop_ratings",
             "shop string, product_id bigint, shop_id int, amount bigint, rating double",
             "shop",
             "product_id",
+            partition=bucket_of("shop", buckets=buckets),
         )
 
-    def absorb(self, scans: DataFrame, batch: int) -> None:
-        self.ratings.upsert(updated_ratings(self.ratings, scans, batch), batch)
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return sales.line_counts(each_once(feed), "shop", "product_id")
+
+    def write(self, changed: DataFrame, batch: int) -> None:
+        # One sale changes all of its shop's shares. Totals only grow, so the greater one is the newer.
+        buckets = self.ratings.partitions_of(changed)
+        totals = self.ratings.read(buckets).select(changed.columns).union(changed)
+        counts = totals.groupBy("shop", "product_id").agg(F.max("amount").alias("amount"))
+        self.ratings.overwrite(ratings_from_counts(counts), buckets)
 
     def result(self) -> DataFrame:
         return self.ratings.read()
 
 
-class ShopHourlySales(ScanJob):
-    """Counts on-time and late scans per shop and hour of sale in ``shop_hourly_sales``.
+class ShopHourlySales(FeedJob):
+    """Counts on-time and late scans per shop and hour of sale in ``shop_hourly_sales``, partitioned by day.
 
     Lateness is a property of the scan, not of when its file is read, so no hour is ever closed.
     Scans without a shop or a time of sale go to ``unplaced_scans``.
     """
 
     columns = ("scan_id", "sent_at", "shop", "sold_at")
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._hours = self.keyed_table(
+        self.hours = self.current_table(
             "shop_hourly_sales",
             "shop string, hour_start timestamp_ntz, amount bigint, late_amount bigint",
-            "hour_start",
             "shop",
+            "hour_start",
+            partition=("period", period_number("hour_start", 24)),
         )
         self.unplaced = AppendTable(spark, self.table_folder("unplaced_scans"), self.scan_schema)
 
-    def absorb(self, scans: DataFrame, batch: int) -> None:
+    def changes(self, feed: DataFrame) -> DataFrame:
         placed = F.isnotnull("shop") & F.isnotnull("sold_at")
         hours = (
-            scans.where(placed)
+            each_once(feed.where(placed))
             .groupBy("shop", start_of_period("sold_at", 60).alias("hour_start"))
             .agg(F.count_if(~is_late()).alias("amount"), F.count_if(is_late()).alias("late_amount"))
         )
+        return union_all([hours, each_once(feed.where(~placed))])
+
+    def write(self, changed: DataFrame, batch: int) -> None:
         side_by_side(
             self.spark,
             [
-                lambda: self._hours.add(hours, batch),
-                lambda: self.unplaced.append(scans.where(~placed), batch),
+                lambda: self.hours.upsert(changed.where(F.isnull("scan_id"))),
+                lambda: self.unplaced.append(changed.where(F.isnotnull("scan_id")), batch),
             ],
         )
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        return self.hours.read()

@@ -62,9 +62,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             storage.remove(spark, folder)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once and return them as a scan of the written table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and return them as a scan of the written table, in their session or another."""
+    spark = reader or rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
     if (made := _made_in_scope.get()) is not None:
