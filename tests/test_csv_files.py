@@ -14,9 +14,10 @@ from tests import support
 from tests.support import frame, in_any_order, rows_of
 from tillroll import schemas
 from tillroll.jobs.exports import export_baskets
-from tillroll.jobs.ingest import ingest_csv
+from tillroll.jobs.ingest import ingest_csv, ingest_csv_folder
 from tillroll.session import overriding
 from tillroll.sinks.csv_export import write_report
+from tillroll.sources import csv_folders
 from tillroll.sources.csv_files import RUN_LENGTH, audit_deliveries, parse_csv
 from tillroll.sources.csv_folders import folder_lines, parse_folder_lines
 from tillroll.sources.deliveries import csv_folder
@@ -168,3 +169,26 @@ def test_exported_baskets_read_back_intact(spark, tmp_path_factory, baskets):
     exported = export_baskets(frame(spark, baskets.items(), "receipt_id string, items array<string>"), output)
     expected = [(receipt, len(items), ",".join(items)) for receipt, items in baskets.items()]
     assert rows_of(exported) == in_any_order(expected)
+
+
+def test_a_folder_is_ingested_without_a_copy_although_the_cluster_changes(spark, tmp_path, monkeypatch):
+    (tmp_path / "large.csv").write_text("Produkt ID\n" + "".join(f"{n}\n" for n in range(2, 3000)))
+    stored, materialize = [], csv_folders.materialize
+
+    def store_and_resize(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        rows.sparkSession.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        return stored[-1]
+
+    monkeypatch.setattr(csv_folders, "materialize", store_and_resize)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = ingest_csv_folder(spark, str(tmp_path), str(tmp_path / "output")).accepted
+        assert [table.count() for table in stored] == [7]
+        plain_scan = folder_lines(spark.read, str(tmp_path / "large.csv"))
+        with pytest.raises(Exception, match="other splits"):
+            parse_folder_lines(plain_scan, HEADERS).collect()
+    assert rows_of(lines, "line_no", "product_id") == in_any_order((n, n) for n in range(2, 3000))
+
+
+def test_an_empty_folder_gives_no_lines(spark, tmp_path):
+    assert rows_of(ingest_csv_folder(spark, str(tmp_path), str(tmp_path / "output")).accepted) == []

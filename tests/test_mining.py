@@ -51,6 +51,31 @@ def test_long_baskets_are_mined_exactly_in_pieces(spark, tiny_pieces):
     assert rows_of(mined, "items", "freq") == in_any_order(count_subsets(baskets, 6).items())
 
 
+@pytest.mark.parametrize(("counters", "tables"), [(0, 3), (itemsets.LOOKAHEAD_COUNTERS, 1)])
+def test_later_passes_read_only_what_is_left_of_the_baskets(spark, monkeypatch, counters, tables):
+    left, materialize = [], itemsets.materialize
+
+    def watching(rows, purpose):
+        stored = materialize(rows, purpose)
+        left.append(stored.agg(F.sum(F.size("items"))).first()[0])
+        return stored
+
+    monkeypatch.setattr(itemsets, "materialize", watching)
+    monkeypatch.setattr(itemsets, "LOOKAHEAD_COUNTERS", counters)
+    baskets = random_baskets(400, 8, items=30)
+    for number, planted in enumerate([[40, 41, 42, 43, 44, 45]] * 20 + [[50, 51, 52, 53]] * 20):
+        baskets[number] += planted
+    mined = itemsets.frequent_itemsets(baskets_frame(spark, baskets), 0.03).as_lists()
+    assert rows_of(mined, "items", "freq") == in_any_order(count_subsets(baskets, 12).items())
+    assert left == [6 + 4, 6, 6][-tables:]
+
+
+def test_mining_stops_at_the_largest_size_asked_for(spark):
+    baskets = random_baskets(60, 10)
+    mined = itemsets.frequent_itemsets(baskets_frame(spark, baskets), 0.05, max_size=3).as_lists()
+    assert rows_of(mined, "items", "freq") == in_any_order(count_subsets(baskets, 3, max_size=3).items())
+
+
 def test_a_grown_basket_yields_only_the_sets_that_it_did_not_hold(spark):
     grown = [(False, basket, basket[1::3]) for basket in random_baskets(30, 12)]
     grown += [(True, [], []), (True, [2, 1], [1, 2])]

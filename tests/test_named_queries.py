@@ -22,7 +22,12 @@ STATEMENTS = {
 }
 
 # What the queries without a statement return for empty tables, where that is not nothing.
-ROWS_WITHOUT_INPUT = {"publish_all_results": 7, "recommender_rmse": 3, "recommender_tuning": 6}
+ROWS_WITHOUT_INPUT = {
+    "publish_all_results": 7,
+    "recommender_rmse": 3,
+    "recommender_lead_interval": 1,
+    "recommender_tuning": 6,
+}
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,6 @@ import pytest
 from tests.support import final_plan
 from tillroll.cli import named_queries
 from tillroll.operators import sales
-from tillroll.session import overriding
 from tillroll.sources.csv_files import parse_receipt_files
 from tillroll.sources.tables import Tables
 from tillroll.sources.workbooks import decode_sheets
@@ -45,11 +44,10 @@ def test_the_shop_filter_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(shop,Sklep13)" in final_plan(named_queries()["top_products_one_shop"](spark, sample_dir))
 
 
-def test_large_inputs_are_parsed_where_they_are_read_and_only_later_runs_are_shuffled(spark, sample_dir):
+def test_files_are_parsed_where_they_are_read_and_only_later_runs_are_shuffled(spark, sample_dir):
     tables = Tables(spark, sample_dir)
-    with overriding(spark, {"spark.sql.files.openCostInBytes": "1"}):
-        csv = final_plan(parse_receipt_files(tables.receipt_files))
-        workbooks = final_plan(decode_sheets(tables.receipt_workbooks))
+    csv = final_plan(parse_receipt_files(tables.receipt_files))
+    workbooks = final_plan(decode_sheets(tables.receipt_workbooks, shuffle=False))
     first_runs = csv[: csv.index("FileScan")]
     assert "Exchange" not in first_runs + workbooks and csv.count("Exchange") <= 1
     assert "Python" not in csv and "Arrow" not in csv

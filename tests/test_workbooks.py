@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -97,13 +98,37 @@ def test_any_sheets_become_one_table_with_their_inferred_types(spark):
     ],
 )
 def test_cell_kinds(cell, expected):
-    assert xlsx.read_first_sheet(workbook([[None] * 27 + [cell]])) == [(1, {27: expected})]
+    assert [*xlsx.read_first_sheet(workbook([[None] * 27 + [cell]]))] == [(1, {27: expected})]
 
 
 def test_a_sheet_larger_than_one_read_loses_no_row():
     rows = [[f"text {number}", number] for number in range(5000)]
     cells = [(n + 1, {0: (text, False), 1: (str(n), True)}) for text, n in rows]
-    assert xlsx.read_first_sheet(workbook(rows)) == cells
+    assert [*xlsx.read_first_sheet(workbook(rows))] == cells
+
+
+def test_decoding_needs_no_more_memory_for_a_longer_sheet(monkeypatch):
+    monkeypatch.setattr(xlsx, "ROWS_PER_RUN", 200)
+
+    def peak_bytes(length):
+        book = workbook([["Sklep", "Kasa"], *[[f"Sklep{n % 50}", n] for n in range(length)]])
+        tracemalloc.start()
+        try:
+            assert sum(len(run["rows"]) for run in xlsx._runs(book)) == length
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(20_000) < 1.2 * peak_bytes(2000)
+
+
+def test_damage_in_the_last_of_many_runs_still_gives_no_rows(spark):
+    # The last cell is made unreadable on purpose.
+    rows = [["Kasa"], *[[n] for n in range(2 * xlsx.ROWS_PER_RUN)]]
+    books = delivered(spark, workbook([*rows, [1]]), workbook([*rows, [number("one")]]))
+    runs = decode_sheets(books).selectExpr("problem IS NULL", "first_run", "array_size(rows)")
+    sound = [(True, True, xlsx.ROWS_PER_RUN), (True, False, xlsx.ROWS_PER_RUN), (True, False, 1)]
+    assert rows_of(runs) == in_any_order([*sound, (False, True, None)])
 
 
 def test_corruption_anywhere_is_recognised_as_damage():
@@ -112,10 +137,10 @@ def test_corruption_anywhere_is_recognised_as_damage():
         corrupt = bytearray(sound)
         corrupt[dice.randrange(len(sound))] = dice.randrange(256)
         try:
-            rows = xlsx.read_first_sheet(bytes(corrupt))
+            rows = [*xlsx.read_first_sheet(bytes(corrupt))]
         except xlsx.DAMAGE:
             continue
-        assert rows == xlsx.read_first_sheet(sound)
+        assert rows == [*xlsx.read_first_sheet(sound)]
 
 
 def test_headers_that_collide_become_distinct_columns_that_can_be_saved(spark, tmp_path):

@@ -13,10 +13,11 @@ from tillroll import session
 from tillroll.jobs.publish import publish_everything
 from tillroll.operators.rules import label_pair_rules
 from tillroll.plans import baskets, ingest, publishing, quality, ratings, recommender, sales, streams
+from tillroll.plans.outputs import catalog_store
 from tillroll.schemas import CATALOGUE
 from tillroll.sinks.publishing import PublishingRun
 from tillroll.sinks.results import ALL_TABLES
-from tillroll.sinks.stores import CassandraStore
+from tillroll.sinks.stores import CassandraStore, Store
 from tillroll.sources.deliveries import csv_folder, workbook_folder
 from tillroll.sources.tables import Tables
 from tillroll.streaming.base import FolderJob
@@ -74,9 +75,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=60)
 
 
+def _store(spark: SparkSession, options: argparse.Namespace) -> Store | None:
+    if options.database:
+        return catalog_store(spark, options.output, options.database)
+    return CassandraStore(spark, options.keyspace) if options.keyspace else None
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    store = CassandraStore(spark, options.keyspace) if options.keyspace else None
-    run = PublishingRun(spark, options.output, options.run_id, store)
+    run = PublishingRun(spark, options.output, options.run_id, _store(spark, options))
     print(f"Run id: {run.run_id}", flush=True)
     catalogue = Tables(spark, options.data).catalogue if options.data else no_rows(spark, CATALOGUE)
     counts = publish_everything(
@@ -121,7 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--data", help="folder with the catalogue table that the exports update")
     publish.add_argument("--output", required=True, help="folder for tables, reports and rejects")
     publish.add_argument("--run-id", help="id of a stopped run to resume")
-    publish.add_argument("--keyspace", help="publish the tables to this Cassandra keyspace")
+    store = publish.add_mutually_exclusive_group()
+    store.add_argument("--database", help="publish the tables to this database of Spark's catalog")
+    store.add_argument("--keyspace", help="publish the tables to this Cassandra keyspace")
 
     stream = commands.add_parser("stream", help="run a streaming job on a folder")
     stream.set_defaults(action=_stream)

@@ -54,6 +54,11 @@ def month_number(month: Column | str = "year_month") -> Column:
     return F.substring(month, 1, 4).try_cast("int") * 12 + F.substring(month, 6, 2).try_cast("int")
 
 
+def month_text(number: Column) -> Column:
+    """The ``yyyy-mm`` of a ``month_number``."""
+    return F.format_string("%04d-%02d", F.floor((number - 1) / 12), (number - 1) % 12 + 1)
+
+
 def is_late() -> Column:
     """Whether a scan was sent over two hours after its sale; null without a time of sale."""
     return F.col("sent_at") > F.col("sold_at") + F.expr(LATE_AFTER)

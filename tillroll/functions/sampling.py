@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _uniform_53_bits(seed: int, *keys: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11)
+
+
 def drawn(chance: float, seed: int, *keys: Column | str) -> Column:
     """True for a random share of the keys.
 
@@ -14,5 +21,12 @@ def drawn(chance: float, seed: int, *keys: Column | str) -> Column:
     """
     if not 0 <= chance <= 1:
         raise ValueError(f"A chance lies between 0 and 1, not at {chance}.")
-    uniform_53_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11)
-    return uniform_53_bits < int(chance * 2**53)
+    return _uniform_53_bits(seed, *keys) < int(chance * 2**53)
+
+
+def poisson_weight(seed: int, *keys: Column | str) -> Column:
+    """A Poisson number with mean 1 for each key, as repeatable as ``drawn``."""
+    # The chance of more than 17 is below what 53 bits resolve.
+    chances_of_at_most = accumulate(math.exp(-1) / math.factorial(count) for count in range(17))
+    uniform = _uniform_53_bits(seed, *keys)
+    return sum((uniform >= int(chance * 2**53)).cast("int") for chance in chances_of_at_most)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillroll.sinks.quarantine import Screened, screen
 from tillroll.sources.csv_files import parse_receipt_files
-from tillroll.sources.csv_folders import folder_lines, parse_receipt_lines
+from tillroll.sources.csv_folders import parse_receipt_lines, with_fixed_splits
 from tillroll.sources.deliveries import CSV_FILES, latest_deliveries
 from tillroll.sources.workbooks import decode_sheets, receipt_rows
 
 
-def _store_csv_lines(parsed: DataFrame, output: str) -> Screened:
-    return screen(parsed, F.col("status") != "ok", f"{output}/ingest/csv_lines", evidence="line")
+def _store_csv_lines(parsed: DataFrame, output: str, reader: SparkSession | None = None) -> Screened:
+    return screen(parsed, F.col("status") != "ok", f"{output}/ingest/csv_lines", "line", reader)
 
 
 def ingest_csv(receipt_files: DataFrame, output: str) -> Screened:
@@ -23,8 +23,9 @@ def ingest_csv(receipt_files: DataFrame, output: str) -> Screened:
 
 def ingest_csv_folder(spark: SparkSession, folder: str, output: str) -> Screened:
     """``ingest_csv`` for the ``*.csv`` files below a folder, which may be of any size."""
-    lines = folder_lines(spark.read.option("pathGlobFilter", CSV_FILES), folder)
-    return _store_csv_lines(parse_receipt_lines(lines), output)
+    return with_fixed_splits(
+        spark, folder, CSV_FILES, lambda lines: _store_csv_lines(parse_receipt_lines(lines), output, spark)
+    )
 
 
 def ingest_workbooks(workbooks: DataFrame, output: str) -> Screened:

@@ -97,6 +97,20 @@ def label_lists(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def receipt_profiles(counted_lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per receipt: its lines, its different products, shops and months, and its basket if it has one.
+
+    ``counted_lines`` have an ``amount``. From a table bucketed by receipt, none of this needs a shuffle.
+    """
+    different = {"products": "product_id", "shops": "shop", "months": "year_month"}
+    profiles = counted_lines.groupBy("receipt_id").agg(F.sum("amount").alias("line_count"))
+    for name, column in different.items():
+        # Several distinct counts in one aggregation would be expanded and shuffled.
+        counts = counted_lines.groupBy("receipt_id").agg(F.count_distinct(column).alias(name))
+        profiles = profiles.join(counts, "receipt_id")
+    return profiles.join(label_baskets(counted_lines, catalogue), "receipt_id", "left")
+
+
 def size_distribution(baskets: DataFrame) -> DataFrame:
     """The number of baskets of each size, their share, and the share of that size or smaller."""
     sizes = baskets.groupBy(F.size("items").alias("label_count")).agg(F.count("*").alias("baskets"))

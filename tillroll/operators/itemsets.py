@@ -1,8 +1,9 @@
 """Frequent itemsets, counted level by level (Agrawal and Srikant, 1994).
 
-Each level scans the distinct baskets once, extends only the sets that the level before found
-frequent, and sums their weights on the map side. A task holds counters and never baskets, so a
-label that is in every third basket is one counter like any other.
+A pass over the distinct baskets extends only the sets that were found frequent, and sums their weights
+on the map side. A task holds counters and never baskets, so a label that is in every third basket is one
+counter like any other. Between passes the table shrinks to the baskets and items that can still be part
+of a larger set (Park et al., 1995).
 An FP-tree would gather all of that label's baskets in one task, and could not mine many groups,
 each with its own threshold, in the same scans.
 """
@@ -23,6 +24,7 @@ from tillroll.operators.subsets import (
     can_grow_by,
     distinct_baskets,
     extend,
+    in_pieces,
     in_trimmed_pieces,
     item_columns,
     subsets,
@@ -35,6 +37,9 @@ MIN_SUPPORT = 0.001
 USUAL_LENGTH = 32
 MASK_BITS = 64
 
+# A pass counts two sizes at once if that cannot take more than this many counters.
+LOOKAHEAD_COUNTERS = 4_000_000
+
 
 def reaches_support(freq: Column, baskets: Column, min_support: float) -> Column:
     """``freq >= min_support * baskets`` in whole numbers, which a float can miss by one basket."""
@@ -89,11 +94,11 @@ class _Threshold:
         supported = reaches_support(freq, F.col("baskets"), self._min_support)
         return (freq >= self._min_freq) & supported
 
-    def store_frequent(self, counts: DataFrame) -> tuple[DataFrame, int]:
-        """Store the counted sets that are frequent, and say how many there are."""
+    def store_frequent(self, counts: DataFrame, size: int) -> tuple[DataFrame, int]:
+        """Store the counted sets that are frequent, and say how many of them have ``size`` items."""
         frequent = self.with_baskets(counts).where(self.is_reached_by(F.col("freq")))
-        level, (found,) = materialize_measuring(frequent, "itemsets", F.count("*"))
-        return level, found
+        stored, (found,) = materialize_measuring(frequent, "itemsets", F.count(f"item_{size}"))
+        return stored, found
 
 
 def _counted(sets: DataFrame, by: Sequence[str], size: int) -> DataFrame:
@@ -104,16 +109,43 @@ def _counted_items(distinct: DistinctBaskets, by: Sequence[str]) -> DataFrame:
     return _counted(distinct.rows.withColumn("item_1", F.explode("items")), by, 1)
 
 
-def _candidates(pieces: DataFrame, levels: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
-    """The next level's sets whose prefixes are all frequent.
+def _frequent_in(pieces: DataFrame, levels: Sequence[DataFrame], by: Sequence[str], room: int = 0) -> DataFrame:
+    """The last level's sets in each basket, as far as ``room`` more items follow them there.
 
-    A basket or prefix with too few items left to reach that size is dropped before it is looked up.
+    A basket or prefix with too few items left is dropped before it is looked up.
     """
-    size = len(levels) + 1
+    size = len(levels) + room
     sets = pieces.where(can_grow_by(size))
     for length, level in enumerate(levels, start=1):
         sets = _among(extend(sets, length).where(can_grow_by(size - length)), level, by, length)
-    return extend(sets, size)
+    return sets
+
+
+def _candidates(pieces: DataFrame, levels: Sequence[DataFrame], by: Sequence[str], size: int) -> DataFrame:
+    """The last level's sets, grown to at most ``size`` items that each form a frequent pair with the last."""
+    sets = _frequent_in(pieces, levels, by, room=1)
+    # A single item stands for the pair of itself and null, so that a set may stop growing.
+    pairs = union_all([level.drop("freq", "baskets") for level in levels[:2]])
+    for length in range(len(levels) + 1, size + 1):
+        sets = extend(sets, length, or_not=length > len(levels) + 1)
+        if length > 2:
+            key = [*by, *item_columns(length)[-2:]]
+            sets = attach(sets, pairs.toDF(*key), key, "left_semi")
+    return sets
+
+
+def _shrunk(pieces: DataFrame, levels: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+    """The baskets with only those items that may be in a frequent set of the next size, merged again.
+
+    Within a basket, such an item lies in at least as many of the last level's sets as those have items.
+    """
+    size, basket = len(levels), [*by, "basket", "weight"]
+    contents = _frequent_in(pieces, levels, by).withColumn("item", F.explode(F.array(item_columns(size))))
+    useful = contents.groupBy(*basket, "item").count().where(F.col("count") >= size)
+    left = useful.groupBy(basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    merged = left.where(F.size("items") > size).groupBy(*by, "items")
+    merged = merged.agg(F.sum("weight").alias("weight"), F.min("basket").alias("basket"))
+    return in_pieces(materialize(merged, "shrunk-baskets"))
 
 
 def mine(
@@ -129,14 +161,19 @@ def mine(
     Without ``by`` all baskets are one group.
     """
     threshold = _Threshold(distinct, by, min_support, min_freq)
-    singles, found = threshold.store_frequent(_counted_items(distinct, by))
-    levels = [singles]
-    pieces = in_trimmed_pieces(distinct, singles, by)
+    singles, found = threshold.store_frequent(_counted_items(distinct, by), 1)
+    levels, pairs = [singles], None
+    pieces = in_trimmed_pieces(distinct, singles, by, only_long=True)
     # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
     while len(levels) != max_size and found > len(levels):
-        counts = _counted(_candidates(pieces, levels, by), by, len(levels) + 1)
-        level, found = threshold.store_frequent(counts)
-        levels.append(level)
+        if len(levels) > 2:
+            pieces = _shrunk(pieces, levels, by)
+        looks_ahead = pairs is not None and found * pairs <= LOOKAHEAD_COUNTERS and len(levels) + 1 != max_size
+        size = len(levels) + 1 + looks_ahead
+        stored, found = threshold.store_frequent(_counted(_candidates(pieces, levels, by, size), by, size), size)
+        last = f"item_{size}"
+        levels += [stored.where(F.isnull(last)).drop(last)] * looks_ahead + [stored.where(F.isnotnull(last))]
+        pairs = pairs or found
     return Itemsets(levels, tuple(by))
 
 
@@ -171,7 +208,7 @@ def frequent_pairs_per_group(
     (singles, _), aside = side_by_side(
         baskets.sparkSession,
         [
-            lambda: threshold.store_frequent(_counted_items(distinct, by)),
+            lambda: threshold.store_frequent(_counted_items(distinct, by), 1),
             lambda: materialize(few, "longest-baskets"),
         ],
     )
@@ -188,7 +225,7 @@ def frequent_pairs_per_group(
         pairs = attach(pairs, named, [*by, item], "left")
     held_aside = F.bit_count(F.col("item_1_mask").bitwiseAND(F.col("item_2_mask")))
     freq = (F.col("freq") + F.coalesce(held_aside, F.lit(0))).alias("freq")
-    frequent_pairs, _ = threshold.store_frequent(pairs.select(*by, *item_columns(2), freq))
+    frequent_pairs, _ = threshold.store_frequent(pairs.select(*by, *item_columns(2), freq), 2)
     return Itemsets([singles, frequent_pairs], tuple(by))
 
 

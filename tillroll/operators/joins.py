@@ -42,14 +42,6 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
 
 
-def spread_if_small(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """``spread`` for a scan that is too small to give every core a split; a larger one is not shuffled."""
-    spark = rows.sparkSession
-    split_bytes = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return spread(rows, *by) if size < split_bytes * spark.sparkContext.defaultParallelism else rows
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.functions.receipts import shop_number
+from tillroll.operators.bootstrap import lead_interval
 from tillroll.operators.catalogue import described_products, listed_ids
 from tillroll.operators.factor_model import (
     DEFAULT_SETTINGS,
@@ -48,6 +49,10 @@ class Recommender:
         """One row with the size and root-mean-square error of the training and the test part."""
         return prediction_errors(self.model.predict(self.ratings))
 
+    def lead_over_constant(self) -> DataFrame:
+        """How far the held-out error is below that of the training mean, with a 95% interval."""
+        return lead_interval(self.heldout_predictions(), self.training.mean, seed=self.settings.seed)
+
     def _fit_and_score(self, **changes) -> DataFrame:
         return self.training.fit(replace(self.settings, **changes)).predict(self.ratings)
 

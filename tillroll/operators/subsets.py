@@ -67,13 +67,19 @@ def in_pieces(baskets: DataFrame) -> DataFrame:
     return _short_whole(baskets, PIECE_LENGTH).unionByName(_cut(baskets.where(_longer_than(PIECE_LENGTH))))
 
 
-def in_trimmed_pieces(distinct: DistinctBaskets, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like ``in_pieces``, but all but the shortest baskets first lose the items that are no ``item_1``."""
-    short = _short_whole(distinct.rows, TRIM_LENGTH)
-    if distinct.longest <= TRIM_LENGTH:
+def in_trimmed_pieces(
+    distinct: DistinctBaskets, wanted: DataFrame, by: Sequence[str], only_long: bool = False
+) -> DataFrame:
+    """Like ``in_pieces``, but all but the shortest baskets first lose the items that are no ``item_1``.
+
+    With ``only_long``, just those that are cut into pieces do, and the others are not shuffled.
+    """
+    length = PIECE_LENGTH if only_long else TRIM_LENGTH
+    short = _short_whole(distinct.rows, length)
+    if distinct.longest <= length:
         return short
     rest = [name for name in distinct.rows.columns if name != "items"]
-    longer = distinct.rows.where(_longer_than(TRIM_LENGTH))
+    longer = distinct.rows.where(_longer_than(length))
     contents = longer.select(*rest, F.explode("items").alias("item_1"))
     trimmed = (
         attach(contents, wanted.select(*by, "item_1"), [*by, "item_1"], "left_semi")
@@ -83,10 +89,13 @@ def in_trimmed_pieces(distinct: DistinctBaskets, wanted: DataFrame, by: Sequence
     return short.unionByName(materialize(_cut(trimmed), "pieces"))
 
 
-def extend(sets: DataFrame, size: int) -> DataFrame:
-    """Grow each set to ``size`` items by every item of its basket from ``_start`` on."""
-    reach = F.lit(PIECE_LENGTH) if size == 1 else F.size("items")
-    later = F.posexplode(F.slice("items", F.col("_start"), reach)).alias("_step", f"item_{size}")
+def extend(sets: DataFrame, size: int, or_not: bool = False) -> DataFrame:
+    """Grow each set to ``size`` items by every item of its basket from ``_start`` on.
+
+    With ``or_not`` the set also stays as it is, with null as its last item.
+    """
+    items = F.slice("items", F.col("_start"), F.lit(PIECE_LENGTH) if size == 1 else F.size("items"))
+    later = F.posexplode(F.array_append(items, None) if or_not else items).alias("_step", f"item_{size}")
     grown = sets.select("*", later)
     return grown.withColumn("_start", F.col("_start") + F.col("_step") + 1).drop("_step")
 
@@ -108,11 +117,10 @@ def added_subsets(grown: DataFrame) -> DataFrame:
 
     These are the added items, the pairs with at least one of them, and the empty set if it ``is_new``.
     """
-    nothing = F.array(F.lit(None))
     # The added items stand first, and a pair is made from its earlier item. A null leaves a set shorter.
-    ordered = F.concat("added", F.array_except("items", "added"), nothing).alias("items")
-    firsts = F.when(F.col("is_new"), F.concat("added", nothing)).otherwise(F.col("added"))
+    ordered = F.concat("added", F.array_except("items", "added")).alias("items")
+    firsts = F.when(F.col("is_new"), F.array_append("added", None)).otherwise(F.col("added"))
     begun = grown.select(ordered, F.posexplode(firsts).alias("_start", "item_1"))
-    start = F.when(F.isnull("item_1"), F.size("items")).otherwise(F.col("_start") + 2)
-    sets = extend(begun.withColumn("_start", start), 2)
+    start = F.when(F.isnull("item_1"), F.size("items") + 1).otherwise(F.col("_start") + 2)
+    sets = extend(begun.withColumn("_start", start), 2, or_not=True)
     return sets.select(F.sort_array(F.array_compact(F.array(*item_columns(2)))).alias("items"))

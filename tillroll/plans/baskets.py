@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import baskets, cross_selling, itemsets, rules
-from tillroll.operators.months import split_off_latest_month
+from tillroll.operators.months import latest_month, split_off_latest_month
 from tillroll.operators.product_pairs import top_product_pairs
 from tillroll.operators.subsets import distinct_baskets
-from tillroll.plans.outputs import new_run, publish_result
+from tillroll.plans.outputs import database_of, new_run, output_folder, publish_result
 from tillroll.sinks import results
+from tillroll.sinks.receipts import ReceiptTable
 from tillroll.sources.tables import Tables
 from tillroll.workspace import side_by_side
 
@@ -33,6 +34,20 @@ def receipt_label_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.label_lists(tables.lines, tables.catalogue)
 
 
+def stored_receipt_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the lines bucketed by receipt, and profile every receipt from there without a shuffle.
+
+    The latest month comes as a load of its own, as it would in monthly operation.
+    """
+    tables, output = Tables(spark, data_dir), output_folder(spark, output)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = ReceiptTable(spark, database_of(output), f"{output}/tables", buckets)
+    is_latest = F.col("year_month").eqNullSafe(latest_month(tables.lines))
+    for number, in_load in enumerate([~is_latest, is_latest]):
+        stored.load(tables.lines.where(in_load), number)
+    return baskets.receipt_profiles(stored.read(), tables.catalogue)
+
+
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baskets by their number of labels, to judge how hard mining will be."""
     return baskets.size_distribution(receipt_baskets(spark, data_dir))

@@ -153,3 +153,10 @@ reached(label, other) AS (
 SELECT label, min(other) AS group_label, count(*) AS group_size,
        (SELECT count(*) FROM links WHERE links.label = reached.label) AS links
 FROM reached GROUP BY label"""
+
+STORED_RECEIPT_PROFILES = f"""
+SELECT * FROM (
+    SELECT receipt_id, count(*) AS line_count, count(DISTINCT product_id) AS products,
+           count(DISTINCT shop) AS shops, count(DISTINCT year_month) AS months
+    FROM receipt_lines WHERE receipt_id IS NOT NULL GROUP BY receipt_id
+) LEFT JOIN ({RECEIPT_BASKETS}) USING (receipt_id)"""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sinks.publishing import PublishingRun
 from tillroll.sinks.results import ResultTable
+from tillroll.sinks.stores import CatalogStore
 from tillroll.workspace import new_folder
 
 
@@ -18,6 +21,16 @@ def new_run(spark: SparkSession, output: str | None) -> PublishingRun:
     return PublishingRun(spark, output_folder(spark, output))
 
 
+def database_of(output: str) -> str:
+    """A name for the catalog database that belongs to an output folder."""
+    return f"tillroll_{hashlib.sha256(output.encode()).hexdigest()[:16]}"
+
+
+def catalog_store(spark: SparkSession, output: str, database: str | None = None) -> CatalogStore:
+    """The store whose versions lie below an output folder."""
+    return CatalogStore(spark, database or database_of(output), f"{output}/versions")
+
+
 def publish_result(run: PublishingRun, table: ResultTable, rows: DataFrame) -> DataFrame:
     """Publish one result, and return all its rows, including any that the table cannot key."""
     run.stage([table], lambda: [rows])

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs import exports, publish
 from tillroll.operators.baskets import label_baskets
+from tillroll.operators.changes import changed_rows
 from tillroll.operators.joins import union_all
-from tillroll.operators.months import latest_month, split_off_latest_month
+from tillroll.operators.months import split_off_latest_month, without_latest_month
 from tillroll.operators.sales import line_counts
-from tillroll.plans.outputs import new_run, output_folder, publish_result
+from tillroll.plans.outputs import catalog_store, new_run, output_folder, publish_result
 from tillroll.sinks import results
 from tillroll.sinks.publishing import PublishingRun
 from tillroll.sinks.results import ResultTable
@@ -47,9 +50,7 @@ def publish_rerun_after_stop(
     lines, catalogue = tables.lines, tables.catalogue
     published = results.SALES_TABLES + results.BASKET_TABLES
 
-    latest = latest_month(lines)
-    earlier = lines.where(~F.col("year_month").eqNullSafe(latest)) if latest else lines
-    publish.publish_reports(PublishingRun(spark, output), earlier, catalogue)
+    publish.publish_reports(PublishingRun(spark, output), without_latest_month(lines), catalogue)
 
     stopped = PublishingRun(spark, output)
     publish.stage_reports(stopped, lines, catalogue)
@@ -118,15 +119,38 @@ def market_basket_job_from_csv(
 
 
 def keyed_table_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load a table with all-time product counts, then reload it with the latest month's alone."""
+    """Load a table with all-time product counts, then reload it with the latest month's alone.
+
+    The table is in Spark's catalog, where a reader never finds it empty in between.
+    """
     lines, output = Tables(spark, data_dir).lines, output_folder(spark, output)
     _, latest = split_off_latest_month(lines)
     for snapshot in (lines, latest):
-        run = PublishingRun(spark, output)
+        run = PublishingRun(spark, output, store=catalog_store(spark, output))
         publish_result(run, PRODUCT_COUNTS, line_counts(snapshot, "product_id"))
     return run.published(PRODUCT_COUNTS)
 
 
+def published_report_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What the latest month changes on the dashboards: the report rows that it adds, removes or alters.
+
+    The sales reports are published without that month and then with it, and the two versions are compared.
+    """
+    tables, output = Tables(spark, data_dir), output_folder(spark, output)
+    store = catalog_store(spark, output)
+    for lines in (without_latest_month(tables.lines), tables.lines):
+        run = PublishingRun(spark, output, store=store)
+        run.stage(results.SALES_TABLES, partial(publish.sales_results, lines, tables.catalogue))
+        run.publish(results.SALES_TABLES)
+
+    def changes(table: ResultTable) -> DataFrame:
+        changed = changed_rows(store.read(table, store.versions(table)[-2]), store.read(table), table.key)
+        return changed.withColumnRenamed(table.key, "entry").withColumn("report", F.lit(table.name))
+
+    changed = union_all([changes(table) for table in results.SALES_TABLES])
+    return changed.select("report", "entry", "change", "previous_amount", "amount")
+
+
 def basket_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every basket as a CSV record whose values read back intact."""
     tables = Tables(spark, data_dir)

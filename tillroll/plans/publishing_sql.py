@@ -53,6 +53,24 @@ KEYED_TABLE_RELOAD = f"""
 SELECT product_id, count(*) AS amount FROM receipt_lines
 WHERE product_id IS NOT NULL AND year_month = {LATEST_MONTH} GROUP BY product_id"""
 
+
+def _report_rows(lines: str) -> str:
+    return f"""(
+    WITH {sales_reports(lines)}
+    SELECT 'top10products' AS report, product_id::VARCHAR AS entry, amount FROM best
+    UNION ALL SELECT 'busiesthourofday', hour, amount FROM hours WHERE hour <> ''
+    UNION ALL SELECT 'top3popularcategoryproduct', category, NULL FROM categories WHERE category <> ''
+)"""
+
+
+PUBLISHED_REPORT_CHANGES = f"""
+WITH earlier AS (SELECT * FROM receipt_lines WHERE coalesce(year_month <> {LATEST_MONTH}, true))
+SELECT report, entry,
+       CASE WHEN was.entry IS NULL THEN 'added' WHEN now.entry IS NULL THEN 'removed' ELSE 'altered' END
+       AS change, was.amount AS previous_amount, now.amount
+FROM {_report_rows("earlier")} AS was FULL JOIN {_report_rows("receipt_lines")} AS now USING (report, entry)
+WHERE was.entry IS NULL OR now.entry IS NULL OR was.amount <> now.amount"""
+
 BASKET_CSV_EXPORT = f"""
 SELECT basket AS receipt_id, count(item)::INT AS label_count,
        coalesce(string_agg(item, ',' ORDER BY item), '') AS items

@@ -65,6 +65,11 @@ def recommender_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommender(spark, data_dir).compare_scalings()
 
 
+def recommender_lead_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model's lead over a constant is more than chance, from 1,000 resamples of whole shops."""
+    return _recommender(spark, data_dir).lead_over_constant()
+
+
 def recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of three ranks at two strengths of regularisation, with the best one marked."""
     return _recommender(spark, data_dir).tune()

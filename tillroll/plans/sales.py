@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs.net_sales import publish_net_sales
+from tillroll.jobs.planning import publish_demand_forecast
 from tillroll.operators import revenue, sales
 from tillroll.plans.outputs import new_run, output_folder, publish_result
 from tillroll.sinks import results
@@ -116,3 +117,8 @@ def net_sales_report(spark: SparkSession, data_dir: str, output: str | None = No
 def promotion_basket_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each promoted product's price, and the spending beside it, with and without the promotion."""
     return revenue.promotion_effects(Tables(spark, data_dir).lines)
+
+
+def shop_demand_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Forecast each shop's lines per product, test that on the latest month, and publish the next."""
+    return publish_demand_forecast(Tables(spark, data_dir).lines, output_folder(spark, output))

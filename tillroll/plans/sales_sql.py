@@ -169,3 +169,33 @@ SELECT marker, product_id,
        CAST(sum(paid) FILTER (plain) AS DOUBLE) / sum(lines) FILTER (plain) AS plain_price,
        CAST(sum(rest) FILTER (plain) AS DOUBLE) / count(*) FILTER (plain) AS plain_rest
 FROM purchases GROUP BY marker, product_id HAVING bool_or(promoted)"""
+
+SHOP_DEMAND_FORECAST = f"""
+WITH dated AS (
+    SELECT shop, product_id, year_month[:4]::INT * 12 + year_month[6:]::INT - 1 AS month
+    FROM receipt_lines WHERE shop IS NOT NULL AND product_id IS NOT NULL AND {VALID_MONTH}
+),
+targets AS (SELECT max(month) AS latest, unnest([max(month), max(month) + 1]) AS target FROM dated),
+past AS (SELECT *, 0.5 ** (target - month - 1) AS weight FROM dated JOIN targets ON month < target),
+chain AS (SELECT target, count(*) AS lines, sum(weight) AS recent FROM past GROUP BY target),
+shares AS (
+    SELECT target, product_id, count(*) / lines AS part, (sum(weight) + 20) / (part * recent + 20) AS trend
+    FROM past JOIN chain USING (target) GROUP BY target, product_id, lines, recent
+),
+shops AS (
+    SELECT target, shop, count(*) AS shop_lines, count(DISTINCT month) AS months,
+           sum(weight) / (2 - min(weight)) AS volume
+    FROM past GROUP BY target, shop
+),
+pairs AS (
+    SELECT target, latest, shop, product_id, count(*) AS earlier,
+           count(*) FILTER (month = target - 1) AS previous_amount
+    FROM past GROUP BY ALL
+),
+outcomes AS (SELECT month AS target, shop, product_id, count(*) AS sold FROM dated GROUP BY ALL)
+SELECT printf('%04d-%02d', target // 12, target % 12 + 1) AS year_month, shop, product_id,
+       volume * part * trend * (earlier + 4) / (shop_lines * part + 4) AS forecast,
+       CASE WHEN target = latest THEN coalesce(sold, 0) END AS amount,
+       previous_amount, earlier / months AS mean_amount
+FROM pairs JOIN shops USING (target, shop) JOIN shares USING (target, product_id)
+LEFT JOIN outcomes USING (target, shop, product_id)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -34,9 +34,15 @@ def with_verdict(rows: DataFrame, is_bad: Column, evidence: str | None = None) -
     return rows.withColumns(added)
 
 
-def screen(rows: DataFrame, is_bad: Column, folder: str, evidence: str | None = None) -> Screened:
-    """Replace the tables ``verdict=accepted`` and ``verdict=quarantined`` below a folder."""
+def screen(
+    rows: DataFrame,
+    is_bad: Column,
+    folder: str,
+    evidence: str | None = None,
+    reader: SparkSession | None = None,
+) -> Screened:
+    """Replace the tables ``verdict=accepted`` and ``verdict=quarantined`` below a folder, and read them."""
     judged = with_verdict(rows, is_bad, evidence)
     writer = judged.write.option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite", partitionBy="verdict")
-    return Screened(rows.sparkSession.read.schema(judged.schema).parquet(folder))
+    return Screened((reader or rows.sparkSession).read.schema(judged.schema).parquet(folder))

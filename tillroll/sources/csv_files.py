@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.csv_text import first_line, header_places, split_line, text_lines
 from tillroll.functions.receipts import product_number
-from tillroll.operators.joins import attach, spread, spread_if_small
+from tillroll.operators.joins import attach, spread
 from tillroll.schemas import CATALOGUE_HEADERS, RECEIPT_HEADERS
 from tillroll.sources.deliveries import newest_per_name
 
@@ -37,8 +37,9 @@ def _runs_of_lines(files: DataFrame, file_columns: list[str]) -> DataFrame:
     def later_starts(lines: Column) -> Column:
         return F.when(lines > RUN_LENGTH + 1, F.sequence(F.lit(RUN_LENGTH + 2), lines, F.lit(RUN_LENGTH)))
 
-    first_runs = _runs(spread_if_small(files, *file_columns), file_columns, lambda _: F.array(F.lit(2)))
-    later_runs = _runs(files.where(F.octet_length("csv_text") > RUN_LENGTH), file_columns, later_starts)
+    first_runs = _runs(files, file_columns, lambda _: F.array(F.lit(2)))
+    line_ends = F.octet_length("csv_text") - F.octet_length(F.replace("csv_text", F.lit("\n")))
+    later_runs = _runs(files.where(line_ends > RUN_LENGTH), file_columns, later_starts)
     return first_runs.union(spread(later_runs, *file_columns, "first_line_no"))
 
 

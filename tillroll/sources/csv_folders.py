@@ -2,14 +2,17 @@
 
 Spark's text source cuts a large file into splits that different tasks read, and only the first of
 them sees the header. A small table with one row per split tells the others the header and the number
-of their first line.
+of their first line. It takes a pass of its own, which keeps the text of first splits only and merely counts
+the lines of the others. No line is stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextvars import copy_context
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -17,7 +20,9 @@ from tillroll.operators.joins import attach
 from tillroll.schemas import RECEIPT_HEADERS
 from tillroll.sources.csv_files import parse_lines, with_header, with_product_number
 from tillroll.sources.deliveries import text_of
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, no_rows, scratch_folder
+
+Result = TypeVar("Result")
 
 _SPLIT = ["file_path", "split"]
 
@@ -36,9 +41,25 @@ def folder_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     )
 
 
+def with_fixed_splits(
+    spark: SparkSession, folder: str, pattern: str, use: Callable[[DataFrame], Result]
+) -> Result:
+    """Call ``use`` with the ``folder_lines`` of the matching files, cut into splits that never change.
+
+    They come as the only batch of a stream, which Spark plans once however often it is read.
+    """
+    results, scope = [], copy_context()
+    reader = spark.readStream.options(pathGlobFilter=pattern, maxFileAge="36500d")
+    writer = folder_lines(reader, folder).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda lines, _: results.append(scope.run(use, lines)))
+    writer.start(checkpointLocation=scratch_folder(spark, "listing")).awaitTermination()
+    return results[0] if results else use(no_rows(spark, "file_path string, split bigint, line string"))
+
+
 def _layouts(placed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Per split: its file's header, and the ``shift`` that turns a line's place into its number."""
-    splits = placed.groupBy(*_SPLIT).agg(
+    heads = placed.withColumn("line", F.when(F.col("split") == 0, F.col("line")))
+    splits = heads.groupBy(*_SPLIT).agg(
         F.count("*").alias("lines"),
         F.max("place").alias("last_place"),
         F.min_by("line", "place").alias("first_line"),
@@ -47,6 +68,8 @@ def _layouts(placed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     so_far = Window.partitionBy("file_path").orderBy("split")
     layouts = splits.select(
         *_SPLIT,
+        "lines",
+        "last_place",
         (F.sum("lines").over(so_far) - F.col("last_place")).alias("shift"),
         F.first("first_line").over(so_far).alias("header_line"),
     )
@@ -54,12 +77,17 @@ def _layouts(placed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def parse_folder_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Parse ``folder_lines`` just as ``parse_csv`` parses whole files, keeping the ``file_path``."""
-    # Stored, since a second scan might cut the files elsewhere.
-    placed = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "file-lines")
-    numbered = attach(placed, materialize(_layouts(placed, headers), "layouts"), _SPLIT).withColumn(
-        "line_no", F.col("place") + F.col("shift")
-    )
+    """Parse ``folder_lines`` just as ``parse_csv`` parses whole files, keeping the ``file_path``.
+
+    The lines are read twice, and must be cut into the same splits both times, as a stream's batch always
+    is. A plain scan is cut anew if the cluster has changed its size, and then this fails instead of erring.
+    """
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    is_known = (F.col("last_place") - F.col("place")).between(0, F.col("lines") - 1)
+    line_no = F.when(is_known, F.col("place") + F.col("shift"))
+    line_no = line_no.otherwise(F.raise_error("The files were cut into other splits than before."))
+    layouts = materialize(_layouts(placed, headers), "layouts")
+    numbered = attach(placed, layouts, _SPLIT, "left").withColumn("line_no", line_no)
     return parse_lines(numbered.where(F.col("line_no") > 1), ["file_path"], headers)
 
 

@@ -1,4 +1,4 @@
-"""Reading delivered workbooks in parallel, each in the task that holds its bytes."""
+"""Reading delivered workbooks in parallel, each by one task."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.functions.csv_text import header_places
 from tillroll.functions.receipts import product_number, time_of_day
-from tillroll.operators.joins import spread_if_small
+from tillroll.operators.joins import spread
 from tillroll.schemas import RECEIPT_HEADERS
 from tillroll.sources import xlsx
 from tillroll.workspace import materialize
@@ -23,14 +23,18 @@ cloudpickle.register_pickle_by_value(xlsx)
 MAX_COLUMNS = 16_384
 
 
-def decode_sheets(workbooks: DataFrame) -> DataFrame:
+def decode_sheets(workbooks: DataFrame, shuffle: bool = True) -> DataFrame:
     """The first sheet of each workbook, in runs of ``rows`` that are aligned with its ``header``.
 
     Every workbook gives at least its ``first_run``. That of an unreadable one has a ``problem``
     and no header. Sheet rows without any value are left out.
+
+    Decoding a workbook costs hundreds of times more than moving its zipped bytes, so they are first dealt
+    evenly over the cluster. Turn ``shuffle`` off if the scan already has many small splits.
     """
     files = workbooks.select("file_id", "file_name", "xlsx_bytes")
-    return spread_if_small(files, "file_id").mapInArrow(xlsx.decode, from_arrow_schema(xlsx.RUNS))
+    files = spread(files, "file_id") if shuffle else files
+    return files.mapInArrow(xlsx.decode, from_arrow_schema(xlsx.RUNS))
 
 
 def receipt_rows(sheets: DataFrame) -> DataFrame:

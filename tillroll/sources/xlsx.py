@@ -10,9 +10,11 @@ import re
 import string
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from decimal import Decimal
 from io import BytesIO
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -126,14 +128,13 @@ def _first_sheet_and_strings(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
     return targets[links[0]], shared
 
 
-def read_first_sheet(workbook: bytes) -> list[tuple[int, dict[int, Cell]]]:
+def read_first_sheet(workbook: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
     """The rows of the first sheet in tab order: their number, and their cells by column index.
 
-    A cell is its text and whether it is numeric; empty and error cells are left out. The sheet is
-    read to its end before anything is returned, so a damaged one raises ``DAMAGE`` and gives no
-    rows. The format limits a sheet to about a million rows.
+    A cell is its text and whether it is numeric; empty and error cells are left out. Only the shared
+    strings and the current row are held, so a damaged sheet may raise ``DAMAGE`` after some rows.
     """
-    rows, row_no = [], 0
+    row_no = 0
     with zipfile.ZipFile(BytesIO(workbook)) as archive:
         sheet, shared = _first_sheet_and_strings(archive)
         for row in _children(archive, sheet, "{*}sheetData"):
@@ -145,25 +146,36 @@ def read_first_sheet(workbook: bytes) -> list[tuple[int, dict[int, Cell]]]:
                 column = _column_index(address.rstrip(string.digits)) if address else column + 1
                 if cell := _cell(element, namespace, shared):
                     cells[column] = cell
-            rows.append((row_no, cells))
-    return rows
+            yield row_no, cells
 
 
-def _runs(workbook: bytes | None) -> Iterator[dict]:
-    try:
-        sheet = read_first_sheet(workbook or b"")
-    except DAMAGE as damage:
-        yield {"problem": f"{type(damage).__name__}: {damage}", "first_run": True}
-        return
-    titles = sheet[0][1] if sheet else {}
-    header = [text for text, _ in titles.values()]
-    filled = [(row_no, cells) for row_no, cells in sheet[1:] if cells]
-    for start in range(0, max(len(filled), 1), ROWS_PER_RUN):
+def _unchecked_runs(workbook: bytes) -> Iterator[dict]:
+    sheet = read_first_sheet(workbook)
+    _, titles = next(sheet, (0, {}))
+    header, filled = [text for text, _ in titles.values()], (row for row in sheet if row[1])
+
+    def next_rows() -> list[tuple]:
         rows = []
-        for row_no, cells in filled[start : start + ROWS_PER_RUN]:
+        for row_no, cells in islice(filled, ROWS_PER_RUN):
             aligned = [cells.get(column, (None, None)) for column in titles]
             rows.append((row_no, [cell[0] for cell in aligned], [cell[1] for cell in aligned]))
-        yield {"header": header, "first_run": start == 0, "rows": rows}
+        return rows
+
+    yield {"header": header, "first_run": True, "rows": next_rows()}
+    while rows := next_rows():
+        yield {"header": header, "first_run": False, "rows": rows}
+
+
+def _runs(workbook: bytes | None) -> Iterator[dict]:
+    """A sheet is first read to its end, so that a damaged one gives no rows, and then again to stream it.
+
+    The first pass keeps only its last run, which spares the second where that is also the first.
+    """
+    try:
+        (last,) = deque(_unchecked_runs(workbook or b""), maxlen=1)
+    except DAMAGE as damage:
+        last = {"problem": f"{type(damage).__name__}: {damage}", "first_run": True}
+    return iter([last]) if last["first_run"] else _unchecked_runs(workbook)
 
 
 def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,13 +62,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             storage.remove(spark, folder)
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that is removed when the current ``scratch_scope`` ends."""
+    folder = new_folder(spark, purpose)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and return them as a scan of the written table, in their session or another."""
     spark = reader or rows.sparkSession
-    folder = new_folder(spark, purpose)
+    folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
