@@ -26,11 +26,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.documents import KEY, beside, keyed, per_text
-from tillroll.llm.passages import Span, cut_passages, merged, salted_places
+from tillroll.llm.documents import KEY, beside, keyed
+from tillroll.llm.filters import filter_of, passes
+from tillroll.llm.passages import Span, cut_passages, left_whole, merged, salted_places
 from tillroll.llm.words import Words, in_blocks, list_array, ranges, scramble, sliding_minimum
 from tillroll.operators.joins import attach, union_all
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize_measuring
 
 # The hash has 16 bits and is shifted by one for each byte, so it forgets all but the last 16 bytes.
 GEAR_BITS = 16
@@ -257,8 +258,13 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 4
         raise ValueError("min_words and radius must be positive")
     texts = keyed(docs)
     find = partial(salted_places, find=partial(_chunks, radius=radius, min_words=min_words), by="digest")
-    chunks = materialize(_compared(texts.drop("row").mapInArrow(find, _CHUNKS)), "shared-chunks")
+    compared, document = _compared(texts.drop("row").mapInArrow(find, _CHUNKS)), F.xxhash64(*KEY)
+    chunks, (count,) = materialize_measuring(compared, "shared-chunks", F.approx_count_distinct(document))
+    # Most texts share no chunk, and go from the scan to the result.
+    is_involved = passes(filter_of(chunks, document, count), document)
+    texts, others = texts.where(is_involved), left_whole(docs, texts.where(~is_involved))
+
     marked = union_all([_ends_of_runs(texts, chunks, min_words), _copied_spans(texts, chunks, min_words)])
     mark = F.struct("start", "end", "before", "after")
     marks = marked.groupBy(*KEY).agg(F.sort_array(F.collect_list(mark)).alias("marks"))
-    return cut_passages(docs, texts, marks, partial(_spans_to_cut, min_words=min_words))
+    return cut_passages(docs, texts, marks, partial(_spans_to_cut, min_words=min_words)).union(others)

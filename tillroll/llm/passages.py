@@ -24,7 +24,8 @@ STRETCH_BYTES = 16 << 20
 CROWD = 8
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_CUT = "text binary, removed_words long, removed_spans array<struct<start: int, end: int>>"
+_SPANS_TYPE = "array<struct<start: int, end: int>>"
+_CUT = f"text binary, removed_words long, removed_spans {_SPANS_TYPE}"
 
 
 def _distinct_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -105,3 +106,8 @@ def cut_passages(docs: DataFrame, texts: DataFrame, marks: DataFrame, find_spans
     schema = StructType([texts.schema["row"], *StructType.fromDDL(_CUT)])
     cut = beside(texts, marks).mapInArrow(partial(_cut, find_spans=find_spans), schema)
     return unkeyed(cut, docs, removed_words=F.col("removed_words"), removed_spans=F.col("removed_spans"))
+
+
+def left_whole(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """What ``cut_passages`` would return for texts that are known to have no marks."""
+    return unkeyed(texts, docs, removed_words=F.lit(0).cast("long"), removed_spans=F.array().cast(_SPANS_TYPE))
