@@ -111,7 +111,7 @@ def test_decoding_needs_no_more_memory_for_a_longer_sheet(monkeypatch):
     monkeypatch.setattr(xlsx, "ROWS_PER_RUN", 200)
 
     def peak_bytes(length):
-        book = workbook([["Sklep", "Kasa"], *[[f"Sklep{n % 50}", n] for n in range(length)]])
+        book = workbook([["Sklep", "Kasa"], *[[f"Sklep{n % 50}", n] for n in range(length)]], shared=False)
         tracemalloc.start()
         try:
             assert sum(len(run["rows"]) for run in xlsx._runs(book)) == length
