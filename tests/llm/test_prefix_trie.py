@@ -78,7 +78,8 @@ def test_a_worked_example_with_nulls_repeats_and_clashing_names(spark):
 
 def test_turns_with_one_number_are_ordered_alike_in_every_conversation(spark):
     rows = [(1, 0, "user", "one"), (1, 0, "user", "other"), (2, 0, "user", "other"), (2, 0, "user", "one")]
-    assert rows_of(conversation_trie(frame(spark, rows, TURNS)), "depth", "n_convs") == [(0, 2), (1, 2), (2, 2)]
+    nodes = conversation_trie(frame(spark, rows, TURNS))
+    assert rows_of(nodes, "depth", "n_convs") == [(0, 2), (1, 2), (2, 2)]
 
 
 def test_without_conversations_there_is_no_root(spark):

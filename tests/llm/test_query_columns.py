@@ -34,8 +34,9 @@ def tables(sample_dir):
     planted = [f"{items[2][1]} {items[10][1]}", half_repeated, half_repeated.rpartition(" ")[0]]
     odd = {doc_id: text for doc_id, text in ODD_ROWS if doc_id is not None}
     pages = stored(sample_dir, "pages", "page_id", "url", "html")
+    sample = stored(sample_dir, "documents", "doc_id", "text")
     return {
-        "documents": [*stored(sample_dir, "documents", "doc_id", "text"), *odd.items(), *enumerate(planted, 950)],
+        "documents": [*sample, *odd.items(), *enumerate(planted, 950)],
         "benchmark": [(str(item_id), text) for item_id, text in items],
         "pages": [*pages, (9000, *pages[0][1:]), (9001, None, None), (9002, None, "")],
     }

@@ -185,7 +185,8 @@ def _compared(chunks: DataFrame) -> DataFrame:
 
     A chunk is the ``original`` of its digest or ``later``, and its context is ``copied`` or ``unsettled``.
     """
-    alike, same_context = Window.partitionBy("digest", "salt"), Window.partitionBy("digest", "salt", "context")
+    alike = Window.partitionBy("digest", "salt")
+    same_context = Window.partitionBy("digest", "salt", "context")
     several = {name: F.min(name).over(alike) < F.max(name).over(alike) for name in (*KEY, "context")}
     met = chunks.withColumns(
         {
@@ -214,7 +215,8 @@ def _copied_spans(texts: DataFrame, chunks: DataFrame, min_words: int) -> DataFr
     windows = beside(texts, listed, "inner").sortWithinPartitions(*KEY).mapInArrow(find, _WINDOWS)
     first = F.min("doc").over(Window.partitionBy("digest", "salt"))
     later = windows.withColumn("first", first).where(F.col("doc") > F.col("first"))
-    return chunks.where("copied").select(context).union(later.select(*KEY, "start", F.col("start") + min_words))
+    copied_windows = later.select(*KEY, "start", F.col("start") + min_words)
+    return chunks.where("copied").select(context).union(copied_windows)
 
 
 def _ends_of_runs(texts: DataFrame, chunks: DataFrame, reach: int) -> DataFrame:
@@ -252,7 +254,8 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 4
 
     Words end at ASCII white space and compare exactly. The first document with a passage keeps it, however
     often it repeats it. Every row is returned, with its new ``text`` (null stays null), ``removed_words``,
-    and the ``removed_spans`` in characters of the old text.
+    and the ``removed_spans`` in characters of the old text. ``docs`` is read more than once, and should be a
+    stored table.
     """
     if min_words < 1 or radius < 1:
         raise ValueError("min_words and radius must be positive")

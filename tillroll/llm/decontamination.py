@@ -139,7 +139,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         F.sort_array(F.collect_set("item_set")).alias("item_sets"),
     )
     found = materialize(found, "overlaps")
-    listed = attach(attach(scanned, found, KEY, "left"), _item_lists(found, named, windows), "item_sets", "left")
+    lists = _item_lists(found, named, windows)
+    listed = attach(attach(scanned, found, KEY, "left"), lists, "item_sets", "left")
     positions = F.coalesce("positions", F.array().cast("array<int>"))
     return listed.select(
         id_in(F.struct(*KEY)).alias("doc_id"),

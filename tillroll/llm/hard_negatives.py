@@ -28,12 +28,14 @@ CLUSTER_ANCHORS = 128
 # Doubles hold whole numbers exactly below this.
 MAX_SCORE = 2**53
 
+_HIT = ["anchor_id", "tag", "id", "score"]
+
 
 def _matrix(lists: pa.ChunkedArray, width: int, field: str | None = None, filler: float = 0.0) -> np.ndarray:
     """Lists, or one field of their structs, as the rows of a matrix."""
     values, lengths = pc.list_flatten(lists), pc.list_value_length(lists).to_numpy()
     matrix = np.full((len(lists), width), filler)
-    matrix[np.arange(width) < lengths[:, None]] = (pc.struct_field(values, field) if field else values).to_numpy()
+    matrix[np.arange(width) < lengths[:, None]] = pc.struct_field(values, field) if field else values
     return matrix
 
 
@@ -46,23 +48,25 @@ def _clustered(block: pa.Table, width: int, cluster_anchors: int) -> pa.Table:
 def _search_tile(tile: pa.Table, width: int, same_label: bool, k: int) -> pa.Table:
     """The hits of the tile's anchors, which are the rows with ``searches``, among its other rows."""
     tile = tile.sort_by("id")
-    tile = tile.append_column("kind", pc.index_in(tile["label"], tile["label"].unique()))
-    anchors, rows = (tile.filter(test(tile["searches"])) for test in (pc.is_valid, pc.is_null))
-    candidates = Candidates(_matrix(rows["vector"], width))
-    ids, kinds, found = rows["id"].to_numpy(), rows["kind"].to_numpy(), [np.empty((4, 0), np.int64)]
-    for cluster in anchors["cluster"].unique():
-        members = anchors.filter(pc.equal(anchors["cluster"], cluster))
-        own_ids, own_kinds, searches = members["id"].to_numpy(), members["kind"].to_numpy(), members["searches"]
+    ids, labels = tile["id"].to_numpy(), pc.index_in(tile["label"], tile["label"].unique()).to_numpy()
+    vectors, clusters = _matrix(tile["vector"], width), tile["cluster"].fill_null(-1).to_numpy()
+    rows = np.flatnonzero(clusters < 0)
+    candidates = Candidates(vectors[rows])
 
+    def search_cluster(members: np.ndarray) -> np.ndarray:
         def eligible(member: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-            return ((own_kinds[member] == kinds[candidate]) == same_label) & (own_ids[member] != ids[candidate])
+            anchor, row = members[member], rows[candidate]
+            return ((labels[anchor] == labels[row]) == same_label) & (ids[anchor] != ids[row])
 
+        searches = tile["searches"].take(members)
         most = pc.max(pc.list_value_length(searches)).as_py()
         low, high = _matrix(searches, most, "low", np.inf), _matrix(searches, most, "high", -np.inf)
-        hits = walk(_matrix(members["vector"], width), candidates, low, high, eligible, k)
+        hits = walk(vectors[members], candidates, low, high, eligible, k)
         tags = _matrix(searches, most, "tag", 0)[hits.member, hits.search]
-        found.append(np.stack([own_ids[hits.member], tags, ids[hits.candidate], hits.score]))
-    return pa.table(list(np.hstack(found)), ["anchor_id", "tag", "id", "score"])
+        return np.stack([ids[members[hits.member]], tags, ids[rows[hits.candidate]], hits.score])
+
+    found = [search_cluster(np.flatnonzero(clusters == number)) for number in set(clusters) - {-1}]
+    return pa.table(list(np.hstack([np.empty((4, 0), np.int64), *found])), _HIT)
 
 
 class _Grid:
@@ -92,7 +96,7 @@ class _Grid:
         self.anchors = materialize(clustered, "anchors")
 
     def search(self, anchors: DataFrame, same_label: bool, k: int) -> DataFrame:
-        """For each of the anchors' ``searches``, its ``tag`` and the ``k`` best rows with their ``position``."""
+        """The ``k`` best rows for each of the anchors' ``searches``, by its ``tag`` and ``position``."""
 
         def every(blocks: int) -> Column:
             return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long")))
@@ -102,25 +106,21 @@ class _Grid:
             anchors.withColumn("row_block", every(self._row_blocks)),
             rows.withColumn("block", every(self._anchor_blocks)),
         ]
-        tiles, width = spread(union_all(sides), "block", "row_block").groupBy("block", "row_block"), self._width
-        hits = tiles.applyInArrow(
-            lambda tile: _search_tile(tile, width, same_label, k), "anchor_id long, tag long, id long, score long"
-        )
+        tiles = spread(union_all(sides), "block", "row_block").groupBy("block", "row_block")
+        width, schema = self._width, ", ".join(f"{name} long" for name in _HIT)
+        hits = tiles.applyInArrow(lambda tile: _search_tile(tile, width, same_label, k), schema)
         return top_per_group(hits, ["anchor_id", "tag"], [F.desc("score"), "id"], k)
 
 
 def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    rows = embeddings.where(F.isnotnull("vec_id") & F.isnotnull("label") & is_finite).select(
-        F.col("vec_id").cast("long").alias("id"),
-        F.struct(
-            F.col("label").cast("string"),
-            F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
-            is_anchor.eqNullSafe(True).alias("is_anchor"),
-        )
-        .cast("struct<label: string, vector: array<long>, is_anchor: boolean>")
-        .alias("row"),
+    usable = embeddings.where(F.isnotnull("vec_id") & F.isnotnull("label") & is_finite)
+    row = F.struct(
+        F.col("label").cast("string").alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"),
+        is_anchor.eqNullSafe(True).alias("is_anchor"),
     )
+    rows = usable.select(F.col("vec_id").cast("long").alias("id"), row.alias("row"))
     return rows.groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*")
 
 
@@ -163,7 +163,8 @@ def mine_hard_negatives(
     nearest = grid.search(grid.anchors.withColumn("searches", any_score), True, positives)
     pairs = materialize(nearest.selectExpr("anchor_id", "id AS tag", "score AS positive_score"), "positives")
 
-    low, high = -_rounded_down(-F.col("positive_score"), band[0]), _rounded_down(F.col("positive_score"), band[1])
+    score = F.col("positive_score")
+    low, high = -_rounded_down(-score, band[0]), _rounded_down(score, band[1])
     bands = pairs.where(low <= high).groupBy(F.col("anchor_id").alias("id"))
     bands = bands.agg(F.collect_list(_search(F.col("tag"), low, high)).alias("searches"))
     hard = grid.search(grid.anchors.join(bands, "id"), False, negatives)

@@ -71,10 +71,10 @@ def _add_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequency_classes(texts: DataFrame, shingle_words: int) -> tuple[np.ndarray, int]:
-    """Per cell, 0 if its count is within chance and else the excess's magnitude; and the sum of all counts."""
-    partial_counts = texts.select("text").mapInArrow(partial(_count_cells, shingle_words=shingle_words), _SLICES)
+    """Per cell, the magnitude by which its count exceeds chance, or 0; and the sum of all counts."""
+    per_task = texts.select("text").mapInArrow(partial(_count_cells, shingle_words=shingle_words), _SLICES)
     cells = np.zeros((CELL_SLICES, CELLS // CELL_SLICES), np.int64)
-    for number, counts in partial_counts.repartition("slice").mapInArrow(_add_slices, _SLICES).collect():
+    for number, counts in per_task.repartition("slice").mapInArrow(_add_slices, _SLICES).collect():
         cells[number] = np.frombuffer(counts, np.int64)
     usual = np.median(cells)
     excess = np.maximum(cells - usual, 0) // (5 * np.sqrt(usual) + 16)
@@ -131,7 +131,8 @@ def _prefix_groups(summaries: DataFrame, threshold: Fraction) -> DataFrame:
     )
     buckets = buckets.where(F.col("several") & (_band(F.col("smallest")) == F.col("band")))
     # Were this the first token that two sets share, they could share only the shingles from here on.
-    may_link = (size - position) * threshold.denominator >= (F.col("smallest") + position) * threshold.numerator
+    most_shared, least_union = size - position, F.col("smallest") + position
+    may_link = most_shared * threshold.denominator >= least_union * threshold.numerator
     return attach(banded, buckets, ["token", "band"]).where(may_link).select(*_GROUP, "set").distinct()
 
 
@@ -177,21 +178,26 @@ def _with_texts(groups: DataFrame, sets: DataFrame, texts: DataFrame) -> tuple[D
     return stored.select("*", F.inline("groups")).drop("groups"), total
 
 
-def _remaining_tiles(members: DataFrame, large: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles in which each member of a large group that is not linked with its centre meets all others."""
+def _with_root(rows: DataFrame, roots: DataFrame, column: str = "set", name: str = "root") -> DataFrame:
+    """Add the root of the set in a column, which is the set itself unless it has a lesser link."""
+    known = roots.select(F.col("node").alias(column), F.col("root").alias(name))
+    return attach(rows.drop(name), known, column, "left").withColumn(name, F.coalesce(name, column))
+
 
-    def root_of(rows: DataFrame, column: str, name: str) -> DataFrame:
-        known = roots.select(F.col("node").alias(column), F.col("root").alias(name))
-        return attach(rows.drop(name), known, column, "left").withColumn(name, F.coalesce(name, column))
+def _remaining_tiles(members: DataFrame, large: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tiles in which each member of a large group that is not linked with its centre meets all others.
 
-    rooted = root_of(attach(members, root_of(large, "centre", "main"), _GROUP), "set", "root")
+    The blocks of those ``outside`` come first, then the blocks ``inside``. A tile is a pair of blocks.
+    """
+    rooted = _with_root(attach(members, _with_root(large, roots, "centre", "main"), _GROUP), roots)
     is_outside, outside, inside = F.col("root") != F.col("main"), F.col("outside"), F.col("inside")
-    grids = rooted.groupBy(*_GROUP).agg(_blocks(is_outside).alias("outside"), _blocks(~is_outside).alias("inside"))
+    sides = _blocks(is_outside).alias("outside"), _blocks(~is_outside).alias("inside")
+    unsettled = materialize(rooted.groupBy(*_GROUP).agg(*sides).where(outside > 0), "unsettled-groups")
     own = F.when(is_outside, F.pmod("set", outside)).otherwise(outside + F.pmod("set", inside))
     others = F.sequence(F.lit(0), F.when(is_outside, outside + inside).otherwise(outside) - 1)
-    tiles = F.transform(others, lambda other: F.xxhash64(*_GROUP, F.least(own, other), F.greatest(own, other)))
-    unsettled = materialize(grids.where(outside > 0), "unsettled-groups")
-    return attach(rooted, unsettled, _GROUP).select(*members.columns, F.explode(tiles).alias("tile"))
+    paired = attach(rooted, unsettled, _GROUP).withColumn("other", F.explode(others))
+    tile = F.xxhash64(*_GROUP, F.least(own, "other"), F.greatest(own, "other"))
+    return paired.select(*members.columns, tile.alias("tile"))
 
 
 def _roots(members: DataFrame, total_weight: int | None, join: TileJoin) -> DataFrame:
@@ -207,7 +213,9 @@ def _roots(members: DataFrame, total_weight: int | None, join: TileJoin) -> Data
     tiles = tiles.otherwise(F.transform(blocks, lambda block: F.xxhash64(*_GROUP, block)))
     dealt = attach(members, large, _GROUP, "left").select(*members.columns, F.explode(tiles).alias("tile"))
     roots = connected_components(links(dealt))
-    return connected_components(links(_remaining_tiles(members, large, roots)).union(roots)) if count else roots
+    if count:
+        roots = connected_components(links(_remaining_tiles(members, large, roots)).union(roots))
+    return roots
 
 
 def similar_text_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -244,8 +252,7 @@ def similar_text_components(docs: DataFrame, shingle_words: int = 5, threshold:
         )
 
     groups = _screened(_prefix_groups(summaries, share), sets, join)
-    roots = _roots(*_with_texts(groups, sets, texts), join).withColumnRenamed("node", "set")
-    rooted = attach(sets.select("set", "leader"), roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    rooted = _with_root(sets.select("set", "leader"), _roots(*_with_texts(groups, sets, texts), join))
     leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
     led = attach(summaries, attach(rooted.drop("leader"), leaders, "root"), "set", "left")
     return led.select(

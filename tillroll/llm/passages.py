@@ -110,4 +110,5 @@ def cut_passages(docs: DataFrame, texts: DataFrame, marks: DataFrame, find_spans
 
 def left_whole(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """What ``cut_passages`` would return for texts that are known to have no marks."""
-    return unkeyed(texts, docs, removed_words=F.lit(0).cast("long"), removed_spans=F.array().cast(_SPANS_TYPE))
+    no_spans = F.array().cast(_SPANS_TYPE)
+    return unkeyed(texts, docs, removed_words=F.lit(0).cast("long"), removed_spans=no_spans)

@@ -58,7 +58,8 @@ class _Splitter(NamedTuple):
 
 def _common_turns(one: bytes, other: bytes) -> int:
     end = min(len(one), len(other))
-    return next((at for at in range(0, end, STEP) if one[at : at + STEP] != other[at : at + STEP]), end) // STEP
+    differences = (at for at in range(0, end, STEP) if one[at : at + STEP] != other[at : at + STEP])
+    return next(differences, end) // STEP
 
 
 def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
@@ -99,7 +100,8 @@ def _skeleton(paths: DataFrame, total_weight: float) -> list[_Splitter]:
 def _shard(skeleton: Broadcast) -> Column:
     def find(paths: pa.Array, ids: pa.Array) -> pa.Array:
         rows = zip(paths.to_pylist(), ids.to_pylist())
-        return pa.array([bisect_right(skeleton.value, row, key=itemgetter(0, 1)) - 1 for row in rows], pa.int32())
+        shards = [bisect_right(skeleton.value, row, key=itemgetter(0, 1)) - 1 for row in rows]
+        return pa.array(shards, pa.int32())
 
     return F.arrow_udf(find, "int")("path", "conv_id")
 
@@ -120,8 +122,9 @@ class _OpenNode:
 
     def child(self, path: bytes) -> _OpenNode:
         place = slice(self.depth * STEP, (self.depth + 1) * STEP)
-        lower, upper = (side if side and side.path[place] == path[place] else None for side in (self.lower, self.upper))
-        return _OpenNode(self.depth + 1, path[place], lower, upper)
+        step = path[place]
+        still_on = (side if side and side.path[place] == step else None for side in (self.lower, self.upper))
+        return _OpenNode(self.depth + 1, step, *still_on)
 
     def end(self, conv_id: int) -> None:
         self.conv_id, self.convs = min(self.conv_id, conv_id), self.convs + 1
@@ -132,10 +135,11 @@ class _OpenNode:
         is_last = self.upper is None
         self.saved += (self.convs - is_last) * self.words
         self.leaves += is_last and not self.children
-        ends = ",".join(self.ends)
-        digest_or_ends = (hashlib.sha256(ends.encode()).hexdigest(), None) if self.number is None else (None, ends)
+        digest, ends = None, ",".join(self.ends)
+        if self.number is None:
+            digest, ends = hashlib.sha256(ends.encode()).hexdigest(), None
         sums = self.convs, self.children, self.leaves, self.saved
-        row = self.number, self.conv_id, self.depth, *sums, self.words, len(self.ends), *digest_or_ends
+        row = self.number, self.conv_id, self.depth, *sums, self.words, len(self.ends), digest, ends
         yield from ((self.conv_id, None, *child) for child in self.finished_children)
         if parent and parent.number is None:
             parent.finished_children.append(row)
@@ -196,7 +200,8 @@ def _combined(partials: DataFrame) -> DataFrame:
         lambda batches: _batches(_chain_digests(_rows(batches)), _DIGESTS), from_arrow_schema(_DIGESTS)
     )
     sums = [F.sum(name).alias(name) for name in [*_SUMS, "n_ends"]]
-    nodes = partials.groupBy("node", "parent_node", "depth", "n_words").agg(F.min("conv_id").alias("conv_id"), *sums)
+    least = F.min("conv_id").alias("conv_id")
+    nodes = partials.groupBy("node", "parent_node", "depth", "n_words").agg(least, *sums)
     return nodes.join(digests, "node", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
@@ -217,11 +222,10 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     paths, (total_weight,) = materialize_measuring(_paths(turns, conversations), "paths", F.sum(_weight()))
     splitters = _skeleton(paths, total_weight or 1)
     skeleton = turns.sparkSession.sparkContext.broadcast(splitters)
-    dealt = paths.select(_shard(skeleton).alias("shard"), "path", "conv_id").repartitionById(len(splitters), "shard")
-    scanned = dealt.sortWithinPartitions("path", "conv_id").mapInArrow(
-        partial(_scan_shards, skeleton=skeleton), from_arrow_schema(_NODES)
-    )
-    scanned = materialize(scanned, "trie-nodes")
+    dealt = paths.select(_shard(skeleton).alias("shard"), "path", "conv_id")
+    shards = dealt.repartitionById(len(splitters), "shard").sortWithinPartitions("path", "conv_id")
+    scan = partial(_scan_shards, skeleton=skeleton)
+    scanned = materialize(shards.mapInArrow(scan, from_arrow_schema(_NODES)), "trie-nodes")
 
     partials = scanned.where(F.isnotnull("node"))
     parents = partials.groupBy(F.col("node").alias("parent_node")).agg(F.min("conv_id").alias("least"))

@@ -84,7 +84,10 @@ def walk(
     # Rows of search, negated score and candidate, which sort each search's hits from best to worst.
     best = np.empty((3, 0), np.int64)
     start = scored = 0
-    while start < len(order) and len(walking := np.flatnonzero(lengths * bounds[start] >= needed.min(axis=1))):
+    while start < len(order):
+        walking = np.flatnonzero(lengths * bounds[start] >= needed.min(axis=1))
+        if not len(walking):
+            break
         offered = order[start : start + max(min(start, STEP_SCORES // len(walking)), FIRST_STEP)]
         scores = members[walking] @ candidates.vectors[offered].T
         start, scored = start + len(offered), scored + scores.size

@@ -38,7 +38,8 @@ def signature(shingles: np.ndarray) -> bytes:
 
 def _folded(signatures: list[bytes]) -> np.ndarray:
     width = min(map(len, signatures)) // 8
-    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width)) for s in signatures])
+    layers = (np.frombuffer(bitmap, np.uint64).reshape(-1, width) for bitmap in signatures)
+    return np.stack([np.bitwise_xor.reduce(bitmap) for bitmap in layers])
 
 
 def _overlap(one: np.ndarray, other: np.ndarray) -> int:

@@ -90,7 +90,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     sample = partial(salted_places, find=partial(_sampled_suffixes, min_words=min_words), by="head")
     suffixes = texts.drop("row").mapInArrow(sample, f"{_PLACE}, name long, head long, salt long")
     # Names are hashes, so their order between tasks means nothing and no sample of ranges is needed.
-    suffix_array = suffixes.repartition("head", "salt").drop("salt").sortWithinPartitions("head", "name", "doc")
+    dealt = suffixes.repartition("head", "salt").drop("salt")
+    suffix_array = dealt.sortWithinPartitions("head", "name", "doc")
     matches = materialize(suffix_array.mapInArrow(_compare_neighbours, f"{_PLACE}, whole boolean"), "matches")
 
     span = F.struct("start", "end")
