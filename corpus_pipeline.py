@@ -43,7 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and correct ``n_chars``. A text cut to nothing goes.
 
-    Null texts stay null. Rows with one id, repeated or not, never cut each other, and a null id is the latest.
+    Null texts stay null, rows with one id never cut each other, and a null id is the latest.
     """
     names = [name for name in docs.columns if name != "text"]
     cut = remove_repeated_chunks(docs.select("doc_id", "text", F.struct(*map(quoted, names)).alias("row")))

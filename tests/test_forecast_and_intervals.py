@@ -68,14 +68,17 @@ def planted_scores(shops, model_error):
     return [(shop, 1.0, 1 - error) for shop, error in enumerate(errors) for _ in range(20 + shop % 7 * 10)]
 
 
-@pytest.mark.parametrize(("shops", "model_error", "is_real"), [(60, 0.8, True), (60, 0.98, False), (3, 1, False)])
+@pytest.mark.parametrize(
+    ("shops", "model_error", "is_real"), [(60, 0.8, True), (60, 0.98, False), (3, 1, False)]
+)
 def test_the_interval_matches_many_more_resamples_and_tells_a_real_lead(spark, shops, model_error, is_real):
     rows = planted_scores(shops, model_error)
     found = lead_interval(frame(spark, rows, SCORED), 0.0).first()
     shop, rating, prediction = map(np.array, zip(*rows))
     weights = np.random.default_rng(0).poisson(1, (100_000, shops))
     weights = np.vstack([np.ones(shops), weights[weights.any(axis=1)]])
-    leads = 1 - np.sqrt(weights @ np.bincount(shop, (rating - prediction) ** 2) / (weights @ np.bincount(shop)))
+    squared_errors = np.bincount(shop, (rating - prediction) ** 2)
+    leads = 1 - np.sqrt(weights @ squared_errors / (weights @ np.bincount(shop)))
     assert found[:5] == pytest.approx((shops, len(rows), 1 - leads[0], 1, leads[0]))
     for end, quantiles in ((found.lead_low, [0.005, 0.06]), (found.lead_high, [0.94, 0.995])):
         least, most = np.quantile(leads, quantiles)

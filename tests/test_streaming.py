@@ -218,7 +218,8 @@ def test_a_batch_reads_only_the_ratings_in_its_shops_buckets(spark, tmp_path, mo
     job = ShopRatings(spark, str(tmp_path), buckets=40)
     rows_read, state_written = run_in_batches(job, [everywhere, [scan(-1, "R", 0)]], monkeypatch)
     assert 10 <= rows_read[1] <= 120 and state_written == [2000 + 2000, 1 + 1]
-    shares = rows_of(job.result().where("product_id < 2 AND shop_id IN (1, 2)"), "shop_id", "amount", "rating")
+    some = job.result().where("product_id < 2 AND shop_id IN (1, 2)")
+    shares = rows_of(some, "shop_id", "amount", "rating")
     assert shares == in_any_order([(1, 2, 2 / 11), (1, 1, 1 / 11), (2, 1, 0.1), (2, 1, 0.1)])
 
 

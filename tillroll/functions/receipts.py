@@ -82,6 +82,6 @@ def start_of_period(timestamp: Column | str, minutes: int) -> Column:
 
 
 def period_number(timestamp: Column | str, hours: int) -> Column:
-    """The start of the period of some hours of the day that holds a timestamp, as a number like 2025010612."""
+    """The start of the day's period of some hours that holds a timestamp, as a number like 2025010612."""
     day = F.year(timestamp).cast("bigint") * 10_000 + F.month(timestamp) * 100 + F.day(timestamp)
     return day * 100 + F.hour(timestamp) - F.hour(timestamp) % hours

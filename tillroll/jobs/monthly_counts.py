@@ -44,7 +44,8 @@ class MonthlyCounts:
         return self._counts.read()
 
     def _merge(self, load: int) -> None:
-        loaded, contributions, file = self.loaded_files.read(), self._contributions.read(), ["file_id", "batch"]
+        loaded, contributions = self.loaded_files.read(), self._contributions.read()
+        file = ["file_id", "batch"]
         concerned = loaded.join(self.loaded_files.read(load).select("file_name"), "file_name", "left_semi")
         # Joining on the load too lets Spark skip the folders that hold none of these files.
         months = self._counts.partitions_of(contributions.join(concerned, file, "left_semi"))
@@ -59,9 +60,7 @@ class MonthlyCounts:
         if last is not None and storage.read_note(self._spark, self._merged_note) != str(last):
             self._merge(last)
         load = 0 if last is None else last + 1
-        current = self.loaded_files.read().groupBy("file_name").agg(
-            F.max("file_id").alias("replaced_id"), F.max("batch").alias("replaced_load")
-        )
+        current = self.loaded_files.read().groupBy("file_name").agg(F.max("file_id").alias("replaced_id"))
         incoming = materialize(
             newest_per_name(files)
             .join(current, "file_name", "left")

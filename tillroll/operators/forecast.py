@@ -64,7 +64,7 @@ def _shop_volumes(counts: DataFrame, targets: list[int], decay: float) -> DataFr
 
 
 def _product_shares(histories: DataFrame, trend_prior: float) -> DataFrame:
-    """Per ``target`` and product: its ``share`` of all earlier lines, and the ``trend`` of late against it."""
+    """Per ``target`` and product: its ``share`` of all earlier lines, and its recent ``trend``."""
     sums = [F.sum(name).alias(name) for name in ("earlier", "recent")]
     products = histories.groupBy("target", "product_id").agg(*sums)
     chain = products.groupBy("target").agg(*sums).toDF("target", "all_earlier", "all_recent")

@@ -109,7 +109,7 @@ def _counted_items(distinct: DistinctBaskets, by: Sequence[str]) -> DataFrame:
     return _counted(distinct.rows.withColumn("item_1", F.explode("items")), by, 1)
 
 
-def _frequent_in(pieces: DataFrame, levels: Sequence[DataFrame], by: Sequence[str], room: int = 0) -> DataFrame:
+def _frequent_in(pieces: DataFrame, levels: Sequence[DataFrame], by: Sequence[str], room: int) -> DataFrame:
     """The last level's sets in each basket, as far as ``room`` more items follow them there.
 
     A basket or prefix with too few items left is dropped before it is looked up.
@@ -140,7 +140,8 @@ def _shrunk(pieces: DataFrame, levels: Sequence[DataFrame], by: Sequence[str]) -
     Within a basket, such an item lies in at least as many of the last level's sets as those have items.
     """
     size, basket = len(levels), [*by, "basket", "weight"]
-    contents = _frequent_in(pieces, levels, by).withColumn("item", F.explode(F.array(item_columns(size))))
+    sets = _frequent_in(pieces, levels, by, room=0)
+    contents = sets.withColumn("item", F.explode(F.array(item_columns(size))))
     useful = contents.groupBy(*basket, "item").count().where(F.col("count") >= size)
     left = useful.groupBy(basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
     merged = left.where(F.size("items") > size).groupBy(*by, "items")
@@ -168,11 +169,15 @@ def mine(
     while len(levels) != max_size and found > len(levels):
         if len(levels) > 2:
             pieces = _shrunk(pieces, levels, by)
-        looks_ahead = pairs is not None and found * pairs <= LOOKAHEAD_COUNTERS and len(levels) + 1 != max_size
-        size = len(levels) + 1 + looks_ahead
-        stored, found = threshold.store_frequent(_counted(_candidates(pieces, levels, by, size), by, size), size)
+        size = len(levels) + 1
+        if pairs and found * pairs <= LOOKAHEAD_COUNTERS and size != max_size:
+            size += 1
+        counts = _counted(_candidates(pieces, levels, by, size), by, size)
+        stored, found = threshold.store_frequent(counts, size)
         last = f"item_{size}"
-        levels += [stored.where(F.isnull(last)).drop(last)] * looks_ahead + [stored.where(F.isnotnull(last))]
+        if size > len(levels) + 1:
+            levels.append(stored.where(F.isnull(last)).drop(last))
+        levels.append(stored.where(F.isnotnull(last)))
         pairs = pairs or found
     return Itemsets(levels, tuple(by))
 

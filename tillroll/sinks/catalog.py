@@ -33,7 +33,8 @@ class ExternalTable:
     def create(self, location: str, database_location: str, layout: str = "") -> None:
         """Register the table and its database, unless they exist. ``layout`` is SQL for its partitioning."""
         self._located(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)}", database_location)
-        self._located(f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema}) USING parquet {layout}", location)
+        definition = f"{self.name} ({self.schema}) USING parquet {layout}"
+        self._located(f"CREATE TABLE IF NOT EXISTS {definition}", location)
 
     def move_to(self, location: str) -> None:
         """Point the table at other files, in one change of the catalog."""

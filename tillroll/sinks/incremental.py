@@ -87,25 +87,27 @@ class CurrentTable:
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case the others are not even listed."""
         present = storage.entries(self.spark, self.folder)
-        if partitions is None:
-            rows = self._scan(self.folder) if present else no_rows(self.spark, self._schema)
-            return rows.select(self.columns)
-        wanted = {f"{self._part_name}={part}" for part in partitions}
-        folders = [f"{self.folder}/{name}" for name in present if name in wanted]
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        if partitions is None and present:
+            return self._scan(self.folder).select(self.columns)
+        wanted = {f"{self._part_name}={part}" for part in partitions or ()}
+        if folders := [f"{self.folder}/{name}" for name in present if name in wanted]:
+            return self.spark.read.schema(self._schema).parquet(*folders)
+        return no_rows(self.spark, self._schema)
 
     def overwrite(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
         """Make these rows the whole table, or the whole of the partitions that they must lie in."""
         self.recover()
         rows = rows.select(self.columns)
         if self._part_name:
-            rows = rows.withColumn(self._part_name, self._part.cast("bigint")).hint("rebalance", self._part_name)
+            # One file for a small partition, and several tasks for a large one.
+            rows = rows.withColumn(self._part_name, self._part.cast("bigint"))
+            rows = rows.hint("rebalance", self._part_name)
         storage.replace_table(rows, f"{self._pending}/rows")
         storage.write_note(self.spark, f"{self._pending}/partitions", json.dumps(partitions))
         self.recover()
 
     def upsert(self, rows: DataFrame, is_deleted: Column | None = None) -> None:
-        """Insert or replace stored rows by their key; those that are marked as deleted only remove theirs."""
+        """Insert, replace or delete by key. The rows are read three times, so they should be stored."""
         self.recover()
         partitions = self.partitions_of(rows)
         if partitions != []:

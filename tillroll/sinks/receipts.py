@@ -10,6 +10,7 @@ from tillroll.sinks.catalog import ExternalTable
 
 _KEY = ["receipt_id", "shop", "year_month", "product_id"]
 _SCHEMA = "receipt_id string, shop string, year_month string, product_id bigint, amount bigint, load int"
+_LAYOUT = "PARTITIONED BY (load) CLUSTERED BY (receipt_id) SORTED BY (receipt_id) INTO {:d} BUCKETS"
 
 
 class ReceiptTable:
@@ -27,13 +28,12 @@ class ReceiptTable:
         layouts = storage.entries(spark, f"{folder}/receipts")
         if layouts not in ([], [f"{buckets}-buckets"]):
             raise ValueError(f"The receipts in {folder} are stored in {layouts[0]}, not in {buckets}.")
-        layout = f"PARTITIONED BY (load) CLUSTERED BY (receipt_id) SORTED BY (receipt_id) INTO {buckets:d} BUCKETS"
-        self._table.create(f"{folder}/receipts/{buckets}-buckets", folder, layout)
+        self._table.create(f"{folder}/receipts/{buckets}-buckets", folder, _LAYOUT.format(buckets))
         if layouts:
             spark.catalog.recoverPartitions(self._table.name)
 
     def load(self, lines: DataFrame, number: int) -> None:
-        """Add the lines that have a receipt. A load with the same number is replaced, so it may be repeated."""
+        """Add the lines that have a receipt. This replaces a load of the same number, and may be repeated."""
         counted = lines.where(F.isnotnull("receipt_id")).groupBy(_KEY).agg(F.count("*").alias("amount"))
         # Spark's partitions and buckets use the same hash, so each task writes one file.
         self._spark.sql(

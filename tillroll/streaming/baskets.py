@@ -90,8 +90,9 @@ class PairRules(FeedJob):
         baskets = changed.where(F.size("items") == 0).agg(F.sum("freq")).first()[0]
         counts = changed.withColumn("baskets", F.lit(baskets).cast("bigint"))
         rules = pair_rules(counts.where(reaches_support(F.col("freq"), F.col("baskets"), self._min_support)))
-        key = F.to_json(F.array("antecedent", "consequent")).alias("rule")
-        self.store.replace(PAIR_RULES, rules.select(key, "antecedent", "consequent", "freq", "confidence", "lift"))
+        sides = ["antecedent", "consequent"]
+        key = F.to_json(F.array(sides)).alias("rule")
+        self.store.replace(PAIR_RULES, rules.select(key, *sides, "freq", "confidence", "lift"))
 
     def result(self) -> DataFrame:
         return self.store.read(PAIR_RULES).drop("rule")

@@ -109,8 +109,8 @@ def grown_baskets(scans: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     labelled = scans.dropna(subset="receipt_id").join(product_labels(catalogue), "product_id")
     schema = "receipt_id string, labels array<string>"
-    receipts = labelled.select("receipt_id", "label").mapInArrow(_combine_labels, schema).groupBy("receipt_id")
-    return receipts.applyInPandasWithState(
+    pieces = labelled.select("receipt_id", "label").mapInArrow(_combine_labels, schema)
+    return pieces.groupBy("receipt_id").applyInPandasWithState(
         _add_labels,
         outputStructType="is_new boolean, items array<string>, added array<string>",
         stateStructType="items array<string>",
