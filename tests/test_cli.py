@@ -31,8 +31,9 @@ def test_a_query_publishes_and_saves(spark, odd_dir, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/tables/top10products")) == expected
 
 
-def test_everything_is_published_from_folders_of_files(spark, tmp_path, capsys):
-    rows, arguments = odd_tables.odd_rows(), ["publish", "--output", f"{tmp_path}/out"]
+@pytest.mark.parametrize("store", [[], ["--database", "dashboards"]], ids=["folders", "catalog"])
+def test_everything_is_published_from_folders_of_files(spark, tmp_path, capsys, store):
+    rows, arguments = odd_tables.odd_rows(), ["publish", "--output", f"{tmp_path}/out", *store]
     for option, table, extension in [
         ("receipts", "receipt_files", "csv"),
         ("workbooks", "receipt_workbooks", "xlsx"),
@@ -47,4 +48,5 @@ def test_everything_is_published_from_folders_of_files(spark, tmp_path, capsys):
     assert "Run id: " in capsys.readouterr().out
     assert len(list((tmp_path / "out" / "reports").iterdir())) == 5
     for table in cli.ALL_TABLES:
-        assert not spark.read.parquet(f"{tmp_path}/out/tables/{table.name}").isEmpty()
+        name = f"dashboards.{table.name}" if store else f"parquet.`{tmp_path}/out/tables/{table.name}`"
+        assert not spark.table(name).isEmpty()

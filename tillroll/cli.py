@@ -97,6 +97,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = STREAMS[options.name](Tables(spark, options.data), options.output)
+    if options.database:
+        job.store = catalog_store(spark, options.output, options.database)
     job.start(options.inbox, options.every).awaitTermination()
     job.result().show(truncate=60)
 
@@ -137,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder in which files arrive")
     stream.add_argument("--output", required=True, help="folder for the job's tables and checkpoint")
     stream.add_argument("--data", default=".", help="folder with the catalogue and past lines")
+    stream.add_argument("--database", help="catalog database for the tables that each batch replaces")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     cql = commands.add_parser("cql", help="print the CQL that creates the result tables")

@@ -27,10 +27,13 @@ def _labelled(run: PublishingRun, table: ResultTable, label: str, *columns) -> D
 
 
 def publish_all_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish all seven tables and five reports from raw deliveries, and count what was written."""
-    tables = Tables(spark, data_dir)
+    """Publish all seven tables and five reports from raw deliveries, and count what was written.
+
+    The tables are in Spark's catalog, where a reader sees each one's old rows or its new ones.
+    """
+    tables, output = Tables(spark, data_dir), output_folder(spark, output)
     return publish.publish_everything(
-        new_run(spark, output),
+        PublishingRun(spark, output, store=catalog_store(spark, output)),
         tables.receipt_files,
         tables.receipt_workbooks,
         tables.catalogue,
