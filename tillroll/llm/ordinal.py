@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _MIN_GAP = 1e-3
-_STEP = 1 << 19
+_STEP = 1 << 16
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
