@@ -1,6 +1,6 @@
 """Preparing a corpus of documents for training language models.
 
-The operators take a DataFrame with an integer ``doc_id`` and a ``text``, and agree on odd rows:
+Those operators that work on texts take an integer ``doc_id`` and a ``text``, and agree on odd rows:
 
 - A null text is an empty text, and a text is always processed whole.
 - Where one document must be preferred, the smaller id wins. A null id counts as the greatest.
