@@ -59,6 +59,7 @@ def test_a_failed_load_changes_nothing_and_a_bad_one_can_be_taken_back(spark, st
     for restored in (store, CatalogStore(spark, new_database(), store.folder)):
         restored.switch(BUSIEST_HOURS, good)
         assert rows_of(spark.table(f"{restored.database}.busiesthourofday")) == rows_of(hours(spark, 1))
+    assert rows_of(CatalogStore(spark, new_database(), store.folder).read(BUSIEST_HOURS)) == []
     with pytest.raises(ValueError, match="no complete version"):
         store.switch(BUSIEST_HOURS, "unknown")
 

@@ -7,7 +7,8 @@ import pytest
 from tests import odd_tables
 from tests.support import rows_of, run_sql
 from tillroll import cli
-from tillroll.plans import sales_sql
+from tillroll.plans import baskets_sql, sales_sql
+from tillroll.sources.tables import Tables
 
 
 @pytest.fixture(autouse=True)
@@ -50,3 +51,12 @@ def test_everything_is_published_from_folders_of_files(spark, tmp_path, capsys,
     for table in cli.ALL_TABLES:
         name = f"dashboards.{table.name}" if store else f"parquet.`{tmp_path}/out/tables/{table.name}`"
         assert not spark.table(name).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["receipt_baskets", "product_association_rules", "shop_association_rules"])
+def test_basket_queries_give_the_same_from_bucketed_receipts(spark, odd_dir, tmp_path, name):
+    bucketed, saved = f"{tmp_path}/bucketed", f"{tmp_path}/saved"
+    cli.main(["bucket", "--data", odd_dir, "--output", bucketed, "--buckets", "3"])
+    with mock.patch.object(Tables, "lines", None):
+        cli.main(["query", name, "--data", odd_dir, "--bucketed", bucketed, "--save", saved])
+    assert rows_of(spark.read.parquet(saved)) == run_sql(getattr(baskets_sql, name.upper()), odd_dir)

@@ -13,13 +13,14 @@ from tillroll import session
 from tillroll.jobs.publish import publish_everything
 from tillroll.operators.rules import label_pair_rules
 from tillroll.plans import baskets, ingest, publishing, quality, ratings, recommender, sales, streams
-from tillroll.plans.outputs import catalog_store
+from tillroll.plans.outputs import catalog_store, database_of
 from tillroll.schemas import CATALOGUE
 from tillroll.sinks.publishing import PublishingRun
+from tillroll.sinks.receipts import ReceiptTable
 from tillroll.sinks.results import ALL_TABLES
 from tillroll.sinks.stores import CassandraStore, Store
 from tillroll.sources.deliveries import csv_folder, workbook_folder
-from tillroll.sources.tables import Tables
+from tillroll.sources.tables import RECEIPTS_SETTING, Tables
 from tillroll.streaming.base import FolderJob
 from tillroll.streaming.baskets import PairRules, ReceiptBaskets, ScanSuggestions
 from tillroll.streaming.landing import LineLanding, ReceiptFolder
@@ -68,13 +69,22 @@ STREAMS: dict[str, Callable[[Tables, str], FolderJob]] = {
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = named_queries()[options.name]
     writes = "output" in inspect.signature(query).parameters
-    result = query(spark, options.data, **({"output": options.output} if writes else {}))
+    settings = {}
+    if options.bucketed:
+        settings[RECEIPTS_SETTING] = ReceiptTable(spark, database_of(options.bucketed), options.bucketed).name
+    with session.overriding(spark, settings):
+        result = query(spark, options.data, **({"output": options.output} if writes else {}))
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(options.rows, truncate=60)
 
 
+def _bucket(spark: SparkSession, options: argparse.Namespace) -> None:
+    receipts = ReceiptTable(spark, database_of(options.output), options.output, options.buckets)
+    receipts.load(Tables(spark, options.data).lines, options.load)
+
+
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store | None:
     if options.database:
         return catalog_store(spark, options.output, options.database)
@@ -119,8 +129,16 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of input tables")
     query.add_argument("--output", help="folder for the tables that the query publishes")
     query.add_argument("--save", help="new folder for the result as Parquet; otherwise it is shown")
+    query.add_argument("--bucketed", help="output of the bucket command, to build baskets without a shuffle")
     query.add_argument("--rows", type=int, default=20, help="rows to show")
 
+    bucket = commands.add_parser("bucket", help="store the lines bucketed by receipt, for basket queries")
+    bucket.set_defaults(action=_bucket)
+    bucket.add_argument("--data", required=True, help="folder of input tables")
+    bucket.add_argument("--output", required=True, help="folder for the bucketed table")
+    bucket.add_argument("--buckets", type=int, help="for a new table: one per gigabyte that it will have")
+    bucket.add_argument("--load", type=int, default=0, help="number of this load; a used one is replaced")
+
     publish = commands.add_parser("publish", help="publish all results from folders of files")
     publish.set_defaults(action=_publish)
     publish.add_argument("--receipts", required=True, help="folder of receipt CSV files")

@@ -25,7 +25,7 @@ def _label_sets(spark: SparkSession, data_dir: str, max_size: int | None = None)
 def receipt_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted set of finest labels on each receipt that has a catalogued line."""
     tables = Tables(spark, data_dir)
-    return baskets.label_baskets(tables.lines, tables.catalogue)
+    return baskets.label_baskets(tables.basket_lines, tables.catalogue)
 
 
 def receipt_label_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +78,14 @@ def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets at each of the three broader levels of the hierarchy."""
     tables = Tables(spark, data_dir)
-    per_level = baskets.hierarchy_baskets(tables.lines, tables.catalogue, levels=(0, 1, 2))
+    per_level = baskets.hierarchy_baskets(tables.basket_lines, tables.catalogue, levels=(0, 1, 2))
     sets = itemsets.frequent_itemsets(per_level, by=["level"]).as_lists()
     return sets.select("level", "items", "freq", (F.col("freq") / F.col("baskets")).alias("support"))
 
 
 def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """If-then rules between single products, catalogued or not."""
-    bought = baskets.product_baskets(Tables(spark, data_dir).lines, itemsets.MIN_SUPPORT)
+    bought = baskets.product_baskets(Tables(spark, data_dir).basket_lines, itemsets.MIN_SUPPORT)
     found = rules.association_rules(itemsets.frequent_itemsets(bought).as_lists())
     return found.select("antecedent", "consequent", "freq", "confidence", "lift")
 
@@ -93,13 +93,13 @@ def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop label's own two-label rules, from pairs in at least three of its baskets."""
     tables = Tables(spark, data_dir)
-    return rules.rules_per_shop(tables.lines, tables.catalogue)
+    return rules.rules_per_shop(tables.basket_lines, tables.catalogue)
 
 
 def monthly_rule_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each two-label rule's confidence month by month, to tell lasting rules from seasonal ones."""
     tables = Tables(spark, data_dir)
-    return rules.confidence_per_month(tables.lines, tables.catalogue)
+    return rules.confidence_per_month(tables.basket_lines, tables.catalogue)
 
 
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_itemsets(spark: SparkSession, data_dir: str, chance: float = 0.1) -> DataFrame:
     """A quick estimate of the frequent sets, from a repeatable random tenth of the baskets."""
     tables = Tables(spark, data_dir)
-    sample = baskets.label_baskets(baskets.sample_receipts(tables.lines, chance), tables.catalogue)
+    sample = baskets.label_baskets(baskets.sample_receipts(tables.basket_lines, chance), tables.catalogue)
     return (
         itemsets.frequent_itemsets(sample, min_freq=2)
         .as_lists()
@@ -149,4 +149,4 @@ def sampled_itemsets(spark: SparkSession, data_dir: str, chance: float = 0.1) ->
 
 def approx_top_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty product pairs on the most receipts, to within a small share of all pairs."""
-    return top_product_pairs(Tables(spark, data_dir).lines)
+    return top_product_pairs(Tables(spark, data_dir).basket_lines)

@@ -19,25 +19,29 @@ class ReceiptTable:
     It is bucketed by ``receipt_id`` across all its loads, so Spark groups and joins by receipt without an
     exchange, however late a receipt's lines came. Equal lines are counted before they are bucketed, which
     keeps a receipt with very many lines from filling a bucket. One task reads one bucket, so allow one for
-    every gigabyte that the table will have. Their number names the table's folder, and so cannot change.
+    every gigabyte that the table will have. Their number names the table's folder and cannot change, so
+    it need only be given for a new table.
     """
 
-    def __init__(self, spark: SparkSession, database: str, folder: str, buckets: int):
+    def __init__(self, spark: SparkSession, database: str, folder: str, buckets: int | None = None):
+        layouts = storage.entries(spark, f"{folder}/receipts")
+        numbers = {buckets, *(int(name.removesuffix("-buckets")) for name in layouts)} - {None}
+        if len(numbers) != 1:
+            raise ValueError(f"Name one number of buckets: {folder} has {layouts}, and {buckets} was given.")
+        (buckets,) = numbers
         self._spark, self._buckets = spark, buckets
         self._table = ExternalTable(spark, database, "receipts", _SCHEMA)
-        layouts = storage.entries(spark, f"{folder}/receipts")
-        if layouts not in ([], [f"{buckets}-buckets"]):
-            raise ValueError(f"The receipts in {folder} are stored in {layouts[0]}, not in {buckets}.")
+        self.name = self._table.name
         self._table.create(f"{folder}/receipts/{buckets}-buckets", folder, _LAYOUT.format(buckets))
         if layouts:
-            spark.catalog.recoverPartitions(self._table.name)
+            spark.catalog.recoverPartitions(self.name)
 
     def load(self, lines: DataFrame, number: int) -> None:
         """Add the lines that have a receipt. This replaces a load of the same number, and may be repeated."""
         counted = lines.where(F.isnotnull("receipt_id")).groupBy(_KEY).agg(F.count("*").alias("amount"))
         # Spark's partitions and buckets use the same hash, so each task writes one file.
         self._spark.sql(
-            f"INSERT OVERWRITE {self._table.name} PARTITION (load = {number:d}) SELECT * FROM {{counted}}",
+            f"INSERT OVERWRITE {self.name} PARTITION (load = {number:d}) SELECT * FROM {{counted}}",
             counted=counted.repartition(self._buckets, "receipt_id"),
         )
 

@@ -62,7 +62,13 @@ class CatalogStore:
         self.switch(table, version)
 
     def read(self, table: ResultTable, version: str | None = None) -> DataFrame:
-        """The table as it is now, or one of its ``versions``. Later loads never change the frame."""
+        """The table as it is now, or one of its ``versions``. Later loads never change the frame.
+
+        A catalog that does not know the table, as after a restart without a metastore, gets the newest.
+        """
+        if not version and not self.spark.catalog.tableExists(self._external(table).name):
+            for newest in self.versions(table)[-1:]:
+                self.switch(table, newest)
         location = self._location(table, version) if version else self._external(table).location()
         return self.spark.read.schema(table.schema).parquet(location)
 
@@ -72,7 +78,7 @@ class CatalogStore:
         return [name for name in names if storage.is_complete(self.spark, self._location(table, name))]
 
     def switch(self, table: ResultTable, version: str) -> None:
-        """Point the table at a version: to take a bad load back, or to fill a catalog that is new."""
+        """Point the table at one of its ``versions``, for instance to take a bad load back."""
         location = self._location(table, version)
         if not storage.is_complete(self.spark, location):
             raise ValueError(f"{table.name} has no complete version {version}")

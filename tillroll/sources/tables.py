@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 
+# The name of a catalog table that holds the same lines, bucketed by receipt.
+RECEIPTS_SETTING = "spark.tillroll.receipts.table"
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -24,6 +27,15 @@ class Tables:
         """One row per sold line; a repeated row is another sale."""
         return self._read("receipt_lines", schemas.RECEIPT_LINES)
 
+    @property
+    def basket_lines(self) -> DataFrame:
+        """The lines for building sets per receipt: the session's bucketed receipts, if it names any.
+
+        Repeated lines and those without a receipt may be missing, so these are not for counting sales.
+        """
+        bucketed = self.spark.conf.get(RECEIPTS_SETTING, None)
+        return self.spark.table(bucketed) if bucketed else self.lines
+
     @property
     def catalogue(self) -> DataFrame:
         """Products with four levels of categories, as exported."""

@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll import schemas
+from tillroll import schemas, storage
 from tillroll.session import overriding
 from tillroll.sinks.incremental import CurrentTable
+from tillroll.sinks.results import ResultTable
 from tillroll.sinks.stores import ParquetStore, Store
-from tillroll.workspace import materialize, scratch_scope
+from tillroll.workspace import materialize, no_rows, scratch_scope
 
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -29,8 +30,6 @@ STATE_STORE = {
     ),
     # A batch then uploads the keys that it added, and not the store's files.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # This check fears that one stateful step's rows are late for the next. Without a watermark none is.
-    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 # A stream copies the session's settings as it starts, so streams of one process start in turn.
@@ -44,6 +43,7 @@ class FolderJob(ABC):
     """
 
     output_mode = "append"
+    stream_settings = STATE_STORE
 
     def __init__(self, spark: SparkSession, output: str, store: Store | None = None):
         self.spark = spark
@@ -60,6 +60,11 @@ class FolderJob(ABC):
         self._tables.append(CurrentTable(self.spark, self.output, name, schema, key, partition))
         return self._tables[-1]
 
+    def replaced_table(self, table: ResultTable) -> DataFrame:
+        """A table of the store. It has no rows until the first batch is done."""
+        is_written = storage.entries(self.spark, f"{self.output}/checkpoint/commits")
+        return self.store.read(table) if is_written else no_rows(self.spark, table.schema)
+
     @abstractmethod
     def source(self, inbox: str, **options) -> DataFrame:
         """What the files in the folder bring, as a stream."""
@@ -86,7 +91,7 @@ class FolderJob(ABC):
         stream = self.source(inbox, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
         writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _starting, overriding(self.spark, STATE_STORE):
+        with _starting, overriding(self.spark, self.stream_settings):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def catch_up(self, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:

@@ -14,7 +14,7 @@ from tillroll.operators.subsets import added_subsets
 from tillroll.sinks.incremental import AppendTable
 from tillroll.sinks.results import PAIR_RULES
 from tillroll.sinks.stores import Store
-from tillroll.streaming.base import FeedJob, each_once
+from tillroll.streaming.base import STATE_STORE, FeedJob, each_once
 from tillroll.streaming.receipt_state import changed_baskets, grown_baskets
 from tillroll.workspace import materialize, side_by_side
 
@@ -69,6 +69,8 @@ class PairRules(FeedJob):
 
     columns = ("receipt_id", "product_id")
     output_mode = "complete"
+    # Spark refuses two stateful steps lest the first one's rows be late. Without a watermark none can be.
+    stream_settings = STATE_STORE | {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
     def __init__(
         self,
@@ -95,7 +97,7 @@ class PairRules(FeedJob):
         self.store.replace(PAIR_RULES, rules.select(key, *sides, "freq", "confidence", "lift"))
 
     def result(self) -> DataFrame:
-        return self.store.read(PAIR_RULES).drop("rule")
+        return self.replaced_table(PAIR_RULES).drop("rule")
 
 
 class ScanSuggestions(FeedJob):

@@ -37,7 +37,7 @@ class TopProducts(FeedJob):
         self.store.replace(TOP_PRODUCTS, sales.best_seller_report(best))
 
     def result(self) -> DataFrame:
-        return self.store.read(TOP_PRODUCTS)
+        return self.replaced_table(TOP_PRODUCTS)
 
 
 class BusiestHours(FeedJob):
