@@ -161,8 +161,4 @@ def test_the_texts_are_shuffled_only_once(spark, tmp_path, method):
     documents(spark, planted_rows()).write.parquet(str(tmp_path / "docs"))
     with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(method(spark.read.parquet(str(tmp_path / "docs"))))
-    if method is remove_repeated_chunks:
-        last_branch = re.search(r"Union(\n +):- ", plan)[1] + "+- "
-        plan, texts_without_shared_chunks = plan.split(last_branch)
-        assert "FileScan" in texts_without_shared_chunks and "Exchange" not in texts_without_shared_chunks
     assert len(set(re.findall("FileScan.*text:.*", plan))) == 1 and "ReusedExchange" in plan

@@ -27,11 +27,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import KEY, beside, keyed
-from tillroll.llm.filters import filter_of, passes
-from tillroll.llm.passages import Span, cut_passages, left_whole, merged, salted_places
+from tillroll.llm.passages import Span, cut_passages, merged, salted_places
 from tillroll.llm.words import Words, in_blocks, list_array, ranges, scramble, sliding_minimum
 from tillroll.operators.joins import attach, union_all
-from tillroll.workspace import materialize_measuring
+from tillroll.workspace import materialize
 
 # The hash has 16 bits and is shifted by one for each byte, so it forgets all but the last 16 bytes.
 GEAR_BITS = 16
@@ -41,7 +40,7 @@ _CHUNKS = (
     "doc long, version long, start int, end int, digest long, "
     "context_start int, context_end int, context long, loose boolean, salt long"
 )
-_WINDOWS = "doc long, version long, start int, digest long, salt long"
+_WINDOWS = "doc long, version long, start int, end int, digest long, salt long"
 _MARGINS = pa.schema({"digest": pa.int64(), "before": pa.binary(), "after": pa.binary()})
 
 
@@ -135,18 +134,27 @@ def _margins(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.Recor
 
 
 def _windows(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    """The place and the hash of every window within the listed spans, which may overlap or overrun a text."""
+    """The place and the hash of every window within the listed spans, which may overlap or overrun a text.
+
+    Equal windows that overlap, as those of a stutter do, share one fate and so become one place.
+    """
     words, spans = Words(block["text"].to_pylist()), block["spans"]
     owners = np.repeat(np.arange(len(block)), spans.value_lengths().to_numpy())
     starts, ends = (pc.struct_field(spans.flatten(), side).to_numpy() for side in ("start", "end"))
     counts = np.minimum(ends, words.counts[owners]) - starts - min_words + 1
     windows = np.unique(ranges(words.first[owners] + starts, counts))
-    owners = words.owner[windows]
+    digests = words.run_hashes(windows, windows + min_words).view(np.int64)
+    order = np.argsort(digests, kind="stable")
+    windows, digests = windows[order], digests[order]
+    opens = np.ones(len(windows), bool)
+    opens[1:] = (np.diff(digests) != 0) | (np.diff(windows) >= min_words)
+    owners = words.owner[windows[opens]]
     return pa.record_batch(
         {
             **{name: block[name].take(owners) for name in KEY},
-            "start": (windows - words.first[owners]).astype(np.int32),
-            "digest": words.run_hashes(windows, windows + min_words).view(np.int64),
+            "start": (windows[opens] - words.first[owners]).astype(np.int32),
+            "end": (windows[np.roll(opens, -1)] + min_words - words.first[owners]).astype(np.int32),
+            "digest": digests[opens],
         }
     )
 
@@ -215,8 +223,7 @@ def _copied_spans(texts: DataFrame, chunks: DataFrame, min_words: int) -> DataFr
     windows = beside(texts, listed, "inner").sortWithinPartitions(*KEY).mapInArrow(find, _WINDOWS)
     first = F.min("doc").over(Window.partitionBy("digest", "salt"))
     later = windows.withColumn("first", first).where(F.col("doc") > F.col("first"))
-    copied_windows = later.select(*KEY, "start", F.col("start") + min_words)
-    return chunks.where("copied").select(context).union(copied_windows)
+    return chunks.where("copied").select(context).union(later.select(*KEY, "start", "end"))
 
 
 def _ends_of_runs(texts: DataFrame, chunks: DataFrame, reach: int) -> DataFrame:
@@ -231,6 +238,7 @@ def _ends_of_runs(texts: DataFrame, chunks: DataFrame, reach: int) -> DataFrame:
         .withColumn("closes", ~F.lead("start").over(in_text).eqNullSafe(F.col("end")))
         .where(F.col("opens") | F.col("closes"))
     )
+    outer = materialize(outer, "outer-chunks")
     place = F.min(F.struct(*KEY, "start", "end")).alias("place")
     originals = chunks.where("original").groupBy("digest").agg(place)
     wanted = attach(originals, outer.select("digest").distinct(), "digest", "left_semi")
@@ -261,13 +269,8 @@ def remove_repeated_chunks(docs: DataFrame, min_words: int = 50, radius: int = 4
         raise ValueError("min_words and radius must be positive")
     texts = keyed(docs)
     find = partial(salted_places, find=partial(_chunks, radius=radius, min_words=min_words), by="digest")
-    compared, document = _compared(texts.drop("row").mapInArrow(find, _CHUNKS)), F.xxhash64(*KEY)
-    chunks, (count,) = materialize_measuring(compared, "shared-chunks", F.approx_count_distinct(document))
-    # Most texts share no chunk, and go from the scan to the result.
-    is_involved = passes(filter_of(chunks, document, count), document)
-    texts, others = texts.where(is_involved), left_whole(docs, texts.where(~is_involved))
-
+    chunks = materialize(_compared(texts.drop("row").mapInArrow(find, _CHUNKS)), "shared-chunks")
     marked = union_all([_ends_of_runs(texts, chunks, min_words), _copied_spans(texts, chunks, min_words)])
     mark = F.struct("start", "end", "before", "after")
     marks = marked.groupBy(*KEY).agg(F.sort_array(F.collect_list(mark)).alias("marks"))
-    return cut_passages(docs, texts, marks, partial(_spans_to_cut, min_words=min_words)).union(others)
+    return cut_passages(docs, texts, marks, partial(_spans_to_cut, min_words=min_words))
