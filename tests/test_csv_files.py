@@ -192,3 +192,12 @@ def test_a_folder_is_ingested_without_a_copy_although_the_cluster_changes(spark,
 
 def test_an_empty_folder_gives_no_lines(spark, tmp_path):
     assert rows_of(ingest_csv_folder(spark, str(tmp_path), str(tmp_path / "output")).accepted) == []
+
+
+@pytest.mark.parametrize("shuffle", [True, False])
+def test_files_that_end_around_a_run_lose_no_line(spark, shuffle):
+    lengths = [1, RUN_LENGTH, RUN_LENGTH + 1, RUN_LENGTH + 2, 2 * RUN_LENGTH + 2]
+    texts = ["\n".join(["A", *map(str, range(2, length + 1))]) for length in lengths]
+    parsed = parse_csv(deliveries(spark, *texts), {"a": "A"}, shuffle)
+    expected = [(line_no, str(line_no)) for length in lengths for line_no in range(2, length + 1)]
+    assert rows_of(parsed, "line_no", "a") == in_any_order(expected)

@@ -44,9 +44,9 @@ def test_the_shop_filter_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(shop,Sklep13)" in final_plan(named_queries()["top_products_one_shop"](spark, sample_dir))
 
 
-def test_files_are_parsed_where_they_are_read_and_only_later_runs_are_shuffled(spark, sample_dir):
+def test_files_can_be_parsed_where_they_are_read_with_only_later_runs_shuffled(spark, sample_dir):
     tables = Tables(spark, sample_dir)
-    csv = final_plan(parse_receipt_files(tables.receipt_files))
+    csv = final_plan(parse_receipt_files(tables.receipt_files, shuffle=False))
     workbooks = final_plan(decode_sheets(tables.receipt_workbooks, shuffle=False))
     first_runs = csv[: csv.index("FileScan")]
     assert "Exchange" not in first_runs + workbooks and csv.count("Exchange") <= 1

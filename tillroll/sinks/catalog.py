@@ -40,10 +40,6 @@ class ExternalTable:
         """Point the table at other files, in one change of the catalog."""
         self._located(f"ALTER TABLE {self.name} SET", location)
 
-    def location(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return {name: value for name, value, _ in details}["Location"]
-
     def read(self) -> DataFrame:
         """The table's rows, including what other sessions have written since this one last read it."""
         self.spark.catalog.refreshTable(self.name)

@@ -66,11 +66,12 @@ class CatalogStore:
 
         A catalog that does not know the table, as after a restart without a metastore, gets the newest.
         """
-        if not version and not self.spark.catalog.tableExists(self._external(table).name):
+        if version:
+            return self.spark.read.schema(table.schema).parquet(self._location(table, version))
+        if not self.spark.catalog.tableExists(self._external(table).name):
             for newest in self.versions(table)[-1:]:
                 self.switch(table, newest)
-        location = self._location(table, version) if version else self._external(table).location()
-        return self.spark.read.schema(table.schema).parquet(location)
+        return self._external(table).read()
 
     def versions(self, table: ResultTable) -> list[str]:
         """The completely written versions, oldest first."""

@@ -31,16 +31,20 @@ def _runs(files: DataFrame, file_columns: list[str], starts: Callable[[Column],
     return lines.select(*file_columns, F.inline(runs))
 
 
-def _runs_of_lines(files: DataFrame, file_columns: list[str]) -> DataFrame:
-    """A file's first run stays in the task that reads it. Only the later runs of long files are shuffled."""
+def _runs_of_lines(files: DataFrame, file_columns: list[str], shuffle: bool) -> DataFrame:
+    """The runs, dealt over the cluster. Without ``shuffle`` each file's first stays where it was read."""
 
-    def later_starts(lines: Column) -> Column:
-        return F.when(lines > RUN_LENGTH + 1, F.sequence(F.lit(RUN_LENGTH + 2), lines, F.lit(RUN_LENGTH)))
+    def dealt(some: DataFrame, first_line_no: int) -> DataFrame:
+        def starts(lines: Column) -> Column:
+            return F.when(lines >= first_line_no, F.sequence(F.lit(first_line_no), lines, F.lit(RUN_LENGTH)))
 
-    first_runs = _runs(files, file_columns, lambda _: F.array(F.lit(2)))
+        return spread(_runs(some, file_columns, starts), *file_columns, "first_line_no")
+
+    if shuffle:
+        return dealt(files, 2)
     line_ends = F.octet_length("csv_text") - F.octet_length(F.replace("csv_text", F.lit("\n")))
-    later_runs = _runs(files.where(line_ends > RUN_LENGTH), file_columns, later_starts)
-    return first_runs.union(spread(later_runs, *file_columns, "first_line_no"))
+    first_runs = _runs(files, file_columns, lambda _: F.array(F.lit(2)))
+    return first_runs.union(dealt(files.where(line_ends > RUN_LENGTH), RUN_LENGTH + 2))
 
 
 def with_header(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -65,16 +69,19 @@ def parse_lines(lines: DataFrame, file_columns: list[str], headers: Mapping[str,
     )
 
 
-def parse_csv(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def parse_csv(files: DataFrame, headers: Mapping[str, str], shuffle: bool = True) -> DataFrame:
     """One row per non-empty line below a file's header, with a text column per entry of ``headers``.
 
     ``files`` holds each file as ``csv_text``; its other columns are kept. A line with a stray or
     unclosed quote, or with a field count unlike the header's, has ``status`` ``malformed`` and no
     values. A column that a file lacks is null, and so is an empty field.
+
+    Parsing costs far more than moving the text, so the files are read once and dealt out evenly. Turning
+    ``shuffle`` off reads them twice instead, and shuffles only what long files have beyond their first run.
     """
     file_columns = [name for name in files.columns if name != "csv_text"]
     lines = (
-        with_header(_runs_of_lines(files, file_columns), headers)
+        with_header(_runs_of_lines(files, file_columns, shuffle), headers)
         .select("*", F.posexplode("run").alias("offset", "line"))
         .withColumn("line_no", F.col("first_line_no") + F.col("offset"))
     )
@@ -86,9 +93,9 @@ def with_product_number(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("product_id", product_number(F.col("product_id")))
 
 
-def parse_receipt_files(files: DataFrame) -> DataFrame:
+def parse_receipt_files(files: DataFrame, shuffle: bool = True) -> DataFrame:
     """``parse_csv`` for receipt files; ``product_id`` is a number, or null if it is not one."""
-    return with_product_number(parse_csv(files, RECEIPT_HEADERS))
+    return with_product_number(parse_csv(files, RECEIPT_HEADERS, shuffle))
 
 
 def parse_catalogue_files(files: DataFrame) -> DataFrame:
