@@ -124,13 +124,14 @@ def _frequent_in(pieces: DataFrame, levels: Sequence[DataFrame], by: Sequence[st
 def _candidates(pieces: DataFrame, levels: Sequence[DataFrame], by: Sequence[str], size: int) -> DataFrame:
     """The last level's sets, grown to at most ``size`` items that each form a frequent pair with the last."""
     sets = _frequent_in(pieces, levels, by, room=1)
+    if size == 2:
+        seconds = levels[0].select(*by, F.col("item_1").alias("item_2"))
+        return attach(extend(sets, 2), seconds, [*by, "item_2"], "left_semi")
     # A single item stands for the pair of itself and null, so that a set may stop growing.
     pairs = union_all([level.drop("freq", "baskets") for level in levels[:2]])
     for length in range(len(levels) + 1, size + 1):
-        sets = extend(sets, length, or_not=length > len(levels) + 1)
-        if length > 2:
-            key = [*by, *item_columns(length)[-2:]]
-            sets = attach(sets, pairs.toDF(*key), key, "left_semi")
+        grown, key = extend(sets, length, or_not=length > len(levels) + 1), [*by, *item_columns(length)[-2:]]
+        sets = attach(grown, pairs.toDF(*key), key, "left_semi")
     return sets
 
 

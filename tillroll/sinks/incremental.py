@@ -124,7 +124,8 @@ class CurrentTable:
         writer = rows.write.option("partitionOverwriteMode", "static" if partitions is None else "dynamic")
         writer.parquet(self.folder, mode="overwrite", partitionBy=self._part_name)
         # Spark leaves a partition alone if it gets no row.
-        for emptied in set(partitions) - set(self.partitions_of(rows)) if partitions else ():
-            folder = f"{self.folder}/{self._part_name}={emptied}"
+        emptied = set(partitions) - set(self.partitions_of(rows)) if partitions else set()
+        for part in emptied:
+            folder = f"{self.folder}/{self._part_name}={part}"
             storage.replace_table(no_rows(self.spark, self._schema), folder)
         storage.write_note(self.spark, note, "")

@@ -80,7 +80,7 @@ def parse_folder_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFram
     """Parse ``folder_lines`` just as ``parse_csv`` parses whole files, keeping the ``file_path``.
 
     The lines are read twice, and must be cut into the same splits both times, as a stream's batch always
-    is. A plain scan is cut anew if the cluster has changed its size, and then this fails instead of erring.
+    is. A plain scan is cut anew if the cluster has changed its size, and then this raises an error.
     """
     placed = lines.withColumn("place", F.monotonically_increasing_id())
     is_known = (F.col("last_place") - F.col("place")).between(0, F.col("lines") - 1)
