@@ -97,6 +97,19 @@ def test_a_scan_out_of_order_bridges_two_baskets_and_a_late_one_is_set_aside(spa
     assert rows_of(job.late.read(), "scan_id") == [(3,)]
 
 
+def test_any_text_and_a_wrong_clock_come_back_from_the_state_unchanged(spark, tmp_path):
+    # Made-up names, with everything that JSON has to escape.
+    texts = ["", "null", 'a","b', "back\\slash", "line\nbreak\x00", "z\u0307ubr \U0001f37a"]
+    catalogue = catalogue_of(spark, [(n, None, text) for n, text in enumerate(texts)])
+    job, sold_at = ReceiptBaskets(spark, str(tmp_path), catalogue), datetime(9999, 1, 1, microsecond=1)
+    for batch in range(2):
+        sold = enumerate(texts, start=batch)
+        deliver(job, *[(10 * batch + n, text, text, None, n % 6, sold_at, sold_at) for n, text in sold])
+    pairs = zip(texts, [*texts[1:], texts[0]])
+    expected = [(text, text, sold_at, sold_at, 2, sorted([text, other])) for text, other in pairs]
+    assert rows_of(job.result()) == in_any_order(expected)
+
+
 def test_a_rule_goes_when_its_support_does(spark, tmp_path):
     catalogue = catalogue_of(spark, [(1, None, "Ale"), (2, None, "Nuts")])
     job = PairRules(spark, str(tmp_path), catalogue, min_support=0.5)

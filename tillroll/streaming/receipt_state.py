@@ -6,15 +6,18 @@ very many scans reaches its task as a few rows, and its state grows with its lab
 
 from __future__ import annotations
 
+import json
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructType
 
 from tillroll.functions.receipts import start_of_period
 from tillroll.operators.catalogue import product_label_sets, product_labels
@@ -26,10 +29,42 @@ QUIET_MINUTES = 10
 
 # Times are microseconds of the wall clock here, because pandas could not hold those of a wrong clock.
 _BASKET = "first bigint, last bigint, line_count bigint, items array<string>"
-_CHANGE = ["shop", "receipt_id", "first", "last", "line_count", "items", "merged_away"]
+_PIECE = ["shop", "receipt_id", "first", "last", "line_count", "items"]
 
 Basket = tuple[int, int, int, tuple[str, ...]]
 
+# From a receipt's key, its arrived rows in chunks of bounded size, and its state, to the rows to emit.
+Update = Callable[[list, Iterable[list[tuple]], GroupState], list[tuple]]
+
+
+def _per_receipt(
+    pieces: DataFrame, key: Sequence[str], update: Update, state_schema: str, schema: str, mode: str
+) -> DataFrame:
+    """Apply ``update`` to each receipt of a batch, and return the rows of ``schema`` that it emits.
+
+    Spark converts each column to pandas once per group, which costs far more than a receipt's few rows.
+    So the key, the rest of a row and the result each cross to Python as one JSON text.
+    """
+    row_type, only_column = StructType.fromDDL(schema), pd.Index(["rows"])
+    names = row_type.names
+
+    def apply(group: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        chunks = ([tuple(json.loads(text).values()) for text in chunk["row"]] for chunk in arrived)
+        if rows := update(json.loads(group[0]), chunks, state):
+            text = json.dumps([dict(zip(names, row)) for row in rows])
+            yield pd.DataFrame(np.array([[text.encode()]], object), columns=only_column, dtype=object)
+
+    values = F.struct(*(name for name in pieces.columns if name not in key))
+    packed = pieces.select(
+        F.to_json(F.array(*key)).cast("binary").alias("key"),
+        F.to_json(values, {"ignoreNullFields": "false"}).cast("binary").alias("row"),
+    )
+    emitted = packed.groupBy("key").applyInPandasWithState(
+        apply, "rows binary", state_schema, mode, GroupStateTimeout.NoTimeout
+    )
+    unpacked = F.from_json(F.col("rows").cast("string"), ArrayType(row_type), {"mode": "FAILFAST"})
+    return emitted.select(F.inline(unpacked))
+
 
 def _combine_periods(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Scans within the same ten minutes of the clock belong to one basket, whatever else arrives."""
@@ -37,7 +72,7 @@ def _combine_periods(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         scans = pa.table(batch).append_column("time", batch["sold_at"].cast(pa.int64()))
         pieces = scans.group_by(["shop", "receipt_id", "period"], use_threads=False).aggregate(measures)
-        yield from pieces.drop_columns("period").rename_columns(_CHANGE[:-1]).to_batches()
+        yield from pieces.drop_columns("period").rename_columns(_PIECE).to_batches()
 
 
 def _merged(pieces: Iterable[Basket]) -> list[Basket]:
@@ -50,15 +85,14 @@ def _merged(pieces: Iterable[Basket]) -> list[Basket]:
     return baskets
 
 
-def _extend_baskets(key: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _extend_baskets(key: list, arrived: Iterable[list[Basket]], state: GroupState) -> list[tuple]:
     before = baskets = _merged(state.get[0]) if state.exists else []
     for pieces in arrived:
-        baskets = _merged([*baskets, *pieces.to_numpy()[:, 2:]])
+        baskets = _merged([*baskets, *pieces])
     state.update((baskets,))
     starts, unchanged = {basket[0] for basket in baskets}, set(before)
     changes = [(*key, *basket, False) for basket in baskets if basket not in unchanged]
-    changes += [(*key, *basket, True) for basket in before if basket[0] not in starts]
-    yield pd.DataFrame(changes, columns=_CHANGE, dtype=object)
+    return changes + [(*key, *basket, True) for basket in before if basket[0] not in starts]
 
 
 def changed_baskets(scans: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -74,13 +108,13 @@ def changed_baskets(scans: DataFrame, catalogue: DataFrame) -> DataFrame:
     lines = (F.coalesce("place", F.lit(0)) == 0).cast("bigint")
     pieces = labelled.withColumns({"lines": lines, "period": start_of_period("sold_at", QUIET_MINUTES)})
     schema = f"shop string, receipt_id string, {_BASKET}"
-    receipts = pieces.mapInArrow(_combine_periods, schema).groupBy("shop", "receipt_id")
-    changed = receipts.applyInPandasWithState(
+    changed = _per_receipt(
+        pieces.mapInArrow(_combine_periods, schema),
+        ["shop", "receipt_id"],
         _extend_baskets,
-        outputStructType=f"{schema}, merged_away boolean",
-        stateStructType=f"baskets array<struct<{_BASKET}>>",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        state_schema=f"baskets array<struct<{_BASKET}>>",
+        schema=f"{schema}, merged_away boolean",
+        mode="update",
     )
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
     times = {f"{end}_sold_at": F.timestamp_add("MICROSECOND", end, epoch) for end in ("first", "last")}
@@ -93,13 +127,14 @@ def _combine_labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from labels.rename_columns(["receipt_id", "labels"]).to_batches()
 
 
-def _add_labels(_: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _add_labels(_: list, arrived: Iterable[list[tuple]], state: GroupState) -> list[tuple]:
     is_new = not state.exists
     before = [] if is_new else state.get[0]
-    added = {label for rows in arrived for labels in rows["labels"] for label in labels}.difference(before)
-    if is_new or added:
-        state.update(([*before, *added],))
-        yield pd.DataFrame([(is_new, [*before, *added], [*added])], columns=["is_new", "items", "added"])
+    added = {label for rows in arrived for (labels,) in rows for label in labels}.difference(before)
+    if not is_new and not added:
+        return []
+    state.update(([*before, *added],))
+    return [(is_new, [*before, *added], [*added])]
 
 
 def grown_baskets(scans: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -109,11 +144,11 @@ def grown_baskets(scans: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     labelled = scans.dropna(subset="receipt_id").join(product_labels(catalogue), "product_id")
     schema = "receipt_id string, labels array<string>"
-    pieces = labelled.select("receipt_id", "label").mapInArrow(_combine_labels, schema)
-    return pieces.groupBy("receipt_id").applyInPandasWithState(
+    return _per_receipt(
+        labelled.select("receipt_id", "label").mapInArrow(_combine_labels, schema),
+        ["receipt_id"],
         _add_labels,
-        outputStructType="is_new boolean, items array<string>, added array<string>",
-        stateStructType="items array<string>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+        state_schema="items array<string>",
+        schema="is_new boolean, items array<string>, added array<string>",
+        mode="append",
     )
