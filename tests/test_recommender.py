@@ -12,8 +12,9 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from tests.support import catalogue_of, frame, in_any_order, lines_of, rows_of
-from tillroll.operators import peers, ratings, stocking
+from tillroll.operators import factor_model, peers, ratings, stocking
 from tillroll.operators.factor_model import FactorModel
+from tillroll.session import overriding
 
 BAR_CODE = 5901234123457
 PRODUCTS = [*range(59), BAR_CODE]
@@ -55,6 +56,16 @@ def best_products(scores, shop, among=PRODUCTS):
     return sorted(among, key=lambda product: -scores[shop, product])[:10]
 
 
+def test_many_ratings_are_not_left_to_the_default_blocks(spark, monkeypatch):
+    monkeypatch.setattr(factor_model, "RATINGS_PER_BLOCK", 2)
+    rows = [(shop, product, 1.0) for shop in range(3) for product in range(3)]
+    training = factor_model.TrainingSet(frame(spark, rows, "shop_id int, product_id bigint, rating double"))
+    with pytest.raises(ValueError, match="blocks to 5 or more"):
+        training.fit()
+    with overriding(spark, {factor_model.BLOCKS_SETTING: 5}):
+        assert training.fit(factor_model.Settings(iterations=1)).factors.count() == 6
+
+
 def test_split_is_fair_keeps_pairs_together_and_ignores_layout(spark, recommender):
     split = recommender.ratings.collect()
     trained = sum(row.split == "train" for row in split)

@@ -21,6 +21,7 @@ FACTORS = "side string, id bigint, features array<float>, scale double"
 
 BLOCKS_SETTING = "spark.tillroll.solver.blocks"
 DEFAULT_BLOCKS = 4
+RATINGS_PER_BLOCK = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class Settings:
 
     ``blocks`` is the number of tasks that each side is solved in; allow one per few million ratings. The
     starting vectors depend on it, so it never follows the data or the cluster by itself. Left unset, it
-    is the session's ``spark.tillroll.solver.blocks``, or else 4.
+    is the session's ``spark.tillroll.solver.blocks``, or else 4. Over 40 million ratings need one of
+    the two to be set, lest a whole cluster wait for four tasks.
     """
 
     rank: int = 10
@@ -182,13 +184,21 @@ class TrainingSet:
         )
         self.numbers = numbered.select("product_id", F.col("position").cast("int").alias("id"))
 
+    def _blocks(self, settings: Settings) -> int:
+        if chosen := settings.blocks or self.ratings.sparkSession.conf.get(BLOCKS_SETTING, None):
+            return int(chosen)
+        needed = -(-self.size // RATINGS_PER_BLOCK)
+        if needed > DEFAULT_BLOCKS:
+            raise ValueError(f"Set {BLOCKS_SETTING} to {needed} or more to fit {self.size:,} ratings.")
+        return DEFAULT_BLOCKS
+
     def fit(self, settings: Settings = DEFAULT_SETTINGS) -> FactorModel:
         spark = self.ratings.sparkSession
         if self.size == 0:
             return FactorModel(no_rows(spark, FACTORS), settings.rank, 1.0)
 
         scale = self.mean if settings.rescale else 1.0
-        blocks = settings.blocks or int(spark.conf.get(BLOCKS_SETTING, str(DEFAULT_BLOCKS)))
+        blocks = self._blocks(settings)
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(new_folder(spark, "solver"))
         solver = ALS(
