@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, in_any_order, rows_of
 from tillroll.llm import prefix_trie
-from tillroll.llm.prefix_trie import conversation_trie
+from tillroll.llm.prefix_trie import conversation_trie, with_last_turns
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -83,7 +83,36 @@ def test_turns_with_one_number_are_ordered_alike_in_every_conversation(spark):
 
 
 def test_without_conversations_there_is_no_root(spark):
-    assert rows_of(conversation_trie(frame(spark, [], TURNS))) == []
+    nodes = conversation_trie(frame(spark, [], TURNS))
+    assert rows_of(nodes) == rows_of(with_last_turns(nodes, frame(spark, [], TURNS))) == []
+
+
+def spelled_out(nodes):
+    """Each node's turns from the root on, with the number of conversations that end there."""
+    paths = {}
+    for node in sorted(nodes.collect(), key=lambda node: node.depth):
+        path = (*paths[node.parent_conv_id, node.depth - 1], (node.role, node.text)) if node.depth else ()
+        paths[node.conv_id, node.depth] = path
+        yield path, node.n_ends
+
+
+def test_the_nodes_and_their_last_turns_restore_every_conversation(spark):
+    conversations = {n: turns for n, turns in planted_conversations().items() if turns}
+    rows = [(n, 3 * place, *turn) for n, turns in conversations.items() for place, turn in enumerate(turns)]
+    turns = frame(spark, rows[::-1], TURNS)
+    paths = list(spelled_out(with_last_turns(conversation_trie(turns), turns)))
+    assert len(dict(paths)) == len(paths) < len(rows) / 2
+    assert Counter(dict(paths)) == Counter(map(tuple, conversations.values()))
+
+
+def test_last_turns_follow_the_trie_through_nulls_ties_and_clashing_names(spark):
+    rows = [(1, None, None, None), *((1, 0, "user", "word " * words) for words in (3, 1, 2, 2, 4))]
+    clashing = dict.fromkeys(["entry", "depth", "n_words"], F.lit("mine"))
+    turns = frame(spark, [*rows, (None, 0, "user", "lost")], TURNS).withColumns(clashing)
+    nodes = with_last_turns(conversation_trie(turns).withColumn("text", F.lit("mine")), turns)
+    root, first, *tied = nodes.orderBy("depth").select("role", "text", "n_words").collect()
+    assert (root, first) == ((None, None, 0), ("", "", 0)) and len(tied) == 5
+    assert all(node.text == "word " * node.n_words for node in tied)
 
 
 def test_equal_conversations_are_split_between_shards(spark, monkeypatch):

@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -62,13 +62,18 @@ def _common_turns(one: bytes, other: bytes) -> int:
     return next(differences, end) // STEP
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each ``conv_id`` with its ``path``. The texts are digested where they are read, and never shuffled."""
+def _entry() -> Column:
+    """A turn's number and its step in hex digits, which together order the turns of a conversation."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     digest = F.sha2(F.concat_ws(":", F.length(role), role, text), 256).substr(1, 32)
     words = F.lpad(F.hex(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))), 8, "0")
+    return F.struct("turn", F.concat(digest, words).alias("step")).alias("entry")
+
+
+def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Each ``conv_id`` with its ``path``. The texts are digested where they are read, and never shuffled."""
     conv_id = F.col("conv_id").cast("long")
-    steps = [turns.select(conv_id, F.struct("turn", F.concat(digest, words).alias("step")).alias("entry"))]
+    steps = [turns.select(conv_id, _entry())]
     if conversations is not None:
         steps.append(conversations.select(conv_id))
     path = F.unhex(F.array_join(F.sort_array(F.collect_list("entry"))["step"], ""))
@@ -239,3 +244,17 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
         "n_ends",
         "n_words",
     )
+
+
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Give nodes of ``conversation_trie(turns)`` the ``role`` and ``text`` of their last turn.
+
+    All nodes together thus hold every shared beginning once, and a path is read by following
+    ``parent_conv_id`` to the depth above. Both columns are null for the root, and empty where a turn had a
+    null. They replace columns of those names; the nodes' other columns stay, and the turns' are ignored.
+    """
+    filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    entries = turns.dropna(subset="conv_id").select(F.col("conv_id").cast("long"), _entry(), *filled)
+    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("entry")).cast("long")
+    numbered = entries.select("conv_id", depth.alias("depth"), "role", "text")
+    return nodes.drop("role", "text").join(numbered, ["conv_id", "depth"], "left")
