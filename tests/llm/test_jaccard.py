@@ -9,11 +9,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import in_any_order, rows_of
 from tillroll.llm import jaccard, shingle_sets
-from tillroll.llm.jaccard import similar_text_components
+from tillroll.llm.jaccard import drop_similar_texts, similar_text_components
 
 
 def components_by_hand(rows, length=5, threshold=Fraction(4, 5)):
@@ -65,6 +66,18 @@ def test_sets_that_overlap_in_every_way_are_joined_at_another_threshold(spark):
     assert rows_of(found) == components_by_hand(rows, 2, Fraction(2, 5))
 
 
+def test_one_whole_row_of_each_component_stays(spark):
+    family = prose("family", 200)
+    shouted = family.encode().upper().decode()
+    kept = [(3, edited(family, 1, 1)), (20, edited(family, 40, 2)), *set(ODD_ROWS)]
+    dropped = [(None, family), (4, shouted), *[(9, family)] * 30, kept[0], (900, None)]
+    clashing = dict.fromkeys(["leader", "size", "copy", "doc", "row"], F.lit("mine"))
+    docs = documents(spark, dropped + kept).withColumns(clashing)
+    expected = [(*row, *["mine"] * len(clashing)) for row in kept]
+    assert rows_of(drop_similar_texts(docs), "doc_id", "text", *clashing) == in_any_order(expected)
+    assert rows_of(drop_similar_texts(documents(spark, []))) == []
+
+
 def test_a_tile_intersects_few_pairs_and_returns_one_row_per_linked_set(monkeypatch):
     texts = [edited(prose("family", 300), 1, n) for n in range(100)] + [prose(n, 300) for n in range(100)]
     column = pa.array([text.encode() for text in texts])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import text_blocks
@@ -58,6 +58,18 @@ def beside(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     return rows.join(results.hint("shuffle_hash"), KEY, how)
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """One row per key. Spark applies this limit before the shuffle too, so repeated rows do not pile up."""
+    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy("doc"))
+    return rows.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+
+
+def leading_rows(docs: DataFrame, led: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each key that is its own ``leader`` in ``led``, from one shuffle of texts."""
+    leaders = led.where(F.struct(*KEY) == F.col("leader")).select(*KEY)
+    return unkeyed(beside(first_copies(keyed(docs)), leaders, "left_semi"), docs)
+
+
 def per_text(kernel: Callable[[list[bytes]], pa.Array], result_type: str) -> Column:
     """The column that a kernel computes from blocks of ``text``, which it gets as UTF-8."""
 

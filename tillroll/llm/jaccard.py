@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.documents import KEY, beside, id_in, keyed
+from tillroll.llm.documents import KEY, beside, first_copies, id_in, keyed, leading_rows
 from tillroll.llm.filters import filter_of, passes
 from tillroll.llm.shingle_sets import join_tile, shingle_sets, signature
 from tillroll.llm.words import in_blocks
@@ -170,10 +170,7 @@ def _with_texts(groups: DataFrame, sets: DataFrame, texts: DataFrame) -> tuple[D
     wanted = listed.join(sets, "set").select("*", "leader.*").drop("leader")
     wanted, (count,) = materialize_measuring(wanted, "candidates", F.count("*"))
     likely = texts.where(passes(filter_of(wanted, F.xxhash64(*KEY), count), F.xxhash64(*KEY)))
-    # Spark applies this limit before the shuffle too, so repeated rows do not pile up.
-    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy("doc"))
-    once = likely.withColumn("copy", copy).where(F.col("copy") == 1)
-    found = beside(once, wanted, "inner").drop(*KEY, "copy").withColumn("weight", _weight("text"))
+    found = beside(first_copies(likely), wanted, "inner").drop(*KEY).withColumn("weight", _weight("text"))
     stored, (total,) = materialize_measuring(found, "texts", F.sum(F.col("weight") * F.size("groups")))
     return stored.select("*", F.inline("groups")).drop("groups"), total
 
@@ -218,16 +215,8 @@ def _roots(members: DataFrame, total_weight: int | None, join: TileJoin) -> Data
     return roots
 
 
-def similar_text_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """For each row, ``doc_id``, its ``n_shingles`` and the smallest id it can reach, ``component_id``.
-
-    A document's set is its distinct runs of ``shingle_words`` words, or all of its words as one if it has
-    fewer. A to Z are lower-cased, words end at ASCII white space, and shingles compare by 64-bit hashes.
-    Documents are linked when their intersection is at least ``threshold`` times their union.
-
-    A null or blank text has no shingle and no link, so its component is its own id. Repeated rows each get
-    their document's result, other columns are ignored, and only a component without any id has a null one.
-    """
+def _with_leaders(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Each row's key and the ``size`` of its set, and as ``leader`` the least key in its component."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
@@ -255,8 +244,30 @@ def similar_text_components(docs: DataFrame, shingle_words: int = 5, threshold:
     rooted = _with_root(sets.select("set", "leader"), _roots(*_with_texts(groups, sets, texts), join))
     leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
     led = attach(summaries, attach(rooted.drop("leader"), leaders, "root"), "set", "left")
-    return led.select(
+    return led.select(*KEY, "size", F.coalesce("leader", F.struct(*KEY)).alias("leader"))
+
+
+def similar_text_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """For each row, ``doc_id``, its ``n_shingles`` and the smallest id it can reach, ``component_id``.
+
+    A document's set is its distinct runs of ``shingle_words`` words, or all of its words as one if it has
+    fewer. A to Z are lower-cased, words end at ASCII white space, and shingles compare by 64-bit hashes.
+    Documents are linked when their intersection is at least ``threshold`` times their union.
+
+    A null or blank text has no shingle and no link, so its component is its own id. Repeated rows each get
+    their document's result, other columns are ignored, and only a component without any id has a null one.
+    """
+    return _with_leaders(docs, shingle_words, threshold).select(
         id_in(F.struct(*KEY)).alias("doc_id"),
         F.col("size").alias("n_shingles"),
-        id_in(F.coalesce("leader", F.struct(*KEY))).alias("component_id"),
+        id_in(F.col("leader")).alias("component_id"),
     )
+
+
+def drop_similar_texts(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Exactly one row of each of the ``similar_text_components``, with all its columns.
+
+    The smallest id stays, and a null id only for want of another. Texts without words link with nothing and
+    so all stay, but of rows that agree in id and text only one does. An empty table stays empty.
+    """
+    return leading_rows(docs, _with_leaders(docs, shingle_words, threshold))

@@ -19,11 +19,11 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillroll.llm.documents import KEY, beside, id_in, keyed, per_text, unkeyed
+from tillroll.llm.documents import KEY, id_in, keyed, leading_rows, per_text
 from tillroll.llm.words import cuts_by_weight, offsets_of, ranges
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import attach
@@ -220,9 +220,4 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, max_dista
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each component, that with the smallest id, with all its columns."""
-    led = _with_leaders(docs, shingle_words, max_distance)
-    leaders = led.where(F.struct(*KEY) == F.col("leader")).select(*KEY)
-    # Spark applies this limit before the shuffle too, and the join then needs no shuffle of its own.
-    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy("doc"))
-    once = keyed(docs).withColumn("copy", copy).where(F.col("copy") == 1)
-    return unkeyed(beside(once, leaders, "left_semi"), docs)
+    return leading_rows(docs, _with_leaders(docs, shingle_words, max_distance))
