@@ -8,12 +8,13 @@ import re
 from itertools import groupby
 from os.path import commonprefix
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import MANY_PARTITIONS, final_plan
 from tillroll.llm.chunking import chunk_lists, remove_repeated_chunks
-from tillroll.llm.suffix_array import remove_repeated_passages
+from tillroll.llm.suffix_array import _sampled_suffixes, remove_repeated_passages
 from tillroll.session import overriding
 
 METHODS = [remove_repeated_passages, remove_repeated_chunks]
@@ -149,6 +150,13 @@ def test_a_stutter_is_cut_although_the_earlier_one_barely_has_the_minimum_length
     assert sorted(row.removed_words for row in found if row.removed_words) == [50] * 4 + [135] * 4
 
 
+def test_a_stutter_sends_one_suffix_to_the_sort_however_long_it_is():
+    texts = [b"spam " * 5000, b"spam " * 70, b"buy now " * 900, b"short"]
+    block = pa.record_batch({"doc": [1, 2, 3, 4], "version": [0] * 4, "text": texts})
+    places = _sampled_suffixes(block, 50).select(["doc", "start", "end"]).to_pydict()
+    assert places == {"doc": [1, 2, 3], "start": [0, 0, 0], "end": [5000, 70, 1800]}
+
+
 @pytest.mark.parametrize("length", [1, 9, 12])
 def test_the_suffix_array_is_exact_where_matches_overlap_in_every_way(spark, length):
     dice = random.Random(length)

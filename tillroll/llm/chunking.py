@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import KEY, beside, keyed
-from tillroll.llm.passages import Span, cut_passages, merged, salted_places
-from tillroll.llm.words import Words, in_blocks, list_array, ranges, scramble, sliding_minimum
+from tillroll.llm.passages import Span, cut_passages, hashed_windows, merged, salted_places
+from tillroll.llm.words import Words, in_blocks, list_array, scramble, sliding_minimum
 from tillroll.operators.joins import attach, union_all
 from tillroll.workspace import materialize
 
@@ -133,32 +133,6 @@ def _margins(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_pylist(margins, _MARGINS)
 
 
-def _windows(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    """The place and the hash of every window within the listed spans, which may overlap or overrun a text.
-
-    Equal windows that overlap, as those of a stutter do, share one fate and so become one place.
-    """
-    words, spans = Words(block["text"].to_pylist()), block["spans"]
-    owners = np.repeat(np.arange(len(block)), spans.value_lengths().to_numpy())
-    starts, ends = (pc.struct_field(spans.flatten(), side).to_numpy() for side in ("start", "end"))
-    counts = np.minimum(ends, words.counts[owners]) - starts - min_words + 1
-    windows = np.unique(ranges(words.first[owners] + starts, counts))
-    digests = words.run_hashes(windows, windows + min_words).view(np.int64)
-    order = np.argsort(digests, kind="stable")
-    windows, digests = windows[order], digests[order]
-    opens = np.ones(len(windows), bool)
-    opens[1:] = (np.diff(digests) != 0) | (np.diff(windows) >= min_words)
-    owners = words.owner[windows[opens]]
-    return pa.record_batch(
-        {
-            **{name: block[name].take(owners) for name in KEY},
-            "start": (windows[opens] - words.first[owners]).astype(np.int32),
-            "end": (windows[np.roll(opens, -1)] + min_words - words.first[owners]).astype(np.int32),
-            "digest": digests[opens],
-        }
-    )
-
-
 def _agreement(one: Sequence[bytes], other: Sequence[bytes]) -> int:
     differences = (index for index, (left, right) in enumerate(zip(one, other)) if left != right)
     return next(differences, min(len(one), len(other)))
@@ -219,7 +193,7 @@ def _copied_spans(texts: DataFrame, chunks: DataFrame, min_words: int) -> DataFr
     loose = chunks.where("loose").select(*KEY, "start", F.col("end") + (min_words - 1))
     unsettled = chunks.where("unsettled").select(context).union(loose)
     listed = unsettled.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    find = partial(salted_places, find=partial(_windows, min_words=min_words), by="digest")
+    find = partial(salted_places, find=partial(hashed_windows, min_words=min_words), by="digest")
     windows = beside(texts, listed, "inner").sortWithinPartitions(*KEY).mapInArrow(find, _WINDOWS)
     first = F.min("doc").over(Window.partitionBy("digest", "salt"))
     later = windows.withColumn("first", first).where(F.col("doc") > F.col("first"))

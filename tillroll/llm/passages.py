@@ -7,12 +7,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm.documents import GREATEST, KEY, beside, unkeyed
-from tillroll.llm.words import Words, in_blocks, text_blocks
+from tillroll.llm.words import Words, in_blocks, ranges, text_blocks
 
 Span = tuple[int, int]
 
@@ -53,6 +54,32 @@ def salted_places(
             yield places.append_column("salt", pa.array(first[group] << 1 | 1)).filter(crowded)
 
 
+def hashed_windows(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """The place and the hash of every window within the listed spans, which may overlap or overrun a text.
+
+    Equal windows that overlap, as those of a stutter do, share one fate and so become one place.
+    """
+    words, spans = Words(block["text"].to_pylist()), block["spans"]
+    owners = np.repeat(np.arange(len(block)), spans.value_lengths().to_numpy())
+    starts, ends = (pc.struct_field(spans.flatten(), side).to_numpy() for side in ("start", "end"))
+    counts = np.minimum(ends, words.counts[owners]) - starts - min_words + 1
+    windows = np.unique(ranges(words.first[owners] + starts, counts))
+    digests = words.run_hashes(windows, windows + min_words).view(np.int64)
+    order = np.argsort(digests, kind="stable")
+    windows, digests = windows[order], digests[order]
+    opens = np.ones(len(windows), bool)
+    opens[1:] = (np.diff(digests) != 0) | (np.diff(windows) >= min_words)
+    owners = words.owner[windows[opens]]
+    return pa.record_batch(
+        {
+            **{name: block[name].take(owners) for name in KEY},
+            "start": (windows[opens] - words.first[owners]).astype(np.int32),
+            "end": (windows[np.roll(opens, -1)] + min_words - words.first[owners]).astype(np.int32),
+            "digest": digests[opens],
+        }
+    )
+
+
 def merged(spans: Iterable[Span]) -> list[Span]:
     """The spans in order, with those that overlap or touch joined."""
     joined: list[Span] = []

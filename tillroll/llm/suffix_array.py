@@ -17,39 +17,37 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import KEY, beside, keyed
-from tillroll.llm.passages import cut_passages, salted_places
-from tillroll.llm.words import Words, in_blocks, ranges
+from tillroll.llm.passages import cut_passages, hashed_windows, salted_places
+from tillroll.llm.words import Words, in_blocks
 from tillroll.operators.joins import attach
 from tillroll.workspace import materialize
 
 _PLACE = "doc long, version long, start int, end int"
 
 
-def _places(block: pa.RecordBatch, words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """Runs of a block's words by their document and their positions in it, with their ``name``."""
+def _sampled_suffixes(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """The suffixes at minimisers. A stutter has one at every repeat, and these share a single context."""
+    words = Words(block["text"].to_pylist())
+    heads, starts, ends = words.minimisers((min_words + 1) // 2, min_words)
+    opens = np.ones(len(heads), bool)
+    opens[1:] = (heads[1:] != heads[:-1]) | (starts[1:] >= ends[:-1])
+    heads, starts, ends = heads[opens], starts[opens], ends[np.roll(opens, -1)]
     owners = words.owner[starts]
     return pa.record_batch(
         {
-            "doc": block["doc"].take(owners),
-            "version": block["version"].take(owners),
+            **{name: block[name].take(owners) for name in KEY},
             "start": (starts - words.first[owners]).astype(np.int32),
             "end": (ends - words.first[owners]).astype(np.int32),
             "name": words.run_hashes(starts, ends).view(np.int64),
+            "head": heads.view(np.int64),
         }
     )
 
 
-def _sampled_suffixes(block: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    words = Words(block["text"].to_pylist())
-    heads, starts, ends = words.minimisers((min_words + 1) // 2, min_words)
-    return _places(block, words, starts, ends).append_column("head", pa.array(heads.view(np.int64)))
-
-
 def _compare_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sorted suffixes that match another, and whether their ``whole`` context is an earlier document's.
 
@@ -69,12 +67,7 @@ def _compare_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _extensions(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches):
-        words, contexts = Words(block["text"].to_pylist()), block["contexts"]
-        owners = np.repeat(np.arange(len(block)), contexts.value_lengths().to_numpy())
-        starts, ends = (pc.struct_field(contexts.flatten(), side).to_numpy() for side in ("start", "end"))
-        windows = ranges(words.first[owners] + starts, ends - starts - min_words + 1)
-        yield _places(block, words, windows, windows + min_words).drop_columns("end")
+    return (hashed_windows(block, min_words) for block in in_blocks(batches))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -95,15 +88,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     matches = materialize(suffix_array.mapInArrow(_compare_neighbours, f"{_PLACE}, whole boolean"), "matches")
 
     span = F.struct("start", "end")
-    partial_matches = matches.where(~F.col("whole")).groupBy(*KEY).agg(F.collect_set(span).alias("contexts"))
+    partial_matches = matches.where(~F.col("whole")).groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
     windows = beside(texts, partial_matches, "inner").mapInArrow(
-        partial(_extensions, min_words=min_words), "doc long, version long, start int, name long"
+        partial(_extensions, min_words=min_words), f"{_PLACE}, digest long"
     )
-    owners = windows.groupBy("name").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    owners = windows.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     shared = owners.where(F.col("first") < F.col("last")).drop("last")
-    extended = attach(windows, shared, "name").where(F.col("doc") > F.col("first"))
+    extended = attach(windows, shared, "digest").where(F.col("doc") > F.col("first"))
 
-    copied = matches.where("whole").select(*KEY, "start", "end")
-    copied = copied.union(extended.select(*KEY, "start", F.col("start") + min_words))
+    copied = matches.where("whole").select(*KEY, "start", "end").union(extended.select(*KEY, "start", "end"))
     marks = copied.groupBy(*KEY).agg(F.collect_set(span).alias("marks"))
     return cut_passages(docs, texts, marks, lambda _, spans: [(mark["start"], mark["end"]) for mark in spans])
