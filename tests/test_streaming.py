@@ -245,6 +245,16 @@ def test_pair_rules_touch_only_the_receipts_of_a_batch_and_read_no_table(spark,
     assert rows_of(job.result(), "antecedent", "freq", "lift") == [("Ale", 1, 1.0), ("Nuts", 1, 1.0)]
 
 
+def test_many_receipts_share_few_rows_of_the_state_and_keep_their_own_baskets(spark, tmp_path, monkeypatch):
+    job = ReceiptBaskets(spark, str(tmp_path), catalogue_of(spark, [ALE, (2, None, "Nuts")]), state_rows=4)
+    opened = [scan(n, f"R{n // 2}", 1, shop=f"Sklep{n % 2}") for n in range(200)]
+    _, state_written = run_in_batches(job, [opened, [scan(-1, "R7", 2, minute=-5)]], monkeypatch)
+    assert state_written == [200 + 4, 1 + 1]
+    baskets = {(shop, receipt): (NOON, NOON, 1, ["Ale"]) for _, shop, receipt, *_ in opened}
+    baskets["Sklep1", "R7"] = (NOON - timedelta(minutes=5), NOON, 2, ["Ale", "Nuts"])
+    assert rows_of(job.result()) == in_any_order((*key, *basket) for key, basket in baskets.items())
+
+
 def test_a_basket_whose_start_moves_to_the_day_before_leaves_nothing_behind(spark, tmp_path):
     job = ReceiptBaskets(spark, str(tmp_path), catalogue_of(spark, [ALE]))
     deliver(job, scan(1, "R", 1, minute=725))

@@ -15,7 +15,7 @@ from tillroll.sinks.incremental import AppendTable
 from tillroll.sinks.results import PAIR_RULES
 from tillroll.sinks.stores import Store
 from tillroll.streaming.base import STATE_STORE, FeedJob, each_once
-from tillroll.streaming.receipt_state import changed_baskets, grown_baskets
+from tillroll.streaming.receipt_state import STATE_ROWS, changed_baskets, grown_baskets
 from tillroll.workspace import materialize, side_by_side
 
 
@@ -24,14 +24,23 @@ class ReceiptBaskets(FeedJob):
 
     The table is partitioned by periods of ``partition_hours`` in which baskets begin, so a batch rewrites
     the current period and leaves history alone. Scans sent over two hours late go to ``late_scans``.
+    Receipts share ``state_rows`` rows of the state, a number that must never change.
     """
 
     columns = ("scan_id", "sent_at", "shop", "receipt_id", "product_id", "sold_at")
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, catalogue: DataFrame, partition_hours: int = 24):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        catalogue: DataFrame,
+        partition_hours: int = 24,
+        state_rows: int = STATE_ROWS,
+    ):
         super().__init__(spark, output)
         self._catalogue = catalogue
+        self._state_rows = state_rows
         self.baskets = self.current_table(
             "receipt_baskets",
             "shop string, receipt_id string, first_sold_at timestamp_ntz, "
@@ -45,7 +54,7 @@ class ReceiptBaskets(FeedJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         on_time, late = each_once(feed.where(~is_late())), each_once(feed.where(is_late()))
-        return union_all([changed_baskets(on_time, self._catalogue), late])
+        return union_all([changed_baskets(on_time, self._catalogue, self._state_rows), late])
 
     def write(self, changed: DataFrame, batch: int) -> None:
         side_by_side(

@@ -1,13 +1,17 @@
 """State per receipt: what a stream remembers so that a receipt's scans may come in any order and batch.
 
-Only the receipts of a batch are looked up. Their scans are combined where they are read, so a receipt with
-very many scans reaches its task as a few rows, and its state grows with its labels, not with its scans.
+Spark spends over a millisecond on each group of a stateful Python step, far more than a receipt's few scans
+cost. So receipts share the rows of the state by their hash, and a batch of any size has at most ``STATE_ROWS``
+groups. Only the rows with a receipt of the batch are looked up. Scans are combined where they are read, so a
+receipt with very many reaches its task as a few rows, and its state grows with its labels, not with its scans.
 """
 
 from __future__ import annotations
 
 import json
 import sys
+import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -17,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from tillroll.functions.receipts import start_of_period
 from tillroll.operators.catalogue import product_label_sets, product_labels
@@ -27,43 +31,56 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QUIET_MINUTES = 10
 
+# A row of the state is rewritten as a whole, so allow one per few thousand receipts that a stream will see.
+STATE_ROWS = 2**16
+
 # Times are microseconds of the wall clock here, because pandas could not hold those of a wrong clock.
 _BASKET = "first bigint, last bigint, line_count bigint, items array<string>"
 _PIECE = ["shop", "receipt_id", "first", "last", "line_count", "items"]
+_STRICT = {"mode": "FAILFAST"}
 
-Basket = tuple[int, int, int, tuple[str, ...]]
+# From a receipt's state, which is None at first, and some of its arrived rows, to its new state.
+Fold = Callable[[list | None, list[list]], list]
 
-# From a receipt's key, its arrived rows in chunks of bounded size, and its state, to the rows to emit.
-Update = Callable[[list, Iterable[list[tuple]], GroupState], list[tuple]]
+# From a receipt's key, and its state before and after a batch that changed it, to the rows to emit.
+Report = Callable[[tuple, list | None, list], list[tuple]]
 
 
 def _per_receipt(
-    pieces: DataFrame, key: Sequence[str], update: Update, state_schema: str, schema: str, mode: str
+    pieces: DataFrame, key: Sequence[str], fold: Fold, report: Report, schema: str, mode: str, state_rows: int
 ) -> DataFrame:
-    """Apply ``update`` to each receipt of a batch, and return the rows of ``schema`` that it emits.
+    """``fold`` the rows of a batch into their receipts' states, and ``report`` the changes as ``schema``.
 
-    Spark converts each column to pandas once per group, which costs far more than a receipt's few rows.
-    So the key, the rest of a row and the result each cross to Python as one JSON text.
+    Spark converts each column to pandas once per group, so a row crosses to Python and back as one JSON text.
     """
-    row_type, only_column = StructType.fromDDL(schema), pd.Index(["rows"])
-    names = row_type.names
-
-    def apply(group: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        chunks = ([tuple(json.loads(text).values()) for text in chunk["row"]] for chunk in arrived)
-        if rows := update(json.loads(group[0]), chunks, state):
-            text = json.dumps([dict(zip(names, row)) for row in rows])
-            yield pd.DataFrame(np.array([[text.encode()]], object), columns=only_column, dtype=object)
-
-    values = F.struct(*(name for name in pieces.columns if name not in key))
+    row_type, only_column = StructType.fromDDL(schema), pd.Index(["row"])
+    names, key_length = row_type.names, len(key)
+
+    def apply(_: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        stored = json.loads(zlib.decompress(state.get[0])) if state.exists else []
+        before, after = {tuple(receipt): known for receipt, known in stored}, {}
+        for chunk in arrived:
+            by_receipt = defaultdict(list)
+            for row in json.loads(b"[" + b",".join(chunk["row"].to_numpy()) + b"]"):
+                values = [*row.values()]
+                by_receipt[tuple(values[:key_length])].append(values[key_length:])
+            for receipt, rows in by_receipt.items():
+                after[receipt] = fold(after.get(receipt, before.get(receipt)), rows)
+        if changed := {receipt: known for receipt, known in after.items() if known != before.get(receipt)}:
+            state.update((zlib.compress(json.dumps([*(before | changed).items()]).encode(), 1),))
+            rows = (row for name, known in changed.items() for row in report(name, before.get(name), known))
+            texts = np.array([json.dumps(dict(zip(names, row))).encode() for row in rows], object)
+            yield pd.DataFrame(texts[:, None], columns=only_column, dtype=object)
+
+    values = F.struct(*key, *(name for name in pieces.columns if name not in key))
     packed = pieces.select(
-        F.to_json(F.array(*key)).cast("binary").alias("key"),
+        F.pmod(F.xxhash64(*key), F.lit(state_rows)).alias("state_row"),
         F.to_json(values, {"ignoreNullFields": "false"}).cast("binary").alias("row"),
     )
-    emitted = packed.groupBy("key").applyInPandasWithState(
-        apply, "rows binary", state_schema, mode, GroupStateTimeout.NoTimeout
+    emitted = packed.groupBy("state_row").applyInPandasWithState(
+        apply, "row binary", "receipts binary", mode, GroupStateTimeout.NoTimeout
     )
-    unpacked = F.from_json(F.col("rows").cast("string"), ArrayType(row_type), {"mode": "FAILFAST"})
-    return emitted.select(F.inline(unpacked))
+    return emitted.select(F.inline(F.array(F.from_json(F.col("row").cast("string"), row_type, _STRICT))))
 
 
 def _combine_periods(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,27 +92,23 @@ def _combine_periods(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from pieces.drop_columns("period").rename_columns(_PIECE).to_batches()
 
 
-def _merged(pieces: Iterable[Basket]) -> list[Basket]:
-    baskets: list[Basket] = []
-    for first, last, lines, items in sorted(pieces, key=lambda piece: piece[0]):
+def _extend_baskets(known: list | None, pieces: list[list]) -> list:
+    baskets: list[list] = []
+    for first, last, lines, items in sorted([*(known or ()), *pieces], key=lambda piece: piece[0]):
         if baskets and first - baskets[-1][1] <= QUIET_MINUTES * 60_000_000:
             first, end, earlier_lines, earlier_items = baskets.pop()
             last, lines, items = max(last, end), lines + earlier_lines, {*items, *earlier_items}
-        baskets.append((first, last, lines, tuple(sorted(items))))
+        baskets.append([first, last, lines, sorted(items)])
     return baskets
 
 
-def _extend_baskets(key: list, arrived: Iterable[list[Basket]], state: GroupState) -> list[tuple]:
-    before = baskets = _merged(state.get[0]) if state.exists else []
-    for pieces in arrived:
-        baskets = _merged([*baskets, *pieces])
-    state.update((baskets,))
-    starts, unchanged = {basket[0] for basket in baskets}, set(before)
-    changes = [(*key, *basket, False) for basket in baskets if basket not in unchanged]
-    return changes + [(*key, *basket, True) for basket in before if basket[0] not in starts]
+def _basket_changes(key: tuple, before: list | None, after: list) -> list[tuple]:
+    earlier = {basket[0]: basket for basket in before or ()}
+    changes = [(*key, *basket, False) for basket in after if earlier.pop(basket[0], None) != basket]
+    return changes + [(*key, *basket, True) for basket in earlier.values()]
 
 
-def changed_baskets(scans: DataFrame, catalogue: DataFrame) -> DataFrame:
+def changed_baskets(scans: DataFrame, catalogue: DataFrame, state_rows: int = STATE_ROWS) -> DataFrame:
     """The baskets that a stream of distinct scans opens or changes. Ten quiet minutes end a basket.
 
     A basket is keyed by ``shop``, ``receipt_id`` and ``first_sold_at``. A scan out of order may move its
@@ -112,9 +125,10 @@ def changed_baskets(scans: DataFrame, catalogue: DataFrame) -> DataFrame:
         pieces.mapInArrow(_combine_periods, schema),
         ["shop", "receipt_id"],
         _extend_baskets,
-        state_schema=f"baskets array<struct<{_BASKET}>>",
+        _basket_changes,
         schema=f"{schema}, merged_away boolean",
         mode="update",
+        state_rows=state_rows,
     )
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
     times = {f"{end}_sold_at": F.timestamp_add("MICROSECOND", end, epoch) for end in ("first", "last")}
@@ -127,17 +141,15 @@ def _combine_labels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from labels.rename_columns(["receipt_id", "labels"]).to_batches()
 
 
-def _add_labels(_: list, arrived: Iterable[list[tuple]], state: GroupState) -> list[tuple]:
-    is_new = not state.exists
-    before = [] if is_new else state.get[0]
-    added = {label for rows in arrived for (labels,) in rows for label in labels}.difference(before)
-    if not is_new and not added:
-        return []
-    state.update(([*before, *added],))
-    return [(is_new, [*before, *added], [*added])]
+def _add_labels(known: list | None, rows: list[list]) -> list:
+    return [*dict.fromkeys([*(known or ()), *(label for (labels,) in rows for label in labels)])]
+
+
+def _added_labels(_: tuple, before: list | None, after: list) -> list[tuple]:
+    return [(before is None, after, after[len(before or ()) :])]
 
 
-def grown_baskets(scans: DataFrame, catalogue: DataFrame) -> DataFrame:
+def grown_baskets(scans: DataFrame, catalogue: DataFrame, state_rows: int = STATE_ROWS) -> DataFrame:
     """A row whenever a receipt ``is_new`` or gains labels, with all its ``items`` and those just ``added``.
 
     Baskets are sets, so a scan that is delivered again changes nothing.
@@ -148,7 +160,8 @@ def grown_baskets(scans: DataFrame, catalogue: DataFrame) -> DataFrame:
         labelled.select("receipt_id", "label").mapInArrow(_combine_labels, schema),
         ["receipt_id"],
         _add_labels,
-        state_schema="items array<string>",
+        _added_labels,
         schema="is_new boolean, items array<string>, added array<string>",
         mode="append",
+        state_rows=state_rows,
     )
