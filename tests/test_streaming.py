@@ -255,6 +255,14 @@ def test_many_receipts_share_few_rows_of_the_state_and_keep_their_own_baskets(sp
     assert rows_of(job.result()) == in_any_order((*key, *basket) for key, basket in baskets.items())
 
 
+def test_receipts_that_share_a_row_of_the_state_make_no_pairs_together(spark, tmp_path, monkeypatch):
+    job = PairRules(spark, str(tmp_path), catalogue_of(spark, [ALE, (2, None, "Nuts")]), state_rows=4)
+    batches = [[scan(n, f"R{n}", 1 + n % 2) for n in range(200)], [scan(-1, "R8", 2), scan(9, "R9", 2)]]
+    assert run_in_batches(job, batches, monkeypatch)[1] == [4 + 3, 1 + 2]
+    rules = [("Ale", "Nuts", 1, 1 / 100, 2 / 101), ("Nuts", "Ale", 1, 1 / 101, 2 / 101)]
+    assert rows_of(job.result()) == in_any_order(rules)
+
+
 def test_a_basket_whose_start_moves_to_the_day_before_leaves_nothing_behind(spark, tmp_path):
     job = ReceiptBaskets(spark, str(tmp_path), catalogue_of(spark, [ALE]))
     deliver(job, scan(1, "R", 1, minute=725))

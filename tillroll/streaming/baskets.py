@@ -74,6 +74,7 @@ class PairRules(FeedJob):
 
     A basket that grows adds only the sets that hold one of its new labels. One more basket changes every
     rule's lift, so a batch emits all counts, of which the catalogue's labels allow only so many.
+    Receipts share ``state_rows`` rows of the state, a number that must never change.
     """
 
     columns = ("receipt_id", "product_id")
@@ -88,13 +89,15 @@ class PairRules(FeedJob):
         catalogue: DataFrame,
         min_support: float = MIN_SUPPORT,
         store: Store | None = None,
+        state_rows: int = STATE_ROWS,
     ):
         super().__init__(spark, output, store)
         self._catalogue = catalogue
         self._min_support = min_support
+        self._state_rows = state_rows
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        added = added_subsets(grown_baskets(feed, self._catalogue))
+        added = added_subsets(grown_baskets(feed, self._catalogue, self._state_rows))
         return added.groupBy("items").agg(F.count("*").alias("freq"))
 
     def write(self, changed: DataFrame, batch: int) -> None:
