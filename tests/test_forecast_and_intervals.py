@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, in_any_order, lines_of, rows_of
+from tests.support import MANY_PARTITIONS, frame, in_any_order, lines_of, rows_of
+from tillroll import session
 from tillroll.functions.sampling import poisson_weight
 from tillroll.operators.bootstrap import lead_interval
 from tillroll.operators.forecast import demand_forecasts
@@ -54,6 +55,19 @@ def test_a_forecast_does_not_see_its_own_month(spark, sample_dir):
     assert rows_of(tested, *columns) == rows_of(made_before, *columns)
 
 
+def test_more_lines_make_more_tasks_and_the_same_forecasts(spark, monkeypatch):
+    lines = lines_of(spark, [(f"S{n % 31}", None, None, n % 37, f"2024-0{1 + n % 3}") for n in range(2400)])
+    in_few_tasks, tracker = rows_of(demand_forecasts(lines)), spark.sparkContext.statusTracker()
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    earlier = set(tracker.getJobIdsForGroup())
+    with session.overriding(spark, MANY_PARTITIONS):
+        forecasts = demand_forecasts(lines)
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 24 in {stage.numTasks for stage in stages if stage}
+    assert rows_of(forecasts) == in_few_tasks
+
+
 def test_weights_follow_the_poisson_law(spark):
     counts = dict(spark.range(200_000).groupBy(poisson_weight(1, "id")).count().collect())
     for weight in range(7):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillroll import storage
 from tillroll.operators.forecast import demand_forecasts, forecast_errors
-from tillroll.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +18,7 @@ def publish_demand_forecast(lines: DataFrame, output: str) -> DataFrame:
 
     The errors are logged and stored in ``tables/demand_forecast_errors``. Returns both months' forecasts.
     """
-    forecasts = materialize(demand_forecasts(lines), "forecasts")
+    forecasts = demand_forecasts(lines)
     errors_folder = f"{output}/tables/demand_forecast_errors"
     storage.replace_table(forecast_errors(forecasts), errors_folder)
     for error in lines.sparkSession.read.parquet(errors_folder).collect():

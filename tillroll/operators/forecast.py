@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.receipts import is_valid_month, month_number, month_text
 from tillroll.operators.joins import attach
 from tillroll.operators.sales import line_counts
+from tillroll.session import small_tasks
 from tillroll.workspace import materialize, materialize_measuring
 
 PREDICTORS = ("forecast", "previous_amount", "mean_amount", "zero")
@@ -75,12 +76,7 @@ def _product_shares(histories: DataFrame, trend_prior: float) -> DataFrame:
     )
 
 
-def demand_forecasts(lines: DataFrame, smoothing: Smoothing = Smoothing()) -> DataFrame:
-    """A ``forecast`` for the latest month and the next, for each shop and product with a line before it.
-
-    Each rests only on earlier months, so the latest month's ``amount`` tests it fairly; the next month's is
-    null. Beside it stand the ``previous_amount``, and the ``mean_amount`` over the shop's months with sales.
-    """
+def _forecasts(lines: DataFrame, smoothing: Smoothing) -> DataFrame:
     counts = line_counts(lines, "shop", "product_id", "year_month").where(is_valid_month())
     counts, (latest,) = materialize_measuring(
         counts.withColumn("month", month_number()), "monthly-counts", F.max("month")
@@ -103,6 +99,18 @@ def demand_forecasts(lines: DataFrame, smoothing: Smoothing = Smoothing()) -> Da
     )
 
 
+def demand_forecasts(lines: DataFrame, smoothing: Smoothing = Smoothing()) -> DataFrame:
+    """A ``forecast`` for the latest month and the next, for each shop and product with a line before it.
+
+    Each rests only on earlier months, so the latest month's ``amount`` tests it fairly; the next month's is
+    null. Beside it stand the ``previous_amount``, and the ``mean_amount`` over the shop's months with sales.
+
+    There are nearly as many sums as lines, so the tasks are sized by the lines, and the result is stored.
+    """
+    with small_tasks(lines.sparkSession, lines.count()):
+        return materialize(_forecasts(lines, smoothing), "forecasts")
+
+
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """Per ``predictor``, its squared error and root-mean-square error over the tested month's ``pairs``."""
     tested = forecasts.where(F.isnotnull("amount")).withColumn("zero", F.lit(0))
