@@ -28,7 +28,7 @@ from tillroll.sources.tables import Tables
 from tillroll.streaming.baskets import PairRules, ReceiptBaskets
 from tillroll.streaming.landing import ReceiptFolder
 from tillroll.streaming.recommender import RecommenderRefresh
-from tillroll.streaming.replay import in_stored_order
+from tillroll.streaming.replay import in_stored_order, replay_files
 from tillroll.streaming.sales import ShopHourlySales, ShopRatings, TopProducts
 from tillroll.workspace import materialize
 
@@ -263,6 +263,15 @@ def test_receipts_that_share_a_row_of_the_state_make_no_pairs_together(spark, tm
     assert rows_of(job.result()) == in_any_order(rules)
 
 
+def test_replayed_files_share_a_folder_per_part_and_keep_their_names(spark, tmp_path):
+    # Made-up deliveries, each with as many lines as its name says.
+    files = [(7 * n - 50, f"{n}.csv", "Sklep\n" + "Sklep1\n" * n) for n in range(40)]
+    archive = frame(spark, [*files, (1, "none.csv")], "file_id bigint, file_name string, csv_text string")
+    landed = replay_files(archive, ReceiptFolder(spark, str(tmp_path)))
+    assert rows_of(landed) == in_any_order((f"{n}.csv", n, 0, 0) for n in range(1, 40))
+    assert sum(path.is_dir() for path in (tmp_path / "inbox").rglob("*")) == 2
+
+
 def test_a_basket_whose_start_moves_to_the_day_before_leaves_nothing_behind(spark, tmp_path):
     job = ReceiptBaskets(spark, str(tmp_path), catalogue_of(spark, [ALE]))
     deliver(job, scan(1, "R", 1, minute=725))

@@ -12,12 +12,16 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import spread
+from tillroll.operators.joins import union_all
 from tillroll.session import overriding
 from tillroll.streaming.base import FolderJob
+from tillroll.workspace import materialize
 
 PARTS = 2
 
+# Spark names a file after the task that writes it, and counts that task's files.
+_DELIVERED = r"/([0-9]+)/part-([0-9]+)-[^/]*-c([0-9]+)\.txt[^/]*\z"
+
 
 def in_parts(rows: DataFrame, arrival: str, parts: int = PARTS) -> list[DataFrame]:
     """Cut rows into consecutive ranges of a whole-numbered column; every row is in exactly one."""
@@ -54,20 +58,36 @@ def replay_feed(feed: DataFrame, job: FolderJob, parts: int = PARTS) -> DataFram
     return job.result()
 
 
+def _deliver(files: DataFrame, folder: str) -> DataFrame:
+    """Write each text as a file in one folder, and return the ``task`` and ``place`` in that file's name."""
+    spark = files.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    dealt = files.repartition(tasks, "file_id").sortWithinPartitions("file_id")
+    # The writer ends each text with a line end. CRLF leaves the last line as it was, even
+    # if that was cut off between its CR and its LF.
+    writer = dealt.select(F.coalesce("csv_text", F.lit(""))).write.option("maxRecordsPerFile", 1)
+    writer.mode("append").text(folder, lineSep="\r\n")
+    # The low 33 bits of an increasing id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return dealt.select("file_name", F.spark_partition_id().alias("task"), place.alias("place"))
+
+
 def replay_files(files: DataFrame, job: FolderJob, parts: int = PARTS) -> DataFrame:
-    """Run a job over archived CSV files, and return its result by ``file_name``."""
-    inbox, cores = f"{job.output}/inbox", job.spark.sparkContext.defaultParallelism
-    # Spark can only name the folder of a file it writes, and would list each in a task of its own.
+    """Run a job over archived CSV files, and return its result by ``file_name``.
+
+    A part's files share a folder. Every start of the job lists the whole inbox, and with a folder for
+    each file it would do so in tasks that send all their listings to the driver.
+    """
+    inbox, cores, names = f"{job.output}/inbox", job.spark.sparkContext.defaultParallelism, []
+    # Spark would look up each file of a batch in a task of its own.
     with overriding(job.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-        for part in in_parts(files, "file_id", parts):
-            texts = spread(part.select("file_id", F.coalesce("csv_text", F.lit(""))), "file_id")
-            # The writer ends each text with a line end. CRLF leaves the last line as it was, even
-            # if that was cut off between its CR and its LF.
-            texts.write.partitionBy("file_id").mode("append").text(inbox, lineSep="\r\n")
+        for number, part in enumerate(in_parts(files, "file_id", parts)):
+            delivered = _deliver(part, f"{inbox}/{number}").withColumn("part", F.lit(number))
+            names.append(materialize(delivered, "delivered-files"))
             job.catch_up(inbox)
-    file_id = F.regexp_extract("file_path", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).cast("bigint")
-    return (
-        files.select("file_id", "file_name")
-        .join(job.result().withColumn("file_id", file_id), "file_id")
-        .drop("file_id", "file_path")
-    )
+    key = ["part", "task", "place"]
+    numbers = {
+        name: F.regexp_extract("file_path", _DELIVERED, group).cast("bigint")
+        for group, name in enumerate(key, start=1)
+    }
+    return union_all(names).join(job.result().withColumns(numbers), key).drop(*key, "file_path")
