@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,16 +24,43 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
+def pack_counts(places: np.ndarray, amounts: np.ndarray) -> bytes:
+    """A sparse vector of whole numbers, at ascending places, in about a byte for each and without loss.
+
+    The gaps between places are small, as are most amounts, so bytes of equal rank are deflated together.
+    """
+    numbers = np.array([np.diff(places, prepend=0), amounts], "<i8")
+    planes = numbers.view(np.uint8).reshape(2, -1, 8).transpose(2, 0, 1)
+    width = (int(numbers.max()).bit_length() + 7) // 8
+    return bytes([width]) + zlib.compress(planes[:width].tobytes())
+
+
+def unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The places and amounts that ``pack_counts`` was given."""
+    planes = np.frombuffer(zlib.decompress(packed[1:]), np.uint8).reshape(packed[0], 2, -1)
+    gaps, amounts = sum(plane.astype(np.int64) << 8 * rank for rank, plane in enumerate(planes))
+    return gaps.cumsum(), amounts
+
+
+def pack_mixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each ``shop``'s lists of ``places`` and ``amounts`` into one packed ``mix``."""
+    for batch in batches:
+        places, amounts = ([np.asarray(own.values) for own in batch[name]] for name in ("places", "amounts"))
+        mixes = [*map(pack_counts, places, amounts)]
+        yield pa.record_batch({"shop": batch["shop"], "mix": pa.array(mixes, pa.binary())})
+
+
 def closest_in_group(group: pa.Table, k: int) -> pa.Table:
-    """Each ``shop``'s ``k`` best others in a small group, by the dot product of sparse vectors.
+    """Each ``shop``'s ``k`` best others in a small group, by the cosine of their packed ``mix``.
 
-    A vector is a list of ``products`` and one of their ``weights``. Ties go to the lesser label.
+    Ties go to the lesser label.
     """
     group = group.sort_by("shop")
-    products, columns = np.unique(np.asarray(pc.list_flatten(group["products"])), return_inverse=True)
-    rows = np.repeat(np.arange(len(group)), np.asarray(pc.list_value_length(group["products"])))
+    places, amounts = zip(*map(unpack_counts, group["mix"].to_pylist()))
+    products, columns = np.unique(np.concatenate(places), return_inverse=True)
+    rows = np.repeat(np.arange(len(group)), [len(own) for own in places])
     matrix = np.zeros((len(group), len(products)))
-    matrix[rows, columns] = np.asarray(pc.list_flatten(group["weights"]))
+    matrix[rows, columns] = np.concatenate([own / np.linalg.norm(own) for own in amounts])
     scores = matrix @ matrix.T
     np.fill_diagonal(scores, -np.inf)
     best = np.argsort(-scores, axis=1, kind="stable")[:, : min(k, len(group) - 1)]

@@ -78,6 +78,15 @@ def _neighbourhoods(peers: DataFrame, width: int) -> DataFrame:
     return own.union(admirers.select("neighbour", "shop")).distinct()
 
 
+def _packed_mixes(counts: DataFrame) -> DataFrame:
+    """Each shop's amounts as one packed ``mix``, since it is shuffled to every group that the shop is in."""
+    places = number_rows(counts.select("product_id").distinct(), ["product_id"])
+    sold = F.sort_array(F.collect_list(F.struct("position", "amount")))
+    mixes = attach(counts, places, "product_id").groupBy("shop").agg(sold.alias("sold"))
+    lists = mixes.select("shop", "sold.position", "sold.amount").toDF("shop", "places", "amounts")
+    return lists.mapInArrow(dense.pack_mixes, "shop string, mix binary")
+
+
 def _compare_within(groups: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
     members = attach(groups, vectors, "shop").groupBy("group")
     return members.applyInArrow(
@@ -106,15 +115,10 @@ def similar_shops(lines: DataFrame, k: int = 5, min_gain: float = 0.005) -> Data
     counts = line_counts(lines, "shop", "product_id").withColumn("square", F.col("amount") ** 2)
     weight = (F.col("amount") / F.sqrt("squares")).alias("weight")
     units = materialize(
-        with_group_total(counts, "shop", "square", "squares").select("shop", "product_id", weight),
+        with_group_total(counts, "shop", "square", "squares").select("shop", "product_id", "amount", weight),
         "sales-mixes",
     )
-    mixes = units.groupBy("shop").agg(F.collect_list(F.struct("product_id", "weight")).alias("mix"))
-    vectors, (shops,) = materialize_measuring(
-        mixes.select("shop", F.col("mix.product_id").alias("products"), F.col("mix.weight").alias("weights")),
-        "shop-vectors",
-        F.count("*"),
-    )
+    vectors, (shops,) = materialize_measuring(_packed_mixes(units), "shop-vectors", F.count("*"))
 
     width, before = k + SPARE_PEERS, 0.0
     peers, total = _best_peers(_compare_within(_blocks_by_samples(units, shops), vectors, width), width)
