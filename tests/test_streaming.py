@@ -19,6 +19,7 @@ from tests.support import catalogue_of, frame, in_any_order, lines_of, rows_of,
 from tests.test_recommender import planted_sales
 from tillroll import schemas
 from tillroll.cli import STREAMS
+from tillroll.operators import factor_model
 from tillroll.operators.factor_model import FactorModel, fit
 from tillroll.operators.stocking import unpack_shop_lists
 from tillroll.plans import streams_sql
@@ -263,6 +264,17 @@ def test_receipts_that_share_a_row_of_the_state_make_no_pairs_together(spark, tm
     assert rows_of(job.result()) == in_any_order(rules)
 
 
+def test_a_long_history_is_written_once_and_fitted_in_enough_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(factor_model, "RATINGS_PER_BLOCK", 2)
+    job = RecommenderRefresh(spark, str(tmp_path), factor_model.Settings(iterations=1))
+    job.train(lines_of(spark, [(f"Sklep{n // 3}", None, None, n % 3) for n in range(9)]))
+    assert rows_of(job.result(), "shop_id") == [(0,), (1,), (2,)]
+    assert not {"past_counts", "shop_ratings"} & set(os.listdir(tmp_path / "pending"))
+    monkeypatch.setattr(factor_model, "RATINGS_PER_SIZED_BLOCK", 1)
+    training = factor_model.TrainingSet(job.ratings.read())
+    assert [training.sized(factor_model.Settings(blocks=n)).blocks for n in (None, 2)] == [9, 2]
+
+
 def test_replayed_files_share_a_folder_per_part_and_keep_their_names(spark, tmp_path):
     # Made-up deliveries, each with as many lines as its name says.
     files = [(7 * n - 50, f"{n}.csv", "Sklep\n" + "Sklep1\n" * n) for n in range(40)]

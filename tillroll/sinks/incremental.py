@@ -94,15 +94,23 @@ class CurrentTable:
             return self.spark.read.schema(self._schema).parquet(*folders)
         return no_rows(self.spark, self._schema)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(self.columns)
+        if not self._part_name:
+            return rows
+        # One file for a small partition, and several tasks for a large one.
+        return rows.withColumn(self._part_name, self._part.cast("bigint")).hint("rebalance", self._part_name)
+
+    def load(self, rows: DataFrame) -> None:
+        """Make rows from elsewhere the whole table, writing them once. After a crash, load them again."""
+        self.recover()
+        writer = self._laid_out(rows).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.folder, mode="overwrite", partitionBy=self._part_name)
+
     def overwrite(self, rows: DataFrame, partitions: Sequence[int] | None = None) -> None:
         """Make these rows the whole table, or the whole of the partitions that they must lie in."""
         self.recover()
-        rows = rows.select(self.columns)
-        if self._part_name:
-            # One file for a small partition, and several tasks for a large one.
-            rows = rows.withColumn(self._part_name, self._part.cast("bigint"))
-            rows = rows.hint("rebalance", self._part_name)
-        storage.replace_table(rows, f"{self._pending}/rows")
+        storage.replace_table(self._laid_out(rows), f"{self._pending}/rows")
         storage.write_note(self.spark, f"{self._pending}/partitions", json.dumps(partitions))
         self.recover()
 

@@ -12,7 +12,7 @@ from tillroll.operators.factor_model import (
     FACTORS,
     FactorModel,
     Settings,
-    fit,
+    TrainingSet,
 )
 from tillroll.operators.joins import attach, union_all
 from tillroll.operators.ratings import ratings_from_counts
@@ -54,11 +54,15 @@ class RecommenderRefresh(ShopRatings):
         return self.ratings.read().where(F.isnotnull("shop_id"))
 
     def train(self, history: DataFrame) -> None:
-        """Fit the first model on past lines. Once that has been done, this does nothing."""
+        """Fit the first model on past lines. Once that has been done, this does nothing.
+
+        The model is fitted only once, so the solver's blocks follow the size of the history unless set.
+        """
         if not storage.read_note(self.spark, self._trained_note):
-            self._history.overwrite(line_counts(history, "shop", "product_id"))
-            self.ratings.overwrite(ratings_from_counts(self._history.read()))
-            model = fit(self._numbered_ratings(), self._settings)
+            self._history.load(line_counts(history, "shop", "product_id"))
+            self.ratings.load(ratings_from_counts(self._history.read()))
+            training = TrainingSet(self._numbered_ratings())
+            model = training.fit(training.sized(self._settings))
             self.factors.overwrite(model.factors.withColumn("version", F.lit(0).cast("bigint")))
             self._lists.overwrite(shop_lists(model))
             storage.write_note(self.spark, self._trained_note, "trained")
