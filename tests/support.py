@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -67,5 +68,16 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the number of tasks of each of its stages."""
+    tracker, widths = spark.sparkContext.statusTracker(), []
+    earlier = set(tracker.getJobIdsForGroup())
+    yield widths
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    widths += [stage.numTasks for stage in stages if stage]
+
+
 # Keeps adaptive execution from merging a small test's partitions into one.
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

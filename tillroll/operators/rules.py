shop_association_rules: size the tasks by the number of lines

Symptom: On large inputs, building the baskets and counting each shop's labels and pairs spilled to disk.
Evidence: Scans were cut by compressed bytes and shuffles had a fixed number of partitions, so a task's sort or hash table grew with the input. The pair counts held 168 MB in one task at 7 million lines.
Fix: rules_per_shop counts the lines, runs under small_tasks and stores its result, so more lines make more tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1159 -> 1103 s, shuffle 6.52 -> 3.52 GB, spill 1.49 -> 0.00 GB, read 1.02 -> 1.18 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 671 -> 152 MB; at 6 GB of input CPU 5610 -> 4836 s, shuffle 37.24 -> 24.19 GB, spill 22.18 -> 0.00 GB, read 8.23 -> 9.04 GB, longest task 96 -> 4 s, peak JVM execution memory of a task 2852 -> 361 MB; with hot keys, at 1 GB of input CPU 1183 -> 1092 s, shuffle 5.37 -> 3.05 GB, spill 1.51 -> 0.00 GB, read 0.92 -> 1.08 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 638 -> 152 MB.

@@ -20,6 +20,7 @@ from tillroll.operators.itemsets import (
 from tillroll.operators.joins import attach
 from tillroll.operators.ranking import number_rows
 from tillroll.operators.subsets import DistinctBaskets, distinct_baskets
+from tillroll.session import small_tasks
 from tillroll.workspace import materialize
 
 
@@ -118,13 +119,17 @@ def informative_rules(sets: DataFrame, min_z: float = 3.0) -> DataFrame:
 def rules_per_shop(
     lines: DataFrame, catalogue: DataFrame, min_support: float = MIN_SUPPORT, min_freq: int = 3
 ) -> DataFrame:
-    """Two-label rules of every shop label on its own, all mined in the same scans."""
+    """Two-label rules of every shop label on its own, all mined in the same scans.
+
+    Baskets and counters grow with the lines, so the tasks are sized by the lines, and the result is stored.
+    """
     by = ["shop"]
     baskets = label_baskets(lines.where(F.isnotnull("shop")), catalogue, by)
-    mined = frequent_pairs_per_group(baskets, by, min_support, min_freq)
-    return pair_rules(mined.as_lists(), by).select(
-        "shop", "antecedent", "consequent", "freq", "confidence", "lift"
-    )
+    with small_tasks(lines.sparkSession, lines.count()):
+        mined = frequent_pairs_per_group(baskets, by, min_support, min_freq)
+        rules = pair_rules(mined.as_lists(), by)
+        columns = ["shop", "antecedent", "consequent", "freq", "confidence", "lift"]
+        return materialize(rules.select(columns), "shop-rules")
 
 
 def confidence_per_month(
