@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
+from unittest import mock
 
 import pytest
 from pyspark.ml.fpm import FPGrowth
@@ -163,6 +164,20 @@ def test_rules_of_a_worked_example(spark):
     ]
 
 
+def test_shop_rules_are_mined_on_numbers_and_give_back_the_exact_labels(spark):
+    # Made-up labels, some of which differ only in case, spacing or Unicode form.
+    labels = ["", "tea", "Tea", "tea ", "caf\u00e9", "cafe\u0301", "0", "long" * 500]
+    listed = [(number // 2, None, label) for number, label in enumerate(labels)]
+    catalogue = catalogue_of(spark, [*listed, *listed, (0, None, None), (8, None, None), (None, None, "x")])
+    sold = [(f"R{n}", product) for n in range(3) for product in (0, 0, 1, 2, 3, None)]
+    sold += [("unlabelled", 8), ("unlisted", 9), (None, 1)]
+    lines = lines_of(spark, [("A", receipt, None, product) for receipt, product in sold])
+    with mock.patch.object(rules, "frequent_pairs_per_group", wraps=rules.frequent_pairs_per_group) as mining:
+        found = rules.rules_per_shop(lines, catalogue)
+    assert rows_of(found) == in_any_order(("A", *pair, 3, 1.0, 4 / 3) for pair in permutations(labels, 2))
+    assert dict(mining.call_args.args[0].dtypes)["items"] == "array<bigint>"
+
+
 def test_lift_is_compared_exactly_for_trillions_of_baskets(spark):
     trillion = 10**12
     counts = [(3 * trillion + off, 9 * trillion, 3 * trillion, 3 * trillion) for off in (-1, 0, 1)]

shop_association_rules: mine label numbers instead of label texts

Symptom: Baskets and pair counters took much room in every sort, hash table and shuffle.
Evidence: Each row carried its labels as text. At 7 million lines the baskets shuffled 144 and 108 MB and the pair counts 189 MB, for only 199,035 frequent pairs.
Fix: rules_per_shop numbers the catalogue's labels once, mines the numbers, and joins the texts back to the finished rules.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1159 -> 1103 s, shuffle 6.52 -> 3.52 GB, spill 1.49 -> 0.00 GB, read 1.02 -> 1.18 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 671 -> 152 MB; at 6 GB of input CPU 5610 -> 4836 s, shuffle 37.24 -> 24.19 GB, spill 22.18 -> 0.00 GB, read 8.23 -> 9.04 GB, longest task 96 -> 4 s, peak JVM execution memory of a task 2852 -> 361 MB; with hot keys, at 1 GB of input CPU 1183 -> 1092 s, shuffle 5.37 -> 3.05 GB, spill 1.51 -> 0.00 GB, read 0.92 -> 1.08 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 638 -> 152 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schemas import CATEGORY_COLUMNS
+from tillroll.workspace import materialize
 
 
 def _identified(catalogue: DataFrame) -> DataFrame:
@@ -53,3 +54,15 @@ def product_label_sets(catalogue: DataFrame) -> DataFrame:
     """One row per product with the set of its non-null finest ``labels``."""
     labels = F.collect_set("category_3").alias("labels")
     return _identified(catalogue).groupBy("product_id").agg(labels)
+
+
+def label_numbers(catalogue: DataFrame) -> DataFrame:
+    """One row per non-null finest ``label`` with a ``number``, stored so that the numbers stay the same."""
+    labels = _identified(catalogue).select(F.col("category_3").alias("label")).dropna().distinct()
+    return materialize(labels.withColumn("number", F.monotonically_increasing_id()), "label-numbers")
+
+
+def with_numbered_labels(catalogue: DataFrame, numbers: DataFrame) -> DataFrame:
+    """A catalogue whose ``category_3`` is the ``label``'s number, stored so that joins know its size."""
+    numbered = product_labels(catalogue).join(numbers, "label", "left")
+    return materialize(numbered.withColumnRenamed("number", "category_3"), "numbered-catalogue")

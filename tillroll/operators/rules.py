@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.receipts import is_valid_month
 from tillroll.operators.baskets import label_baskets
+from tillroll.operators.catalogue import label_numbers, with_numbered_labels
 from tillroll.operators.itemsets import (
     MIN_SUPPORT,
     Itemsets,
@@ -116,18 +117,26 @@ def informative_rules(sets: DataFrame, min_z: float = 3.0) -> DataFrame:
     )
 
 
+def _with_label_texts(rules: DataFrame, numbers: DataFrame) -> DataFrame:
+    for side in ("antecedent", "consequent"):
+        texts = numbers.withColumnRenamed("label", side)
+        rules = attach(rules.withColumnRenamed(side, "number"), texts, "number").drop("number")
+    return rules
+
+
 def rules_per_shop(
     lines: DataFrame, catalogue: DataFrame, min_support: float = MIN_SUPPORT, min_freq: int = 3
 ) -> DataFrame:
     """Two-label rules of every shop label on its own, all mined in the same scans.
 
     Baskets and counters grow with the lines, so the tasks are sized by the lines, and the result is stored.
+    Labels are mined as numbers, which take less room; only the rules get their text back.
     """
-    by = ["shop"]
-    baskets = label_baskets(lines.where(F.isnotnull("shop")), catalogue, by)
+    by, numbers = ["shop"], label_numbers(catalogue)
+    baskets = label_baskets(lines.where(F.isnotnull("shop")), with_numbered_labels(catalogue, numbers), by)
     with small_tasks(lines.sparkSession, lines.count()):
         mined = frequent_pairs_per_group(baskets, by, min_support, min_freq)
-        rules = pair_rules(mined.as_lists(), by)
+        rules = _with_label_texts(pair_rules(mined.as_lists(), by), numbers)
         columns = ["shop", "antecedent", "consequent", "freq", "confidence", "lift"]
         return materialize(rules.select(columns), "shop-rules")
 
