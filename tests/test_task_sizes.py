@@ -6,11 +6,15 @@ from concurrent.futures import ThreadPoolExecutor
 from threading import Event
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests import odd_tables
 from tests.support import MANY_PARTITIONS, catalogue_of, final_plan, frame, lines_of, rows_of, stage_widths
 from tillroll import schemas, session
+from tillroll.operators.joins import attach
 from tillroll.operators.revenue import promotion_effects
 from tillroll.operators.rules import rules_per_shop
+from tillroll.plans.baskets import basket_suggestions
 
 
 @pytest.fixture(autouse=True)
@@ -52,6 +56,32 @@ def test_promotions_are_compared_in_tasks_sized_by_the_lines(spark):
     assert len(bought) in widths and "Exchange" not in final_plan(found)
 
 
+def test_suggestions_are_made_in_tasks_sized_by_the_lines(spark, tmp_path, empty_dir):
+    listed = [(1, "Lager"), (1, "Lager"), (2, "Crate"), (3, None), (None, "Lost")]
+    sold = [("R1", 1), ("R1", 2), ("R2", 1), ("R2", 1), ("R3", 1), ("", 1), ("R4", 2)]
+    sold += [("R5", 3), ("R6", None), ("R7", 9), (None, 2)]
+    tables = {
+        "catalogue": [(product, None, None, None, label) for product, label in listed],
+        "receipt_lines": [(None, receipt, None, product) for receipt, product in sold],
+    }
+    with stage_widths(spark) as widths:
+        found = basket_suggestions(spark, odd_tables.write(tmp_path, tables))
+    crates = [(receipt, 1, "Crate", 0.25) for receipt in ("", "R2", "R3")]
+    assert rows_of(found) == [*crates, ("R4", 1, "Lager", 0.5)]
+    assert rows_of(basket_suggestions(spark, empty_dir)) == []
+    assert len(sold) in widths and "Exchange" not in final_plan(found)
+
+
+def test_a_hot_key_is_split_once_it_outgrows_a_small_task(spark, monkeypatch):
+    monkeypatch.setattr(session, "BYTES_PER_TASK", 1024)
+    basket = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("basket")
+    receipts = spark.range(30_000, numPartitions=8).select(basket, F.xxhash64("id").alias("receipt_id"))
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session.overriding(spark, no_broadcast), session.small_tasks(spark, 32):
+        joined = attach(receipts, spark.range(30_000).toDF("basket"), "basket")
+        assert "skew=true" in final_plan(joined)
+
+
 def test_jobs_in_two_threads_leave_the_session_settings_as_they_were(spark):
     before, second_began, first_ended = spark.conf.getAll, Event(), Event()
 

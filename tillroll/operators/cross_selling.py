@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.catalogue import product_label_sets, product_labels
 from tillroll.operators.components import connected_components
 from tillroll.operators.itemsets import MIN_SUPPORT, mine, occurrences
-from tillroll.operators.joins import attach
+from tillroll.operators.joins import attach, spread
 from tillroll.operators.ranking import collect_in_order, top_per_group
 from tillroll.operators.rules import association_rules, lift_margin, pair_rules
 from tillroll.operators.subsets import distinct_baskets
@@ -41,8 +43,10 @@ def basket_suggestions(
     # A basket of n labels holds at most n of an antecedent's consequents.
     within_reach = F.slice("labels", 1, F.size("items") + k)
     label_place = F.array_position("labels", F.col("label")).cast("int")
+    # A stored basket is a few bytes but gives many candidates, so a scan would put too many in one task.
+    spread_out = replace(distinct, rows=spread(distinct.rows, "basket"))
     fired = (
-        attach(occurrences(distinct, mined), materialize(implied, "implied-labels"), "itemset")
+        attach(occurrences(spread_out, mined), materialize(implied, "implied-labels"), "itemset")
         .withColumn("label", F.explode(F.slice(F.array_except(within_reach, "items"), 1, k)))
         .groupBy("basket", "label")
         .agg(F.max(F.element_at("confidences", label_place)).alias("confidence"))

@@ -12,10 +12,11 @@ from tillroll.operators.months import latest_month, split_off_latest_month
 from tillroll.operators.product_pairs import top_product_pairs
 from tillroll.operators.subsets import distinct_baskets
 from tillroll.plans.outputs import database_of, new_run, output_folder, publish_result
+from tillroll.session import small_tasks
 from tillroll.sinks import results
 from tillroll.sinks.receipts import ReceiptTable
 from tillroll.sources.tables import Tables
-from tillroll.workspace import side_by_side
+from tillroll.workspace import materialize, side_by_side
 
 
 def _label_sets(spark: SparkSession, data_dir: str, max_size: int | None = None) -> DataFrame:
@@ -116,8 +117,13 @@ def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every basket, up to three labels that it lacks and that the rules imply."""
-    return cross_selling.basket_suggestions(receipt_baskets(spark, data_dir))
+    """For every basket, up to three labels that it lacks and that the rules imply.
+
+    All lines and baskets pass through sorts, so the tasks are sized by the lines, and the result is stored.
+    """
+    with small_tasks(spark, Tables(spark, data_dir).basket_lines.count()):
+        suggestions = cross_selling.basket_suggestions(receipt_baskets(spark, data_dir))
+        return materialize(suggestions, "suggestions")
 
 
 def rule_stocking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
